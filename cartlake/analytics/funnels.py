@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.measures import funnel_counts, is_event, money_total
 from cartlake.functions.times import DAY, micros, micros_between, time_slot
 from cartlake.operators.joins import join_summary
-from cartlake.operators.rows import union_all
+from cartlake.operators.rows import not_null, union_all
 from cartlake.schemas import CART_ADD, PURCHASE, VIEW
 
 _PAIR = ["user_id", "product_id"]
@@ -34,37 +34,43 @@ def category_funnel(gold: DataFrame) -> DataFrame:
 def funnel_steps(events: DataFrame) -> DataFrame:
     """The views, cart adds and purchases that have a shopper, a product and a time."""
     steps = events.where(F.col("event_type").isin(VIEW, CART_ADD, PURCHASE))
-    return steps.select(*_PAIR, "event_type", "event_time").dropna()
+    return steps.where(not_null(*_PAIR, "event_time")).select(*_PAIR, "event_type", "event_time")
 
 
 def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per product, the shoppers who viewed it, then added it to the cart, then bought it.
 
     Equal times count as in order. A shopper gets all the way exactly if some cart add lies between their
-    first view and their last purchase, so no shopper's events need sorting.
+    first view and their last purchase, so no shopper's events need sorting. The first and the last add
+    settle that, unless they lie on either side; only then are the other adds looked at.
     """
     steps, time = funnel_steps(events), F.col("event_time")
+    first_view, last_purchase = F.col("first_view"), F.col("last_purchase")
+    first_add, last_add = F.col("first_add"), F.col("last_add")
     viewers = (
         steps.groupBy(_PAIR)
         .agg(
             F.min(F.when(is_event(VIEW), time)).alias("first_view"),
+            F.min(F.when(is_event(CART_ADD), time)).alias("first_add"),
             F.max(F.when(is_event(CART_ADD), time)).alias("last_add"),
             F.max(F.when(is_event(PURCHASE), time)).alias("last_purchase"),
         )
-        .where("first_view IS NOT NULL")
+        .where(first_view.isNotNull())
     )
-    buyers = (
-        join_summary(steps.where(is_event(CART_ADD)), viewers.where("last_purchase >= first_view"), _PAIR)
-        .where(time.between(F.col("first_view"), F.least("last_purchase", "last_add")))
-        .select(_PAIR)
-        .distinct()
+    settled = viewers.select(
+        "product_id",
+        first_view,
+        (last_add >= first_view).alias("carted"),
+        (first_add.between(first_view, last_purchase) | last_add.between(first_view, last_purchase)).alias("bought"),
     )
-    reached = union_all(
-        [
-            viewers.select("product_id", "first_view", (F.col("last_add") >= F.col("first_view")).alias("carted")),
-            buyers.select("product_id", F.lit(True).alias("bought")),
-        ]
+    unsettled = viewers.where((first_add < first_view) & (last_purchase < last_add))
+    further_buyers = (
+        join_summary(steps.where(is_event(CART_ADD)), unsettled, _PAIR)
+        .where(time.between(first_view, last_purchase))
+        .select(*_PAIR, F.lit(True).alias("bought"))
+        .distinct()
     )
+    reached = union_all([settled, further_buyers])
     return reached.groupBy("product_id").agg(
         F.count("first_view").alias("viewed_users"),
         F.count_if("carted").alias("carted_users"),

@@ -13,13 +13,13 @@ from cartlake.plans.queries import gold_rows, silver_rows
 from cartlake.plans.silver import clean_records, spread_payload
 from cartlake.schemas import NUMERIC_ATTRIBUTES, PAYLOAD, VIEW, subset
 from cartlake.session import materialize
-from cartlake.sources.inputs import INPUT_SCHEMAS, input_path, read_input
+from cartlake.sources.inputs import INPUT_SCHEMAS, input_path, read_input, read_raw_events
 from cartlake.tables import Lake
 
 
 def _events_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its typed time and product id. Copies stay, so nothing is shuffled."""
-    return spread_payload(clean_records(read_input(spark, data_dir, "raw_events")), subset(PAYLOAD, "product_id"))
+    """Every raw row with its typed time and product id. Copies stay."""
+    return spread_payload(clean_records(read_raw_events(spark, data_dir)), subset(PAYLOAD, "product_id"))
 
 
 def named_forecasts(spark: SparkSession, data_dir: str) -> str:
@@ -90,7 +90,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_at_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event with the category and price that its product had at that moment."""
     catalog = (read_input(spark, data_dir, name) for name in ("products", "product_updates"))
-    return revenue.price_at_event_time(silver_rows(spark, data_dir, ["product_id"]), *catalog)
+    return revenue.price_at_event_time(materialize(silver_rows(spark, data_dir, ["product_id"])), *catalog)
 
 
 def daily_revenue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from cartlake.functions.measures import is_event, money_total
 from cartlake.functions.times import utc_day
 from cartlake.operators.joins import enrich, join_as_of, join_summary
 from cartlake.operators.ordered import top_per_group
+from cartlake.operators.rows import not_null
 from cartlake.plans.incremental import EVENT_DAY, add_delivery, load_deliveries, on_days_of
 from cartlake.schemas import PAYLOAD, PURCHASE, subset
 from cartlake.tables import Lake, Table
@@ -40,7 +41,7 @@ def price_at_event_time(silver: DataFrame, products: DataFrame, updates: DataFra
     events = silver.select("event_id", "user_id", "event_type", "event_time", "product_id")
     changes = updates.select("product_id", "updated_at", "update_id", "category", "price")
     dated = join_as_of(
-        events.dropna(subset=["product_id", "event_time"]),
+        events.where(not_null("product_id", "event_time")),
         changes,
         key="product_id",
         fact_time="event_time",
@@ -62,7 +63,7 @@ def price_at_event_time(silver: DataFrame, products: DataFrame, updates: DataFra
 
 def daily_revenue(silver: DataFrame, products: DataFrame) -> DataFrame:
     """Purchases, distinct buyers and revenue per event day and category."""
-    purchases = silver.where(is_event(PURCHASE)).dropna(subset="event_time")
+    purchases = silver.where(is_event(PURCHASE)).where(not_null("event_time"))
     return (
         enrich(purchases, products, "product_id", ["category", "price"])
         .groupBy(utc_day("event_time").alias("event_day"), "category")

@@ -9,7 +9,7 @@ from cartlake.functions.measures import is_event, money_total
 from cartlake.functions.times import time_slot
 from cartlake.operators.gaps import SLOT, chain_spans, first_of_bursts, slot_spans
 from cartlake.operators.joins import enrich, join_summary
-from cartlake.operators.rows import union_all
+from cartlake.operators.rows import not_null, union_all
 from cartlake.schemas import ELECTRONICS, PURCHASE
 
 SESSION_GAP = timedelta(minutes=30)
@@ -23,7 +23,7 @@ def user_sessions(silver: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     A session ends after a pause longer than ``gap``. Only per-slot summaries pass through a window; the
     events get their session by a join, so even an endless session is counted by many tasks.
     """
-    events = silver.dropna(subset=["user_id", "event_time"])
+    events = silver.where(not_null("user_id", "event_time"))
     session_of_slot = chain_spans(slot_spans(events, "user_id", "event_time", gap), "user_id", gap)
     slotted = events.select(
         "user_id", time_slot("event_time", gap).alias(SLOT), "product_id", is_event(PURCHASE).alias("bought")
@@ -54,7 +54,7 @@ def user_profiles(silver: DataFrame, products: DataFrame) -> DataFrame:
 
     Among a demographic's values, one without a time is oldest and a tie goes to the greatest.
     """
-    events = silver.dropna(subset="user_id")
+    events = silver.where(not_null("user_id"))
     purchases = enrich(events.where(is_event(PURCHASE)), products, "product_id", ["category", "price"])
     rows = union_all(
         [

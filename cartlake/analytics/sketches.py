@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import utc_day
+from cartlake.operators.rows import not_null
 
 # A sketch of 2^13 registers has a standard error of about 1%.
 _LOG_REGISTERS = 13
@@ -25,7 +26,7 @@ def active_users(silver: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _LOG_REGISTERS)
 
     days = (
-        silver.dropna(subset="event_time")
+        silver.where(not_null("event_time"))
         .groupBy(utc_day("event_time").alias("day"))
         .agg(F.count("*").alias("events"), sketch("user_id").alias("users"), sketch("product_id").alias("products"))
     )
@@ -49,7 +50,7 @@ def click_time_quantiles(gold: DataFrame, accuracy: int = 2000) -> DataFrame:
     shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     percentiles = F.percentile_approx("click_seconds", list(shares.values()), accuracy)
     return (
-        gold.dropna(subset="click_seconds")
+        gold.where(not_null("click_seconds"))
         .groupBy("category", "event_type")
         .agg(
             F.count("*").alias("value_count"),

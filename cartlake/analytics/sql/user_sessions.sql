@@ -1,6 +1,8 @@
 -- uses: silver_events
 WITH gaps AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTES AS opens
+    SELECT
+        *,
+        event_time > lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) + INTERVAL 30 MINUTES AS opens
     FROM silver_events
     WHERE user_id IS NOT NULL AND event_time IS NOT NULL
 )

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.joins import join_summary
 from cartlake.operators.merge import latest_per_key, merge_newest
+from cartlake.operators.rows import not_null
+from cartlake.schemas import subset
 from cartlake.tables import Table, Version
 from cartlake.tables.table import Marks
+from cartlake.tables.versions import require_columns
 
 # Bookkeeping columns that name the change which wrote a row. They are null in rows from a full load.
 UPDATED_AT = "_updated_at"
@@ -22,9 +25,11 @@ def merge_updates(products: Table, updates: DataFrame, marks: Marks | None = Non
 
     A winning change replaces all rows of its id, or is inserted. The table remembers which change wrote
     each row, so a late delivery never undoes a newer change and a repeated one has no effect. Columns
-    that the table lacks are ignored.
+    that the table lacks are ignored, and a column of another type than the table's is refused.
     """
-    columns = [name for name in products.version().public_schema.names if name in updates.columns]
+    stored = products.version().public_schema
+    columns = [name for name in stored.names if name in updates.columns]
+    require_columns(updates.schema, subset(stored, *columns), f"changes to {products.name}")
     changes = updates.select(*columns, F.col("updated_at").alias(UPDATED_AT), F.col("update_id").alias(UPDATE_ID))
     merged = merge_newest(products.read(bookkeeping=True), changes, "product_id", UPDATED_AT, UPDATE_ID)
     return products.replace(merged, operation="merge", marks=marks, key="product_id", **parameters)
@@ -44,6 +49,6 @@ def append_new_products(products: Table, updates: DataFrame, *, evolve_schema: b
 
     If the changes carry columns that the table lacks, they are refused unless ``evolve_schema`` is set.
     """
-    winners = latest_per_key(updates.dropna(subset="product_id"), ["product_id"], ["updated_at", "update_id"])
+    winners = latest_per_key(updates.where(not_null("product_id")), ["product_id"], ["updated_at", "update_id"])
     new = join_summary(winners, products.read().select("product_id").distinct(), ["product_id"], "left_anti")
     return products.append(new.drop("update_id", "batch_no", "updated_at"), evolve_schema=evolve_schema)

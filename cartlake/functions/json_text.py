@@ -2,14 +2,14 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, MapType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StructType
 
-from cartlake.schemas import PAYLOAD, TEXT, declare
+from cartlake.schemas import PAYLOAD, declare
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object(text: Column, shape: StructType | MapType) -> Column:
+def parse_object(text: Column, schema: StructType) -> Column:
     """Parse text that is exactly one well-formed JSON object; anything else gives null.
 
     Keys are case-sensitive and undeclared ones are ignored. A missing key or a value that doesn't fit
@@ -21,7 +21,7 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        declare(values=ArrayType(shape), closed=BooleanType()),
+        declare(values=ArrayType(schema), closed=BooleanType()),
         _STANDARD_JSON,
     )
 
@@ -36,6 +36,11 @@ def parse_payload(text: Column, schema: StructType = PAYLOAD) -> Column:
     return parse_object(text, schema)
 
 
+def is_object(text: Column) -> Column:
+    """Whether text is exactly one well-formed JSON object. No value is converted."""
+    return parse_object(text, declare(unread=BooleanType())).isNotNull()
+
+
 def object_keys(text: Column) -> Column:
-    """The distinct top-level keys of a JSON object, or null if the text isn't one."""
-    return F.array_distinct(F.map_keys(parse_object(text, MapType(TEXT, TEXT))))
+    """The top-level keys of a JSON object as they are written, or null if the text isn't one."""
+    return F.when(is_object(text), F.json_object_keys(text))

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 QUOTE = '"'
 
-# A quoted stretch of a line. One that is never closed runs to the line's end.
-_QUOTED_SPAN = '"[^"]*+"?'
-
 
 def strip_outer_quotes(text: Column) -> Column:
     """Drop one leading and one trailing double quote, each whether or not the other is there."""
@@ -37,16 +34,20 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"[^\x00-\x20]")
 
 
+def _field_pattern(separator: str) -> str:
+    """Everything up to the next separator outside quotes. An unclosed quote runs to the line's end."""
+    return f'(?:[^{re.escape(separator)}"]++|"[^"]*+"?)*+'
+
+
 def field_count(line: Column, separator: str) -> Column:
     """How many fields a line has, not counting separators between quotes."""
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_SPAN, ""), F.lit(re.escape(separator))) + 1
+    return F.regexp_count(line, F.lit(rf"\G{_field_pattern(separator)}{re.escape(separator)}")) + 1
 
 
 def split_fields(line: Column, separator: str) -> Column:
     """Split a line at the separators outside quotes. A field wrapped in quotes loses those two."""
-    mark = re.escape(separator)
-    field = f'{mark}((?:[^{mark}"]++|{_QUOTED_SPAN})*+)'
-    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field), 1)
+    pattern = f"{re.escape(separator)}({_field_pattern(separator)})"
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(pattern), 1)
 
     def unwrap(text: Column) -> Column:
         wrapped = text.startswith(QUOTE) & text.endswith(QUOTE) & (text != QUOTE)

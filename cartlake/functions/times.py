@@ -32,7 +32,7 @@ def to_event_time(text: Column, on_error: OnError = "null") -> Column:
     """
     if on_error not in ("null", "raise"):
         raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
-    bare = F.btrim(text, F.lit(" \t\r\n"))
+    bare = F.btrim(text, F.lit(" \t"))
 
     def spelled(pattern: str) -> Column:
         return bare.rlike(rf"\A{pattern}\z")

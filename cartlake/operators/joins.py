@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.ordered import STRIPE, stripe
-from cartlake.operators.rows import union_all
+from cartlake.operators.rows import not_null, union_all
 
 
 def enrich(
@@ -52,7 +52,7 @@ def join_as_of(
     """
     change_time = change_order[0]
     values = [other for other in changes.columns if other not in (key, *change_order)]
-    points = changes.dropna(subset=[key, change_time]).select(
+    points = changes.where(not_null(key, change_time)).select(
         key, F.col(change_time).alias(fact_time), F.struct(*change_order, *values).alias(name)
     )
     is_fact = F.col(name).isNull()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import join_summary
-from cartlake.operators.rows import union_all
+from cartlake.operators.rows import not_null, union_all
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
@@ -20,7 +20,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequenc
 
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys without nulls that occur more than once, each with its ``row_count``."""
-    counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
+    counted = rows.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))
     return counted.where(F.col("row_count") > 1)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def not_null(*names: str) -> Column:
+    """Whether all these columns have a value. Unlike ``dropna``, this filter is pushed into a Parquet scan."""
+    return reduce(and_, [F.isnotnull(column(name)) for name in names])
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Set a column to a costly expression that is evaluated once per row.
 

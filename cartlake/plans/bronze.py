@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV, LINE_COLUMNS, read_app_lines, read_tracker_lines
-from cartlake.sources.files import Quoting, list_files, source_file
+from cartlake.sources.files import Quoting, list_files, literal_path, source_file
 from cartlake.tables import Lake, Table
 from cartlake.tables.table import Marks
 from cartlake.tables.versions import require_columns
@@ -69,7 +69,8 @@ def append_new_files(lake: Lake, folder: str, quoting: Quoting = "raw") -> Table
 
     for run_no in range(bronze.mark("file_run", 0) + 1, ledger.mark("file_run") + 1):
         # One path per new file: the list that Spark itself needs to plan the scan.
-        paths = [row.path for row in ledger.read().where(F.col("run_no") == run_no).select("path").collect()]
+        claimed = ledger.read().where(F.col("run_no") == run_no).select("path").collect()
+        paths = [literal_path(row.path) for row in claimed]
         rows = EVENT_CSV.read(lake.spark.read, paths, quoting).withColumn("file_name", source_file())
         bronze.append(rows, marks={"file_run": run_no}, source=folder, files=len(paths))
     return bronze

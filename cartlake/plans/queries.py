@@ -15,7 +15,7 @@ from cartlake.plans.refresh import refresh_layers
 from cartlake.plans.silver import SILVER_TABLE, build_silver
 from cartlake.schemas import PAYLOAD, PURCHASE, SILVER_COLUMNS, subset
 from cartlake.session import run_together
-from cartlake.sources.inputs import deliver_files, land_input, read_input
+from cartlake.sources.inputs import deliver_files, land_input, read_input, read_raw_events
 from cartlake.tables import Lake
 
 BUYER_VALUE_SQL = """
@@ -43,7 +43,7 @@ GROUP BY category, traffic_source
 
 def silver_rows(spark: SparkSession, data_dir: str, fields: Sequence[str] = PAYLOAD.names) -> DataFrame:
     """The raw events' Silver rows without storing them, with just the payload fields asked for."""
-    return build_silver(read_input(spark, data_dir, "raw_events"), subset(PAYLOAD, *fields))
+    return build_silver(read_raw_events(spark, data_dir), subset(PAYLOAD, *fields))
 
 
 def gold_rows(spark: SparkSession, data_dir: str, fields: Sequence[str] = PAYLOAD.names) -> DataFrame:

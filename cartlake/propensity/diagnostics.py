@@ -2,12 +2,12 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.times import utc_month
 from cartlake.operators.ordered import STRIPE, running_total, stripe
-from cartlake.operators.rows import union_all
+from cartlake.operators.rows import not_null, union_all
 from cartlake.schemas import ATTRIBUTES, MONEY, NUMERIC_ATTRIBUTES, TEXT_ATTRIBUTES
 from cartlake.session import materialize
 
@@ -34,14 +34,17 @@ def correlations(labelled: DataFrame) -> DataFrame:
     It is null if either column is constant among those rows.
     """
     pairs = list(combinations(sorted([*NUMERIC_ATTRIBUTES, "label"]), 2))
-    values = F.array([F.struct(F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")) for a, b in pairs])
+    values = F.array([F.expr(f"struct(double({a}) AS x, double({b}) AS y)") for a, b in pairs])
+    observed = labelled.select(F.posexplode(values).alias("pair_no", "pair")).select("pair_no", "pair.*")
+    every_pair = labelled.sparkSession.range(len(pairs), numPartitions=1).toDF("pair_no")
+
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     coefficient = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    observed = labelled.select(F.posexplode(values).alias("pair_no", "pair")).select("pair_no", "pair.*").dropna()
-    every_pair = labelled.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair_no"))
-    measured = union_all([observed, every_pair]).groupBy("pair_no").agg(
-        F.count("x").alias("pair_count"),
-        F.when(both_vary, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))).alias("correlation"),
+    within_range = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient))
+    measured = (
+        union_all([observed.where(not_null("x", "y")), every_pair])
+        .groupBy("pair_no")
+        .agg(F.count("x").alias("pair_count"), F.when(both_vary, within_range).alias("correlation"))
     )
     first, second = (F.lit(list(names))[F.col("pair_no")] for names in zip(*pairs, strict=True))
     return measured.select(first.alias("column_a"), second.alias("column_b"), "pair_count", "correlation")
@@ -65,7 +68,7 @@ def monthly_drift(silver: DataFrame) -> DataFrame:
     ]
     value, has_value = F.struct("number", "text"), F.col("number").isNotNull() | F.col("text").isNotNull()
     counts = (
-        silver.dropna(subset="event_time")
+        silver.where(not_null("event_time"))
         .select(utc_month("event_time").alias("month_start"), *ATTRIBUTES)
         .select("month_start", F.inline(F.array(observations)))
         .groupBy("attribute_name", "number", "text", "month_start")
@@ -76,7 +79,7 @@ def monthly_drift(silver: DataFrame) -> DataFrame:
     totals = running_total(totals, ["attribute_name"], value, ["pooled"])
     totals = totals.withColumn("pooled", F.sum("pooled").over(Window.partitionBy(STRIPE, "attribute_name", value)))
 
-    def surplus(of_month: str, of_all: str):
+    def surplus(of_month: str, of_all: str) -> Column:
         return F.try_divide(of_month, "month_overall") - F.try_divide(of_all, "pooled_overall")
 
     at_value, through_value = surplus("month", "pooled"), surplus("month_so_far", "pooled_so_far")

@@ -1,6 +1,5 @@
 """The propensity jobs, ready to run over a data folder. Each starts from the raw events, in a scratch lake."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans.gold import GOLD_TABLE
@@ -8,7 +7,7 @@ from cartlake.plans.queries import gold_rows, refreshed_lake, silver_rows
 from cartlake.propensity import baselines, diagnostics, experiments, features, metrics, targeting
 from cartlake.propensity.dataset import TRAINING_TABLE, held_out_rows, train_rows, training_set
 from cartlake.propensity.jobs import score_new_rows, train_and_score
-from cartlake.propensity.models import feature_importance, fit_propensity, save_model, score
+from cartlake.propensity.models import PropensityModel, feature_importance, fit_propensity, save_model, score
 from cartlake.session import run_together
 from cartlake.tables import Lake
 
@@ -23,7 +22,7 @@ def _stored_training_set(lake: Lake, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _forest_and_rows(lake: Lake, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+def _forest_and_rows(lake: Lake, data_dir: str) -> tuple[PropensityModel, DataFrame]:
     labelled = _stored_training_set(lake, data_dir)
     return fit_propensity(train_rows(labelled)), labelled
 

@@ -1,6 +1,6 @@
 -- uses: silver_events
 WITH cells AS (
-    SELECT month_start, attribute_name, value, attribute_name IN ('device', 'os', 'traffic_source', 'gender', 'region') AS is_text
+    SELECT *, attribute_name IN ('device', 'os', 'traffic_source', 'gender', 'region') AS is_text
     FROM (
         SELECT
             CAST(date_trunc('month', event_time) AS DATE) AS month_start,
@@ -31,6 +31,11 @@ gaps AS (
     LEFT JOIN pooled USING (attribute_name)
     LEFT JOIN monthly USING (month_start, attribute_name, value)
 )
-SELECT month_start, attribute_name, value_count, null_count, if(is_text, sum(abs(gap)) / 2, max(abs(running_gap))) AS distance
+SELECT
+    month_start,
+    attribute_name,
+    value_count,
+    null_count,
+    if(is_text, sum(abs(gap)) / 2, max(abs(running_gap))) AS distance
 FROM gaps
 GROUP BY month_start, attribute_name, is_text, value_count, null_count

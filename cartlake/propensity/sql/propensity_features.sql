@@ -15,7 +15,8 @@ coded AS (
         [
             CAST(coalesce(list_position(known[pair[1]], pair[2]) - 1, len(known[pair[1]]), 0) AS INTEGER)
             FOR pair IN [
-                ['device', device], ['os', os], ['traffic_source', traffic_source], ['gender', gender], ['region', region]
+                ['device', device], ['os', os], ['traffic_source', traffic_source],
+                ['gender', gender], ['region', region]
             ]
         ] AS codes
     FROM (SELECT *, (SELECT map(list(attribute), list(known)) FROM vocabularies) AS known FROM propensity_training_set)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.ordered import with_position
-from cartlake.operators.rows import union_all
+from cartlake.operators.rows import not_null, union_all
 from cartlake.operators.scaling import standardized
 from cartlake.propensity.models import SEED
 from cartlake.session import materialize, small_frame
@@ -29,7 +29,7 @@ def rank_audience(scored: DataFrame, one_in: int = 10) -> DataFrame:
     Ties go to the lower id. The selected number is one in ``one_in`` of the ranked, rounded up.
     """
     shoppers = materialize(
-        scored.dropna(subset="user_id")
+        scored.where(not_null("user_id"))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -51,13 +51,15 @@ def segment_shoppers(silver: DataFrame, count: int = 5) -> tuple[DataFrame, Data
 
     Returns each shopper's traits and ``segment_no``, and each segment's center in standard deviations.
     """
-    means = [(F.sum(column).cast("double") / F.count(column)).alias(name) for name, column in TRAITS.items()]
-    shoppers = materialize(silver.dropna(subset="user_id").groupBy("user_id").agg(*means))
-    center_columns = ", ".join(["segment_no int", *[f"{name} double" for name in TRAITS]])
-    if shoppers.isEmpty():
-        return shoppers.withColumn("segment_no", F.lit(0)), small_frame(silver.sparkSession, [], center_columns)
-
-    points = shoppers.withColumn("features", array_to_vector(standardized(shoppers, list(TRAITS))))
-    model = KMeans(k=count, seed=SEED, maxIter=40, tol=0.01, predictionCol="segment_no").fit(points)
-    centers = [(number, *center.tolist()) for number, center in enumerate(model.clusterCenters())]
-    return model.transform(points).drop("features"), small_frame(silver.sparkSession, centers, center_columns)
+    means = [F.try_divide(F.sum(x).cast("double"), F.count(x)).alias(name) for name, x in TRAITS.items()]
+    shoppers = materialize(silver.where(not_null("user_id")).groupBy("user_id").agg(*means))
+    point = standardized(shoppers, list(TRAITS))
+    if shoppers.where(F.exists(point, lambda distance: distance != 0)).isEmpty():
+        # MLlib fails unless at least two points differ.
+        assigned, centers = shoppers.withColumn("segment_no", F.lit(0)), [[0.0] * len(TRAITS)]
+    else:
+        points = shoppers.withColumn("features", array_to_vector(point))
+        model = KMeans(k=count, seed=SEED, maxIter=40, tol=0.01, predictionCol="segment_no").fit(points)
+        assigned, centers = model.transform(points).drop("features"), [c.tolist() for c in model.clusterCenters()]
+    columns = ", ".join(["segment_no int", *[f"{name} double" for name in TRAITS]])
+    return assigned, small_frame(silver.sparkSession, [(no, *center) for no, center in enumerate(centers)], columns)

@@ -5,12 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.json_text import parse_payload
+from cartlake.functions.json_text import is_object
 from cartlake.functions.measures import is_missing, total
 from cartlake.functions.quoting import clean_payload
 from cartlake.functions.times import to_event_time, utc_day
-from cartlake.operators.joins import join_summary
-from cartlake.operators.rows import compute_once, flatten_struct
+from cartlake.operators.rows import compute_once, flatten_struct, not_null
 from cartlake.plans.incremental import FIRST_LANDED_AT
 from cartlake.plans.silver import (
     RECORD_COLUMNS,
@@ -20,7 +19,7 @@ from cartlake.plans.silver import (
     spread_payload,
     with_parsed_payload,
 )
-from cartlake.schemas import PAYLOAD, SILVER_COLUMNS, subset
+from cartlake.schemas import SILVER_COLUMNS
 from cartlake.session import run_together
 from cartlake.tables import Lake, Table
 
@@ -30,20 +29,20 @@ QUARANTINE_TABLE = "silver.quarantined_events"
 DELIVERY_TABLE = "silver.delivery_checks"
 
 
-def _first_fault(time: Column, payload: Column) -> Column:
+def _first_fault(time: Column, well_formed: Column) -> Column:
     return (
         F.when(is_missing("event_id"), "missing_event_id")
         .when(is_missing("user_id"), "missing_user_id")
         .when(is_missing("event_type"), "missing_event_type")
         .when(time.isNull(), "bad_time")
-        .when(payload.isNull(), "bad_payload")
+        .when(~well_formed, "bad_payload")
     )
 
 
 def invalid_rows(raw: DataFrame) -> DataFrame:
     """The raw rows, unchanged, that lack an id, a type, a readable time or a JSON object, with the ``reason``."""
-    payload = parse_payload(clean_payload(F.col("payload")), subset(PAYLOAD, "product_id"))
-    judged = compute_once(raw, "reason", _first_fault(to_event_time(F.col("event_time")), payload))
+    well_formed = is_object(clean_payload(F.col("payload")))
+    judged = compute_once(raw, "reason", _first_fault(to_event_time(F.col("event_time")), well_formed))
     return judged.where("reason IS NOT NULL")
 
 
@@ -54,7 +53,7 @@ def load_with_quarantine(lake: Lake, raw: DataFrame) -> Table:
     """
     silver, quarantine = lake.table(SILVER_TABLE), lake.table(QUARANTINE_TABLE)
     records = clean_records(raw).groupBy(RECORD_COLUMNS).agg(F.count("*").alias("copies"))
-    valid = with_parsed_payload(records).where(_first_fault(F.col("event_time"), F.col("payload")).isNull())
+    valid = with_parsed_payload(records).where(_first_fault(F.col("event_time"), not_null("payload")).isNull())
     kept, set_aside, raw_rows = run_together(
         lake.spark,
         lambda: silver.stage(flatten_struct(valid, "payload")),
@@ -97,7 +96,7 @@ def load_sound_deliveries(lake: Lake, raw: DataFrame) -> DataFrame:
         log.warning("%d deliveries refused, the last on %s for the time %r; see %s", days, *example, checks.name)
 
     delivered = raw.withColumn("landing_day", utc_day("landed_at"))
-    accepted = join_summary(delivered, refused.select("landing_day"), ["landing_day"], "left_anti")
+    accepted = delivered.join(refused, "landing_day", "left_anti")
     rows = spread_payload(first_arrivals(accepted)).withColumnRenamed("landed_at", FIRST_LANDED_AT)
     silver.replace(rows, refused_deliveries=days)
 

@@ -46,10 +46,22 @@ def field_quality(bronze: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
 
 
 def key_drift(raw: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
-    """Each top-level key of the well-formed payloads: whether it is declared, in how many rows, and when."""
-    keys = raw.select(F.explode(object_keys(clean_payload(F.col("payload")))).alias("key_name"), "landed_at")
-    return keys.groupBy("key_name", F.col("key_name").isin(schema.names).alias("is_declared")).agg(
-        F.count("*").alias("row_count"),
-        F.min("landed_at").alias("first_landed_at"),
-        F.max("landed_at").alias("last_landed_at"),
+    """Each top-level key of the well-formed payloads: whether it is declared, in how many rows, and when.
+
+    Most payloads share a few layouts of keys, so the layouts are counted before they are taken apart.
+    """
+    cleaned = raw.select(clean_payload(F.col("payload")).alias("payload"), "landed_at")
+    layouts = (
+        compute_once(cleaned, "layout", object_keys(F.col("payload")))
+        .groupBy("layout")
+        .agg(F.count("*").alias("rows"), F.min("landed_at").alias("first"), F.max("landed_at").alias("last"))
+    )
+    return (
+        layouts.withColumn("key_name", F.explode(F.array_distinct("layout")))
+        .groupBy("key_name", F.col("key_name").isin(schema.names).alias("is_declared"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.min("first").alias("first_landed_at"),
+            F.max("last").alias("last_landed_at"),
+        )
     )

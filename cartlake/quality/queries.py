@@ -9,7 +9,7 @@ from cartlake.plans.silver import build_silver, clean_records
 from cartlake.quality import files, gates, payloads, reconcile
 from cartlake.session import run_together
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV, read_app_lines, read_tracker_lines, records_of
-from cartlake.sources.inputs import land_input, read_input
+from cartlake.sources.inputs import land_input, read_input, read_raw_events
 from cartlake.tables import Lake
 
 
@@ -26,19 +26,19 @@ def product_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that are set aside, with their reason, when Silver takes valid records only."""
-    return gates.load_with_quarantine(Lake.scratch(spark), read_input(spark, data_dir, "raw_events")).read()
+    return gates.load_with_quarantine(Lake.scratch(spark), read_raw_events(spark, data_dir)).read()
 
 
 def silver_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's delivery, loaded or refused for an unreadable time, and the Silver rows that it added."""
-    report = gates.load_sound_deliveries(Lake.scratch(spark), read_input(spark, data_dir, "raw_events"))
+    report = gates.load_sound_deliveries(Lake.scratch(spark), read_raw_events(spark, data_dir))
     return report.drop("offending_time")
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every row dropped, lost or multiplied from Bronze to Gold."""
-    raw = read_input(spark, data_dir, "raw_events")
-    return reconcile.reconcile_load(raw, build_silver(raw), read_input(spark, data_dir, "products"))
+    raw, products = (read_input(spark, data_dir, name) for name in ("raw_events", "products"))
+    return reconcile.reconcile_load(raw, silver_rows(spark, data_dir), products)
 
 
 def product_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events first arrived, to tell when a day can be treated as complete."""
-    return reconcile.arrival_delays(read_input(spark, data_dir, "raw_events"))
+    return reconcile.arrival_delays(read_raw_events(spark, data_dir))
 
 
 def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,9 @@ def feed_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per declared payload field, the values that are absent and those that typing turned into null."""
-    return payloads.field_quality(read_input(spark, data_dir, "raw_events"))
+    return payloads.field_quality(read_raw_events(spark, data_dir))
 
 
 def payload_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the payloads really carry, declared or not, and since when."""
-    return payloads.key_drift(read_input(spark, data_dir, "raw_events"))
+    return payloads.key_drift(read_raw_events(spark, data_dir))

@@ -9,7 +9,7 @@ from cartlake.functions.measures import is_event, total
 from cartlake.functions.times import DAY, micros, micros_between, utc_day
 from cartlake.operators.joins import join_summary
 from cartlake.operators.merge import repeated_keys
-from cartlake.operators.rows import union_all
+from cartlake.operators.rows import not_null, union_all
 from cartlake.plans.silver import first_arrivals
 from cartlake.schemas import PAYLOAD, PURCHASE
 
@@ -89,7 +89,7 @@ def id_conflicts(silver: DataFrame) -> DataFrame:
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    variants = silver.dropna(subset="event_id").groupBy(silver.columns).count()
+    variants = silver.where(not_null("event_id")).groupBy(silver.columns).count()
     ids = variants.groupBy("event_id").agg(
         F.sum("count").alias("silver_rows"),
         F.count("*").alias("distinct_rows"),

@@ -10,7 +10,8 @@ measured AS (
         *,
         regexp_full_match(line_text, '[ \t]*') AS is_blank,
         row_number() OVER (PARTITION BY feed, file_name, is_blank ORDER BY line_no) AS place,
-        list_sum([len(string_split(outside, mark)) - 1 FOR outside IN string_split(line_text, '"')[1:-:2]]) + 1 AS fields
+        string_split(line_text, '"')[1:-:2] AS outside_quotes,
+        list_sum([len(string_split(stretch, mark)) - 1 FOR stretch IN outside_quotes]) + 1 AS fields
     FROM lines
 )
 SELECT

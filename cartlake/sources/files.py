@@ -4,6 +4,7 @@ Each takes ``spark.read`` or ``spark.readStream``, so batch loads and streams pa
 file or a folder, which is searched recursively; batch readers also take a list of paths.
 """
 
+import re
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -30,7 +31,12 @@ def check_quoting(quoting: str) -> None:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))).otherwise(text)
+
+
+def literal_path(path: str) -> str:
+    """A path that readers take as it is, even if it holds characters of a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def source_path() -> Column:
@@ -45,9 +51,9 @@ def source_file() -> Column:
     """
     path, folder = F.col("_metadata.file_path"), "/file_name="
     in_folder = F.substring_index(F.substring_index(path, folder, -1), "/", 1)
-    # The name is escaped once for the folder, and again because the path is a URI.
-    unescaped = F.when(in_folder.contains("%"), _percent_decoded(_percent_decoded(in_folder)))
-    return F.when(path.contains(folder), unescaped.otherwise(in_folder)).otherwise(F.col("_metadata.file_name"))
+    # Paths come as URIs, and a name in a folder's name was escaped before that.
+    name = F.when(path.contains(folder), _percent_decoded(in_folder)).otherwise(F.col("_metadata.file_name"))
+    return _percent_decoded(name)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

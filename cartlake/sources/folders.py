@@ -36,7 +36,10 @@ class Folder:
 
     def size(self) -> dict[str, int]:
         """The number of files and bytes below the folder."""
-        summary = self._files.getContentSummary(self._path_class(self.path))
+        location = self._path_class(self.path)
+        if not self._files.exists(location):
+            raise FileNotFoundError(f"{self.path} doesn't exist")
+        summary = self._files.getContentSummary(location)
         return {"files": summary.getFileCount(), "bytes": summary.getLength()}
 
     def parquet_rows(self, name: str) -> int:
@@ -46,9 +49,10 @@ class Folder:
             return self._spark.read.parquet(f"{self.path}/{name}").count()
         input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus
         open_file = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+        options = getattr(self._jvm, "org.apache.parquet.HadoopReadOptions").builder(self._settings).build()
         rows = 0
         for position in range(len(files)):
-            with closing(open_file(input_file(files[position], self._settings))) as reader:
+            with closing(open_file(input_file(files[position], self._settings), options)) as reader:
                 rows += reader.getRecordCount()
         return rows
 

@@ -11,10 +11,12 @@ from cartlake.functions.measures import MONEY_TOTAL, funnel_counts, is_event
 from cartlake.functions.times import DAY, HOUR, micros, micros_between, to_event_time, utc_hour
 from cartlake.operators.gaps import SLOT, merge_spans, slot_spans
 from cartlake.operators.joins import enrich
+from cartlake.operators.rows import not_null
 from cartlake.plans.bronze import PRODUCT_TABLE
 from cartlake.plans.incremental import record_key
 from cartlake.plans.silver import clean_records, spread_payload, with_parsed_payload
 from cartlake.schemas import PAYLOAD, PURCHASE, subset
+from cartlake.session import materialize
 from cartlake.streaming.sink import add_to_totals, append_to_table, feed_table
 from cartlake.tables import Lake
 from cartlake.tables.table import Marks
@@ -59,28 +61,31 @@ def first_sightings(rows: DataFrame, watermark: timedelta = WATERMARK) -> DataFr
     return sightings.where("is_new").drop("is_new")
 
 
-def start_hourly_funnel(lake: Lake, raw: DataFrame, every: str | None = None) -> list[StreamingQuery]:
-    """Keep funnel counts and revenue per event hour and category; a second stream stores the untimely rows.
+def start_untimely_events(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Store, unchanged, the raw rows that the funnel and the sessions leave out for not being timely."""
+    return append_to_table(lake, raw.where(~is_timely()), UNTIMELY_TABLE, every)
+
+
+def start_hourly_funnel(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the timely events' funnel counts and revenue per event hour and category.
 
     Events are counted per hour and product before they meet the catalog, so a best seller is no hot key.
     """
     table = lake.table(HOURLY_FUNNEL_TABLE)
-    records = spread_payload(_timely_records(raw), _PRODUCT_ID).dropna(subset="product_id")
+    records = spread_payload(_timely_records(raw), _PRODUCT_ID).where(not_null("product_id"))
     events = first_sightings(records.select("record_key", "event_time", "event_type", "product_id"))
 
     def commit(batch: DataFrame, marks: Marks) -> None:
         counts = batch.groupBy(utc_hour("event_time").alias("hour_start"), "product_id").agg(
             F.count("*").alias("event_count"), *funnel_counts()
         )
-        priced = enrich(counts, lake.table(PRODUCT_TABLE).read(), "product_id", ["category", "price"])
+        # Stored first, or an empty catalog would let Spark skip the batch, and with it the state's update.
+        priced = enrich(materialize(counts), lake.table(PRODUCT_TABLE).read(), "product_id", ["category", "price"])
         revenue = F.coalesce(F.col("price") * F.col("purchases"), F.lit(0)).cast(MONEY_TOTAL)
         increments = priced.withColumn("revenue", revenue).drop("product_id", "price")
         add_to_totals(table, increments, ["hour_start", "category"], marks)
 
-    return [
-        feed_table(lake, events, table, commit, every=every),
-        append_to_table(lake, raw.where(~is_timely()), UNTIMELY_TABLE, every),
-    ]
+    return feed_table(lake, events, table, commit, every=every)
 
 
 def start_sessions(
@@ -92,7 +97,7 @@ def start_sessions(
     micro-batch reworks only those; settled sessions are appended once and never read again.
     """
     table, counts = lake.table(SESSIONS_TABLE), ["event_count", "purchases"]
-    records = _timely_records(raw.dropna(subset="user_id"))
+    records = _timely_records(raw.where(not_null("user_id")))
     events = first_sightings(records.select("record_key", "event_time", "user_id", is_event(PURCHASE).alias("bought")))
 
     def commit(batch: DataFrame, marks: Marks) -> None:

@@ -23,12 +23,17 @@ from cartlake.streaming import layers, live
 from cartlake.streaming.sink import drain, watch_parquet
 from cartlake.tables import Lake
 
+MIN_FILE_ROWS = 10_000
+
 
 def _deliver_rows(rows: DataFrame, order: Column) -> Iterator[DataFrame]:
     """Add one portion after another to a new folder, yielding the stream that watches it after each."""
     folder = work_folder(rows.sparkSession, "landing")
-    for portion in portions_by(rows, order):
-        portion.write.mode("append").parquet(folder)
+    portions = portions_by(rows, order)
+    # A file per core lets the stream use them all, even if one task wrote the portion.
+    file_rows = rows.count() // (len(portions) * rows.sparkSession.sparkContext.defaultParallelism)
+    for portion in portions:
+        portion.write.option("maxRecordsPerFile", max(file_rows, MIN_FILE_ROWS)).mode("append").parquet(folder)
         yield watch_parquet(rows.sparkSession, folder, rows.schema)
 
 
@@ -75,7 +80,7 @@ def stream_hourly_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     stored_products(lake, data_dir)
     for raw in _deliver_raw_events(spark, data_dir):
-        drain(*live.start_hourly_funnel(lake, raw))
+        drain(live.start_hourly_funnel(lake, raw), live.start_untimely_events(lake, raw))
     return lake.table(live.HOURLY_FUNNEL_TABLE).read()
 
 

@@ -46,13 +46,18 @@ def is_bookkeeping(column: str) -> bool:
     return column.startswith("_")
 
 
-def require_columns(actual: StructType, expected: StructType, subject: str) -> None:
+def column_types(schema: StructType) -> dict[str, str]:
+    """Each column's type as it is written in SQL, which leaves out nullability and metadata."""
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
+def require_columns(actual: StructType, expected: StructType | dict[str, str], subject: str) -> None:
     """Raise ``SchemaMismatchError`` unless every expected column is there with its expected type."""
-    types = {field.name: field.dataType.simpleString() for field in actual}
+    found, wanted = column_types(actual), expected if isinstance(expected, dict) else column_types(expected)
     faults = [
-        f"{field.name} is {types.get(field.name, 'missing')}, expected {field.dataType.simpleString()}"
-        for field in expected
-        if types.get(field.name) != field.dataType.simpleString()
+        f"{name} is {found.get(name, 'missing')}, expected {data_type}"
+        for name, data_type in wanted.items()
+        if found.get(name) != data_type
     ]
     if faults:
         raise SchemaMismatchError(f"{subject}: {'; '.join(faults)}")

@@ -115,7 +115,7 @@ def replace_from_self(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after a plain upsert of the change that was received last for each id."""
     table, updates = stored_products(Lake.scratch(spark), data_dir), read_input(spark, data_dir, "product_updates")
-    received_last = latest_per_key(updates.dropna(subset="product_id"), ["product_id"], ["update_id"])
+    received_last = latest_per_key(updates.where(rows.not_null("product_id")), ["product_id"], ["update_id"])
     table.upsert(received_last.select(PRODUCTS.names), ["product_id"])
     return table.read()
 
