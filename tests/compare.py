@@ -7,6 +7,7 @@ from functools import cache
 from typing import Any
 
 import duckdb
+import numpy
 from pyspark.sql import DataFrame
 
 from cartlake.sources.inputs import INPUT_SCHEMAS, input_path
@@ -61,3 +62,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     wanted = list(zip(result.columns, types, strict=True))
     assert frame.dtypes == wanted, f"got {frame.dtypes}, expected {wanted}"
     assert_rows(frame, result.fetchall())
+
+
+def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
+    """The share of all pairs of a positive and a negative in which the positive scores higher; ties count half."""
+    is_positive, scores = numpy.array(list(labels), dtype=bool), numpy.array(list(scores))
+    return float((numpy.sign(scores[is_positive, None] - scores[~is_positive]).mean() + 1) / 2)
