@@ -8,7 +8,7 @@ from cartlake.functions.times import utc_day
 from cartlake.operators.joins import enrich, join_as_of, join_summary
 from cartlake.operators.ordered import top_per_group
 from cartlake.operators.rows import not_null
-from cartlake.plans.incremental import EVENT_DAY, add_delivery, load_deliveries, on_days_of
+from cartlake.plans.incremental import EVENT_DAY, add_delivery, falls_on, load_deliveries, rows_per_day
 from cartlake.schemas import PAYLOAD, PURCHASE, subset
 from cartlake.tables import Lake, Table
 
@@ -82,12 +82,12 @@ def _revise_days(daily: Table, purchases: Table, products: DataFrame) -> None:
         return
     stored = purchases.read(latest, bookkeeping=True)
     added = None if seen is None else purchases.read_added(seen, latest)
-    if added is None:
+    touched = None if added is None else rows_per_day(added)
+    if touched is None:
         rows = daily_revenue(stored, products)
     else:
-        touched = added.select(utc_day("event_time").alias(EVENT_DAY)).distinct()
-        kept = daily.read().join(touched, F.col("event_day") == F.col(EVENT_DAY), "left_anti")
-        rows = kept.unionByName(daily_revenue(on_days_of(stored, touched), products))
+        revised = daily_revenue(stored.where(falls_on(EVENT_DAY, touched)), products)
+        rows = daily.read().where(~falls_on("event_day", touched)).unionByName(revised)
     daily.replace(rows, operation="merge", marks={"purchases_version": latest}, purchases_version=latest)
 
 

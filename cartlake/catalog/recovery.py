@@ -10,7 +10,7 @@ from cartlake.operators.joins import match_rows
 from cartlake.operators.rows import union_all
 from cartlake.schemas import MONEY, PRODUCTS
 from cartlake.session import materialize
-from cartlake.tables import Table, Version
+from cartlake.tables import ConcurrentWriteError, Table, Version
 from cartlake.tables.versions import require_columns
 
 log = logging.getLogger(__name__)
@@ -35,16 +35,18 @@ def all_versions(products: Table) -> DataFrame:
 def roll_back(products: Table, version: int) -> Version:
     """Restore a version under supervision: log the writes that it undoes, and confirm the outcome.
 
-    A version that doesn't have the declared product columns is refused.
+    The version is read first, and refused if it lacks the declared product columns or some of its rows.
     """
-    wanted = products.read(version)
-    require_columns(wanted.schema, PRODUCTS, f"version {version} of {products.name}")
+    wanted, subject = products.read(version), f"version {version} of {products.name}"
+    require_columns(wanted.schema, PRODUCTS, subject)
+    row_count = wanted.count()
+    if row_count != products.version(version).row_count:
+        raise FileNotFoundError(f"some files of {subject} are gone")
     for write in products.history().where(F.col("version_no") > version).take(LOGGED_WRITES):
         log.info("undoing %s", write)
     restored = products.restore(version)
-    current = products.read()
-    if current.schema != wanted.schema or current.count() != restored.row_count:
-        raise RuntimeError(f"the files of version {version} of {products.name} are no longer as they were written")
+    if (products.read().schema, restored.row_count) != (wanted.schema, row_count):
+        raise ConcurrentWriteError(f"{products.name} changed while version {version} was being restored")
     return restored
 
 

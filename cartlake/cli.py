@@ -26,7 +26,7 @@ from cartlake.propensity.jobs import score_new_rows, train_and_score
 from cartlake.propensity.metrics import evaluate
 from cartlake.quality.files import audit_files
 from cartlake.quality.reconcile import reconcile_load
-from cartlake.schemas import PRODUCT_UPDATES, RAW_EVENTS
+from cartlake.schemas import PAYLOAD, PORTUGUESE_PAYLOAD, PRODUCT_UPDATES, RAW_EVENTS
 from cartlake.session import build_session, small_frame
 from cartlake.sources.archive import archive_lines
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV
@@ -45,6 +45,7 @@ _LOADERS = {
     "app": bronze.load_app_events,
     "tracker": bronze.load_tracker_events,
 }
+_PAYLOADS = {"english": PAYLOAD, "portuguese": PORTUGUESE_PAYLOAD}
 _CSV_FEEDS = {feed.name: feed for feed in (EVENT_CSV, CATALOG_CSV)}
 _STREAMS = {
     "layers": [layers.start_silver_and_gold],
@@ -76,13 +77,14 @@ _RAW_EVENTS = _argument("raw_events", "a Parquet folder of raw events with their
     "refresh",
     _argument("events", "the landing folder of the event CSV files"),
     _argument("catalog", "the landing folder of the catalog CSV files"),
+    _argument("--keys", "the language of the payloads' keys", choices=_PAYLOADS, default="english"),
     _argument("--quoting", "how to read quotes in the event files", choices=["raw", "rfc4180"], default="raw"),
     _argument("--on-error", "what an unreadable event time leads to", choices=["null", "raise"], default="null"),
     _argument("--restart", "redo the tables that an interrupted run had finished", action="store_true"),
 )
-def _refresh(lake: Lake, events: str, catalog: str, restart: bool, **options: Any) -> DataFrame:
+def _refresh(lake: Lake, events: str, catalog: str, keys: str, restart: bool, **options: Any) -> DataFrame:
     """Rebuild Bronze, the product table, Silver and Gold from landed files."""
-    tables = refresh_layers(lake, events, catalog, resume=not restart, **options)
+    tables = refresh_layers(lake, events, catalog, payload_schema=_PAYLOADS[keys], resume=not restart, **options)
     columns = "table string, version_no bigint, row_count bigint, reused boolean"
     return small_frame(lake.spark, [astuple(table) for table in tables], columns)
 

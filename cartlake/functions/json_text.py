@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType
 
-from cartlake.schemas import PAYLOAD, declare
+from cartlake.schemas import PAYLOAD, declare, json_keys
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -33,7 +33,8 @@ def parse_object(text: Column, schema: StructType) -> Column:
 
 def parse_payload(text: Column, schema: StructType = PAYLOAD) -> Column:
     """An event's cleaned payload as a typed struct, or null if it isn't a JSON object."""
-    return parse_object(text, schema)
+    as_written = declare(**{key: schema[name].dataType for name, key in json_keys(schema).items()})
+    return parse_object(text, as_written).cast(declare(**{field.name: field.dataType for field in schema}))
 
 
 def is_object(text: Column) -> Column:

@@ -29,6 +29,11 @@ def clean_payload(text: Column) -> Column:
     return collapse_quotes(strip_outer_quotes(F.trim(text)))
 
 
+def csv_quote(text: Column) -> Column:
+    """Text as a quoted CSV field: the inverse of ``clean_payload``."""
+    return F.concat(F.lit(QUOTE), F.replace(text, F.lit(QUOTE), F.lit(QUOTE * 2)), F.lit(QUOTE))
+
+
 def is_blank(line: Column) -> Column:
     """Whether a line holds only white space and control characters, so that file readers skip it."""
     return ~line.rlike(r"[^\x00-\x20]")

@@ -5,14 +5,14 @@ its record in a bookkeeping column. A delivery is matched against those digests
 same event time as its original, only the stored rows of the delivery's event days are read.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.functions.times import utc_day, utc_month
+from cartlake.functions.times import DAY, time_slot, utc_day, utc_month
 from cartlake.operators.rows import union_all
 from cartlake.plans.silver import RECORD_COLUMNS, clean_records, spread_payload
 from cartlake.schemas import PAYLOAD
@@ -23,9 +23,13 @@ RECORD_KEY = "_record_key"
 EVENT_DAY = "_event_day"
 FIRST_LANDED_AT = "_first_landed_at"
 
-# Up to this many days go into a scan's filter. More are matched by a join instead.
+# Up to this many days go into a scan's filter. With more, all stored rows are read.
 MAX_LISTED_DAYS = 1000
 
+# The digests of a delivery up to this size, 16 MB at most, are broadcast to a much larger table. Its own are
+# then filtered where they lie instead of being shuffled, which keeps frequent small deliveries cheap.
+SMALL_DELIVERY_ROWS = 500_000
+
 
 def record_key() -> Column:
     """The digest of a cleaned record. Each field is prefixed by its length, so no two records read alike."""
@@ -34,31 +38,39 @@ def record_key() -> Column:
     return F.unhex(F.sha2(F.concat_ws("|", *lengths, *texts, F.unix_micros("event_time")), 256))
 
 
-def on_days_of(stored: DataFrame, others: DataFrame) -> DataFrame:
-    """The stored rows whose ``EVENT_DAY`` occurs among the others, null included.
+def rows_per_day(events: DataFrame) -> dict[int | None, int] | None:
+    """The number of events on each day, counted from the epoch. None if there are too many days to list."""
+    counts = events.groupBy(time_slot("event_time", DAY)).count().take(MAX_LISTED_DAYS + 1)
+    return dict(counts) if len(counts) <= MAX_LISTED_DAYS else None
 
-    The days are pushed into the Parquet scan, which then skips the files and row groups of other days.
-    """
-    days = others.select(F.col(EVENT_DAY).alias("day")).distinct()
-    listed = [row.day for row in days.select(F.unix_date("day").alias("day")).take(MAX_LISTED_DAYS + 1)]
-    if len(listed) > MAX_LISTED_DAYS:
-        return stored.join(days, F.col(EVENT_DAY).eqNullSafe(F.col("day")), "left_semi")
-    dates = ", ".join(f"date_from_unix_date({day})" for day in listed if day is not None)
-    dated = F.expr(f"{EVENT_DAY} IN ({dates})") if dates else F.lit(False)
-    return stored.where(dated | F.col(EVENT_DAY).isNull() if None in listed else dated)
+
+def falls_on(day_column: str, days: Collection[int | None]) -> Column:
+    """Whether a date is one of these days. A Parquet scan uses this to skip the row groups of other days."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
+    is_listed = F.expr(f"{day_column} IN ({dates})") if dates else F.lit(False)
+    return is_listed | F.isnull(day_column) if None in days else is_listed
+
+
+def _candidate_digests(silver: Table, records: DataFrame) -> DataFrame:
+    """Stored digests that include all those which the records could repeat."""
+    stored = silver.read(bookkeeping=True)
+    if RECORD_KEY not in stored.columns:
+        raise ValueError(f"{silver.name} was built by a full load, which keeps no digests to compare with")
+    days = rows_per_day(records)
+    if days is not None:
+        stored = stored.where(falls_on(EVENT_DAY, days))
+        if sum(days.values()) <= SMALL_DELIVERY_ROWS < silver.version().row_count / 10:
+            stored = stored.join(F.broadcast(records.select(RECORD_KEY)), RECORD_KEY, "left_semi")
+    return stored.select(RECORD_KEY)
 
 
 def unseen_records(silver: Table, delivery: DataFrame, payload_schema: StructType = PAYLOAD) -> DataFrame:
     """The Silver rows, with bookkeeping columns, of a delivery's records that the table doesn't hold yet."""
-    cleaned = clean_records(delivery).withColumn(EVENT_DAY, utc_day("event_time"))
-    sightings = cleaned.select(record_key().alias(RECORD_KEY), *RECORD_COLUMNS, "landed_at")
-    sightings = sightings.withColumn("is_stored", F.lit(False))
+    cleaned = clean_records(delivery).withColumns({RECORD_KEY: record_key(), EVENT_DAY: utc_day("event_time")})
+    sightings = cleaned.select(RECORD_KEY, *RECORD_COLUMNS, "landed_at", F.lit(False).alias("is_stored"))
     if silver.exists():
-        stored = silver.read(bookkeeping=True)
-        if RECORD_KEY not in stored.columns:
-            raise ValueError(f"{silver.name} was built by a full load, which keeps no digests to compare with")
-        known = on_days_of(stored, cleaned).select(RECORD_KEY, F.lit(True).alias("is_stored"))
-        sightings = union_all([sightings, known])
+        known = _candidate_digests(silver, cleaned)
+        sightings = union_all([sightings, known.withColumn("is_stored", F.lit(True))])
     # One aggregate drops both the copies within the delivery and those of stored records.
     records = sightings.groupBy(RECORD_KEY).agg(
         *[F.any_value(name).alias(name) for name in RECORD_COLUMNS],

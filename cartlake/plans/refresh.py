@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
+from pyspark.sql.types import StructType
+
 from cartlake.functions.times import OnError
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE, build_bronze, build_products
 from cartlake.plans.gold import GOLD_TABLE, rebuild_gold
 from cartlake.plans.silver import SILVER_TABLE, build_silver
+from cartlake.schemas import PAYLOAD, json_keys
 from cartlake.session import run_together
 from cartlake.sources.files import Quoting
 from cartlake.sources.folders import Folder
@@ -34,6 +37,7 @@ def refresh_layers(
     events_folder: str,
     catalog_folder: str,
     *,
+    payload_schema: StructType = PAYLOAD,
     quoting: Quoting = "raw",
     on_error: OnError = "null",
     resume: bool = True,
@@ -62,7 +66,7 @@ def refresh_layers(
         return step(name, partial(build, lake, folder, **options), folder=landed.path, **landed.size(), **options)
 
     def write_silver(marks: Marks) -> None:
-        rows = build_silver(lake.table(BRONZE_TABLE).read(), quoting=quoting, on_error=on_error)
+        rows = build_silver(lake.table(BRONZE_TABLE).read(), payload_schema, quoting, on_error)
         lake.table(SILVER_TABLE).replace(rows, marks=marks, source=BRONZE_TABLE, on_error=on_error)
 
     bronze, products = run_together(
@@ -70,6 +74,7 @@ def refresh_layers(
         partial(load, BRONZE_TABLE, build_bronze, events_folder, quoting=quoting),
         partial(load, PRODUCT_TABLE, build_products, catalog_folder),
     )
-    silver = step(SILVER_TABLE, write_silver, bronze=bronze.version_no, on_error=on_error)
+    keys = json_keys(payload_schema)
+    silver = step(SILVER_TABLE, write_silver, bronze=bronze.version_no, keys=keys, on_error=on_error)
     gold = step(GOLD_TABLE, partial(rebuild_gold, lake))
     return [bronze, products, silver, gold]

@@ -1,14 +1,23 @@
 """The propensity jobs, ready to run over a data folder. Each starts from the raw events, in a scratch lake."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlake.plans.gold import GOLD_TABLE
 from cartlake.plans.queries import gold_rows, refreshed_lake, silver_rows
 from cartlake.propensity import baselines, diagnostics, experiments, features, metrics, targeting
 from cartlake.propensity.dataset import TRAINING_TABLE, held_out_rows, train_rows, training_set
 from cartlake.propensity.jobs import score_new_rows, train_and_score
-from cartlake.propensity.models import PropensityModel, feature_importance, fit_propensity, save_model, score
-from cartlake.session import run_together
+from cartlake.propensity.models import (
+    THRESHOLD,
+    PropensityModel,
+    feature_importance,
+    fit_propensity,
+    save_model,
+    score,
+    with_prediction,
+)
+from cartlake.session import materialize, run_together
 from cartlake.tables import Lake
 
 
@@ -67,6 +76,20 @@ def propensity_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.lift_by_decile(score(model, held_out_rows(labelled)))
 
 
+def propensity_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's metrics at the threshold with the best train F1; purchases are too rare for 0.5 to find many."""
+    scored = materialize(score(*_forest_and_rows(Lake.scratch(spark), data_dir)).select("split", "label", "score"))
+    best = metrics.best_thresholds(train_rows(scored)).first()
+    threshold = best.threshold if best else THRESHOLD
+    return metrics.evaluate(with_prediction(scored, threshold)).withColumn("threshold", F.lit(threshold))
+
+
+def propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's held-out scores against the observed purchase rate, band by band."""
+    model, labelled = _forest_and_rows(Lake.scratch(spark), data_dir)
+    return metrics.calibration(score(model, held_out_rows(labelled)))
+
+
 def propensity_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 attributes, ranked by how much the forest relies on them."""
     model, _ = _forest_and_rows(Lake.scratch(spark), data_dir)

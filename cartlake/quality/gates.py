@@ -39,11 +39,15 @@ def _first_fault(time: Column, well_formed: Column) -> Column:
     )
 
 
-def invalid_rows(raw: DataFrame) -> DataFrame:
-    """The raw rows, unchanged, that lack an id, a type, a readable time or a JSON object, with the ``reason``."""
+def with_reason(raw: DataFrame) -> DataFrame:
+    """Add why a raw row is invalid: it lacks an id, a type, a readable time or a JSON object. Null if valid."""
     well_formed = is_object(clean_payload(F.col("payload")))
-    judged = compute_once(raw, "reason", _first_fault(to_event_time(F.col("event_time")), well_formed))
-    return judged.where("reason IS NOT NULL")
+    return compute_once(raw, "reason", _first_fault(to_event_time(F.col("event_time")), well_formed))
+
+
+def invalid_rows(raw: DataFrame) -> DataFrame:
+    """The invalid raw rows, unchanged, with their ``reason``."""
+    return with_reason(raw).where(not_null("reason"))
 
 
 def load_with_quarantine(lake: Lake, raw: DataFrame) -> Table:

@@ -8,7 +8,7 @@ from cartlake.functions.json_text import object_keys, parse_payload
 from cartlake.functions.quoting import clean_payload
 from cartlake.operators.rows import compute_once
 from cartlake.plans.silver import distinct_records, with_parsed_payload
-from cartlake.schemas import PAYLOAD, TEXT, declare
+from cartlake.schemas import PAYLOAD, TEXT, declare, json_keys, with_json_keys
 
 
 def field_quality(bronze: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
@@ -19,7 +19,8 @@ def field_quality(bronze: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
     """
     typed, as_text = F.col("typed"), F.col("as_text")
     doubtful = F.array([typed[field.name].isNull() for field in schema if field.dataType != TEXT] + [F.lit(False)])
-    second_reading = parse_payload(F.col("payload"), declare(**dict.fromkeys(schema.names, TEXT)))
+    all_text = with_json_keys(declare(**dict.fromkeys(schema.names, TEXT)), **json_keys(schema))
+    second_reading = parse_payload(F.col("payload"), all_text)
     records = compute_once(
         with_parsed_payload(distinct_records(bronze), schema, "typed"),
         "as_text",
@@ -58,7 +59,7 @@ def key_drift(raw: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
     )
     return (
         layouts.withColumn("key_name", F.explode(F.array_distinct("layout")))
-        .groupBy("key_name", F.col("key_name").isin(schema.names).alias("is_declared"))
+        .groupBy("key_name", F.col("key_name").isin(*json_keys(schema).values()).alias("is_declared"))
         .agg(
             F.sum("rows").alias("row_count"),
             F.min("first").alias("first_landed_at"),

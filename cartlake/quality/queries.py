@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans.queries import silver_rows
 from cartlake.plans.silver import build_silver, clean_records
-from cartlake.quality import files, gates, payloads, reconcile
+from cartlake.quality import files, gates, payloads, reconcile, repairs
 from cartlake.session import run_together
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV, read_app_lines, read_tracker_lines, records_of
 from cartlake.sources.inputs import land_input, read_input, read_raw_events
@@ -29,6 +29,11 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.load_with_quarantine(Lake.scratch(spark), read_raw_events(spark, data_dir)).read()
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invalid raw rows after respelling day-first and epoch times and misquoted payloads, judged again."""
+    return repairs.repair_rows(gates.invalid_rows(read_raw_events(spark, data_dir)))
+
+
 def silver_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's delivery, loaded or refused for an unreadable time, and the Silver rows that it added."""
     report = gates.load_sound_deliveries(Lake.scratch(spark), read_raw_events(spark, data_dir))
@@ -47,6 +52,12 @@ def product_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.product_matches(silver, read_input(spark, data_dir, "products"))
 
 
+def misspelled_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown product ids that are a catalog id in another case or padding, and what Gold loses to them."""
+    silver = silver_rows(spark, data_dir, ["product_id"])
+    return repairs.misspelled_product_ids(silver, read_input(spark, data_dir, "products"))
+
+
 def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event ids that Silver still holds more than once, and where their rows disagree.
 

@@ -37,6 +37,18 @@ def subset(schema: StructType, *names: str) -> StructType:
     return StructType([schema[name] for name in names])
 
 
+def with_json_keys(schema: StructType, **keys: str) -> StructType:
+    """The same columns, for JSON that spells the named ones differently."""
+    return StructType(
+        [StructField(f.name, f.dataType, metadata={"json_key": keys.get(f.name, f.name)}) for f in schema]
+    )
+
+
+def json_keys(schema: StructType) -> dict[str, str]:
+    """The JSON key of each column; by default its name."""
+    return {field.name: field.metadata.get("json_key", field.name) for field in schema}
+
+
 BRONZE_EVENTS = declare(event_id=TEXT, user_id=TEXT, event_type=TEXT, event_time=TEXT, payload=TEXT)
 
 RAW_EVENTS = StructType([*BRONZE_EVENTS, StructField("landed_at", TIMESTAMP)])
@@ -57,6 +69,24 @@ PAYLOAD = declare(
     days_since_last_visit=INT,
 )
 
+# The same payload from a tracker that writes its keys in Portuguese.
+PORTUGUESE_PAYLOAD = with_json_keys(
+    PAYLOAD,
+    product_id="id_produto",
+    device="dispositivo",
+    os="sistema_operacional",
+    traffic_source="origem_trafego",
+    age="idade",
+    gender="genero",
+    monthly_income_k="renda_mensal_estimada_k",
+    region="regiao",
+    click_seconds="tempo_clique_segundos",
+    support_chats="interacoes_chat_suporte",
+    active_coupons="cupons_ativos_conta",
+    nps_score="score_satisfacao_nps",
+    days_since_last_visit="dias_desde_ultima_visita",
+)
+
 JSON_EVENTS = declare(event_id=TEXT, user_id=TEXT, event_type=TEXT, event_time=TEXT, payload=PAYLOAD)
 
 LOG_EVENTS = declare(event_time=TIMESTAMP, event_type=TEXT, user_id=TEXT, product_id=TEXT, click_seconds=INT)

@@ -1,4 +1,7 @@
-"""Live views of a stream of raw events: the hourly funnel, shoppers' sessions and the feed's health."""
+"""Live views of a stream of raw events: the hourly funnel, shoppers' sessions and the feed's health.
+
+See ``feed_table`` for ``every`` and ``state_partitions``; the latter defaults to the application's cores.
+"""
 
 from datetime import timedelta
 
@@ -41,6 +44,10 @@ def is_timely() -> Column:
     return delay.between(0, micros(MAX_DELAY)).eqNullSafe(True)
 
 
+def _cores(lake: Lake) -> int:
+    return lake.spark.sparkContext.defaultParallelism
+
+
 def _timely_records(raw: DataFrame) -> DataFrame:
     return clean_records(raw.where(is_timely())).withColumn("record_key", record_key())
 
@@ -66,7 +73,9 @@ def start_untimely_events(lake: Lake, raw: DataFrame, every: str | None = None)
     return append_to_table(lake, raw.where(~is_timely()), UNTIMELY_TABLE, every)
 
 
-def start_hourly_funnel(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_hourly_funnel(
+    lake: Lake, raw: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep the timely events' funnel counts and revenue per event hour and category.
 
     Events are counted per hour and product before they meet the catalog, so a best seller is no hot key.
@@ -85,11 +94,15 @@ def start_hourly_funnel(lake: Lake, raw: DataFrame, every: str | None = None) ->
         increments = priced.withColumn("revenue", revenue).drop("product_id", "price")
         add_to_totals(table, increments, ["hour_start", "category"], marks)
 
-    return feed_table(lake, events, table, commit, every=every)
+    return feed_table(lake, events, table, commit, every=every, state_partitions=state_partitions or _cores(lake))
 
 
 def start_sessions(
-    lake: Lake, raw: DataFrame, gap: timedelta = SESSION_GAP, every: str | None = None
+    lake: Lake,
+    raw: DataFrame,
+    every: str | None = None,
+    state_partitions: int | None = None,
+    gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
     """Keep one row per session of the timely events, open sessions included.
 
@@ -111,7 +124,7 @@ def start_sessions(
         settled, provisional = table.stage_split(merge_spans(spans, "user_id", gap, counts), is_settled)
         table.append(settled, provisional=provisional, marks=marks)
 
-    return feed_table(lake, events, table, commit, every=every)
+    return feed_table(lake, events, table, commit, every=every, state_partitions=state_partitions or _cores(lake))
 
 
 def start_load_monitor(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:

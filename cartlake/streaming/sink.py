@@ -28,17 +28,23 @@ _starting = threading.Lock()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold for just that moment."""
     with _starting:
-        missing = [name for name in STREAM_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in missing:
-            spark.conf.set(name, STREAM_DEFAULTS[name])
+        settings = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in missing:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -54,6 +60,7 @@ def feed_table(
     *,
     every: str | None = None,
     then: Callable[[], Any] | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch to ``commit``, which must write it with the given marks.
 
@@ -62,6 +69,9 @@ def feed_table(
 
     With ``every``, such as "1 minute", the stream runs until stopped. Otherwise it ends once it has taken
     all that has landed, and the next call resumes from its checkpoint in the lake.
+
+    Each of a stateful stream's ``state_partitions`` is a store to open and commit in every micro-batch, so about
+    one per core is best. Their number is fixed at the first start.
     """
     checkpoint = Folder(lake.spark, lake.path("checkpoints", table.name))
 
@@ -77,7 +87,7 @@ def feed_table(
             then()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(take).option("checkpointLocation", checkpoint.path)
-    with _stream_defaults(stream.sparkSession):
+    with _stream_settings(stream.sparkSession, state_partitions):
         return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -62,8 +62,9 @@ class Lake:
 
     def tables(self) -> list[Table]:
         """The existing tables, layer by layer."""
-        homes = [home for layer in LAYERS for home in self.root.find(f"{layer}/*")]
-        return [table for home in homes if (table := self.table(home.replace("/", "."))).exists()]
+        names = [home.replace("/", ".") for layer in LAYERS for home in self.root.find(f"{layer}/*")]
+        tables = [self.table(name) for name in names if _TABLE_NAME.fullmatch(name)]
+        return [table for table in tables if table.exists()]
 
     def attach(self, name: str, path: str, schema: StructType) -> str:
         """Name Parquet data that lies outside the lake, without copying it. Returns its name in SQL."""

@@ -11,6 +11,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,11 +100,17 @@ class Table:
         return self._scan(found.parts, found.schema if bookkeeping else found.public_schema)
 
     def read_added(self, since: int, until: int | None = None) -> DataFrame | None:
-        """The rows appended after version ``since``, or None if the table was rewritten meanwhile."""
-        known = {part.folder for part in self.version(since).parts}
-        later = self.version(until)
-        added = [part for part in later.parts if part.folder not in known]
-        return self._scan(added, later.public_schema) if len(known) + len(added) == len(later.parts) else None
+        """The rows appended after version ``since``, or None if a later write changed or removed rows."""
+        last = self.version(until)
+        versions = [*map(self.version, range(since, last.version_no)), last]
+        added = []
+        for earlier, later in pairwise(versions):
+            if later.operation == "compact":
+                continue
+            if later.parts[: len(earlier.parts)] != earlier.parts:
+                return None
+            added += later.parts[len(earlier.parts) :]
+        return self._scan(added, last.public_schema)
 
     def read_provisional(self) -> DataFrame:
         """The rows that an ``append`` stored as provisional."""

@@ -12,7 +12,7 @@ from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
 from cartlake.plans.gold import GOLD_TABLE, build_gold, update_gold
 from cartlake.plans.refresh import refresh_layers
 from cartlake.plans.silver import SILVER_TABLE, build_silver
-from cartlake.schemas import INT, PRODUCTS, RAW_EVENTS, TEXT, declare
+from cartlake.schemas import INT, PORTUGUESE_PAYLOAD, PRODUCTS, RAW_EVENTS, TEXT, declare
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV
 from cartlake.tables import Table
 from tests.builders import frame, moment, payload, product, raw_event, write_lines
@@ -68,6 +68,14 @@ def test_a_second_refresh_replaces_all_tables_with_the_same_rows(spark, named_la
     assert_rows(gold, [("Eletrônicos", Decimal("999.90"))] * 2)
 
 
+def test_payloads_with_portuguese_keys_reach_gold(lake, landed, tmp_path):
+    text = payload(id_produto="tv", idade=30, renda_mensal_estimada_k=4.5, device="ignored")
+    write_lines(tmp_path / "events" / "2.csv", ["id;usuario;tipo;momento;dados", f"9;ana;view;2025-01-10;{text}"])
+    refresh_layers(lake, *landed, payload_schema=PORTUGUESE_PAYLOAD)
+    gold = lake.table(GOLD_TABLE).read().select("age", "monthly_income_k", "device", "category")
+    assert_rows(gold, [(30, Decimal("4.50"), None, "Eletrônicos")])
+
+
 def test_a_refresh_that_failed_in_silver_resumes_there(lake, landed):
     with pytest.raises(Exception, match="unreadable event time"):
         refresh_layers(lake, *landed, on_error="raise")

@@ -123,6 +123,36 @@ def test_metrics_equal_those_over_all_pairs(spark, many_stripes):
     )
 
 
+def test_no_threshold_has_a_higher_f1_than_the_best(spark, many_stripes):
+    dice = random.Random(5)
+    rows = [(score, int(dice.random() < score / 2)) for score in (dice.randrange(100) / 100 for _ in range(400))]
+
+    def f1(threshold):
+        predicted = [label for score, label in rows if score > threshold]
+        return 2 * sum(predicted) / (len(predicted) + sum(label for _, label in rows))
+
+    scored = frame(spark, rows, "score double, label int").withColumn("split", F.lit("train"))
+    assert_rows(metrics.best_thresholds(scored), [("train", max((f1(score), score) for score, _ in rows)[1])])
+    assert_rows(metrics.best_thresholds(scored.where("label = 0")), [])
+
+
+def test_calibration_bands_include_both_ends(spark):
+    scored = frame(spark, [(0.0, 0), (0.4, 1), (0.5, 0), (1.0, 1)], "score double, label int")
+    assert_rows(metrics.calibration(scored, bands=2), [(0.0, 2, 1, 0.2, 0.5, 0.18), (0.5, 2, 1, 0.75, 0.5, 0.125)])
+
+
+def test_a_threshold_chosen_on_train_rows_also_helps_on_held_out_ones(spark, sample_dir, trained):
+    default = held_out_rows(metrics.evaluate(trained.table(SCORES_TABLE).read())).first()
+    chosen = held_out_rows(queries.propensity_threshold(spark, sample_dir)).first()
+    assert chosen.threshold < 0.5 and chosen.f1_score > default.f1_score
+
+
+def test_the_top_three_deciles_capture_most_held_out_purchases(spark, sample_dir, labelled):
+    deciles = queries.propensity_lift(spark, sample_dir).collect()
+    assert sum(row.row_count for row in deciles) == held_out_rows(labelled).count()
+    assert deciles[2].captured >= 0.7 and deciles[-1].captured == 1
+
+
 def test_lift_follows_the_ranking(spark, many_stripes):
     rows = [(1 - place / 47, int(place % 3 == 0 and place < 30)) for place in range(47)]
     expected, captured = [], 0

@@ -5,10 +5,10 @@ from decimal import Decimal
 from cartlake.plans.bronze import PRODUCT_TABLE
 from cartlake.plans.gold import build_gold
 from cartlake.plans.silver import SILVER_TABLE, build_silver
-from cartlake.quality import files, gates, reconcile
+from cartlake.quality import files, gates, reconcile, repairs
 from cartlake.schemas import FILE_LINES, PRODUCTS, RAW_EVENTS
 from cartlake.sources.feeds import CATALOG_CSV
-from tests.builders import frame, numbered, product, raw_event
+from tests.builders import frame, numbered, payload, product, raw_event
 from tests.compare import assert_rows
 
 
@@ -70,3 +70,17 @@ def test_reconciling_counts_a_stored_gold_as_it_is(spark):
     silver = build_silver(raw)
     report = reconcile.reconcile_load(raw, silver, catalog, build_gold(silver, catalog).limit(1)).first()
     assert (report.silver_rows, report.unknown_product_rows, report.gold_rows) == (2, 0, 1)
+
+
+def test_repaired_rows_give_the_silver_rows_of_well_spelled_ones(spark):
+    text = payload(product_id="tv", device="")
+    misspelled = [
+        raw_event("a", "10/01/2025 12:00", text=text),
+        raw_event("b", "1736510400000", text=f"\t{text}\t"),
+        raw_event("c", text='{"product_id": "tv", "device": ""}'),
+    ]
+    hopeless = [raw_event("d", "30/02/2025 12:00"), raw_event("e", text=text[:-5])]
+    repaired = repairs.repair_rows(gates.invalid_rows(frame(spark, misspelled + hopeless, RAW_EVENTS)))
+    well_spelled = frame(spark, [raw_event(event_id, text=text) for event_id in "abc"], RAW_EVENTS)
+    assert_rows(build_silver(repaired.where("reason IS NULL")), build_silver(well_spelled))
+    assert_rows(repaired.where("reason = first_reason").select(RAW_EVENTS.names), frame(spark, hopeless, RAW_EVENTS))

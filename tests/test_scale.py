@@ -79,6 +79,16 @@ def test_a_delivery_is_compared_only_with_the_digests_of_its_own_days(spark, lak
     assert "ReadSchema: struct<_event_day:date,_record_key:binary>" in plan
 
 
+def test_a_small_delivery_does_not_shuffle_a_large_tables_digests(spark, lake, monkeypatch, as_if_large):
+    monkeypatch.setattr(incremental, "SMALL_DELIVERY_ROWS", 2)
+    silver = lake.table(SILVER_TABLE)
+    incremental.add_delivery(silver, frame(spark, [raw_event(str(number)) for number in range(30)], RAW_EVENTS))
+    for event_ids, is_small in ((["7", "new"], True), (["7", "8", "new"], False)):
+        unseen = incremental.unseen_records(silver, frame(spark, map(raw_event, event_ids), RAW_EVENTS))
+        assert ("BroadcastHashJoin" in final_plan(unseen)) == is_small
+        assert [row.event_id for row in unseen.collect()] == ["new"]
+
+
 def test_a_hot_key_is_split_in_a_join_to_its_own_summary(hot_events, as_if_large):
     summary = hot_events.groupBy("user_id").count()
     assert "skew=true" not in final_plan(hot_events.join(summary, "user_id"))

@@ -126,6 +126,13 @@ def test_a_late_event_joins_two_sessions_and_old_ones_settle(lake, deliver, stop
     assert last.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_state_has_its_own_number_of_partitions(spark, lake, deliver):
+    stream = live.start_sessions(lake, deliver(at("10 10:00")), state_partitions=2)
+    drain(stream)
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_feed_far_out_of_landing_order_is_reported(lake, deliver):
     for day in (20, 21):
         drain(live.start_sessions(lake, deliver(at(f"{day} 10:00", landed=f"{day} 10:00"))))

@@ -130,6 +130,9 @@ def test_added_rows_are_known_until_the_table_is_rewritten(spark, table):
     table.append(frame(spark, [product("c", "1.00")], PRODUCTS))
     assert_rows(table.read_added(0), [product("c", "1.00")])
     assert_rows(table.read_added(1), [])
+    table.compact()
+    table.append(frame(spark, [product("d", "1.00")], PRODUCTS))
+    assert_rows(table.read_added(0), [product("c", "1.00"), product("d", "1.00")])
     table.replace(table.read())
     assert table.read_added(0) is None
 
