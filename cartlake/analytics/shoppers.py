@@ -20,22 +20,22 @@ DEMOGRAPHICS = ["age", "gender", "monthly_income_k", "region"]
 def user_sessions(silver: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session: its first and last time, events, distinct products and purchases.
 
-    A session ends after a pause longer than ``gap``. Only per-slot summaries pass through a window; the
-    events get their session by a join, so even an endless session is counted by many tasks.
+    A session ends after a pause longer than ``gap``. Only per-slot summaries pass through a window. The counts
+    per slot and product get their session by a join, so even an endless session is added up by many tasks.
     """
     events = silver.where(not_null("user_id", "event_time"))
     session_of_slot = chain_spans(slot_spans(events, "user_id", "event_time", gap), "user_id", gap)
-    slotted = events.select(
-        "user_id", time_slot("event_time", gap).alias(SLOT), "product_id", is_event(PURCHASE).alias("bought")
+    counts = events.groupBy("user_id", time_slot("event_time", gap).alias(SLOT), "product_id").agg(
+        F.count("*").alias("event_count"), F.count_if(is_event(PURCHASE)).alias("purchases")
     )
     return (
-        join_summary(slotted, session_of_slot, ["user_id", SLOT])
+        join_summary(counts, session_of_slot, ["user_id", SLOT])
         .groupBy("user_id", "session_start")
         .agg(
             F.max("session_end").alias("session_end"),
-            F.count("*").alias("event_count"),
+            F.sum("event_count").alias("event_count"),
             F.count_distinct("product_id").alias("product_count"),
-            F.count_if("bought").alias("purchases"),
+            F.sum("purchases").alias("purchases"),
         )
     )
 

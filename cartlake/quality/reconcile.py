@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.measures import is_event, total
 from cartlake.functions.times import DAY, micros, micros_between, utc_day
-from cartlake.operators.joins import join_summary
 from cartlake.operators.merge import repeated_keys
 from cartlake.operators.rows import not_null, union_all
 from cartlake.plans.silver import first_arrivals
 from cartlake.schemas import PAYLOAD, PURCHASE
+from cartlake.session import materialize
+
+MAX_HOT_IDS = 1000
 
 
 def _per_product_id(silver: DataFrame, products: DataFrame, **conditions: Column) -> DataFrame:
@@ -77,9 +79,16 @@ def reconcile_load(
     )
 
 
-def with_repeated_ids(events: DataFrame) -> DataFrame:
-    """The rows whose non-null ``event_id`` occurs more than once. Only the ids are shuffled to find them."""
-    return join_summary(events, repeated_keys(events, ["event_id"]), ["event_id"], "left_semi")
+def with_repeated_ids(events: DataFrame, hot_rows: int = 1000) -> DataFrame:
+    """The rows whose non-null ``event_id`` occurs more than once. Only the ids are shuffled to find them.
+
+    The most repeated ids beyond ``hot_rows`` are picked out by a filter, so their rows never pile up in the join.
+    """
+    repeated = materialize(repeated_keys(events, ["event_id"]))
+    hottest = repeated.where(F.col("row_count") > hot_rows).orderBy(F.desc("row_count")).take(MAX_HOT_IDS)
+    is_hot = F.col("event_id").isin([row.event_id for row in hottest])
+    others = events.where(~is_hot).join(repeated, "event_id", "left_semi")
+    return events.where(is_hot).unionByName(others)
 
 
 def id_conflicts(silver: DataFrame) -> DataFrame:

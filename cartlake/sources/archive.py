@@ -9,18 +9,20 @@ from cartlake.operators.rows import union_all
 from cartlake.session import materialize
 from cartlake.sources.files import source_file, source_path
 
-LINES_PER_PIECE = 100_000
+MIN_PIECE_LINES = 20_000
+MAX_PIECE_LINES = 1_000_000
 
 
-def lay_out(
-    lines: DataFrame, folder: str, header: str | None = None, lines_per_piece: int = LINES_PER_PIECE
-) -> None:
+def lay_out(lines: DataFrame, folder: str, header: str | None = None, lines_per_piece: int | None = None) -> None:
     """Add archived lines to a landing folder as text files.
 
     Each file becomes a folder ``file_name=<name>`` of pieces of bounded length, so that many tasks write a
     huge file. Readers skip the first line of every piece of a CSV file: give ``header`` to start each
     piece after the file's own header with that line.
     """
+    if lines_per_piece is None:
+        few_per_core = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        lines_per_piece = min(max(few_per_core, MIN_PIECE_LINES), MAX_PIECE_LINES)
     piece = F.format_string("%09d", F.floor(F.col("line_no") / lines_per_piece))
     lines = lines.select("file_name", piece.alias("piece"), "line_no", "line_text")
     if header is not None:

@@ -21,14 +21,18 @@ def _select_list(schema: StructType, stored: tuple[str, ...]) -> str:
     )
 
 
+def _source(root: str, folders: list[str]) -> str:
+    pattern = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+    return "parquet." + quoted(f"{root}/{pattern}")
+
+
 def view_query(root: str, version: Version) -> str:
     """A query for a version's rows. Folders written before a column was added read it as null."""
     folders_by_columns = defaultdict(list)
     for part in version.parts:
         folders_by_columns[tuple(part.columns)].append(part.folder)
     scans = [
-        f"SELECT {_select_list(version.public_schema, stored)} "
-        f"FROM parquet.{quoted(root + '/{' + ','.join(folders) + '}')}"
+        f"SELECT {_select_list(version.public_schema, stored)} FROM {_source(root, folders)}"
         for stored, folders in folders_by_columns.items()
     ]
     return " UNION ALL ".join(scans) or f"SELECT {_select_list(version.public_schema, ())} WHERE false"

@@ -84,3 +84,9 @@ def test_repaired_rows_give_the_silver_rows_of_well_spelled_ones(spark):
     well_spelled = frame(spark, [raw_event(event_id, text=text) for event_id in "abc"], RAW_EVENTS)
     assert_rows(build_silver(repaired.where("reason IS NULL")), build_silver(well_spelled))
     assert_rows(repaired.where("reason = first_reason").select(RAW_EVENTS.names), frame(spark, hopeless, RAW_EVENTS))
+
+
+def test_hot_and_merely_repeated_ids_are_both_found_once(spark):
+    repeated = [("hot",)] * 5 + [("twice",)] * 2
+    events = frame(spark, [*repeated, ("single",), (None,), (None,)], "event_id string")
+    assert_rows(reconcile.with_repeated_ids(events, hot_rows=3), repeated)

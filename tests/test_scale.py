@@ -100,9 +100,13 @@ def test_a_best_seller_is_split_in_the_gold_join(spark, hot_events, as_if_large)
     assert "skew=true" in final_plan(build_gold(hot_events.withColumn("seen_at", F.col("event_time")), catalog))
 
 
-@pytest.mark.parametrize("report", [shoppers.user_sessions, funnels.abandoned_carts])
-def test_a_hot_shopper_is_split_in_the_reports(hot_events, as_if_large, report):
-    assert "skew=true" in final_plan(report(hot_events))
+def test_a_hot_cart_is_split(hot_events, as_if_large):
+    assert "skew=true" in final_plan(funnels.abandoned_carts(hot_events))
+
+
+def test_a_session_with_very_many_products_is_split(hot_events, as_if_large):
+    crawl = hot_events.withColumn("product_id", F.unix_millis("event_time").cast("string"))
+    assert "skew=true" in final_plan(shoppers.user_sessions(crawl))
 
 
 def test_the_ordered_funnel_aggregates_its_pairs_once(hot_events, as_if_large):
