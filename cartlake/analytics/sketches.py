@@ -5,15 +5,13 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.sketching import merge_group, merged_quantiles, quantile_sketch
 from cartlake.functions.times import utc_day
 from cartlake.operators.rows import not_null
 
 # A sketch of 2^13 registers has a standard error of about 1%.
 _LOG_REGISTERS = 13
 
-# Frequent-item sketches are merged in this many groups first, so no task gets one from every input split.
-_MERGE_GROUPS = 256
-
 
 def active_users(silver: DataFrame) -> DataFrame:
     """Exact event counts and estimated distinct shoppers and products per day, per month and overall.
@@ -42,21 +40,29 @@ def active_users(silver: DataFrame) -> DataFrame:
     )
 
 
-def click_time_quantiles(gold: DataFrame, accuracy: int = 2000) -> DataFrame:
+def click_time_quantiles(gold: DataFrame, rank_error: float = 0.004) -> DataFrame:
     """Per category and event type: exact count and extremes of ``click_seconds``, and three percentiles.
 
-    A percentile's rank is off by at most one part in ``accuracy``.
+    A percentile is a value of its group, whose rank is off by at most the share ``rank_error``.
     """
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    percentiles = F.percentile_approx("click_seconds", list(shares.values()), accuracy)
+    seconds, shares = F.col("click_seconds"), {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    percentiles = merged_quantiles("sketch", shares.values())
     return (
-        gold.where(not_null("click_seconds"))
-        .groupBy("category", "event_type")
+        gold.where(seconds.isNotNull())
+        .select("category", "event_type", seconds, merge_group())
+        .groupBy("category", "event_type", "merge_group")
         .agg(
             F.count("*").alias("value_count"),
-            F.min("click_seconds").alias("min_seconds"),
-            *[percentiles[position].alias(name) for position, name in enumerate(shares)],
-            F.max("click_seconds").alias("max_seconds"),
+            F.min(seconds).alias("min_seconds"),
+            F.max(seconds).alias("max_seconds"),
+            quantile_sketch(seconds, rank_error).alias("sketch"),
+        )
+        .groupBy("category", "event_type")
+        .agg(
+            F.sum("value_count").alias("value_count"),
+            F.min("min_seconds").alias("min_seconds"),
+            *[percentiles[position].cast("int").alias(name) for position, name in enumerate(shares)],
+            F.max("max_seconds").alias("max_seconds"),
         )
     )
 
@@ -72,7 +78,7 @@ def dominant_ids(events: DataFrame, share: float = 0.01) -> DataFrame:
     ids = events.select(F.col("user_id").alias("user"), F.col("product_id").alias("product"))
     sketches = (
         ids.unpivot([], ids.columns, "id_kind", "id_value")
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .select("*", merge_group())
         .groupBy("id_kind", "merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(id_value, {tracked})").alias("sketch"), F.count("*").alias("rows"))
         .groupBy("id_kind")

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from cartlake.functions.sketching import merge_group, merged_quantiles, quantile_sketch
 from cartlake.functions.times import Grain, calendar_part, period_name
 from cartlake.operators.ordered import running_total, stripe
 from cartlake.operators.rows import column
@@ -17,39 +18,56 @@ def _columns_of(rows: DataFrame, *kinds: type) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, kinds)]
 
 
-def profile(rows: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10_000) -> DataFrame:
+def profile(rows: DataFrame, columns: Sequence[str] | None = None, rank_error: float = 0.001) -> DataFrame:
     """One typed row of statistics per numeric or string column, in one pass. Nulls are skipped.
 
-    Numbers get mean, sample deviation, extremes, and quartiles whose rank is off by at most one part in
-    ``accuracy``. Strings get their extremes in code point order.
+    Numbers get mean, sample deviation, extremes, and quartiles whose rank is off by at most the share
+    ``rank_error``. Strings get their extremes in code point order.
     """
     numeric = _columns_of(rows, NumericType)
+    names = [name for name in _columns_of(rows, NumericType, StringType) if columns is None or name in columns]
+    if not names:
+        raise ValueError("there is no numeric or string column to profile")
 
-    def figures(name: str) -> Column:
-        number, text = column(name).cast("double"), column(name)
-        quartiles = F.percentile_approx(number, list(QUARTILES.values()), accuracy)
-        of_numbers = {
-            "mean_value": F.avg(number),
-            "stddev_value": F.stddev_samp(number),
-            "min_value": F.min(number),
-            **{label: quartiles[position] for position, label in enumerate(QUARTILES)},
-            "max_value": F.max(number),
-        }
-        of_text = {"min_text": F.min(text), "max_text": F.max(text)}
-        if name in numeric:
-            of_text = dict.fromkeys(of_text, F.lit(None).cast("string"))
-        else:
-            of_numbers = dict.fromkeys(of_numbers, F.lit(None).cast("double"))
+    def partial_figures(name: str) -> Column:
+        number = (column(name) if name in numeric else F.lit(None)).cast("double")
+        text = (F.lit(None) if name in numeric else column(name)).cast("string")
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("value_count"),
-            *[figure.alias(label) for label, figure in (of_numbers | of_text).items()],
+            F.count(column(name)).alias("count"),
+            F.avg(number).alias("mean"),
+            F.var_pop(number).alias("variance"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+            quantile_sketch(number, rank_error).alias("sketch"),
+            F.min(text).alias("min_text"),
+            F.max(text).alias("max_text"),
         )
 
-    profiled = [name for name in _columns_of(rows, NumericType, StringType) if columns is None or name in columns]
-    if not profiled:
-        raise ValueError("there is no numeric or string column to profile")
-    return rows.agg(F.array([figures(name) for name in profiled]).alias("columns")).select(F.inline("columns"))
+    # A row of nulls changes no figure, and keeps the columns of an empty table in the result.
+    null_row = rows.sparkSession.range(1, numPartitions=1).select([F.lit(None).alias(name) for name in names])
+    padded = rows.select(*map(column, names)).union(null_row).select("*", merge_group())
+    parts = padded.groupBy("merge_group").agg(F.array(*map(partial_figures, names)).alias("all"))
+
+    count, mean, of_column = F.col("count"), F.col("mean"), Window.partitionBy("column_name")
+    overall_mean = F.try_divide(F.sum(count * mean).over(of_column), F.sum(count).over(of_column))
+    squares = F.sum(count * (F.col("variance") + F.pow(mean - F.col("overall_mean"), 2)))
+    quartiles = merged_quantiles("sketch", QUARTILES.values())
+    return (
+        parts.select(F.inline("all"))
+        .withColumn("overall_mean", overall_mean)
+        .groupBy("column_name")
+        .agg(
+            F.sum(count).alias("value_count"),
+            F.max("overall_mean").alias("mean_value"),
+            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("stddev_value"),
+            F.min("min_value").alias("min_value"),
+            *[quartiles[position].alias(label) for position, label in enumerate(QUARTILES)],
+            F.max("max_value").alias("max_value"),
+            F.min("min_text").alias("min_text"),
+            F.max("max_text").alias("max_text"),
+        )
+    )
 
 
 def exact_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

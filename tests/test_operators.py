@@ -162,6 +162,16 @@ def test_a_profile_covers_numbers_and_text_only(spark):
     )
 
 
+def test_a_profile_merges_many_splits_without_losing_precision(spark):
+    count, offset = 1_000_000, 10**12
+    numbers = spark.range(count, numPartitions=40).select((F.col("id") + offset).alias("large"), F.lit(math.nan))
+    large, not_a_number = sorted(profile(numbers).collect(), key=lambda row: row.column_name != "large")
+    assert large.stddev_value == pytest.approx(math.sqrt(count * (count + 1) / 12))
+    quartiles = [value - offset for value in (large.p25, large.p50, large.p75)]
+    assert quartiles == pytest.approx([count * share for share in (0.25, 0.5, 0.75)], abs=count * 0.001)
+    assert (not_a_number.value_count, not_a_number.p50) == (count, None)
+
+
 def test_calendar_means_come_in_calendar_order_and_skip_what_is_not_finite(spark):
     friday, monday = date(2024, 1, 5), date(2024, 4, 1)
     unusable = [(friday, math.nan), (friday, -math.inf), (friday, None), (None, 9.0)]

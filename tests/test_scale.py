@@ -104,8 +104,13 @@ def test_a_hot_cart_is_split(hot_events, as_if_large):
     assert "skew=true" in final_plan(funnels.abandoned_carts(hot_events))
 
 
-def test_a_session_with_very_many_products_is_split(hot_events, as_if_large):
-    crawl = hot_events.withColumn("product_id", F.unix_millis("event_time").cast("string"))
+def test_a_session_with_very_many_products_is_split(spark, as_if_large):
+    crawl = spark.range(3_000_000, numPartitions=8).selectExpr(
+        "if(id % 10 > 0, 'crawler', string(id % 1000)) AS user_id",
+        "string(id) AS product_id",
+        f"'{VIEW}' AS event_type",
+        "timestamp_millis(id % 60000) AS event_time",
+    )
     assert "skew=true" in final_plan(shoppers.user_sessions(crawl))
 
 
