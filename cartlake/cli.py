@@ -26,6 +26,7 @@ from cartlake.propensity.jobs import score_new_rows, train_and_score
 from cartlake.propensity.metrics import evaluate
 from cartlake.quality.files import audit_files
 from cartlake.quality.reconcile import reconcile_load
+from cartlake.reports import REPORTS, run_report
 from cartlake.schemas import PAYLOAD, PORTUGUESE_PAYLOAD, PRODUCT_UPDATES, RAW_EVENTS
 from cartlake.session import build_session, small_frame
 from cartlake.sources.archive import archive_lines
@@ -70,6 +71,8 @@ def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
 _TABLE = _argument("table", "a table's name, such as gold.gold_events")
 _VERSION = _argument("--version", "a version other than the current one", type=int)
 _FOLDER = _argument("folder", "the landing folder")
+_INTO = _argument("--into", "a table to replace by the result")
+_EVERY = _argument("--every", "keep running at this interval, such as '1 minute', instead of ending when caught up")
 _RAW_EVENTS = _argument("raw_events", "a Parquet folder of raw events with their landed_at")
 
 
@@ -106,7 +109,7 @@ def _catch_up(lake: Lake, raw_events: str) -> DataFrame:
     "stream",
     _RAW_EVENTS,
     _argument("jobs", "what to keep current", nargs="+", choices=_STREAMS),
-    _argument("--every", "keep running at this interval, such as '1 minute', instead of ending when caught up"),
+    _EVERY,
 )
 def _stream(lake: Lake, raw_events: str, jobs: list[str], every: str | None) -> DataFrame:
     """Keep tables current from raw events as they land."""
@@ -115,6 +118,16 @@ def _stream(lake: Lake, raw_events: str, jobs: list[str], every: str | None) ->
     return _tables(lake)
 
 
+@_command("watch", _argument("feed", "the kind of files", choices=["events", "app", "updates"]), _FOLDER, _EVERY)
+def _watch(lake: Lake, feed: str, folder: str, every: str | None) -> DataFrame:
+    """As files land, append event CSV to Bronze, score the app's JSON, or merge Parquet catalog changes."""
+    if feed == "updates":
+        drain(layers.start_product_merge(lake, watch_parquet(lake.spark, folder, PRODUCT_UPDATES), every))
+    else:
+        drain((layers.start_bronze if feed == "events" else layers.start_scoring)(lake, folder, every=every))
+    return _tables(lake)
+
+
 @_command("merge", _argument("updates", "a Parquet folder of catalog changes"))
 def _merge(lake: Lake, updates: str) -> DataFrame:
     """Merge catalog changes into the product table, and bring Gold level if there is one."""
@@ -201,14 +214,24 @@ def _compact(lake: Lake, table: str) -> DataFrame:
     return lake.table(table).history()
 
 
-@_command("sql", _argument("text", "a query over the tables"), _argument("--into", "a table to replace by the result"))
+def _stored(lake: Lake, rows: DataFrame, into: str | None, **parameters: str) -> DataFrame:
+    if into is None:
+        return rows
+    lake.table(into).replace(rows, **parameters)
+    return lake.table(into).read()
+
+
+@_command("sql", _argument("text", "a query over the tables"), _INTO)
 def _sql(lake: Lake, text: str, into: str | None) -> DataFrame:
     """Run SQL over the lake's tables."""
     lake.publish()
-    if into is None:
-        return lake.sql(text)
-    lake.table(into).replace(lake.sql(text), sql=text)
-    return lake.table(into).read()
+    return _stored(lake, lake.sql(text), into, sql=text)
+
+
+@_command("report", _argument("name", f"one of: {', '.join(REPORTS)}", choices=REPORTS, metavar="name"), _INTO)
+def _report(lake: Lake, name: str, into: str | None) -> DataFrame:
+    """Run a report on data quality, shoppers, revenue or the model."""
+    return _stored(lake, run_report(lake, name), into, report=name)
 
 
 @_command("train", _argument("--tune", "choose size and depth by cross-validation", action="store_true"))

@@ -41,6 +41,9 @@ def test_from_landed_files_to_scores(run, tmp_path, catalog):
     assert run("profile", "gold.total", "--exact")[0]["p50"] == "1000.0"
     assert all(float(split["auc"]) > 0.9 for split in run("train"))
     assert len(run("score", "gold.gold_events")) == 100
+    assert run("report", "top-products", "--into", "gold.best")[0]["revenue"] == "500.00"
+    app = write_lines(tmp_path / "app" / "1.json", ['{"payload": {"age": 3}}'])
+    assert {"table": "gold.app_event_scores", "version_no": "1", "row_count": "1"} in run("watch", "app", app)
 
 
 def test_recovering_from_a_bad_overwrite(run, catalog):
