@@ -95,14 +95,14 @@ def load_sound_deliveries(lake: Lake, raw: DataFrame) -> DataFrame:
     silver, checks = lake.table(SILVER_TABLE), lake.table(DELIVERY_TABLE)
     checks.replace(check_deliveries(raw))
     refused = checks.read().where(F.col("status") == "refused")
-    days, example = refused.agg(F.count("*"), F.max(F.struct("landing_day", "offending_time"))).first()
-    if days:
-        log.warning("%d deliveries refused, the last on %s for the time %r; see %s", days, *example, checks.name)
+    refusals, last = refused.agg(F.count("*"), F.max(F.struct("landing_day", "offending_time"))).first()
+    if refusals:
+        log.warning("%d deliveries refused, the last on %s for the time %r; see %s", refusals, *last, checks.name)
 
     delivered = raw.withColumn("landing_day", utc_day("landed_at"))
     accepted = delivered.join(refused, "landing_day", "left_anti")
     rows = spread_payload(first_arrivals(accepted)).withColumnRenamed("landed_at", FIRST_LANDED_AT)
-    silver.replace(rows, refused_deliveries=days)
+    silver.replace(rows, refused_deliveries=refusals)
 
     added = silver.read(bookkeeping=True).groupBy(utc_day(FIRST_LANDED_AT).alias("landing_day"))
     report = checks.read().join(added.agg(F.count("*").alias("silver_rows_added")), "landing_day", "left")

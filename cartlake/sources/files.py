@@ -47,7 +47,8 @@ def source_path() -> Column:
 def source_file() -> Column:
     """The name of the landed file that a row was read from.
 
-    A large file may land in pieces, below a folder ``file_name=<name>``; it then goes by that name.
+    A large file may land in pieces, below a folder ``file_name=<name>``; it then goes by that name. Reports
+    per file take names to be unique within a feed.
     """
     path, folder = F.col("_metadata.file_path"), "/file_name="
     in_folder = F.substring_index(F.substring_index(path, folder, -1), "/", 1)

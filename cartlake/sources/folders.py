@@ -24,10 +24,9 @@ class Folder:
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        matches = self._files.globStatus(self._locate(pattern))
-        return 0 if matches is None else len(matches)
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds this entry."""
+        return self._files.exists(self._locate(name))
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths of the entries that match a glob pattern, sorted."""
@@ -70,3 +69,35 @@ class Folder:
         target = self._locate(name)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
+
+
+class Journal:
+    """Small JSON records in a subfolder, numbered from 0 without gaps and never changed."""
+
+    def __init__(self, folder: Folder, name: str):
+        self._folder = folder
+        self._name = name
+        self._known = 0
+        self.path = f"{folder.path}/{name}"
+
+    def _file(self, number: int) -> str:
+        return f"{self._name}/{number:010d}.json"
+
+    def count(self) -> int:
+        """The number of records. A few probes find the end, where listing a long journal would be slow."""
+        known, step = self._known, 1
+        while step:
+            if self._folder.exists(self._file(known + step - 1)):
+                known, step = known + step, step * 2
+            else:
+                step //= 2
+        self._known = known
+        return known
+
+    def read(self, number: int) -> str:
+        """The text of a record."""
+        return self._folder.read_text(self._file(number))
+
+    def add(self, number: int, text: str) -> None:
+        """Write the next record. Raises ``FileExistsError`` if its number has been taken meanwhile."""
+        self._folder.create_text(self._file(number), text)

@@ -2,16 +2,16 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def portions_by(rows: DataFrame, order: Column, count: int = 3) -> list[DataFrame]:
-    """At most ``count`` portions of about equal size, in ascending ``order``. Every row is in exactly one.
+def portions_by(rows: DataFrame, name: str, count: int = 3) -> list[DataFrame]:
+    """At most ``count`` portions of about equal size, ascending in a column. Every row is in exactly one.
 
-    The order must be numeric and never null.
+    The column must hold numbers or times, and no nulls.
     """
-    shares = [number / count for number in range(1, count)]
+    order, shares = F.col(name), [number / count for number in range(1, count)]
     cuts = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
     if not cuts:
         return [rows]

@@ -6,7 +6,7 @@ stops, so every later portion is handled by a restart from the checkpoint.
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.catalog.queries import stored_products
@@ -26,7 +26,7 @@ from cartlake.tables import Lake
 MIN_FILE_ROWS = 10_000
 
 
-def _deliver_rows(rows: DataFrame, order: Column) -> Iterator[DataFrame]:
+def _deliver_rows(rows: DataFrame, order: str) -> Iterator[DataFrame]:
     """Add one portion after another to a new folder, yielding the stream that watches it after each."""
     folder = work_folder(rows.sparkSession, "landing")
     portions = portions_by(rows, order)
@@ -38,7 +38,7 @@ def _deliver_rows(rows: DataFrame, order: Column) -> Iterator[DataFrame]:
 
 
 def _deliver_raw_events(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    return _deliver_rows(read_input(spark, data_dir, "raw_events"), F.unix_micros("landed_at"))
+    return _deliver_rows(read_input(spark, data_dir, "raw_events"), "landed_at")
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after a stream of catalog changes, with the ``update_id`` that wrote each row."""
     lake = Lake.scratch(spark)
     products = stored_products(lake, data_dir)
-    for updates in _deliver_rows(read_input(spark, data_dir, "product_updates"), F.col("update_id")):
+    for updates in _deliver_rows(read_input(spark, data_dir, "product_updates"), "update_id"):
         drain(layers.start_product_merge(lake, updates))
     return products.read(bookkeeping=True).select(*PRODUCTS.names, F.col(UPDATE_ID).alias("update_id"))
 

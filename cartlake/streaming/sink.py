@@ -83,6 +83,7 @@ def feed_table(
         else:
             # The batch must still run, for any state of the stream to advance.
             batch.write.format("noop").mode("overwrite").save()
+            table.publish()
         if then:
             then()
 

@@ -94,9 +94,8 @@ class Lake:
         """
         tables = {name: value for name, value in parameters.items() if isinstance(value, Table)}
         for table in tables.values():
-            if not self.spark.catalog.tableExists(self._sql_name(table)):
-                table.publish()
-        return self.spark.sql(text, parameters | {name: table.sql_name for name, table in tables.items()})
+            table.publish()
+        return self.spark.sql(text, parameters | {name: self._sql_name(table) for name, table in tables.items()})
 
     @staticmethod
     def _sql_name(table: Table) -> str:

@@ -22,7 +22,7 @@ from cartlake.operators.diff import diff_rows
 from cartlake.operators.merge import repeated_keys, upsert_rows
 from cartlake.schemas import subset
 from cartlake.session import small_frame
-from cartlake.sources.folders import Folder
+from cartlake.sources.folders import Folder, Journal
 from cartlake.tables.versions import (
     HISTORY,
     ConcurrentWriteError,
@@ -69,10 +69,11 @@ class Table:
         self.sql_name = sql_name
         self._root = root
         self._home = name.replace(".", "/")
+        self._journal = Journal(root, f"{self._home}/history")
 
     def version_count(self) -> int:
         """The number of versions, which are numbered from 0 without gaps."""
-        return self._root.count(f"{self._home}/history/*.json")
+        return self._journal.count()
 
     def exists(self) -> bool:
         """Whether any write has succeeded."""
@@ -87,7 +88,7 @@ class Table:
             number = count - 1
         if not 0 <= number < count:
             raise UnknownVersionError(f"{self.name} has versions 0 to {count - 1}, not {number}")
-        return Version.from_json(self._root.read_text(self._record_name(number)))
+        return Version.from_json(self._journal.read(number))
 
     def mark(self, name: str, default: Any = None) -> Any:
         """The current value of a progress mark."""
@@ -120,7 +121,7 @@ class Table:
     def history(self) -> DataFrame:
         """One row per successful write, newest first: when, by whom, what, and the rows it left."""
         self.version()
-        records = self.spark.read.schema(HISTORY).json(f"{self._root.path}/{self._home}/history")
+        records = self.spark.read.schema(HISTORY).json(self._journal.path)
         return records.orderBy(F.desc("version_no"))
 
     def describe(self, version: int | None = None) -> DataFrame:
@@ -223,9 +224,6 @@ class Table:
             query = view_query(self._root.path, self.version())
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
 
-    def _record_name(self, number: int) -> str:
-        return f"{self._home}/history/{number:010d}.json"
-
     def _new_folder(self) -> str:
         return f"{self._home}/data/{uuid.uuid4().hex}"
 
@@ -277,7 +275,7 @@ class Table:
             marks=(base.marks if base else {}) | (marks or {}),
         )
         try:
-            self._root.create_text(self._record_name(version.version_no), version.to_json())
+            self._journal.add(version.version_no, version.to_json())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.name} already has a version {version.version_no}") from error
         self.publish()

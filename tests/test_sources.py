@@ -4,13 +4,12 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from cartlake.schemas import FILE_LINES
 from cartlake.sources.archive import archive_lines, lay_out
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV
 from cartlake.sources.files import list_files, source_file
-from cartlake.sources.folders import MAX_DIRECT_FOOTERS, Folder
+from cartlake.sources.folders import MAX_DIRECT_FOOTERS, Folder, Journal
 from cartlake.sources.portions import file_halves, portions_by
 from tests.builders import frame, numbered, payload, write_lines
 from tests.compare import assert_rows, rows_of
@@ -61,7 +60,7 @@ def test_a_plain_landed_file_goes_by_its_own_name(spark, tmp_path):
 
 @pytest.mark.parametrize("values", [list(range(90)), [5] * 30, [1, 2], []])
 def test_portions_are_ordered_and_hold_every_row_once(spark, values):
-    portions = portions_by(frame(spark, [(value,) for value in values], "value int"), F.col("value"))
+    portions = portions_by(frame(spark, [(value,) for value in values], "value int"), "value")
     assert [value for portion in portions for (value,) in sorted(rows_of(portion))] == values
 
 
@@ -83,3 +82,12 @@ def test_a_metadata_file_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         folder.create_text("notes/first.json", "other")
     assert (folder.read_text("notes/first.json"), folder.find("notes/*.json")) == ("ô", ["notes/first.json"])
+
+
+def test_a_journal_finds_its_end_also_after_others_have_added_to_it(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    watcher = Journal(folder, "log")
+    for number in range(20):
+        assert watcher.count() == Journal(folder, "log").count() == number
+        Journal(folder, "log").add(number, str(number))
+    assert watcher.read(13) == "13"

@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moments, and events that come out of order. All events are made up."""
 
+import time
 from contextlib import contextmanager
 
 import pytest
@@ -47,8 +48,9 @@ def stop_after_commit(monkeypatch):
     return stopping
 
 
-def at(time, event_id=None, *, landed="10 23:00", user="ana", kind=VIEW):
-    return raw_event(event_id or time, f"2025-01-{time}", user=user, kind=kind, landed=f"2025-01-{landed}")
+def at(when, event_id=None, *, landed="10 23:00", user="ana", kind=VIEW):
+    """An event in January 2025, whose times are given as day and hour."""
+    return raw_event(event_id or when, f"2025-01-{when}", user=user, kind=kind, landed=f"2025-01-{landed}")
 
 
 def test_bronze_takes_a_repeated_micro_batch_once(lake, tmp_path, stop_after_commit):
@@ -62,12 +64,18 @@ def test_bronze_takes_a_repeated_micro_batch_once(lake, tmp_path, stop_after_com
 
 
 def test_a_continuous_stream_takes_files_as_they_land(spark, lake, tmp_path):
+    def wait_for_rows(count):
+        deadline = time.monotonic() + 120
+        while lake.table(BRONZE_TABLE).version().row_count < count and time.monotonic() < deadline:
+            stream.processAllAvailable()
+
     stream = layers.start_bronze(lake, write_lines(tmp_path / "a.csv", ["header", "1"]), every="100 milliseconds")
     try:
-        stream.processAllAvailable()
+        wait_for_rows(1)
+        # Written under a hidden name first, so that the file appears complete.
         write_lines(tmp_path / ".b.csv", ["header", "2"])
         (tmp_path / "b.csv").hardlink_to(tmp_path / ".b.csv")
-        stream.processAllAvailable()
+        wait_for_rows(2)
     finally:
         stream.stop()
     assert_rows(lake.table(BRONZE_TABLE).read().select("event_id"), [("1",), ("2",)])
