@@ -42,7 +42,7 @@ def audit_files(lines: DataFrame, feed: CsvFeed) -> DataFrame:
         F.count("*").alias("line_count"),
         F.count_if(width.isNull()).alias("blank_lines"),
         header_is(F.col("exact")).alias("header_ok"),
-        data_lines(width > 0).alias("data_lines"),
+        F.greatest(F.count(width) - 1, F.lit(0)).alias("data_lines"),
         data_lines(width < declared).alias("short_lines"),
         data_lines(width > declared).alias("long_lines"),
     )

@@ -20,12 +20,13 @@ def lay_out(lines: DataFrame, folder: str, header: str | None = None, lines_per_
     huge file. Readers skip the first line of every piece of a CSV file: give ``header`` to start each
     piece after the file's own header with that line.
     """
+    line_count, longest_file = lines.agg(F.count("*"), F.max("line_no")).first()
     if lines_per_piece is None:
-        few_per_core = lines.count() // (4 * lines.sparkSession.sparkContext.defaultParallelism)
+        few_per_core = line_count // (4 * lines.sparkSession.sparkContext.defaultParallelism)
         lines_per_piece = min(max(few_per_core, MIN_PIECE_LINES), MAX_PIECE_LINES)
     piece = F.format_string("%09d", F.floor(F.col("line_no") / lines_per_piece))
     lines = lines.select("file_name", piece.alias("piece"), "line_no", "line_text")
-    if header is not None:
+    if header is not None and line_count and longest_file >= lines_per_piece:
         filled = lines.where(~is_blank(F.col("line_text"))).select("file_name", "piece").distinct()
         is_first = F.col("piece") == F.min("piece").over(Window.partitionBy("file_name"))
         later = filled.withColumn("is_first", is_first).where("NOT is_first")
