@@ -18,6 +18,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[Column | str], order: Sequenc
     return rows.groupBy(*keys).agg(latest.alias("_latest")).select("_latest.*")
 
 
+def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up all other columns per key, keeping their types, so that totals can be merged again and again."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in rows.schema if f.name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys without nulls that occur more than once, each with its ``row_count``."""
     counted = rows.where(not_null(*keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))

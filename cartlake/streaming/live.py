@@ -4,6 +4,7 @@ See ``feed_table`` for ``every`` and ``state_partitions``; the latter defaults t
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +15,14 @@ from cartlake.functions.measures import MONEY_TOTAL, funnel_counts, is_event
 from cartlake.functions.times import DAY, HOUR, micros, micros_between, to_event_time, utc_hour
 from cartlake.operators.gaps import SLOT, merge_spans, slot_spans
 from cartlake.operators.joins import enrich
+from cartlake.operators.merge import sum_per_key
 from cartlake.operators.rows import not_null
 from cartlake.plans.bronze import PRODUCT_TABLE
 from cartlake.plans.incremental import record_key
 from cartlake.plans.silver import clean_records, spread_payload, with_parsed_payload
 from cartlake.schemas import PAYLOAD, PURCHASE, subset
 from cartlake.session import materialize
-from cartlake.streaming.sink import add_to_totals, append_to_table, feed_table
+from cartlake.streaming.sink import append_to_table, feed_table, revise_recent_rows
 from cartlake.tables import Lake
 from cartlake.tables.table import Marks
 
@@ -92,7 +94,8 @@ def start_hourly_funnel(
         priced = enrich(materialize(counts), lake.table(PRODUCT_TABLE).read(), "product_id", ["category", "price"])
         revenue = F.coalesce(F.col("price") * F.col("purchases"), F.lit(0)).cast(MONEY_TOTAL)
         increments = priced.withColumn("revenue", revenue).drop("product_id", "price")
-        add_to_totals(table, increments, ["hour_start", "category"], marks)
+        merge = partial(sum_per_key, keys=["hour_start", "category"])
+        revise_recent_rows(table, increments, merge, "hour_start", WATERMARK + HOUR, marks)
 
     return feed_table(lake, events, table, commit, every=every, state_partitions=state_partitions or _cores(lake))
 
@@ -106,23 +109,17 @@ def start_sessions(
 ) -> StreamingQuery:
     """Keep one row per session of the timely events, open sessions included.
 
-    A session that a later event could still extend, or join to another, is stored as provisional. Each
-    micro-batch reworks only those; settled sessions are appended once and never read again.
+    Each micro-batch reworks only the sessions that a late event could still extend or join to another.
     """
-    table, counts = lake.table(SESSIONS_TABLE), ["event_count", "purchases"]
+    table = lake.table(SESSIONS_TABLE)
     records = _timely_records(raw.where(not_null("user_id")))
     events = first_sightings(records.select("record_key", "event_time", "user_id", is_event(PURCHASE).alias("bought")))
 
     def commit(batch: DataFrame, marks: Marks) -> None:
         tallies = F.count("*").alias("event_count"), F.count_if("bought").alias("purchases")
-        spans, is_settled = slot_spans(batch, "user_id", "event_time", gap, *tallies).drop(SLOT), F.lit(False)
-        if table.exists():
-            unsettled = table.read_provisional()
-            spans = unsettled.unionByName(spans)
-            newest_so_far = unsettled.agg(F.max("session_end")).scalar()
-            is_settled = micros_between("session_end", newest_so_far) > micros(WATERMARK + gap)
-        settled, provisional = table.stage_split(merge_spans(spans, "user_id", gap, counts), is_settled)
-        table.append(settled, provisional=provisional, marks=marks)
+        spans = slot_spans(batch, "user_id", "event_time", gap, *tallies).drop(SLOT)
+        merge = partial(merge_spans, key="user_id", gap=gap, counts=["event_count", "purchases"])
+        revise_recent_rows(table, spans, merge, "session_end", WATERMARK + gap, marks)
 
     return feed_table(lake, events, table, commit, every=every, state_partitions=state_partitions or _cores(lake))
 
@@ -130,7 +127,8 @@ def start_sessions(
 def start_load_monitor(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep, per landing hour, the raw rows and those with a bad time, a bad payload or an unknown product.
 
-    The counts only add up, so they need no watermark and don't depend on the order of arrival.
+    The counts only add up, so they need no watermark and don't depend on the order of arrival. With one row
+    per hour, the table is small enough to be rewritten each time.
     """
     table = lake.table(HEALTH_TABLE)
     checks = with_parsed_payload(clean_records(raw), _PRODUCT_ID).select(
@@ -151,6 +149,9 @@ def start_load_monitor(lake: Lake, raw: DataFrame, every: str | None = None) ->
         increments = enrich(counts, catalog, "product_id", ["listed"], "left").withColumn(
             "unknown_product_rows", F.when(is_unknown, F.col("raw_rows")).otherwise(0)
         )
-        add_to_totals(table, increments.drop("product_id", "listed"), ["landing_hour"], marks)
+        rows = increments.drop("product_id", "listed")
+        if table.exists():
+            rows = table.read().unionByName(rows)
+        table.replace(sum_per_key(rows, ["landing_hour"]), operation="merge", marks=marks)
 
     return feed_table(lake, checks, table, commit, every=every)

@@ -2,8 +2,9 @@
 
 import json
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cartlake.functions.times import micros, micros_between
 from cartlake.sources.folders import Folder
 from cartlake.tables import Lake, Table
 from cartlake.tables.table import Marks
@@ -99,11 +101,26 @@ def append_to_table(lake: Lake, stream: DataFrame, name: str, every: str | None
     return feed_table(lake, stream, table, lambda batch, marks: table.append(batch, marks=marks), every=every)
 
 
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], marks: Marks) -> None:
-    """Add increments to a table of sums per key. It is rewritten, so this suits summaries, not events."""
-    rows = table.read().unionByName(increments) if table.exists() else increments
-    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in increments.schema if f.name not in keys]
-    table.replace(rows.groupBy(*keys).agg(*sums), operation="merge", marks=marks, keys=list(keys))
+def revise_recent_rows(
+    table: Table,
+    fresh: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    time: str,
+    horizon: timedelta,
+    marks: Marks,
+) -> None:
+    """Merge fresh rows with the table's recent ones, at a cost that doesn't grow with its history.
+
+    Rows stay provisional until their ``time`` is more than ``horizon`` behind the newest of the earlier
+    micro-batches, which is how a watermark advances too. Then they are appended for good and never read again.
+    """
+    is_settled = F.lit(False)
+    if table.exists():
+        recent = table.read_provisional()
+        fresh = recent.unionByName(fresh)
+        is_settled = micros_between(time, recent.agg(F.max(time)).scalar()) > micros(horizon)
+    settled, provisional = table.stage_split(merge(fresh), is_settled)
+    table.append(settled, provisional=provisional, marks=marks)
 
 
 def drain(*streams: StreamingQuery) -> None:

@@ -1,11 +1,14 @@
 """Streams that are stopped at the worst moments, and events that come out of order. All events are made up."""
 
+import random
 import time
 from contextlib import contextmanager
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartlake.expected import expected_sql
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
 from cartlake.plans.gold import GOLD_TABLE
 from cartlake.plans.queries import json_events_load
@@ -16,7 +19,8 @@ from cartlake.streaming import layers, live, queries
 from cartlake.streaming.sink import STREAM_DEFAULTS, drain, watch_parquet
 from cartlake.tables import Table
 from tests.builders import frame, moment, product, raw_event, update, write_lines
-from tests.compare import assert_rows, pairwise_auc
+from tests.compare import assert_matches_sql, assert_rows, pairwise_auc
+from tests.odd_rows import write_folder
 
 
 @pytest.fixture
@@ -134,6 +138,27 @@ def test_a_late_event_joins_two_sessions_and_old_ones_settle(lake, deliver, stop
     assert last.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_cutting_the_stream_finely_gives_the_same_funnel_and_sessions(spark, lake, deliver, tmp_path):
+    dice, start = random.Random(11), moment("2025-01-01")
+
+    def event(number):
+        happened = start + timedelta(minutes=15 * dice.randrange(4 * 24 * 4))
+        delays = dice.choices([0, 1, 12, 23, 24, 25], k=2)
+        landings = [(happened + timedelta(hours=delay)).isoformat() for delay in delays]
+        return [raw_event(str(number), happened.isoformat(), landed=landed) for landed in landings]
+
+    rows = sorted((row for number in range(300) for row in event(number)), key=lambda row: row[-1])
+    for first in range(0, len(rows), 100):
+        raw = deliver(*rows[first : first + 100])
+        drain(*[begin(lake, raw, state_partitions=2) for begin in (live.start_hourly_funnel, live.start_sessions)])
+
+    write_folder(str(tmp_path), {"raw_events": rows, "products": [product("tv", "10")]})
+    results = {"stream_hourly_funnel": live.HOURLY_FUNNEL_TABLE, "stream_user_sessions": live.SESSIONS_TABLE}
+    for name, table in results.items():
+        assert_matches_sql(lake.table(table).read(), expected_sql()[name], str(tmp_path))
+        assert lake.table(table).read_provisional().count() < lake.table(table).version().row_count / 2
+
+
 def test_state_has_its_own_number_of_partitions(spark, lake, deliver):
     stream = live.start_sessions(lake, deliver(at("10 10:00")), state_partitions=2)
     drain(stream)
