@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MERGE_GROUPS = 256
+LARGEST_SKETCH = 65_535
 
 
 def merge_group() -> Column:
@@ -20,7 +21,9 @@ def merge_group() -> Column:
 def quantile_sketch(number: Column, rank_error: float) -> Column:
     """An aggregate: a KLL sketch whose quantiles are, all but certainly, within this share of their true rank."""
     # A sketch of size k is off by about 3 / k once in a hundred times, and practically never by 8 / k.
-    return F.kll_sketch_agg_double(number.cast("double"), min(int(8 / rank_error), 65_535))
+    if not 8 / LARGEST_SKETCH <= rank_error <= 1:
+        raise ValueError(f"a sketch can meet a rank error from {8 / LARGEST_SKETCH:.6f} to 1, not {rank_error}")
+    return F.kll_sketch_agg_double(number.cast("double"), int(8 / rank_error))
 
 
 def merged_quantiles(sketches: Column | str, shares: Iterable[float]) -> Column:

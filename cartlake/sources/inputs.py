@@ -8,7 +8,6 @@ from cartlake import schemas
 from cartlake.session import work_folder
 from cartlake.sources.archive import lay_out
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV
-from cartlake.sources.folders import Folder
 from cartlake.sources.portions import file_halves
 
 INPUT_SCHEMAS = {
@@ -22,8 +21,6 @@ INPUT_SCHEMAS = {
     "daily_forecasts": schemas.DAILY_FORECASTS,
 }
 
-SMALL_INPUT_BYTES = 12 * 2**20
-
 _HEADERS = {"event_csv_lines": EVENT_CSV.header, "product_csv_lines": CATALOG_CSV.header}
 
 
@@ -38,14 +35,8 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw events, for a job that is about to clean and parse them all.
-
-    A small input has too few row groups to occupy the cores, so it is dealt out by event id. That adds no
-    shuffle to a Silver build: copies then already lie together.
-    """
-    raw = read_input(spark, data_dir, "raw_events")
-    is_small = Folder(spark, input_path(data_dir, "raw_events")).size()["bytes"] < SMALL_INPUT_BYTES
-    return raw.repartition("event_id") if is_small else raw
+    """The tracker's history: one row per delivered record, with the time it landed."""
+    return read_input(spark, data_dir, "raw_events")
 
 
 def land_input(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -89,4 +89,4 @@ def test_repaired_rows_give_the_silver_rows_of_well_spelled_ones(spark):
 def test_hot_and_merely_repeated_ids_are_both_found_once(spark):
     repeated = [("hot",)] * 5 + [("twice",)] * 2
     events = frame(spark, [*repeated, ("single",), (None,), (None,)], "event_id string")
-    assert_rows(reconcile.with_repeated_ids(events, hot_rows=3), repeated)
+    assert_rows(reconcile.with_repeated_ids(events), repeated)
