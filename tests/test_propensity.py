@@ -41,6 +41,15 @@ def test_the_forest_ranks_held_out_purchases_well(trained, labelled):
     assert scored.groupby(ATTRIBUTES, dropna=False).score.nunique().max() == 1
 
 
+def test_the_forest_leans_on_click_time_and_income_and_ranks_buyers_first(spark, trained):
+    importance = models.feature_importance(spark, models.load_model(trained))
+    rank = dict(rows_of(importance.select("feature_name", "rank_no")))
+    assert rank["click_seconds"] <= 3 and rank["monthly_income_k"] < rank["gender"]
+    shoppers = targeting.rank_audience(trained.table(SCORES_TABLE).read())
+    mean_score = dict(rows_of(shoppers.groupBy("has_bought").agg(F.avg("score"))))
+    assert mean_score[True] > mean_score[False]
+
+
 def test_a_loaded_model_scores_as_the_original_did(trained, labelled):
     assert_rows(score_new_rows(trained, labelled).read(), trained.table(SCORES_TABLE).read().drop("prediction"))
     assert models.model_card(trained)["note"] == "first"
@@ -75,7 +84,8 @@ def test_a_planted_rule_is_learned_among_thousands_of_text_values(spark, labelle
     noise = F.pmod(F.xxhash64(*labelled.columns), F.lit(5000)).cast("string")
     rows = labelled.withColumns({"label": rule.eqNullSafe(True).cast("int"), "region": noise})
     model = models.fit_propensity(train_rows(rows))
-    assert len(model.encoding.vocabularies["region"]) == features.MAX_TREE_VALUES
+    regions = model.encoding.tallies.where("attribute = 'region'").select("value")
+    assert_rows(regions, train_rows(rows).select("region").distinct())
     test = models.score(model, held_out_rows(rows)).toPandas()
     assert pairwise_auc(test.label, test.score) > 0.99
     importance = models.feature_importance(spark, model).collect()
@@ -83,6 +93,15 @@ def test_a_planted_rule_is_learned_among_thousands_of_text_values(spark, labelle
     assert len(importance) == 12 and sum(row.importance for row in importance) == pytest.approx(1)
 
 
+def test_a_rule_on_the_hundredth_most_frequent_region_is_learned(labelled):
+    region = F.pmod(F.xxhash64(*labelled.columns), F.lit(120)).cast("string")
+    rows = labelled.withColumn("region", region)
+    hundredth = train_rows(rows).groupBy("region").count().orderBy(F.desc("count"), "region").collect()[99].region
+    rows = rows.withColumn("label", (F.col("region") == hundredth).cast("int"))
+    test = models.score(models.fit_propensity(train_rows(rows)), held_out_rows(rows)).toPandas()
+    assert pairwise_auc(test.label, test.score) > 0.95
+
+
 @pytest.mark.parametrize("row_count", [0, 1, 3])
 def test_too_little_to_learn_from_gives_zero_scores(spark, lake, labelled, row_count):
     models.save_model(lake, models.fit_propensity(labelled.where("label = 0").limit(row_count)))
