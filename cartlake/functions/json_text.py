@@ -1,12 +1,45 @@
 """Strict JSON parsing against a declared type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from cartlake.schemas import PAYLOAD, declare, json_keys
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = StructField("_end_of_text", LongType())
+
+
+def _between_seals(text: Column) -> Column:
+    """The text as the middle element of a JSON array. The seals hold its hash, so the text can't bring its own.
+
+    Plain ``from_json`` ignores whatever follows the first value and answers broken text and ``{}`` alike. Here the
+    text was one value exactly if the array comes out with three elements and both seals.
+    """
+    seal = F.concat(F.lit(f'{{"{_SEAL.name}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    return F.concat(F.lit("["), seal, F.lit(","), text, F.lit(","), seal, F.lit("]"))
+
+
+def _is_sealed(elements: Column, text: Column) -> Column:
+    seals = elements[_SEAL.name]
+    return (F.size(seals) == 3) & (F.get(seals, 0) == F.get(seals, 2)) & (F.get(seals, 0) == F.xxhash64(text))
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def is_object(text: Column) -> Column:
+    """Whether text is exactly one well-formed JSON object. No value is converted."""
+
+    def check(text: Column) -> Column:
+        elements = F.from_json(_between_seals(text), ArrayType(StructType([_SEAL])), _STANDARD_JSON)
+        return _using(elements, lambda parsed: _is_sealed(parsed, text) & F.get(parsed, 1).isNotNull())
+
+    return _using(text, check).eqNullSafe(True)
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -15,20 +48,21 @@ def parse_object(text: Column, schema: StructType) -> Column:
     Keys are case-sensitive and undeclared ones are ignored. A missing key or a value that doesn't fit
     its declared type nulls that field alone.
 
-    Plain ``from_json`` ignores whatever follows the first value and answers broken text and ``{}``
-    alike. Parsing the text inside an envelope tells them apart in the same single pass: the envelope
-    only closes around one value if the text was one value.
+    Spark passes over broken syntax inside a declared field just as over an unfit value. The few texts in which it
+    passed over anything are therefore read once more, for their syntax alone.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        declare(values=ArrayType(schema), closed=BooleanType()),
-        _STANDARD_JSON,
-    )
+    envelope = declare(elements=ArrayType(StructType([*schema, _SEAL])), passed_over=StringType())
+    options = _STANDARD_JSON | {"columnNameOfCorruptRecord": "passed_over"}
 
-    def only_value(parsed: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+    def parse(text: Column) -> Column:
+        def only_value(parsed: Column) -> Column:
+            is_sound = _is_sealed(parsed["elements"], text) & (parsed["passed_over"].isNull() | is_object(text))
+            return F.when(is_sound, parsed["elements"][1].dropFields(_SEAL.name))
 
-    return F.transform(F.array(envelope), only_value)[0]
+        wrapped = F.concat(F.lit('{"elements":'), _between_seals(text), F.lit("}"))
+        return _using(F.from_json(wrapped, envelope, options), only_value)
+
+    return _using(text, parse)
 
 
 def parse_payload(text: Column, schema: StructType = PAYLOAD) -> Column:
@@ -37,11 +71,6 @@ def parse_payload(text: Column, schema: StructType = PAYLOAD) -> Column:
     return parse_object(text, as_written).cast(declare(**{field.name: field.dataType for field in schema}))
 
 
-def is_object(text: Column) -> Column:
-    """Whether text is exactly one well-formed JSON object. No value is converted."""
-    return parse_object(text, declare(unread=BooleanType())).isNotNull()
-
-
 def object_keys(text: Column) -> Column:
     """The top-level keys of a JSON object as they are written, or null if the text isn't one."""
     return F.when(is_object(text), F.json_object_keys(text))

@@ -1,6 +1,7 @@
 """Column expressions. The broken times and payloads here are made up for the tests."""
 
 import json
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cartlake.functions import json_text, quoting, times
+from cartlake.functions import json_text, quoting, sketching, times
 from cartlake.schemas import PAYLOAD, subset
 from tests.builders import csv_quoted, frame, moment, utc
 from tests.compare import rows_of
@@ -132,5 +133,32 @@ def test_only_a_single_well_formed_object_counts(spark):
     check(spark, json_text.is_object, dict.fromkeys(not_objects + broken, False) | {"{}": True, '{"unread": 5}': True})
 
 
+def test_mutated_json_is_an_object_exactly_when_a_strict_parser_says_so(spark):
+    dice, pieces = random.Random(1), [*'{}[],:" ', '"x":', "1", "null", "],[", '{"_end_of_text":0}']
+    texts = ['{"age":1}],"x":[1', '{"age":1}],"closed":true} junk', '{"age":1},{"_end_of_text":0}]', '{"_end_of_text":""}']
+    for _ in range(4000):
+        text = list('{"age":1,"os":{"a":[2,"]"]}}')
+        for _ in range(dice.randint(1, 3)):
+            at = dice.randint(0, len(text))
+            text[at : at + dice.randint(0, 2)] = dice.choices(pieces, k=dice.randint(0, 2))
+        texts.append("".join(text))
+
+    def is_strictly_an_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    text = F.col("text")
+    verdicts = json_text.is_object(text), json_text.parse_payload(text).isNotNull()
+    for text, *found in rows_of(frame(spark, zip(texts), "text string").select(text, *verdicts)):
+        assert found == [is_strictly_an_object(text)] * 2, text
+
+
+def test_a_sketch_refuses_an_error_that_it_cannot_meet(spark):
+    with pytest.raises(ValueError, match="rank error"):
+        sketching.quantile_sketch(F.col("x"), 1e-6)
+
+
 def test_object_keys_are_top_level_and_unescaped(spark):
     check(spark, json_text.object_keys, {'{"a": null, "\\u0041": {"b": 1}}': ["a", "A"], '{"a": 1} x': None})
