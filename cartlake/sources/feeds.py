@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,9 +28,9 @@ class CsvFeed:
         """The header line that the feed's files should have."""
         return self.separator.join(self.schema.names)
 
-    def read(self, reader: Reader, path: Paths, quoting: Quoting = "raw") -> DataFrame:
+    def read(self, reader: Reader, path: Paths, quoting: Quoting = "raw", **about_file: Column) -> DataFrame:
         """One row per data line; see ``read_csv``."""
-        return read_csv(reader, path, self.schema, self.separator, quoting)
+        return read_csv(reader, path, self.schema, self.separator, quoting, **about_file)
 
 
 EVENT_CSV = CsvFeed("events", BRONZE_EVENTS, ";")

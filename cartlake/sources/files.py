@@ -23,6 +23,9 @@ Quoting = Literal["raw", "rfc4180"]
 
 _ESCAPE_CHARACTERS = {"raw": "\\", "rfc4180": QUOTE}
 
+# The CSV parser fails a whole job for a line with more fields than it has room for, so it is shown no more than these.
+_MOST_SEPARATORS = 2**20
+
 
 def check_quoting(quoting: str) -> None:
     """Raise ``ValueError`` for an unknown way of quoting."""
@@ -57,24 +60,42 @@ def source_file() -> Column:
     return _percent_decoded(name)
 
 
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``path`` of each non-empty file below a folder. No content is read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(source_file().alias("file_name"), "path")
+    return _listing(spark, folder).select(source_file().alias("file_name"), source_path().alias("path"))
+
+
+def fingerprint(spark: SparkSession, folder: str) -> str:
+    """A value that changes whenever a file below the folder comes, goes, or changes its length or modification time."""
+    return str(_listing(spark, folder).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def read_csv(
-    reader: Reader, path: Paths, schema: StructType | str, sep: str = ",", quoting: Quoting = "raw"
+    reader: Reader,
+    path: Paths,
+    schema: StructType | str,
+    sep: str = ",",
+    quoting: Quoting = "raw",
+    **about_file: Column,
 ) -> DataFrame:
     """Read CSV files by position, skipping blank lines and each file's header, whatever it says.
 
     No line is lost: missing, empty and unfit fields are null, and extra fields are dropped. With "raw"
     quoting, a field that holds doubled quotes is kept verbatim and ends at the next separator. With
-    "rfc4180" it is unquoted and may hold separators.
+    "rfc4180" it is unquoted and may hold separators. ``about_file`` adds columns such as ``source_file()``.
     """
     check_quoting(quoting)
-    options = {"header": True, "sep": sep, "escape": _ESCAPE_CHARACTERS[quoting], "recursiveFileLookup": True}
-    return reader.schema(schema).options(**options).csv(path)
+    # With a separator that no line can hold, the reader gives whole lines and still skips each file's header.
+    lines = reader.schema("line string").options(header=True, sep="\r", quote="", recursiveFileLookup=True).csv(path)
+    options = {"sep": sep, "escape": _ESCAPE_CHARACTERS[quoting], "maxColumns": str(_MOST_SEPARATORS + 1)}
+    fields = F.from_csv(
+        F.substring_index("line", sep, _MOST_SEPARATORS), schema if isinstance(schema, str) else schema.toDDL(), options
+    )
+    return lines.withColumns(about_file).select(F.inline(F.array(fields)), *about_file)
 
 
 def _read_lines(reader: Reader, path: Paths) -> DataFrame:

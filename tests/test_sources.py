@@ -26,6 +26,18 @@ def test_csv_is_read_by_position_and_loses_no_line(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("separators", [21_000, 1_200_000])
+def test_a_line_of_endless_fields_does_not_fail_the_load(spark, tmp_path, separators):
+    folder = write_lines(tmp_path / "1.csv", ["header", "1;a" + ";" * separators, "#2;b"])
+    assert_rows(EVENT_CSV.read(spark.read, folder), [("1", "a", None, None, None), ("#2", "b", None, None, None)])
+
+
+def test_quotes_backslashes_and_prices_in_their_rarer_forms(spark, tmp_path):
+    lines = ['"a""b","b""","a\\"b\\\\",1e3', ' c ,"",",","1,5"', '"unclosed,d']
+    expected = [('"a""b"', 'b""', 'a"b\\', 1000), (" c ", None, ",", 15), ("unclosed,d", None, None, None)]
+    assert_rows(CATALOG_CSV.read(spark.read, write_lines(tmp_path / "1.csv", ["header", *lines])), expected)
+
+
 def test_only_standard_quoting_keeps_a_semicolon_in_the_payload(spark, tmp_path):
     folder = write_lines(tmp_path / "events.csv", [EVENT_CSV.header, f"1;u;t;now;{payload(os='a;b')}"])
     assert EVENT_CSV.read(spark.read, folder).first().payload == '"{""os"": ""a'
