@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 import pyarrow
@@ -30,6 +32,11 @@ def build_session(app_name: str = "cartlake", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+@cache
+def _local_work_area() -> str:
+    return Path(tempfile.mkdtemp(prefix="cartlake-")).as_uri()
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, under the session's checkpoint folder.
 
@@ -40,8 +47,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cartlake-"))
-        shared = context.getCheckpointDir()
+        shared = _local_work_area()
     return f"{shared.rstrip('/')}/cartlake-{label}-{uuid.uuid4().hex}"
 
 

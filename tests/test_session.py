@@ -28,6 +28,7 @@ def test_a_cluster_never_gets_a_machine_local_folder(master):
 def test_a_local_session_gets_one_temporary_folder():
     session = stand_in_session("local[2]", {})
     assert len({work_folder(session, "lake").rpartition("/")[0] for _ in range(2)}) == 1
+    assert session.sparkContext.getCheckpointDir() is None
 
 
 def test_jobs_run_together_keep_their_order_and_the_callers_properties(spark):
