@@ -13,6 +13,7 @@ from cartlake.plans.queries import gold_rows, silver_rows
 from cartlake.plans.silver import clean_records, spread_payload
 from cartlake.schemas import NUMERIC_ATTRIBUTES, PAYLOAD, VIEW, subset
 from cartlake.session import materialize
+from cartlake.session import materialize
 from cartlake.sources.inputs import INPUT_SCHEMAS, input_path, read_input, read_raw_events
 from cartlake.tables import Lake
 
@@ -73,7 +74,7 @@ def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_click_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver without double clicks: the same action again within two seconds, under an id of its own."""
-    return shoppers.drop_double_clicks(silver_rows(spark, data_dir))
+    return shoppers.drop_double_clicks(materialize(silver_rows(spark, data_dir)))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.measures import is_event, money_total
+from cartlake.functions.measures import is_event, money_total, total
 from cartlake.functions.times import time_slot
-from cartlake.operators.gaps import SLOT, chain_spans, first_of_bursts, slot_spans
-from cartlake.operators.joins import enrich, join_summary
-from cartlake.operators.rows import not_null, union_all
+from cartlake.operators.gaps import SLOT, chain_spans, first_of_bursts
+from cartlake.operators.joins import join_summary
+from cartlake.operators.rows import not_null
 from cartlake.schemas import ELECTRONICS, PURCHASE
+from cartlake.session import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 DOUBLE_CLICK_GAP = timedelta(seconds=2)
@@ -23,13 +24,21 @@ def user_sessions(silver: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     A session ends after a pause longer than ``gap``. Only per-slot summaries pass through a window. The counts
     per slot and product get their session by a join, so even an endless session is added up by many tasks.
     """
-    events = silver.where(not_null("user_id", "event_time"))
-    session_of_slot = chain_spans(slot_spans(events, "user_id", "event_time", gap), "user_id", gap)
-    counts = events.groupBy("user_id", time_slot("event_time", gap).alias(SLOT), "product_id").agg(
-        F.count("*").alias("event_count"), F.count_if(is_event(PURCHASE)).alias("purchases")
+    counts = materialize(
+        silver.where(not_null("user_id", "event_time"))
+        .groupBy("user_id", time_slot("event_time", gap).alias(SLOT), "product_id")
+        .agg(
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.count("*").alias("event_count"),
+            F.count_if(is_event(PURCHASE)).alias("purchases"),
+        )
+    )
+    spans = counts.groupBy("user_id", SLOT).agg(
+        F.min("first_seen").alias("session_start"), F.max("last_seen").alias("session_end")
     )
     return (
-        join_summary(counts, session_of_slot, ["user_id", SLOT])
+        join_summary(counts, chain_spans(spans, "user_id", gap), ["user_id", SLOT])
         .groupBy("user_id", "session_start")
         .agg(
             F.max("session_end").alias("session_end"),
@@ -43,7 +52,7 @@ def user_sessions(silver: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 def drop_double_clicks(silver: DataFrame, gap: timedelta = DOUBLE_CLICK_GAP) -> DataFrame:
     """Silver without the rows that repeat, under another id, an action at most ``gap`` before them.
 
-    Rows without a shopper or a time can't be judged and all stay.
+    Rows without a shopper or a time can't be judged and all stay. They are read apart, so give a stored table.
     """
     can_judge = F.col("user_id").isNotNull() & F.col("event_time").isNotNull()
     return first_of_bursts(silver.where(can_judge), "event_time", "event_id", gap).union(silver.where(~can_judge))
@@ -54,26 +63,38 @@ def user_profiles(silver: DataFrame, products: DataFrame) -> DataFrame:
 
     Among a demographic's values, one without a time is oldest and a tie goes to the greatest.
     """
-    events = silver.where(not_null("user_id"))
-    purchases = enrich(events.where(is_event(PURCHASE)), products, "product_id", ["category", "price"])
-    rows = union_all(
-        [
-            events.select("user_id", "event_time", *DEMOGRAPHICS, F.lit(False).alias("is_sale")),
-            purchases.select("user_id", "category", "price", F.lit(True).alias("is_sale")),
-        ]
-    )
     latest_known = [
-        F.max(F.when(F.col(name).isNotNull(), F.struct("event_time", name)))[name].alias(name)
-        for name in DEMOGRAPHICS
+        F.max(F.when(F.col(name).isNotNull(), F.struct("event_time", name))).alias(name) for name in DEMOGRAPHICS
     ]
-    # The hash leads the grouping key because this aggregate sorts, and ids share long prefixes.
-    profiles = rows.groupBy(F.xxhash64("user_id").alias("user_hash"), "user_id").agg(
-        F.count_if(~F.col("is_sale")).alias("event_count"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        *latest_known,
-        F.count_if("is_sale").alias("purchases"),
-        F.count_if(F.col("category") == ELECTRONICS).alias("electronics_purchases"),
-        money_total("price").alias("spend"),
+    # The hash leads the grouping key because these aggregates sort, and ids share long prefixes.
+    user = F.xxhash64("user_id").alias("user_hash"), "user_id"
+    activity = (
+        silver.where(not_null("user_id"))
+        .groupBy(*user, F.when(is_event(PURCHASE), F.col("product_id")).alias("product_id"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            *latest_known,
+        )
+    )
+    listings = products.groupBy("product_id").agg(
+        F.count("*").alias("listings"),
+        F.count_if(F.col("category") == ELECTRONICS).alias("electronics"),
+        F.sum("price").cast("decimal(24,2)").alias("price"),
+    )
+    events = F.col("events")
+    return (
+        join_summary(activity, listings, ["product_id"], "left")
+        .groupBy(*user)
+        .agg(
+            F.sum(events).alias("event_count"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            *[F.max(name)[name].alias(name) for name in DEMOGRAPHICS],
+            total(events * F.col("listings")).alias("purchases"),
+            total(events * F.col("electronics")).alias("electronics_purchases"),
+            money_total(events * F.col("price")).alias("spend"),
+        )
+        .drop("user_hash")
     )
-    return profiles.drop("user_hash")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import join_summary
 from cartlake.operators.rows import column, union_all
+from cartlake.session import materialize
 
 
 def diff_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,37 +17,39 @@ def diff_rows(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataF
     key's rows. For updated keys, ``<column>_changed`` tells whether that column's set of values differs.
     A column that one side lacks is null there.
 
-    The sides are never joined: whole rows and single values are counted per side and the counts compared,
-    so a key that is repeated on both sides produces no pairs.
+    The sides are never joined: whole rows are counted per side and the counts compared, so a key that is
+    repeated on both sides produces no pairs. Only the rows of keys that differ are then taken apart by column.
     """
     rows = union_all([before.withColumn("_after", F.lit(False)), after.withColumn("_after", F.lit(True))])
     compared = [name for name in rows.columns if name not in (*keys, "_after")]
-    whole_row = len(compared)
+    old, new = F.col("_old"), F.col("_new")
+    variants = materialize(
+        rows.groupBy(*keys, *map(column, compared)).agg(
+            F.count_if(~F.col("_after")).alias("_old"), F.count_if("_after").alias("_new")
+        )
+    )
+    keyed = variants.withColumn("_key", F.struct(*keys))
+    differing = join_summary(keyed, keyed.where(old != new).select("_key").distinct(), ["_key"], "left_semi")
 
-    # Facet i shows column i alone; the last facet shows the whole row.
+    # Facet i shows column i alone. Each facet counts all rows, so there must be one even without columns.
     facet = F.col("_facet")
-    shown = [F.when(facet.isin(i, whole_row), column(name)).alias(name) for i, name in enumerate(compared)]
-    counts = (
-        rows.withColumn("_facet", F.explode(F.lit(list(range(whole_row + 1)))))
-        .groupBy(*keys, facet, *shown)
-        .agg(F.count_if(~F.col("_after")).alias("_old"), F.count_if("_after").alias("_new"))
+    values = (
+        differing.withColumn("_facet", F.explode(F.lit(list(range(max(len(compared), 1))))))
+        .groupBy(*keys, facet, *[F.when(facet == i, column(name)).alias(name) for i, name in enumerate(compared)])
+        .agg(F.sum(old).alias("_old"), F.sum(new).alias("_new"))
     )
-
-    old, new = F.col("_old"), F.col("_new")
-    one_sided = (old == 0) | (new == 0)
     flags = [f"{name}_changed" for name in compared]
-    per_key = counts.groupBy(*keys).agg(
-        F.sum(F.when(facet == whole_row, old)).alias("rows_before"),
-        F.sum(F.when(facet == whole_row, new)).alias("rows_after"),
-        F.bool_or(old != new).alias("_differs"),
-        *[F.bool_or((facet == i) & one_sided).alias(flag) for i, flag in enumerate(flags)],
+    per_key = values.groupBy(*keys).agg(
+        F.sum(F.when(facet == 0, old)).alias("rows_before"),
+        F.sum(F.when(facet == 0, new)).alias("rows_after"),
+        *[F.bool_or((facet == i) & ((old == 0) | (new == 0))).alias(flag) for i, flag in enumerate(flags)],
     )
     change_type = (
         F.when(F.col("rows_before") == 0, "inserted")
         .when(F.col("rows_after") == 0, "deleted")
         .otherwise("updated")
     )
-    return per_key.where("_differs").select(
+    return per_key.select(
         *keys,
         change_type.alias("change_type"),
         "rows_before",

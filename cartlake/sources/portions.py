@@ -5,6 +5,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.ordered import with_position
+
 
 def portions_by(rows: DataFrame, name: str, count: int = 3) -> list[DataFrame]:
     """At most ``count`` portions of about equal size, ascending in a column. Every row is in exactly one.
@@ -25,7 +27,6 @@ def file_halves(lines: DataFrame) -> list[DataFrame]:
 
     With an odd number of files, the first delivery has one more.
     """
-    names = lines.select("file_name").distinct()
-    earlier = names.orderBy("file_name").limit((names.count() + 1) // 2)
-    middle = earlier.agg(F.max("file_name")).first()[0]
+    names, count = with_position(lines.select("file_name").distinct(), ["file_name"], "position")
+    middle = names.where(F.col("position") == (count - 1) // 2).agg(F.max("file_name")).first()[0]
     return [lines.where(F.col("file_name") <= middle), lines.where(F.col("file_name") > middle)]
