@@ -77,13 +77,16 @@ def version_health(products: Table, baseline: int = 0, min_share: Fraction = Fra
     return judged.withColumn("restore_target", F.col("version_no").eqNullSafe(last_healthy))
 
 
-def restore_last_healthy(products: Table, baseline: int = 0) -> DataFrame:
-    """Restore the last healthy version, unless it is the current one, and return the ``version_health``."""
+def restore_last_healthy(products: Table, baseline: int = 0, *, even_if_current: bool = False) -> DataFrame:
+    """Restore the last healthy version and return the ``version_health``.
+
+    A healthy table is left alone, unless ``even_if_current`` asks for the choice to show in its history.
+    """
     health = version_health(products, baseline)
     target = health.where("restore_target").first()
     if target is None:
         raise LookupError(f"no version of {products.name} from {baseline} on is healthy")
-    if target.version_no < products.version().version_no:
+    if even_if_current or target.version_no < products.version().version_no:
         log.warning("restoring version %d of %s", target.version_no, products.name)
         products.restore(target.version_no)
     return health

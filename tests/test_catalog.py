@@ -96,6 +96,8 @@ def test_the_last_version_with_enough_prices_is_restored(spark, lake):
     )
     recovery.restore_last_healthy(table)
     assert (table.version().version_no, table.version().restored_version) == (5, 1)
+    recovery.restore_last_healthy(table, even_if_current=True)
+    assert (table.version().version_no, table.version().restored_version) == (6, 5)
 
 
 @pytest.mark.parametrize("batches_before_the_wipe", [0, 1])
