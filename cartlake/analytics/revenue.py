@@ -8,9 +8,11 @@ from cartlake.functions.times import utc_day
 from cartlake.operators.joins import enrich, join_as_of, join_summary
 from cartlake.operators.ordered import top_per_group
 from cartlake.operators.rows import not_null
-from cartlake.plans.incremental import EVENT_DAY, add_delivery, falls_on, load_deliveries, rows_per_day
-from cartlake.schemas import PAYLOAD, PURCHASE, subset
+from cartlake.plans.incremental import add_delivery, load_deliveries
+from cartlake.plans.silver import EVENT_DAY, SILVER_TABLE, payload_of
+from cartlake.schemas import PURCHASE, subset
 from cartlake.tables import Lake, Table
+from cartlake.tables.table import part_keys
 
 PURCHASE_TABLE = "silver.purchases"
 DAILY_REVENUE_TABLE = "gold.daily_revenue"
@@ -80,14 +82,13 @@ def _revise_days(daily: Table, purchases: Table, products: DataFrame) -> None:
     seen, latest = daily.mark("purchases_version"), purchases.version().version_no
     if seen == latest:
         return
-    stored = purchases.read(latest, bookkeeping=True)
-    added = None if seen is None else purchases.read_added(seen, latest)
-    touched = None if added is None else rows_per_day(added)
-    if touched is None:
-        rows = daily_revenue(stored, products)
+    added = None if seen is None else purchases.read_added(seen, latest, bookkeeping=True)
+    if added is None:
+        rows = daily_revenue(purchases.read(latest), products)
     else:
-        revised = daily_revenue(stored.where(falls_on(EVENT_DAY, touched)), products)
-        rows = daily.read().where(~falls_on("event_day", touched)).unionByName(revised)
+        revised = daily_revenue(purchases.read(latest, keys=part_keys(added, EVENT_DAY)), products)
+        touched = added.select(utc_day("event_time").alias("event_day")).distinct()
+        rows = daily.read().join(touched, "event_day", "left_anti").unionByName(revised)
     daily.replace(rows, operation="merge", marks={"purchases_version": latest}, purchases_version=latest)
 
 
@@ -98,7 +99,7 @@ def refresh_daily_revenue(lake: Lake, raw: DataFrame, products: DataFrame) -> Ta
     purchases of that day. A redelivered purchase is recognized and changes nothing.
     """
     purchases, daily = lake.table(PURCHASE_TABLE), lake.table(DAILY_REVENUE_TABLE)
-    raw_purchases, fields = raw.where(is_event(PURCHASE)), subset(PAYLOAD, "product_id")
+    raw_purchases, fields = raw.where(is_event(PURCHASE)), subset(payload_of(lake.table(SILVER_TABLE)), "product_id")
     for _ in load_deliveries(purchases, raw_purchases, fields):
         _revise_days(daily, purchases, products)
     if not purchases.exists():

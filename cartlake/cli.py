@@ -31,6 +31,7 @@ from cartlake.schemas import PAYLOAD, PORTUGUESE_PAYLOAD, PRODUCT_UPDATES, RAW_E
 from cartlake.session import build_session, small_frame
 from cartlake.sources.archive import archive_lines
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV
+from cartlake.sources.files import read_csv
 from cartlake.streaming import layers, live
 from cartlake.streaming.sink import drain, watch_parquet
 from cartlake.tables import Lake
@@ -49,10 +50,10 @@ _LOADERS = {
 _PAYLOADS = {"english": PAYLOAD, "portuguese": PORTUGUESE_PAYLOAD}
 _CSV_FEEDS = {feed.name: feed for feed in (EVENT_CSV, CATALOG_CSV)}
 _STREAMS = {
-    "layers": [layers.start_silver_and_gold],
-    "funnel": [live.start_hourly_funnel, live.start_untimely_events],
-    "sessions": [live.start_sessions],
-    "monitor": [live.start_load_monitor],
+    "layers": layers.start_silver_and_gold,
+    "funnel": live.start_hourly_funnel,
+    "sessions": live.start_sessions,
+    "monitor": live.start_load_monitor,
 }
 
 
@@ -74,20 +75,21 @@ _FOLDER = _argument("folder", "the landing folder")
 _INTO = _argument("--into", "a table to replace by the result")
 _EVERY = _argument("--every", "keep running at this interval, such as '1 minute', instead of ending when caught up")
 _RAW_EVENTS = _argument("raw_events", "a Parquet folder of raw events with their landed_at")
+_KEYS = _argument("--keys", "the language of the payloads' keys; by default that of Silver so far", choices=_PAYLOADS)
 
 
 @_command(
     "refresh",
     _argument("events", "the landing folder of the event CSV files"),
     _argument("catalog", "the landing folder of the catalog CSV files"),
-    _argument("--keys", "the language of the payloads' keys", choices=_PAYLOADS, default="english"),
+    _KEYS,
     _argument("--quoting", "how to read quotes in the event files", choices=["raw", "rfc4180"], default="raw"),
     _argument("--on-error", "what an unreadable event time leads to", choices=["null", "raise"], default="null"),
     _argument("--restart", "redo the tables that an interrupted run had finished", action="store_true"),
 )
-def _refresh(lake: Lake, events: str, catalog: str, keys: str, restart: bool, **options: Any) -> DataFrame:
+def _refresh(lake: Lake, events: str, catalog: str, keys: str | None, restart: bool, **options: Any) -> DataFrame:
     """Rebuild Bronze, the product table, Silver and Gold from landed files."""
-    tables = refresh_layers(lake, events, catalog, payload_schema=_PAYLOADS[keys], resume=not restart, **options)
+    tables = refresh_layers(lake, events, catalog, payload_schema=_PAYLOADS.get(keys), resume=not restart, **options)
     columns = "table string, version_no bigint, row_count bigint, reused boolean"
     return small_frame(lake.spark, [astuple(table) for table in tables], columns)
 
@@ -98,10 +100,24 @@ def _load(lake: Lake, feed: str, folder: str) -> DataFrame:
     return _LOADERS[feed](lake, folder).history()
 
 
-@_command("catch-up", _RAW_EVENTS)
-def _catch_up(lake: Lake, raw_events: str) -> DataFrame:
+@_command(
+    "import",
+    _argument("path", "a CSV file with a header, or a folder of them"),
+    _TABLE,
+    _argument("schema", "the columns by position, such as 'id string, price decimal(18,2)'"),
+    _argument("--sep", "the separator", default=","),
+    _argument("--quoting", "how to read quotes", choices=["raw", "rfc4180"], default="rfc4180"),
+)
+def _import(lake: Lake, path: str, table: str, schema: str, **options: Any) -> DataFrame:
+    """Replace any table by the rows of CSV files."""
+    return _stored(lake, read_csv(lake.spark.read, path, schema, **options), table, source=path)
+
+
+@_command("catch-up", _RAW_EVENTS, _KEYS)
+def _catch_up(lake: Lake, raw_events: str, keys: str | None) -> DataFrame:
     """Add the outstanding monthly deliveries to Silver, and bring Gold level."""
-    catch_up_silver(lake.table(SILVER_TABLE), lake.spark.read.schema(RAW_EVENTS).parquet(raw_events))
+    raw = lake.spark.read.schema(RAW_EVENTS).parquet(raw_events)
+    catch_up_silver(lake.table(SILVER_TABLE), raw, _PAYLOADS.get(keys))
     return update_gold(lake).history()
 
 
@@ -110,11 +126,15 @@ def _catch_up(lake: Lake, raw_events: str) -> DataFrame:
     _RAW_EVENTS,
     _argument("jobs", "what to keep current", nargs="+", choices=_STREAMS),
     _EVERY,
+    _KEYS,
 )
-def _stream(lake: Lake, raw_events: str, jobs: list[str], every: str | None) -> DataFrame:
+def _stream(lake: Lake, raw_events: str, jobs: list[str], every: str | None, keys: str | None) -> DataFrame:
     """Keep tables current from raw events as they land."""
     raw = watch_parquet(lake.spark, raw_events, RAW_EVENTS)
-    drain(*[start(lake, raw, every=every) for job in dict.fromkeys(jobs) for start in _STREAMS[job]])
+    streams = [_STREAMS[job](lake, raw, every, _PAYLOADS.get(keys)) for job in dict.fromkeys(jobs)]
+    if {"funnel", "sessions"} & set(jobs):
+        streams.append(live.start_untimely_events(lake, raw, every))
+    drain(*streams)
     return _tables(lake)
 
 
@@ -221,11 +241,24 @@ def _stored(lake: Lake, rows: DataFrame, into: str | None, **parameters: str) ->
     return lake.table(into).read()
 
 
-@_command("sql", _argument("text", "a query over the tables"), _INTO)
-def _sql(lake: Lake, text: str, into: str | None) -> DataFrame:
+@_command(
+    "sql",
+    _argument("text", "a query over the tables"),
+    _argument(
+        "--at",
+        "let IDENTIFIER(:NAME) stand for an earlier version of a table",
+        nargs=3,
+        metavar=("NAME", "TABLE", "VERSION"),
+        action="append",
+        default=[],
+    ),
+    _INTO,
+)
+def _sql(lake: Lake, text: str, at: list[list[str]], into: str | None) -> DataFrame:
     """Run SQL over the lake's tables."""
     lake.publish()
-    return _stored(lake, lake.sql(text), into, sql=text)
+    versions = {name: lake.table(table).read(int(version)) for name, table, version in at}
+    return _stored(lake, lake.sql(text, **versions), into, sql=text)
 
 
 @_command("report", _argument("name", f"one of: {', '.join(REPORTS)}", choices=REPORTS, metavar="name"), _INTO)

@@ -1,10 +1,13 @@
 """Bronze: landed files stored as tables, with nothing cleaned and no repeat removed."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV, LINE_COLUMNS, read_app_lines, read_tracker_lines
-from cartlake.sources.files import Quoting, list_files, literal_path, source_file
+from cartlake.sources.files import Paths, Quoting, Reader, list_files, literal_path, source_file, source_path
 from cartlake.tables import Lake, Table
 from cartlake.tables.table import Marks
 from cartlake.tables.versions import require_columns
@@ -13,16 +16,59 @@ BRONZE_TABLE = "bronze.bronze_events"
 PRODUCT_TABLE = "bronze.product_dimension"
 APP_TABLE = "bronze.app_events"
 TRACKER_TABLE = "bronze.tracker_events"
-FILE_LEDGER_TABLE = "bronze.loaded_files"
+FILE_LEDGER_TABLE = "bronze._loaded_files"
+
+# Bookkeeping columns that say which file a Bronze row came from.
+FILE_NAME = "_file_name"
+FILE_PATH = "_file_path"
+
+# New files are read in groups of this many, which bounds the list of paths in memory.
+FILES_PER_SCAN = 10_000
+
+
+def read_event_files(reader: Reader, path: Paths, quoting: Quoting = "raw") -> DataFrame:
+    """Bronze's rows, with its bookkeeping columns."""
+    return EVENT_CSV.read(reader, path, quoting, **{FILE_NAME: source_file(), FILE_PATH: source_path()})
+
+
+def _unlisted_write(lake: Lake) -> Marks:
+    """The marks of a write to Bronze whose files weren't claimed in the ledger first."""
+    bronze, ledger = lake.table(BRONZE_TABLE), lake.table(FILE_LEDGER_TABLE)
+    last_run = max(table.mark("file_run", 0) for table in (bronze, ledger))
+    return {"file_run": last_run + 1, "unlisted_version": bronze.version_count()}
+
+
+def _level_ledger(lake: Lake) -> Table:
+    """The ledger of loaded files, after it has taken in those of a full load or stream that wrote Bronze last."""
+    bronze, ledger = lake.table(BRONZE_TABLE), lake.table(FILE_LEDGER_TABLE)
+    run_no, version = bronze.mark("file_run", 0), bronze.mark("unlisted_version")
+    if run_no > ledger.mark("file_run", 0):
+        was_appended = version > 0 and bronze.version(version).operation == "append"
+        if was_appended:
+            rows = bronze.read_added(version - 1, version, bookkeeping=True)
+        else:
+            rows = bronze.read(version, bookkeeping=True)
+        files = rows.select(FILE_NAME, FILE_PATH, F.lit(run_no)).toDF("file_name", "path", "run_no").distinct()
+        (ledger.append if was_appended else ledger.replace)(files, marks={"file_run": run_no})
+    ledger.compact_small_parts()
+    return ledger
 
 
 def build_bronze(lake: Lake, folder: str, quoting: Quoting = "raw", marks: Marks | None = None) -> Table:
     """Replace Bronze by the event CSV files of a folder, as five strings per line."""
-    table = lake.table(BRONZE_TABLE)
-    table.replace(EVENT_CSV.read(lake.spark.read, folder, quoting), marks=marks, source=folder, quoting=quoting)
+    table, marks = lake.table(BRONZE_TABLE), _unlisted_write(lake) | {"quoting": quoting} | (marks or {})
+    table.replace(read_event_files(lake.spark.read, folder, quoting), marks=marks, source=folder, quoting=quoting)
     return table
 
 
+def append_unless_loaded(lake: Lake, rows: DataFrame, marks: Marks) -> None:
+    """Append rows from ``read_event_files`` to Bronze, except those of the files that it has already."""
+    ledger = _level_ledger(lake)
+    if ledger.exists():
+        rows = rows.join(ledger.read(), F.col(FILE_PATH) == F.col("path"), "left_anti")
+    lake.table(BRONZE_TABLE).append(rows, marks=marks | _unlisted_write(lake))
+
+
 def build_products(lake: Lake, folder: str, marks: Marks | None = None) -> Table:
     """Replace the product table by the catalog CSV files of a folder, and confirm the stored types."""
     table = lake.table(PRODUCT_TABLE)
@@ -51,14 +97,14 @@ def load_tracker_events(lake: Lake, folder: str) -> Table:
     return _load_lines(lake, TRACKER_TABLE, read_tracker_lines(lake.spark.read, folder), folder)
 
 
-def append_new_files(lake: Lake, folder: str, quoting: Quoting = "raw") -> Table:
-    """Append to Bronze the event files that no earlier run has taken, each with its ``file_name``.
+def append_new_files(lake: Lake, folder: str, quoting: Quoting | None = None) -> Table:
+    """Append to Bronze the event files that no earlier load has taken, by default with the last full load's quoting.
 
     A run first claims the new files in a ledger under its number, then appends their rows and marks Bronze
     with that number. If it stops in between, the next run finds the claim unmet and finishes it, so no
     file is lost or loaded twice. Without new files nothing is written.
     """
-    bronze, ledger = lake.table(BRONZE_TABLE), lake.table(FILE_LEDGER_TABLE)
+    bronze, ledger = lake.table(BRONZE_TABLE), _level_ledger(lake)
     unclaimed = list_files(lake.spark, folder)
     if ledger.exists():
         unclaimed = unclaimed.join(ledger.read().select("path"), "path", "left_anti")
@@ -67,17 +113,22 @@ def append_new_files(lake: Lake, folder: str, quoting: Quoting = "raw") -> Table
     if claim.row_count or not ledger.exists():
         ledger.append(claim, marks={"file_run": next_run}, source=folder)
 
+    def read(paths: list[str]) -> DataFrame:
+        return read_event_files(lake.spark.read, paths, quoting or bronze.mark("quoting", "raw"))
+
+    def claimed_rows(run_no: int) -> Iterator[DataFrame]:
+        claimed = ledger.read().where(F.col("run_no") == run_no).select("path").toLocalIterator()
+        while group := [literal_path(row.path) for row in islice(claimed, FILES_PER_SCAN)]:
+            yield read(group)
+
     for run_no in range(bronze.mark("file_run", 0) + 1, ledger.mark("file_run") + 1):
-        # One path per new file: the list that Spark itself needs to plan the scan.
-        claimed = ledger.read().where(F.col("run_no") == run_no).select("path").collect()
-        paths = [literal_path(row.path) for row in claimed]
-        rows = EVENT_CSV.read(lake.spark.read, paths, quoting).withColumn("file_name", source_file())
-        bronze.append(rows, marks={"file_run": run_no}, source=folder, files=len(paths))
+        bronze.append(bronze.stage_all(claimed_rows(run_no), read([]).schema), marks={"file_run": run_no}, source=folder)
     return bronze
 
 
 def loaded_files(lake: Lake) -> DataFrame:
-    """Each file that ``append_new_files`` took: its ``run_no``, and its ``bronze_rows`` as stored."""
-    files = lake.table(FILE_LEDGER_TABLE).read().groupBy("file_name").agg(F.min("run_no").alias("run_no"))
-    stored = lake.table(BRONZE_TABLE).read().groupBy("file_name").agg(F.count("*").alias("bronze_rows"))
+    """Each file that Bronze took: its ``run_no``, and its ``bronze_rows`` as stored."""
+    files = _level_ledger(lake).read().groupBy("file_name").agg(F.min("run_no").alias("run_no"))
+    rows = lake.table(BRONZE_TABLE).read(bookkeeping=True)
+    stored = rows.groupBy(F.col(FILE_NAME).alias("file_name")).agg(F.count("*").alias("bronze_rows"))
     return files.join(stored, "file_name", "left").fillna({"bronze_rows": 0})

@@ -4,14 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import enrich
+from cartlake.operators.rows import not_null
 from cartlake.plans.bronze import PRODUCT_TABLE
 from cartlake.plans.silver import SILVER_TABLE
 from cartlake.tables import Lake, Table
-from cartlake.tables.table import Marks
+from cartlake.tables.table import Marks, part_keys
 
 GOLD_TABLE = "gold.gold_events"
 DETAILS_TABLE = "gold.event_details"
 
+# The stored Gold can be laid out by a hash of the product id, so that a catalog change rewrites only some of it.
+PRODUCT_BUCKET = "_product_bucket"
+PRODUCT_BUCKETS = 32
+
+_FROM_CATALOG = ["category", "price"]
+
 
 def build_gold(silver: DataFrame, products: DataFrame) -> DataFrame:
     """Each event with its product's ``category`` and ``price``, without its id, time and product id.
@@ -19,7 +26,7 @@ def build_gold(silver: DataFrame, products: DataFrame) -> DataFrame:
     An event whose product is null or unknown is lost, and a repeated product id multiplies its events;
     ``quality.reconcile`` accounts for both. Identical rows are different events and all stay.
     """
-    matched = enrich(silver, products, "product_id", ["category", "price"])
+    matched = enrich(silver, products, "product_id", _FROM_CATALOG)
     return matched.drop("event_id", "event_time", "product_id")
 
 
@@ -34,30 +41,54 @@ def _sources(lake: Lake) -> dict[str, int]:
     return {name: lake.table(name).version().version_no for name in (SILVER_TABLE, PRODUCT_TABLE)}
 
 
-def rebuild_gold(lake: Lake, marks: Marks | None = None) -> Table:
-    """Replace Gold from the stored Silver and product tables, noting which versions it was built from."""
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PRODUCT_BUCKET, F.pmod(F.hash("product_id"), F.lit(PRODUCT_BUCKETS)))
+
+
+def rebuild_gold(lake: Lake, marks: Marks | None = None, *, in_buckets: bool = False) -> Table:
+    """Replace Gold from the stored Silver and product tables, noting which versions it was built from.
+
+    ``in_buckets`` has every task write a file per bucket, which spares the first catalog change a rewrite.
+    """
     sources = _sources(lake)
     silver, products = (lake.table(name).read(version) for name, version in sources.items())
     gold = lake.table(GOLD_TABLE)
-    gold.replace(build_gold(silver, products), marks={"built_from": sources} | (marks or {}), sources=sources)
+    staged = gold.stage(build_gold(_with_bucket(silver), products), PRODUCT_BUCKET if in_buckets else None)
+    gold.replace(staged, marks={"built_from": sources} | (marks or {}), sources=sources)
     return gold
 
 
+def _changed_buckets(before: DataFrame, after: DataFrame) -> set[str]:
+    """The buckets of the ids whose listings differ in what Gold takes from them, repeats included."""
+    signed = before.withColumn("sign", F.lit(-1)).union(after.withColumn("sign", F.lit(1)))
+    balances = signed.where(not_null("product_id")).groupBy(before.columns).agg(F.sum("sign").alias("balance"))
+    return part_keys(_with_bucket(balances.where("balance != 0")), PRODUCT_BUCKET)
+
+
 def update_gold(lake: Lake) -> Table:
-    """Bring Gold level with Silver and the product table, with as little work as that takes.
+    """Bring Gold level with Silver and the product table, with as little writing as that takes.
 
-    If Silver has only grown, just its new rows are matched and appended. If the catalog changed, or Silver
-    was rewritten, Gold is rebuilt from the stored Silver. If Gold is current, nothing is written.
+    Silver's new rows are matched and appended, and the buckets of changed products are built anew. Only if Silver
+    was rewritten or the catalog changed its types is all of Gold rebuilt. If Gold is current, nothing is written.
     """
-    gold, sources = lake.table(GOLD_TABLE), _sources(lake)
-    built_from = gold.mark("built_from")
+    gold, silver, sources = lake.table(GOLD_TABLE), lake.table(SILVER_TABLE), _sources(lake)
+    built_from, marks = gold.mark("built_from"), {"built_from": sources}
     if built_from == sources:
         return gold
-    if built_from is None or built_from[PRODUCT_TABLE] != sources[PRODUCT_TABLE]:
-        return rebuild_gold(lake)
-    added = lake.table(SILVER_TABLE).read_added(built_from[SILVER_TABLE], sources[SILVER_TABLE])
-    if added is None:
-        return rebuild_gold(lake)
-    products = lake.table(PRODUCT_TABLE).read(sources[PRODUCT_TABLE])
-    gold.append(build_gold(added, products), marks={"built_from": sources}, sources=sources)
+    if built_from is None or PRODUCT_BUCKET not in gold.version().schema.names:
+        return rebuild_gold(lake, in_buckets=True)
+    added = silver.read_added(built_from[SILVER_TABLE], sources[SILVER_TABLE])
+    versions = built_from[PRODUCT_TABLE], sources[PRODUCT_TABLE]
+    before, products = (lake.table(PRODUCT_TABLE).read(no).select("product_id", *_FROM_CATALOG) for no in versions)
+    if added is None or before.dtypes != products.dtypes:
+        return rebuild_gold(lake, in_buckets=True)
+
+    if versions[0] != versions[1] and (changed := _changed_buckets(before, products)):
+        is_changed = F.col(PRODUCT_BUCKET).isin(*map(int, changed))
+        events = _with_bucket(silver.read(sources[SILVER_TABLE])).where(is_changed)
+        events = events.unionByName(_with_bucket(added).where(~is_changed))
+        gold.replace_parts(changed, build_gold(events, products), PRODUCT_BUCKET, marks=marks, sources=sources)
+    else:
+        gold.append(build_gold(_with_bucket(added), products), marks=marks, sources=sources)
+    gold.compact_small_parts()
     return gold

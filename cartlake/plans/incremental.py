@@ -2,98 +2,58 @@
 
 Silver doesn't keep the payload text that tells two records apart, so each row carries a SHA-256 digest of
 its record in a bookkeeping column. A delivery is matched against those digests alone. As a copy has the
-same event time as its original, only the stored rows of the delivery's event days are read.
+same event time as its original, Silver is laid out by event day and only the delivery's days are read.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.functions.times import DAY, time_slot, utc_day, utc_month
-from cartlake.operators.rows import union_all
-from cartlake.plans.silver import RECORD_COLUMNS, clean_records, spread_payload
-from cartlake.schemas import PAYLOAD
+from cartlake.functions.times import utc_month
+from cartlake.plans.silver import (
+    EVENT_DAY,
+    RECORD_KEY,
+    first_arrivals,
+    payload_mark,
+    payload_of,
+    spread_payload,
+    with_bookkeeping,
+)
+from cartlake.session import materialize
 from cartlake.tables import Table
-from cartlake.tables.table import Marks
-
-RECORD_KEY = "_record_key"
-EVENT_DAY = "_event_day"
-FIRST_LANDED_AT = "_first_landed_at"
-
-# Up to this many days go into a scan's filter. With more, all stored rows are read.
-MAX_LISTED_DAYS = 1000
-
-# The digests of a delivery up to this size, 16 MB at most, are broadcast to a much larger table. Its own are
-# then filtered where they lie instead of being shuffled, which keeps frequent small deliveries cheap.
-SMALL_DELIVERY_ROWS = 500_000
-
-
-def record_key() -> Column:
-    """The digest of a cleaned record. Each field is prefixed by its length, so no two records read alike."""
-    texts = [F.col(name) for name in RECORD_COLUMNS if name != "event_time"]
-    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
-    return F.unhex(F.sha2(F.concat_ws("|", *lengths, *texts, F.unix_micros("event_time")), 256))
-
-
-def rows_per_day(events: DataFrame) -> dict[int | None, int] | None:
-    """The number of events on each day, counted from the epoch. None if there are too many days to list."""
-    counts = events.groupBy(time_slot("event_time", DAY)).count().take(MAX_LISTED_DAYS + 1)
-    return dict(counts) if len(counts) <= MAX_LISTED_DAYS else None
-
-
-def falls_on(day_column: str, days: Collection[int | None]) -> Column:
-    """Whether a date is one of these days. A Parquet scan uses this to skip the row groups of other days."""
-    dates = ", ".join(f"date_from_unix_date({day})" for day in days if day is not None)
-    is_listed = F.expr(f"{day_column} IN ({dates})") if dates else F.lit(False)
-    return is_listed | F.isnull(day_column) if None in days else is_listed
-
-
-def _candidate_digests(silver: Table, records: DataFrame) -> DataFrame:
-    """Stored digests that include all those which the records could repeat."""
-    stored = silver.read(bookkeeping=True)
-    if RECORD_KEY not in stored.columns:
-        raise ValueError(f"{silver.name} was built by a full load, which keeps no digests to compare with")
-    days = rows_per_day(records)
-    if days is not None:
-        stored = stored.where(falls_on(EVENT_DAY, days))
-        if sum(days.values()) <= SMALL_DELIVERY_ROWS < silver.version().row_count / 10:
-            stored = stored.join(F.broadcast(records.select(RECORD_KEY)), RECORD_KEY, "left_semi")
-    return stored.select(RECORD_KEY)
-
-
-def unseen_records(silver: Table, delivery: DataFrame, payload_schema: StructType = PAYLOAD) -> DataFrame:
-    """The Silver rows, with bookkeeping columns, of a delivery's records that the table doesn't hold yet."""
-    cleaned = clean_records(delivery).withColumns({RECORD_KEY: record_key(), EVENT_DAY: utc_day("event_time")})
-    sightings = cleaned.select(RECORD_KEY, *RECORD_COLUMNS, "landed_at", F.lit(False).alias("is_stored"))
-    if silver.exists():
-        known = _candidate_digests(silver, cleaned)
-        sightings = union_all([sightings, known.withColumn("is_stored", F.lit(True))])
-    # One aggregate drops both the copies within the delivery and those of stored records.
-    records = sightings.groupBy(RECORD_KEY).agg(
-        *[F.any_value(name).alias(name) for name in RECORD_COLUMNS],
-        F.min("landed_at").alias(FIRST_LANDED_AT),
-        F.bool_or("is_stored").alias("is_stored"),
-    )
-    unseen = records.where("NOT is_stored").select(
-        *RECORD_COLUMNS, FIRST_LANDED_AT, utc_day("event_time").alias(EVENT_DAY), RECORD_KEY
-    )
-    return spread_payload(unseen, payload_schema)
+from cartlake.tables.table import Marks, part_keys
+
+
+def unseen_records(silver: Table, delivery: DataFrame) -> DataFrame:
+    """The cleaned records of a delivery that the table doesn't hold yet, with their bookkeeping columns."""
+    records = with_bookkeeping(first_arrivals(delivery))
+    if not silver.exists():
+        return records
+    if RECORD_KEY not in silver.version().schema.names:
+        raise ValueError(f"{silver.name} was written without the digests that tell its records apart")
+    silver.lay_out(EVENT_DAY)
+    records = materialize(records)
+    stored = silver.read(bookkeeping=True, keys=part_keys(records, EVENT_DAY)).select(RECORD_KEY)
+    # This way round, Spark can broadcast a delivery that it measures as small, and the stored digests don't move.
+    return records.join(stored.join(records, RECORD_KEY, "left_semi"), RECORD_KEY, "left_anti").select(records.columns)
 
 
 def add_delivery(
-    silver: Table, delivery: DataFrame, marks: Marks | None = None, payload_schema: StructType = PAYLOAD
+    silver: Table, delivery: DataFrame, marks: Marks | None = None, payload_schema: StructType | None = None
 ) -> int:
     """Append a delivery's unseen records as one version, and return how many there were.
 
-    A delivery that brings neither records nor new marks adds no version.
+    Payloads are read as the table's earlier ones were, unless a ``payload_schema`` is given. A delivery that
+    brings neither records nor new marks adds no version.
     """
-    marks = marks or {}
-    staged = silver.stage(unseen_records(silver, delivery, payload_schema))
+    schema, marks = payload_schema or payload_of(silver), marks or {}
+    rows = spread_payload(unseen_records(silver, delivery), schema)
+    staged = silver.stage(rows.hint("rebalance", EVENT_DAY), by=EVENT_DAY)
     if staged.row_count or not silver.exists() or any(silver.mark(name) != marks[name] for name in marks):
-        silver.append(staged, marks=marks, **marks)
+        silver.append(staged, marks=marks | payload_mark(schema), **marks)
     return staged.row_count
 
 
@@ -111,7 +71,7 @@ def monthly_deliveries(raw: DataFrame, since: str | None = None) -> Iterator[tup
         yield month.isoformat(), raw.where((landed_at >= midnight(month)) & (landed_at < midnight(following)))
 
 
-def load_deliveries(silver: Table, raw: DataFrame, payload_schema: StructType = PAYLOAD) -> Iterator[str]:
+def load_deliveries(silver: Table, raw: DataFrame, payload_schema: StructType | None = None) -> Iterator[str]:
     """Add raw events to Silver month by month, yielding each month once it is committed.
 
     The month is marked in the same commit as its rows. A later call starts at the marked month, in which
@@ -122,9 +82,9 @@ def load_deliveries(silver: Table, raw: DataFrame, payload_schema: StructType =
         yield month
 
 
-def catch_up_silver(silver: Table, raw: DataFrame) -> list[str]:
+def catch_up_silver(silver: Table, raw: DataFrame, payload_schema: StructType | None = None) -> list[str]:
     """Load all outstanding deliveries and return their months. The table exists afterwards, if only empty."""
-    months = list(load_deliveries(silver, raw))
+    months = list(load_deliveries(silver, raw, payload_schema))
     if not silver.exists():
-        add_delivery(silver, raw)
+        add_delivery(silver, raw, payload_schema=payload_schema)
     return months

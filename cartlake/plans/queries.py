@@ -10,9 +10,9 @@ from cartlake.operators.rows import deduplicate
 from cartlake.plans import bronze
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
 from cartlake.plans.gold import DETAILS_TABLE, GOLD_TABLE, build_event_details, build_gold, rebuild_gold
-from cartlake.plans.incremental import FIRST_LANDED_AT, catch_up_silver
+from cartlake.plans.incremental import catch_up_silver
 from cartlake.plans.refresh import refresh_layers
-from cartlake.plans.silver import SILVER_TABLE, build_silver
+from cartlake.plans.silver import FIRST_LANDED_AT, SILVER_TABLE, build_silver
 from cartlake.schemas import PAYLOAD, PURCHASE, SILVER_COLUMNS, subset
 from cartlake.session import run_together
 from cartlake.sources.inputs import deliver_files, land_input, read_input, read_raw_events

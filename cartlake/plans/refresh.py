@@ -11,11 +11,17 @@ from pyspark.sql.types import StructType
 from cartlake.functions.times import OnError
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE, build_bronze, build_products
 from cartlake.plans.gold import GOLD_TABLE, rebuild_gold
-from cartlake.plans.silver import SILVER_TABLE, build_silver
-from cartlake.schemas import PAYLOAD, json_keys
+from cartlake.plans.silver import (
+    SILVER_TABLE,
+    distinct_records,
+    payload_mark,
+    payload_of,
+    spread_payload,
+    with_bookkeeping,
+)
+from cartlake.schemas import json_keys
 from cartlake.session import run_together
-from cartlake.sources.files import Quoting
-from cartlake.sources.folders import Folder
+from cartlake.sources.files import Quoting, fingerprint
 from cartlake.tables import Lake
 from cartlake.tables.table import Marks
 
@@ -37,7 +43,7 @@ def refresh_layers(
     events_folder: str,
     catalog_folder: str,
     *,
-    payload_schema: StructType = PAYLOAD,
+    payload_schema: StructType | None = None,
     quoting: Quoting = "raw",
     on_error: OnError = "null",
     resume: bool = True,
@@ -47,7 +53,11 @@ def refresh_layers(
     Every write is marked with the run's number and its inputs, and a run ends when Gold carries its number.
     So a call after an interrupted run continues that run, and keeps each table that it had finished from
     inputs that haven't changed since. ``resume=False`` writes all four regardless.
+
+    The tables get the bookkeeping with which incremental loads and streams can carry on from them. Payloads are
+    read as Silver's were so far, unless a ``payload_schema`` is given.
     """
+    payload_schema = payload_schema or payload_of(lake.table(SILVER_TABLE))
     run_no = lake.table(GOLD_TABLE).mark("refresh", {"run_no": 0})["run_no"] + 1
 
     def step(name: str, write: Callable[..., Any], **inputs: Any) -> RefreshedTable:
@@ -62,11 +72,11 @@ def refresh_layers(
         return RefreshedTable(name, version.version_no, version.row_count, reused)
 
     def load(name: str, build: Callable[..., Any], folder: str, **options: Any) -> RefreshedTable:
-        landed = Folder(lake.spark, folder)
-        return step(name, partial(build, lake, folder, **options), folder=landed.path, **landed.size(), **options)
+        return step(name, partial(build, lake, folder, **options), files=fingerprint(lake.spark, folder), **options)
 
     def write_silver(marks: Marks) -> None:
-        rows = build_silver(lake.table(BRONZE_TABLE).read(), payload_schema, quoting, on_error)
+        records = with_bookkeeping(distinct_records(lake.table(BRONZE_TABLE).read(), quoting, on_error))
+        rows, marks = spread_payload(records, payload_schema), marks | payload_mark(payload_schema)
         lake.table(SILVER_TABLE).replace(rows, marks=marks, source=BRONZE_TABLE, on_error=on_error)
 
     bronze, products = run_together(

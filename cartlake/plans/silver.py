@@ -4,22 +4,29 @@ A record is a Bronze row once its time is typed and its payload's CSV quoting is
 before the payload is parsed, so the build has one shuffle and parses each record once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.json_text import parse_payload
 from cartlake.functions.quoting import clean_payload
-from cartlake.functions.times import OnError, to_event_time
+from cartlake.functions.times import DAY, OnError, time_slot, to_event_time
 from cartlake.operators.rows import compute_once, deduplicate, flatten_struct
 from cartlake.schemas import BRONZE_EVENTS, PAYLOAD
 from cartlake.sources.files import Quoting, check_quoting
+from cartlake.tables import Table
+from cartlake.tables.table import Marks
 
 SILVER_TABLE = "silver.silver_events"
 
 # Two records are copies if they agree in all of these, with nulls equal.
 RECORD_COLUMNS = BRONZE_EVENTS.names
 
+# Bookkeeping columns, with which later deliveries are recognized. Days count from the epoch.
+RECORD_KEY = "_record_key"
+EVENT_DAY = "_event_day"
+FIRST_LANDED_AT = "_first_landed_at"
+
 
 def clean_records(bronze: DataFrame, quoting: Quoting = "raw", on_error: OnError = "null") -> DataFrame:
     """Type ``event_time`` and clean ``payload``, keeping all rows and any other columns.
@@ -46,6 +53,30 @@ def first_arrivals(raw: DataFrame) -> DataFrame:
     return deduplicate(clean_records(raw.select(*RECORD_COLUMNS, "landed_at")), earliest="landed_at")
 
 
+def record_key() -> Column:
+    """The digest of a cleaned record. Each field is prefixed by its length, so no two records read alike."""
+    texts = [F.col(name) for name in RECORD_COLUMNS if name != "event_time"]
+    lengths = [F.coalesce(F.octet_length(text), F.lit(-1)) for text in texts]
+    return F.unhex(F.sha2(F.concat_ws("|", *lengths, *texts, F.unix_micros("event_time")), 256))
+
+
+def with_bookkeeping(records: DataFrame) -> DataFrame:
+    """Cleaned records with Silver's bookkeeping columns. Records that came from files have no landing time."""
+    landed_at = F.col("landed_at") if "landed_at" in records.columns else F.lit(None).cast("timestamp")
+    added = {FIRST_LANDED_AT: landed_at, EVENT_DAY: time_slot("event_time", DAY), RECORD_KEY: record_key()}
+    return records.withColumns(added).drop("landed_at")
+
+
+def payload_mark(schema: StructType) -> Marks:
+    """The mark by which a table remembers how its payloads were read."""
+    return {"payload": schema.jsonValue()}
+
+
+def payload_of(silver: Table) -> StructType:
+    """The payload schema, with its JSON keys, that a table was last loaded with; by default ``PAYLOAD``."""
+    return StructType.fromJson(silver.mark("payload", PAYLOAD.jsonValue()))
+
+
 def with_parsed_payload(records: DataFrame, schema: StructType = PAYLOAD, name: str = "payload") -> DataFrame:
     """Parse the cleaned ``payload`` into a struct column, which is null for anything but a JSON object."""
     return compute_once(records, name, parse_payload(F.col("payload"), schema))

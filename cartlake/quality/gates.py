@@ -4,23 +4,25 @@ import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.functions.json_text import is_object
 from cartlake.functions.measures import is_missing, total
 from cartlake.functions.quoting import clean_payload
 from cartlake.functions.times import to_event_time, utc_day
 from cartlake.operators.rows import compute_once, flatten_struct, not_null
-from cartlake.plans.incremental import FIRST_LANDED_AT
 from cartlake.plans.silver import (
-    RECORD_COLUMNS,
+    FIRST_LANDED_AT,
     SILVER_TABLE,
     clean_records,
     first_arrivals,
+    payload_mark,
+    payload_of,
     spread_payload,
+    with_bookkeeping,
     with_parsed_payload,
 )
-from cartlake.schemas import SILVER_COLUMNS
-from cartlake.session import run_together
+from cartlake.session import materialize, run_together
 from cartlake.tables import Lake, Table
 
 log = logging.getLogger(__name__)
@@ -50,25 +52,35 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return with_reason(raw).where(not_null("reason"))
 
 
-def load_with_quarantine(lake: Lake, raw: DataFrame) -> Table:
+def load_with_quarantine(lake: Lake, raw: DataFrame, payload_schema: StructType | None = None) -> Table:
     """Replace Silver by the valid records, and the returned quarantine table by the invalid raw rows.
 
-    Neither table changes unless the two account for every raw row exactly once.
+    Each raw row is parsed and judged once. Neither table changes unless the two account for every one of them.
     """
     silver, quarantine = lake.table(SILVER_TABLE), lake.table(QUARANTINE_TABLE)
-    records = clean_records(raw).groupBy(RECORD_COLUMNS).agg(F.count("*").alias("copies"))
-    valid = with_parsed_payload(records).where(_first_fault(F.col("event_time"), not_null("payload")).isNull())
+    schema = payload_schema or payload_of(silver)
+    records = with_parsed_payload(with_bookkeeping(clean_records(raw.withColumn("as_landed", F.struct("*")))), schema)
+    reason = _first_fault(F.col("event_time"), not_null("payload"))
+    verdict = {"reason": reason, "as_landed": F.when(reason.isNotNull(), F.col("as_landed"))}
+    judged = materialize(flatten_struct(records.withColumns(verdict), "payload"))
+    columns = [name for name in judged.columns if name not in verdict]
+    valid = (
+        judged.where("reason IS NULL")
+        .groupBy([name for name in columns if name != FIRST_LANDED_AT])
+        .agg(F.min(FIRST_LANDED_AT).alias(FIRST_LANDED_AT), F.count("*").alias("_copies"))
+    )
     kept, set_aside, raw_rows = run_together(
         lake.spark,
-        lambda: silver.stage(flatten_struct(valid, "payload")),
-        lambda: quarantine.stage(invalid_rows(raw)),
+        lambda: silver.stage(valid),
+        lambda: quarantine.stage(judged.where("reason IS NOT NULL").select("as_landed.*", "reason")),
         raw.count,
     )
-    passed = silver.read_staged(kept).agg(total("copies")).first()[0]
+    passed = silver.read_staged(kept).agg(total("_copies")).first()[0]
     if passed + set_aside.row_count != raw_rows:
         raise RuntimeError(f"of {raw_rows} raw rows, {passed} passed and {set_aside.row_count} failed")
     quarantine.replace(set_aside, raw_rows=raw_rows)
-    silver.replace(kept.select(*SILVER_COLUMNS), raw_rows=raw_rows, quarantined_rows=set_aside.row_count)
+    figures = {"raw_rows": raw_rows, "quarantined_rows": set_aside.row_count}
+    silver.replace(kept.select(*columns), marks=payload_mark(schema), **figures)
     return quarantine
 
 
@@ -87,7 +99,7 @@ def check_deliveries(raw: DataFrame) -> DataFrame:
     return days.withColumn("status", F.when(F.col("bad_time_rows") > 0, "refused").otherwise("loaded"))
 
 
-def load_sound_deliveries(lake: Lake, raw: DataFrame) -> DataFrame:
+def load_sound_deliveries(lake: Lake, raw: DataFrame, payload_schema: StructType | None = None) -> DataFrame:
     """Replace Silver by the records of the deliveries that pass ``check_deliveries``, which is stored too.
 
     Returns the checks with ``silver_rows_added``: the stored rows that each delivery was the first to bring.
@@ -101,8 +113,9 @@ def load_sound_deliveries(lake: Lake, raw: DataFrame) -> DataFrame:
 
     delivered = raw.withColumn("landing_day", utc_day("landed_at"))
     accepted = delivered.join(refused, "landing_day", "left_anti")
-    rows = spread_payload(first_arrivals(accepted)).withColumnRenamed("landed_at", FIRST_LANDED_AT)
-    silver.replace(rows, refused_deliveries=refusals)
+    schema = payload_schema or payload_of(silver)
+    rows = spread_payload(with_bookkeeping(first_arrivals(accepted)), schema)
+    silver.replace(rows, marks=payload_mark(schema), refused_deliveries=refusals)
 
     added = silver.read(bookkeeping=True).groupBy(utc_day(FIRST_LANDED_AT).alias("landing_day"))
     report = checks.read().join(added.agg(F.count("*").alias("silver_rows_added")), "landing_day", "left")

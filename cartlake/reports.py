@@ -1,13 +1,14 @@
 """The reports by name, each over the stored tables of a lake."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cartlake.analytics import funnels, revenue, shoppers, sketches
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
 from cartlake.plans.gold import GOLD_TABLE, build_event_details
-from cartlake.plans.silver import SILVER_TABLE
+from cartlake.plans.silver import SILVER_TABLE, payload_of
 from cartlake.propensity import baselines, diagnostics, metrics, targeting
 from cartlake.propensity.dataset import held_out_rows, train_rows, training_set
 from cartlake.propensity.jobs import SCORES_TABLE
@@ -48,4 +49,6 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
 def run_report(lake: Lake, name: str) -> DataFrame:
     """One of the ``REPORTS``, over the current versions of its tables."""
     report, tables = REPORTS[name]
+    if report is payloads.field_quality:
+        report = partial(report, schema=payload_of(lake.table(SILVER_TABLE)))
     return report(*[lake.table(table).read() for table in tables])

@@ -4,44 +4,52 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartlake.catalog.updates import merge_updates
-from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
+from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE, append_unless_loaded, read_event_files
 from cartlake.plans.gold import update_gold
 from cartlake.plans.incremental import add_delivery
 from cartlake.plans.silver import SILVER_TABLE
 from cartlake.propensity.models import load_model, score
-from cartlake.sources.feeds import EVENT_CSV, read_app_lines, records_of
-from cartlake.sources.files import Quoting, source_file
+from cartlake.sources.feeds import read_app_lines, records_of
+from cartlake.sources.files import Quoting
 from cartlake.streaming.sink import append_to_table, feed_table
 from cartlake.tables import Lake
 
 LIVE_SCORES_TABLE = "gold.app_event_scores"
 
 
-def start_bronze(lake: Lake, folder: str, quoting: Quoting = "raw", every: str | None = None) -> StreamingQuery:
-    """Append each event CSV file that lands in a folder to Bronze, with its ``file_name``."""
-    rows = EVENT_CSV.read(lake.spark.readStream, folder, quoting).withColumn("file_name", source_file())
-    return append_to_table(lake, rows, BRONZE_TABLE, every)
+def start_bronze(lake: Lake, folder: str, quoting: Quoting | None = None, every: str | None = None) -> StreamingQuery:
+    """Append each event CSV file that lands in a folder to Bronze, unless another load has taken it."""
+    bronze = lake.table(BRONZE_TABLE)
+    rows = read_event_files(lake.spark.readStream, folder, quoting or bronze.mark("quoting", "raw"))
+    bronze.create(rows.schema)
+    return feed_table(lake, rows, bronze, partial(append_unless_loaded, lake), every=every)
 
 
-def start_silver(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_silver(
+    lake: Lake, raw: DataFrame, every: str | None = None, payload_schema: StructType | None = None
+) -> StreamingQuery:
     """Append the unseen records of a stream of raw events to Silver.
 
     A copy may come any time later and no record may be lost for being late, so no watermark could bound
     the state of a streaming deduplication. Silver's own digests serve as that memory instead.
     """
     silver = lake.table(SILVER_TABLE)
-    return feed_table(lake, raw, silver, partial(add_delivery, silver), every=every)
+    return feed_table(lake, raw, silver, partial(add_delivery, silver, payload_schema=payload_schema), every=every)
 
 
-def start_silver_and_gold(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_silver_and_gold(
+    lake: Lake, raw: DataFrame, every: str | None = None, payload_schema: StructType | None = None
+) -> StreamingQuery:
     """Like ``start_silver``, and bring Gold level after each micro-batch.
 
     Gold follows Silver's versions rather than the stream, so a stop between the two writes loses nothing.
     """
     silver = lake.table(SILVER_TABLE)
-    return feed_table(lake, raw, silver, partial(add_delivery, silver), every=every, then=partial(update_gold, lake))
+    commit = partial(add_delivery, silver, payload_schema=payload_schema)
+    return feed_table(lake, raw, silver, commit, every=every, then=partial(update_gold, lake))
 
 
 def start_product_merge(lake: Lake, updates: DataFrame, every: str | None = None) -> StreamingQuery:

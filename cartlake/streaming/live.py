@@ -1,30 +1,34 @@
 """Live views of a stream of raw events: the hourly funnel, shoppers' sessions and the feed's health.
 
-See ``feed_table`` for ``every`` and ``state_partitions``; the latter defaults to the application's cores.
+The funnel and the sessions each remember their records in a table laid out by day, and reopen the days that new ones
+touch. No watermark is involved, so a file is counted however far out of order it comes, and a micro-batch costs the
+same however long the stream has run. See ``feed_table`` for ``every``. Payloads are read as Silver's are, unless a
+``payload_schema`` is given.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cartlake.analytics.shoppers import SESSION_GAP
 from cartlake.functions.measures import MONEY_TOTAL, funnel_counts, is_event
-from cartlake.functions.times import DAY, HOUR, micros, micros_between, to_event_time, utc_hour
+from cartlake.functions.times import DAY, micros, micros_between, time_slot, to_event_time, utc_hour
 from cartlake.operators.gaps import SLOT, merge_spans, slot_spans
 from cartlake.operators.joins import enrich
 from cartlake.operators.merge import sum_per_key
 from cartlake.operators.rows import not_null
 from cartlake.plans.bronze import PRODUCT_TABLE
-from cartlake.plans.incremental import record_key
-from cartlake.plans.silver import clean_records, spread_payload, with_parsed_payload
-from cartlake.schemas import PAYLOAD, PURCHASE, subset
-from cartlake.session import materialize
-from cartlake.streaming.sink import append_to_table, feed_table, revise_recent_rows
-from cartlake.tables import Lake
-from cartlake.tables.table import Marks
+from cartlake.plans.incremental import add_delivery
+from cartlake.plans.silver import EVENT_DAY, SILVER_TABLE, clean_records, payload_of, with_parsed_payload
+from cartlake.schemas import PURCHASE, subset
+from cartlake.streaming.sink import append_to_table, feed_table
+from cartlake.tables import Lake, Table
+from cartlake.tables.table import Marks, part_keys
 
 HOURLY_FUNNEL_TABLE = "gold.hourly_funnel"
 UNTIMELY_TABLE = "silver.untimely_events"
@@ -34,11 +38,6 @@ HEALTH_TABLE = "gold.feed_health"
 # An event counts in the funnel and the sessions if it lands at most this long after it happened.
 MAX_DELAY = DAY
 
-# The stream must be in landing order to within an hour. No timely event is then further behind the newest.
-WATERMARK = MAX_DELAY + HOUR
-
-_PRODUCT_ID = subset(PAYLOAD, "product_id")
-
 
 def is_timely() -> Column:
     """Whether a raw event's time is readable and lies between its landing and ``MAX_DELAY`` before that."""
@@ -46,28 +45,44 @@ def is_timely() -> Column:
     return delay.between(0, micros(MAX_DELAY)).eqNullSafe(True)
 
 
-def _cores(lake: Lake) -> int:
-    return lake.spark.sparkContext.defaultParallelism
+def _product_field(lake: Lake, payload_schema: StructType | None) -> StructType:
+    return subset(payload_schema or payload_of(lake.table(SILVER_TABLE)), "product_id")
 
 
-def _timely_records(raw: DataFrame) -> DataFrame:
-    return clean_records(raw.where(is_timely())).withColumn("record_key", record_key())
+def _start_view(
+    lake: Lake,
+    raw: DataFrame,
+    view: Table,
+    revise: Callable[[DataFrame, Marks], None],
+    every: str | None,
+    payload_schema: StructType | None,
+) -> StreamingQuery:
+    """Store each timely record once, and hand those that the view hasn't seen to ``revise``.
 
+    The view follows the versions of the stored records, so a stop between the two writes loses and doubles nothing.
+    """
+    records = lake.table(f"silver._{view.name.partition('.')[2]}_records")
 
-def first_sightings(rows: DataFrame, watermark: timedelta = WATERMARK) -> DataFrame:
-    """Pass on each distinct row of a stream once. Rows are forgotten when the watermark passes their time.
+    def follow() -> None:
+        seen, latest = view.mark("records_version"), records.version().version_no
+        if seen is None:
+            revise(records.read(latest, bookkeeping=True), {"records_version": latest})
+        elif seen < latest:
+            revise(records.read_added(seen, latest, bookkeeping=True), {"records_version": latest})
+        else:
+            view.publish()
 
-    ``dropDuplicates`` would send every copy of a record stuck in a retry loop to one task. An aggregate
-    collapses them where they are read. In a stream the current time is the micro-batch's, so a row is new
-    if its first and latest sighting have the same.
-    """
-    sightings = (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .withWatermark("event_time", f"{watermark.total_seconds():.0f} seconds")
-        .groupBy(rows.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    return sightings.where("is_new").drop("is_new")
+    remember = partial(add_delivery, records, payload_schema=_product_field(lake, payload_schema))
+    return feed_table(lake, raw.where(is_timely()), records, remember, every=every, then=follow)
+
+
+def _revise_days(
+    view: Table, days: set[str], fresh: DataFrame, merge: Callable[[DataFrame], DataFrame], time: str, marks: Marks
+) -> None:
+    """Merge fresh rows with the view's rows of some days, and store them by the day of their ``time``."""
+    rows = merge(view.read(keys=days).unionByName(fresh) if view.exists() else fresh)
+    rows = rows.withColumn(EVENT_DAY, time_slot(time, DAY)).hint("rebalance", EVENT_DAY)
+    view.replace_parts(days, rows, EVENT_DAY, marks=marks)
 
 
 def start_untimely_events(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -76,62 +91,63 @@ def start_untimely_events(lake: Lake, raw: DataFrame, every: str | None = None)
 
 
 def start_hourly_funnel(
-    lake: Lake, raw: DataFrame, every: str | None = None, state_partitions: int | None = None
+    lake: Lake, raw: DataFrame, every: str | None = None, payload_schema: StructType | None = None
 ) -> StreamingQuery:
     """Keep the timely events' funnel counts and revenue per event hour and category.
 
     Events are counted per hour and product before they meet the catalog, so a best seller is no hot key.
     """
     table = lake.table(HOURLY_FUNNEL_TABLE)
-    records = spread_payload(_timely_records(raw), _PRODUCT_ID).where(not_null("product_id"))
-    events = first_sightings(records.select("record_key", "event_time", "event_type", "product_id"))
 
-    def commit(batch: DataFrame, marks: Marks) -> None:
-        counts = batch.groupBy(utc_hour("event_time").alias("hour_start"), "product_id").agg(
+    def revise(events: DataFrame, marks: Marks) -> None:
+        counts = events.groupBy(utc_hour("event_time").alias("hour_start"), "product_id").agg(
             F.count("*").alias("event_count"), *funnel_counts()
         )
-        # Stored first, or an empty catalog would let Spark skip the batch, and with it the state's update.
-        priced = enrich(materialize(counts), lake.table(PRODUCT_TABLE).read(), "product_id", ["category", "price"])
+        priced = enrich(counts, lake.table(PRODUCT_TABLE).read(), "product_id", ["category", "price"])
         revenue = F.coalesce(F.col("price") * F.col("purchases"), F.lit(0)).cast(MONEY_TOTAL)
         increments = priced.withColumn("revenue", revenue).drop("product_id", "price")
         merge = partial(sum_per_key, keys=["hour_start", "category"])
-        revise_recent_rows(table, increments, merge, "hour_start", WATERMARK + HOUR, marks)
+        _revise_days(table, part_keys(events, EVENT_DAY), increments, merge, "hour_start", marks)
 
-    return feed_table(lake, events, table, commit, every=every, state_partitions=state_partitions or _cores(lake))
+    return _start_view(lake, raw, table, revise, every, payload_schema)
 
 
 def start_sessions(
     lake: Lake,
     raw: DataFrame,
     every: str | None = None,
-    state_partitions: int | None = None,
+    payload_schema: StructType | None = None,
     gap: timedelta = SESSION_GAP,
 ) -> StreamingQuery:
     """Keep one row per session of the timely events, open sessions included.
 
-    Each micro-batch reworks only the sessions that a late event could still extend or join to another.
+    Each micro-batch reworks only the sessions that end late enough for its earliest event to touch them.
     """
     table = lake.table(SESSIONS_TABLE)
-    records = _timely_records(raw.where(not_null("user_id")))
-    events = first_sightings(records.select("record_key", "event_time", "user_id", is_event(PURCHASE).alias("bought")))
 
-    def commit(batch: DataFrame, marks: Marks) -> None:
-        tallies = F.count("*").alias("event_count"), F.count_if("bought").alias("purchases")
-        spans = slot_spans(batch, "user_id", "event_time", gap, *tallies).drop(SLOT)
+    def revise(events: DataFrame, marks: Marks) -> None:
+        tallies = F.count("*").alias("event_count"), F.count_if(is_event(PURCHASE)).alias("purchases")
+        spans = slot_spans(events, "user_id", "event_time", gap, *tallies).drop(SLOT)
+        reach = F.timestamp_micros(F.unix_micros(F.min("event_time")) - micros(gap))
+        first_day = events.agg(time_slot(reach, DAY)).first()[0] if table.exists() else None
+        parts = [] if first_day is None else table.version().parts
+        days = {part.key for part in parts if int(part.key) >= first_day}
         merge = partial(merge_spans, key="user_id", gap=gap, counts=["event_count", "purchases"])
-        revise_recent_rows(table, spans, merge, "session_end", WATERMARK + gap, marks)
+        _revise_days(table, days, spans, merge, "session_end", marks)
 
-    return feed_table(lake, events, table, commit, every=every, state_partitions=state_partitions or _cores(lake))
+    return _start_view(lake, raw.where(not_null("user_id")), table, revise, every, payload_schema)
 
 
-def start_load_monitor(lake: Lake, raw: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_load_monitor(
+    lake: Lake, raw: DataFrame, every: str | None = None, payload_schema: StructType | None = None
+) -> StreamingQuery:
     """Keep, per landing hour, the raw rows and those with a bad time, a bad payload or an unknown product.
 
     The counts only add up, so they need no watermark and don't depend on the order of arrival. With one row
     per hour, the table is small enough to be rewritten each time.
     """
     table = lake.table(HEALTH_TABLE)
-    checks = with_parsed_payload(clean_records(raw), _PRODUCT_ID).select(
+    checks = with_parsed_payload(clean_records(raw), _product_field(lake, payload_schema)).select(
         utc_hour("landed_at").alias("landing_hour"),
         "payload.product_id",
         F.col("event_time").isNull().alias("bad_time"),

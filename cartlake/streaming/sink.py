@@ -1,53 +1,17 @@
 """Connecting streams to versioned tables."""
 
 import json
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from datetime import timedelta
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cartlake.functions.times import micros, micros_between
 from cartlake.sources.folders import Folder
 from cartlake.tables import Lake, Table
 from cartlake.tables.table import Marks
 
-# Applied to a stream unless the session sets them. An empty micro-batch would only add an empty version.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-_starting = threading.Lock()
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need to hold for just that moment."""
-    with _starting:
-        settings = {name: value for name, value in STREAM_DEFAULTS.items() if spark.conf.get(name, None) is None}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear in a folder."""
@@ -62,7 +26,6 @@ def feed_table(
     *,
     every: str | None = None,
     then: Callable[[], Any] | None = None,
-    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch to ``commit``, which must write it with the given marks.
 
@@ -72,8 +35,7 @@ def feed_table(
     With ``every``, such as "1 minute", the stream runs until stopped. Otherwise it ends once it has taken
     all that has landed, and the next call resumes from its checkpoint in the lake.
 
-    Each of a stateful stream's ``state_partitions`` is a store to open and commit in every micro-batch, so about
-    one per core is best. Their number is fixed at the first start.
+    The small parts that micro-batches leave are merged between them, so the stream never has to stop for that.
     """
     checkpoint = Folder(lake.spark, lake.path("checkpoints", table.name))
 
@@ -86,12 +48,12 @@ def feed_table(
             # The batch must still run, for any state of the stream to advance.
             batch.write.format("noop").mode("overwrite").save()
             table.publish()
+        table.compact_small_parts()
         if then:
             then()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(take).option("checkpointLocation", checkpoint.path)
-    with _stream_settings(stream.sparkSession, state_partitions):
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def append_to_table(lake: Lake, stream: DataFrame, name: str, every: str | None = None) -> StreamingQuery:
@@ -101,40 +63,12 @@ def append_to_table(lake: Lake, stream: DataFrame, name: str, every: str | None
     return feed_table(lake, stream, table, lambda batch, marks: table.append(batch, marks=marks), every=every)
 
 
-def revise_recent_rows(
-    table: Table,
-    fresh: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    time: str,
-    horizon: timedelta,
-    marks: Marks,
-) -> None:
-    """Merge fresh rows with the table's recent ones, at a cost that doesn't grow with its history.
-
-    Rows stay provisional until their ``time`` is more than ``horizon`` behind the newest of the earlier
-    micro-batches, which is how a watermark advances too. Then they are appended for good and never read again.
-    """
-    is_settled = F.lit(False)
-    if table.exists():
-        recent = table.read_provisional()
-        fresh = recent.unionByName(fresh)
-        is_settled = micros_between(time, recent.agg(F.max(time)).scalar()) > micros(horizon)
-    settled, provisional = table.stage_split(merge(fresh), is_settled)
-    table.append(settled, provisional=provisional, marks=marks)
-
-
 def drain(*streams: StreamingQuery) -> None:
-    """Wait for streams to end. If one fails, the others are stopped.
-
-    Spark silently discards rows that are behind a watermark; here that is an error.
-    """
+    """Wait for streams to end. If one fails, the others are stopped."""
+    running = list(streams)
     try:
-        for stream in streams:
-            stream.awaitTermination()
-            states = [state for progress in stream.recentProgress for state in progress.stateOperators]
-            dropped = sum(state.numRowsDroppedByWatermark for state in states)
-            if dropped:
-                raise RuntimeError(f"{dropped} records were left out, as they came too far out of landing order")
+        while running:
+            running = [stream for stream in running if not stream.awaitTermination(1)]
     finally:
         for stream in streams:
             stream.stop()

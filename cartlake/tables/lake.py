@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,8 @@ from cartlake.tables.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
-_TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.[a-z][a-z0-9_]*")
+# Tables outside the layers have their own namespaces, which can't be named like the lake's other folders.
+_TABLE_NAME = re.compile(r"(?!(?:models|checkpoints|namespaces)\.)[a-z][a-z0-9_]*\._?[a-z][a-z0-9_]*")
 
 
 class Lake:
@@ -44,25 +46,29 @@ class Lake:
         """A location inside the lake."""
         return "/".join([self.root.path, *names])
 
-    def create_layers(self) -> list[str]:
+    def create_layers(self, layers: Sequence[str] = LAYERS) -> list[str]:
         """Create the layers' namespaces where they are missing, and return their names."""
-        for layer in LAYERS:
+        for layer in layers:
             # The location is apart from the tables, so that dropping a namespace can't delete them.
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS {self._prefix}{layer} LOCATION :location",
                 {"location": self.path("namespaces", layer)},
             )
-        return [self._prefix + layer for layer in LAYERS]
+        return [self._prefix + layer for layer in layers]
 
     def table(self, name: str) -> Table:
-        """The table called ``layer.name``, whether or not it exists yet."""
+        """The table called ``layer.name``, whether or not it exists yet. Any other namespace may stand for the layer."""
         if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(f"a table is named like 'gold.daily_revenue', in {LAYERS}; got {name!r}")
+            raise ValueError(f"a table is named like 'gold.daily_revenue', not {name!r}")
+        namespace = name.partition(".")[0]
+        if self._in_catalog and namespace not in LAYERS:
+            self.create_layers([namespace])
         return Table(self.spark, self.root, name, self._prefix + name if self._in_catalog else None)
 
     def tables(self) -> list[Table]:
-        """The existing tables, layer by layer."""
-        names = [home.replace("/", ".") for layer in LAYERS for home in self.root.find(f"{layer}/*")]
+        """The existing tables, layer by layer and then the others. A job's bookkeeping starts with ``_`` and is hidden."""
+        namespaces = dict.fromkeys([*LAYERS, *self.root.find("*")])
+        names = [home.replace("/", ".") for namespace in namespaces for home in self.root.find(f"{namespace}/[a-z]*")]
         tables = [self.table(name) for name in names if _TABLE_NAME.fullmatch(name)]
         return [table for table in tables if table.exists()]
 
@@ -90,12 +96,19 @@ class Lake:
     def sql(self, text: str, **parameters: Any) -> DataFrame:
         """Run SQL with named parameters, which are bound and never pasted into the text.
 
-        A value fills ``:name``. A ``Table`` fills ``IDENTIFIER(:name)`` with its current version.
+        A value fills ``:name``. A ``Table`` fills ``IDENTIFIER(:name)`` with its current version, and a DataFrame,
+        such as ``table.read(0)`` for an earlier version, with its rows.
         """
-        tables = {name: value for name, value in parameters.items() if isinstance(value, Table)}
-        for table in tables.values():
-            table.publish()
-        return self.spark.sql(text, parameters | {name: self._sql_name(table) for name, table in tables.items()})
+        views = {}
+        for name, value in parameters.items():
+            if isinstance(value, Table | DataFrame):
+                views[name] = f"{name}_{uuid.uuid4().hex}"
+                (value.read() if isinstance(value, Table) else value).createTempView(views[name])
+        try:
+            return self.spark.sql(text, parameters | views)
+        finally:
+            for view in views.values():
+                self.spark.catalog.dropTempView(view)
 
     @staticmethod
     def _sql_name(table: Table) -> str:

@@ -4,11 +4,16 @@ Rows go to a new Parquet folder, and only then is a small record added that list
 version. So a failed write changes nothing visible, a table can be replaced by a query on itself, an
 append rewrites nothing and a restore copies nothing. Nothing is ever deleted. A table takes one writer
 at a time.
+
+A table may be laid out by a column of few values. Each write then makes a folder per value, so a job can read or
+replace some days or buckets without touching the others.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from itertools import pairwise
@@ -38,22 +43,50 @@ from cartlake.tables.views import view_query
 
 Marks = dict[str, Any]
 
+# Small parts are merged whenever this many of one key are of about the same size, until they have this many rows.
+MERGE_FAN_IN = 8
+FULL_PART_ROWS = 10_000_000
+
 
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written but invisible, until they are passed to ``replace`` or ``append``."""
 
     schema: StructType
-    folder: str
-    row_count: int
+    parts: list[Part]
+    layout: str | None = None
+
+    @property
+    def row_count(self) -> int:
+        """The number of rows that were written."""
+        return sum(part.row_count for part in self.parts)
+
+    @property
+    def keys(self) -> set[str | None]:
+        """The keys of the parts that were written."""
+        return {part.key for part in self.parts}
 
     def select(self, *columns: str) -> "Staged":
         """The same rows with fewer columns."""
-        return replace(self, schema=subset(self.schema, *columns))
+        parts = [replace(part, columns=list(columns)) for part in self.parts]
+        return replace(self, schema=subset(self.schema, *columns), parts=parts)
+
+
+def part_keys(rows: DataFrame, layout: str) -> set[str]:
+    """The keys of the parts in which these rows belong, by a column of few values, such as days or buckets."""
+    return {key for (key,) in rows.select(_key_of(layout)).distinct().collect()}
+
 
-    def as_parts(self, provisional: bool = False) -> list[Part]:
-        """What a version must list to hold these rows."""
-        return [Part(self.folder, self.row_count, self.schema.names, provisional)] if self.row_count else []
+def _key_of(layout: str) -> Column:
+    return F.coalesce(F.col(layout).cast("string"), F.lit("null"))
+
+
+def _crowded_parts(parts: list[Part]) -> list[Part]:
+    tiers = defaultdict(list)
+    for part in parts:
+        if part.row_count < FULL_PART_ROWS:
+            tiers[part.key, int(math.log(part.row_count, MERGE_FAN_IN))].append(part)
+    return [part for tier in tiers.values() if len(tier) >= MERGE_FAN_IN for part in tier]
 
 
 class Table:
@@ -95,12 +128,18 @@ class Table:
         current = self._current()
         return current.marks.get(name, default) if current else default
 
-    def read(self, version: int | None = None, *, bookkeeping: bool = False) -> DataFrame:
-        """The rows of a version, under its own schema. Later writes don't affect the result."""
+    def read(
+        self, version: int | None = None, *, bookkeeping: bool = False, keys: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a version, under its own schema. Later writes don't affect the result.
+
+        With ``keys``, the parts that have other keys are left out.
+        """
         found = self.version(version)
-        return self._scan(found.parts, found.schema if bookkeeping else found.public_schema)
+        parts = [part for part in found.parts if keys is None or part.key is None or part.key in keys]
+        return self._scan(parts, found.schema if bookkeeping else found.public_schema)
 
-    def read_added(self, since: int, until: int | None = None) -> DataFrame | None:
+    def read_added(self, since: int, until: int | None = None, *, bookkeeping: bool = False) -> DataFrame | None:
         """The rows appended after version ``since``, or None if a later write changed or removed rows."""
         last = self.version(until)
         versions = [*map(self.version, range(since, last.version_no)), last]
@@ -111,12 +150,7 @@ class Table:
             if later.parts[: len(earlier.parts)] != earlier.parts:
                 return None
             added += later.parts[len(earlier.parts) :]
-        return self._scan(added, last.public_schema)
-
-    def read_provisional(self) -> DataFrame:
-        """The rows that an ``append`` stored as provisional."""
-        current = self.version()
-        return self._scan([part for part in current.parts if part.provisional], current.public_schema)
+        return self._scan(added, last.schema if bookkeeping else last.public_schema)
 
     def history(self) -> DataFrame:
         """One row per successful write, newest first: when, by whom, what, and the rows it left."""
@@ -136,13 +170,23 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make the table exist, without rows, unless it does already."""
         if not self.exists():
-            self._commit(None, "create", schema, [], None, {})
+            self._commit(None, "create", Staged(schema, []), None, {})
 
-    def stage(self, rows: DataFrame) -> Staged:
-        """Write rows without publishing them, so that they can be checked first."""
+    def stage(self, rows: DataFrame, by: str | None = None) -> Staged:
+        """Write rows without publishing them, so that they can be checked first; ``by`` a column, in a part per value."""
         folder = self._new_folder()
-        rows.write.parquet(f"{self._root.path}/{folder}")
-        return Staged(rows.schema, folder, self._root.parquet_rows(folder))
+        path = f"{self._root.path}/{folder}"
+        if by is None:
+            rows.write.parquet(path)
+            return Staged(rows.schema, self._parts_in(folder, rows))
+        rows.withColumn("part_key", _key_of(by)).write.partitionBy("part_key").parquet(path)
+        counts = self.spark.read.schema("part_key string").parquet(path).groupBy("part_key").count().collect()
+        parts = [Part(f"{folder}/part_key={key}", count, rows.columns, key) for key, count in sorted(counts)]
+        return Staged(rows.schema, parts, by)
+
+    def stage_all(self, portions: Iterable[DataFrame], schema: StructType) -> Staged:
+        """Stage one portion of rows after another, to be published together."""
+        return Staged(schema, [part for rows in portions for part in self.stage(rows).parts])
 
     def stage_split(self, rows: DataFrame, condition: Column) -> tuple[Staged, Staged]:
         """Stage the rows that meet a condition and all others apart, in one pass over them."""
@@ -150,12 +194,12 @@ class Table:
         routed = rows.withColumn("split_side", F.when(condition, "met").otherwise("unmet"))
         routed.write.partitionBy("split_side").parquet(f"{self._root.path}/{folder}")
         sides = [f"{folder}/split_side={side}" for side in ("met", "unmet")]
-        met, unmet = (Staged(rows.schema, side, self._root.parquet_rows(side)) for side in sides)
+        met, unmet = (Staged(rows.schema, self._parts_in(side, rows)) for side in sides)
         return met, unmet
 
     def read_staged(self, staged: Staged) -> DataFrame:
         """Staged rows as they were written."""
-        return self._scan(staged.as_parts(), staged.schema)
+        return self._scan(staged.parts, staged.schema)
 
     def replace(
         self,
@@ -167,31 +211,35 @@ class Table:
     ) -> Version:
         """Make these rows, with their schema, the whole table. They may be a query on the table itself."""
         base = self._current()
-        staged = self._staged(rows)
-        return self._commit(base, operation, staged.schema, staged.as_parts(), marks, parameters)
+        return self._commit(base, operation, self._staged(rows), marks, parameters)
+
+    def replace_parts(
+        self, keys: Collection[str], rows: DataFrame, by: str, *, marks: Marks | None = None, **parameters: Any
+    ) -> Version:
+        """Put these rows in place of those with the given keys, in a table that is laid out by a column."""
+        self.lay_out(by)
+        base, staged = self._current(), self.stage(rows, by)
+        if base:
+            others = [part for part in base.parts if part.key not in keys]
+            staged = Staged(self._widen(base.schema, rows.schema, evolve_schema=False), others + staged.parts, by)
+        return self._commit(base, "merge", staged, marks, parameters | {"replaced_keys": len(keys)})
 
     def append(
-        self,
-        rows: DataFrame | Staged,
-        *,
-        evolve_schema: bool = False,
-        provisional: Staged | None = None,
-        marks: Marks | None = None,
-        **parameters: Any,
+        self, rows: DataFrame | Staged, *, evolve_schema: bool = False, marks: Marks | None = None, **parameters: Any
     ) -> Version:
         """Add rows, creating the table if need be. Columns that they lack read as null.
 
         New columns need ``evolve_schema``; they come last, and older rows read them as null. A changed
-        type is always refused. ``provisional`` rows are added too, in place of earlier provisional ones,
-        which lets a job revise its unfinished rows without rewriting the finished ones.
+        type is always refused.
         """
         base = self._current()
-        schema = self._widen(base.schema, rows.schema, evolve_schema) if base else rows.schema
-        parts = (base.parts if base else []) + self._staged(rows).as_parts()
-        if provisional:
-            schema = self._widen(schema, provisional.schema, evolve_schema)
-            parts = [part for part in parts if not part.provisional] + provisional.as_parts(provisional=True)
-        return self._commit(base, "append", schema, parts, marks, parameters)
+        if base is None:
+            return self._commit(base, "append", self._staged(rows), marks, parameters)
+        schema, staged = self._widen(base.schema, rows.schema, evolve_schema), self._staged(rows)
+        if base.layout and staged.layout and base.layout != staged.layout:
+            raise SchemaMismatchError(f"{self.name} is laid out by {base.layout}, not by {staged.layout}")
+        content = Staged(schema, base.parts + staged.parts, base.layout or staged.layout)
+        return self._commit(base, "append", content, marks, parameters)
 
     def upsert(self, source: DataFrame, keys: Sequence[str]) -> Version:
         """Replace the rows whose key is in ``source`` by that source row, and insert the other source rows.
@@ -209,14 +257,28 @@ class Table:
         """Bring back the rows, schema and marks of an earlier version, as a new version."""
         old = self.version(version)
         base = replace(self.version(), marks=old.marks)
-        return self._commit(base, "restore", old.schema, old.parts, None, {"version": version}, version)
+        content = Staged(old.schema, old.parts, old.layout)
+        return self._commit(base, "restore", content, None, {"version": version}, version)
 
     def compact(self) -> Version:
         """Rewrite the small files of many appends as few well-sized ones. The rows stay the same."""
         base = self.version()
-        settled = self._scan([part for part in base.parts if not part.provisional], base.schema)
-        parts = self.stage(settled.hint("rebalance")).as_parts() + [p for p in base.parts if p.provisional]
-        return self._commit(base, "compact", base.schema, parts, None, {"folders": len(base.parts)})
+        return self._rewrite(base, base.parts, base.layout)
+
+    def compact_small_parts(self) -> None:
+        """Merge the small parts that have piled up, if any. The rows stay the same.
+
+        Only parts of like size are merged, so a row is rewritten a few times at most and a key keeps few parts.
+        """
+        base = self._current()
+        while base and (crowded := _crowded_parts(base.parts)):
+            base = self._rewrite(base, crowded, base.layout)
+
+    def lay_out(self, by: str) -> None:
+        """Rewrite the parts that aren't keyed by this column yet, if any. The rows stay the same."""
+        base = self._current()
+        if base and (unkeyed := [part for part in base.parts if part.key is None or base.layout != by]):
+            self._rewrite(base, unkeyed, by)
 
     def publish(self) -> None:
         """Point the table's catalog view, if it has one, at the current version."""
@@ -224,6 +286,16 @@ class Table:
             query = view_query(self._root.path, self.version())
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name} AS {query}")
 
+    def _rewrite(self, base: Version, parts: list[Part], by: str | None) -> Version:
+        staged = self.stage(self._scan(parts, base.schema).hint("rebalance", *filter(None, [by])), by)
+        rewritten = {part.folder for part in parts}
+        content = Staged(base.schema, [part for part in base.parts if part.folder not in rewritten] + staged.parts, by)
+        return self._commit(base, "compact", content, None, {"folders": len(parts)})
+
+    def _parts_in(self, folder: str, rows: DataFrame) -> list[Part]:
+        row_count = self._root.parquet_rows(folder)
+        return [Part(folder, row_count, rows.columns)] if row_count else []
+
     def _new_folder(self) -> str:
         return f"{self._home}/data/{uuid.uuid4().hex}"
 
@@ -256,8 +328,7 @@ class Table:
         self,
         base: Version | None,
         operation: str,
-        schema: StructType,
-        parts: list[Part],
+        content: Staged,
         marks: Marks | None,
         parameters: dict[str, Any],
         restored_version: int | None = None,
@@ -270,9 +341,10 @@ class Table:
             operation=operation,
             parameters=json.dumps(parameters, default=str, ensure_ascii=False),
             restored_version=restored_version,
-            schema=schema,
-            parts=parts,
+            schema=content.schema,
+            parts=content.parts,
             marks=(base.marks if base else {}) | (marks or {}),
+            layout=content.layout,
         )
         try:
             self._journal.add(version.version_no, version.to_json())

@@ -65,12 +65,15 @@ def require_columns(actual: StructType, expected: StructType | dict[str, str], s
 
 @dataclass(frozen=True)
 class Part:
-    """One write's Parquet folder, relative to the lake. It never changes once written."""
+    """A Parquet folder, relative to the lake, that never changes once written.
+
+    With a ``key``, all its rows have that value, as text, in the table's layout column. Without one they may have any.
+    """
 
     folder: str
     row_count: int
     columns: list[str]
-    provisional: bool = False
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,7 @@ class Version:
     """A table after one write.
 
     ``marks`` is where jobs note their progress. Being part of the same record as the rows, a mark can
-    never run ahead of them or lag behind. Later versions inherit it.
+    never run ahead of them or lag behind. Later versions inherit it. ``layout`` names the column that parts are keyed by.
     """
 
     version_no: int
@@ -90,6 +93,7 @@ class Version:
     schema: StructType
     parts: list[Part]
     marks: dict[str, Any]
+    layout: str | None = None
 
     @property
     def row_count(self) -> int:
@@ -120,5 +124,5 @@ class Version:
         del record["row_count"]
         record["committed_at"] = datetime.fromisoformat(record["committed_at"])
         record["schema"] = StructType.fromJson(record["schema"])
-        record["parts"] = [Part(**part) for part in record["parts"]]
+        record["parts"] = [Part(p["folder"], p["row_count"], p["columns"], p.get("key")) for p in record["parts"]]
         return cls(**record)

@@ -5,12 +5,18 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from cartlake import Lake, build_session
 from tests import odd_rows
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
@@ -53,6 +59,19 @@ def many_stripes(configure: Callable[[dict[str, str]], None]) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of everything that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def lake(spark: SparkSession) -> Lake:
     return Lake.scratch(spark)
@@ -66,14 +85,20 @@ def named_lake(spark: SparkSession, tmp_path) -> Lake:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A data folder with enough purchases to learn from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """A data folder ten times as large, for what only shows in more rows."""
+    return data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest data folder with the hand-made odd rows added."""
     folder = str(tmp_path_factory.mktemp("odd"))
-    odd_rows.write_folder(folder, odd_rows.ODD_ROWS, added_to=os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    odd_rows.write_folder(folder, odd_rows.ODD_ROWS, added_to=data_folder("sf0.001"))
     return folder
 
 

@@ -72,5 +72,41 @@ def test_keeping_the_layers_current(spark, run, tmp_path, catalog):
     assert [row["price"] for row in run("show", "gold.gold_events")] == ["20.00", "20.00"]
 
 
+def test_full_and_incremental_loads_share_a_lake_with_portuguese_keys(spark, run, tmp_path, catalog):
+    def text(age):
+        return payload(id_produto="tv", idade=age)
+
+    def land(name, *ages):
+        lines = [f"{age};ana;{VIEW};2025-01-10 12:00:00;{text(age)}" for age in ages]
+        return write_lines(tmp_path / "events" / name, [EVENT_CSV.header, *lines])
+
+    def deliver(*ages):
+        rows = frame(spark, [raw_event(str(age), text=text(age)) for age in ages], RAW_EVENTS)
+        rows.write.mode("append").parquet(str(tmp_path / "raw"))
+        return str(tmp_path / "raw")
+
+    run("refresh", land("first 100%.csv", 1, 2), catalog, "--keys", "portuguese")
+    assert run("load", "events", land("second.csv", 3))[0]["row_count"] == "3"
+    assert run("watch", "events", land("third.csv", 4))[0]["row_count"] == "4"
+    assert run("load", "events", land("empty.csv"))[0]["row_count"] == "4"
+    run("catch-up", deliver(2, 3))
+    run("stream", deliver(1, 4), "layers", "funnel")
+    assert run("show", "gold.hourly_funnel")[0]["event_count"] == "4"
+    assert run("report", "field-quality")[0]["valid_rows"] == "4"
+    grown = sorted(run("show", "gold.gold_events"), key=str)
+    run("refresh", str(tmp_path / "events"), catalog)
+    assert grown == sorted(run("show", "gold.gold_events"), key=str)
+    assert [row["age"] for row in grown] == ["1", "2", "3", "4"]
+
+
+def test_any_csv_goes_into_any_table_and_sql_reads_its_versions(run, tmp_path):
+    for height in ("1.5", "2.5"):
+        folder = write_lines(tmp_path / "plants" / "1.csv", ["name|height", f"fern|{height}"])
+        run("import", folder, "default.plants", "name string, height double", "--sep", "|")
+    assert run("tables") == [{"table": "default.plants", "version_no": "1", "row_count": "1"}]
+    text = "SELECT now.height - was.height AS growth FROM cli_default.plants AS now JOIN IDENTIFIER(:first) AS was USING (name)"
+    assert run("sql", text, "--at", "first", "default.plants", "0") == [{"growth": "1.0"}]
+
+
 def test_a_missing_folder_is_reported_in_one_line(run, tmp_path, catalog):
     assert run("refresh", str(tmp_path / "nowhere"), catalog, status=1).strip().splitlines()[-1].startswith("cartlake:")

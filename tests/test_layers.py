@@ -92,6 +92,15 @@ def test_a_resumed_refresh_reloads_files_that_were_corrected(lake, landed, tmp_p
     assert [(table.row_count, table.reused) for table in report] == [(1, False), (1, True), (1, False), (1, False)]
 
 
+def test_a_correction_of_the_same_length_reaches_gold(lake, landed, tmp_path):
+    with pytest.raises(Exception, match="unreadable event time"):
+        refresh_layers(lake, *landed, on_error="raise")
+    for feed, wrong, right in (("events", b"10/01/2025", b"2025-01-10"), ("catalog", b"999.9", b"199.9")):
+        (tmp_path / feed / "1.csv").write_bytes((tmp_path / feed / "1.csv").read_bytes().replace(wrong, right))
+    refresh_layers(lake, *landed, on_error="raise")
+    assert_rows(lake.table(GOLD_TABLE).read().select("price"), [(Decimal("199.90"),)] * 2)
+
+
 def test_the_layer_catalog_lists_the_declared_types(spark, odd_dir):
     columns = queries.layer_catalog(spark, odd_dir)
     tables = [("bronze", "bronze_events", 5), ("bronze", "product_dimension", 4)]
@@ -118,6 +127,7 @@ def test_lines_that_are_not_records_are_quarantined(lake, tmp_path, load, record
 def test_each_file_is_appended_once_even_if_a_run_stops(lake, tmp_path, monkeypatch):
     folder = write_lines(tmp_path / "a[1].csv", [EVENT_CSV.header, event_line(1), event_line(1)])
     append = Table.append
+    monkeypatch.setattr(bronze, "FILES_PER_SCAN", 1)
 
     def stop_before_bronze(table, rows, **options):
         if table.name == BRONZE_TABLE:
@@ -151,20 +161,20 @@ def test_silver_resumes_at_its_last_delivery_and_knows_old_records(spark, lake):
     assert_rows(silver.read(), build_silver(everything))
 
 
-def test_a_fully_built_silver_refuses_deliveries(spark, lake):
+def test_a_silver_without_digests_refuses_deliveries(spark, lake):
     silver, raw = lake.table(SILVER_TABLE), frame(spark, [raw_event("a")], RAW_EVENTS)
     silver.replace(build_silver(raw))
-    with pytest.raises(ValueError, match="full load"):
+    with pytest.raises(ValueError, match="digests"):
         incremental.add_delivery(silver, raw)
 
 
 def test_a_delivery_that_spans_very_many_days_is_still_recognized(spark, lake):
-    days = [date(2000, 1, 1) + timedelta(number) for number in range(incremental.MAX_LISTED_DAYS + 5)]
+    days = [date(2000, 1, 1) + timedelta(number) for number in range(1005)]
     raw = frame(spark, [raw_event("a", None), *[raw_event("a", day.isoformat()) for day in days]], RAW_EVENTS)
     assert [incremental.add_delivery(lake.table(SILVER_TABLE), raw) for _ in range(2)] == [len(days) + 1, 0]
 
 
-def test_gold_is_appended_to_rebuilt_or_left_as_needed(spark, lake):
+def test_gold_is_appended_to_revised_or_left_as_needed(spark, lake):
     silver, products = lake.table(SILVER_TABLE), lake.table(PRODUCT_TABLE)
     products.replace(frame(spark, [product("tv", "1")], PRODUCTS))
     for event_id in "ab":
@@ -173,7 +183,28 @@ def test_gold_is_appended_to_rebuilt_or_left_as_needed(spark, lake):
     products.replace(frame(spark, [product("tv", "2")], PRODUCTS))
     update_gold(lake)
     gold = update_gold(lake)
-    assert [row.operation for row in gold.history().collect()] == ["replace", "append", "replace"]
+    assert [row.operation for row in gold.history().collect()] == ["merge", "compact", "append", "replace"]
     assert json.loads(gold.version().parameters) == {"sources": {SILVER_TABLE: 1, PRODUCT_TABLE: 1}}
     assert_rows(gold.read(1).select("price"), [(1,), (1,)])
     assert_rows(gold.read().select("price"), [(2,), (2,)])
+
+
+def test_a_catalog_change_rewrites_only_the_buckets_of_its_products(spark, lake, configure):
+    configure({"spark.sql.files.openCostInBytes": "1g"})
+    silver, products = lake.table(SILVER_TABLE), lake.table(PRODUCT_TABLE)
+    item = F.when(F.col("id") % 2 == 0, "best seller").otherwise((F.col("id") % 200).cast("string"))
+    silver.replace(spark.range(2000, numPartitions=4).select(F.col("id").alias("user_id"), item.alias("product_id")))
+    others = [product(str(number), "1") for number in range(200)]
+
+    def rewritten_after(*listings):
+        before = lake.table(GOLD_TABLE).version().parts if lake.table(GOLD_TABLE).exists() else []
+        products.replace(frame(spark, [*others, *listings], PRODUCTS))
+        gold = update_gold(lake)
+        assert_rows(gold.read(), build_gold(silver.read(), products.read()))
+        return [part for part in gold.version().parts if part not in before]
+
+    assert len(rewritten_after(product("best seller", "1"))) > 20
+    (bucket,) = rewritten_after(product("best seller", "2"))
+    assert len(lake.root.find(f"{bucket.folder}/*.parquet")) == 4
+    assert rewritten_after(product("best seller", "2", name="renamed")) == []
+    assert len(rewritten_after(*[product("best seller", "2")] * 2)) == len(rewritten_after()) == 1

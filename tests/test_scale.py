@@ -1,21 +1,27 @@
 """Properties of the physical plans that the jobs rely on when the data is large."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from cartlake.analytics import funnels, revenue, shoppers
+from cartlake.analytics.queries import double_click_removal, user_profiles, user_sessions
+from cartlake.operators.diff import diff_rows
 from cartlake.operators.joins import join_summary
 from cartlake.plans import incremental
 from cartlake.plans.gold import build_gold
 from cartlake.plans.queries import silver_rows
 from cartlake.plans.silver import SILVER_TABLE, build_silver
+from cartlake.quality.queries import silver_quarantine
 from cartlake.schemas import CART_ADD, PURCHASE, RAW_EVENTS, VIEW
 from cartlake.session import materialize
 from cartlake.sources.inputs import read_input
 from tests.builders import frame, raw_event
 
+TYPED_PARSE = "from_json(StructField("
+
 
 def final_plan(rows) -> str:
     rows.toArrow()
@@ -53,13 +59,27 @@ def hot_events(spark):
 def test_gold_from_raw_events_shuffles_once_and_parses_once(spark, sample_dir):
     raw, products = (read_input(spark, sample_dir, name) for name in ("raw_events", "products"))
     plan = final_plan(build_gold(build_silver(raw), products))
-    assert (plan.count("Exchange hashpartitioning"), plan.count("from_json(")) == (1, 1)
+    assert (plan.count("Exchange hashpartitioning"), plan.count(TYPED_PARSE)) == (1, 1)
     assert re.search(r"from_json.*Exchange hashpartitioning[^\n]*\n[^\n]*HashAggregate", plan, re.DOTALL)
     assert "product_name" not in plan
 
 
-def test_dealing_out_a_small_input_adds_no_shuffle(spark, sample_dir):
-    assert final_plan(silver_rows(spark, sample_dir)).count("Exchange") == 1
+def test_the_ready_made_silver_collapses_copies_before_its_only_shuffle(spark, sample_dir):
+    plan = final_plan(silver_rows(spark, sample_dir))
+    assert plan.count("Exchange") == 1 and re.search(r"Exchange hashpartitioning[^\n]*\n[^\n]*HashAggregate", plan)
+
+
+@pytest.mark.parametrize("query", [user_sessions, double_click_removal, user_profiles, silver_quarantine])
+def test_the_raw_events_are_scanned_and_parsed_once(spark, sample_dir, written_plans, configure, query):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    plans = final_plan(query(spark, sample_dir)) + "".join(written_plans)
+    assert (plans.count("raw_events.parquet"), plans.count(TYPED_PARSE)) == (1, 1)
+
+
+def test_a_diff_takes_apart_only_the_rows_of_keys_that_differ(spark):
+    before = spark.range(100).withColumn("price", F.col("id"))
+    plan = final_plan(diff_rows(before, before.replace(7, 700, "price"), ["id"]))
+    assert re.search(r"Generate explode.*LeftSemi", plan, re.DOTALL)
 
 
 def test_the_best_sellers_read_only_purchases_and_are_cut_before_the_shuffle(spark, sample_dir, configure):
@@ -70,23 +90,17 @@ def test_the_best_sellers_read_only_purchases_and_are_cut_before_the_shuffle(spa
     assert re.search(r"WindowGroupLimit[^\n]*Partial", plan)
 
 
-def test_a_delivery_is_compared_only_with_the_digests_of_its_own_days(spark, lake, configure):
+def test_a_delivery_reads_only_the_digests_of_its_own_days_and_does_not_move_them(spark, lake, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    silver, delivery = lake.table(SILVER_TABLE), frame(spark, [raw_event("a")], RAW_EVENTS)
-    incremental.add_delivery(silver, delivery)
-    plan = final_plan(incremental.unseen_records(silver, delivery))
-    assert "EqualTo(_event_day,2025-01-10)" in plan
-    assert "ReadSchema: struct<_event_day:date,_record_key:binary>" in plan
-
-
-def test_a_small_delivery_does_not_shuffle_a_large_tables_digests(spark, lake, monkeypatch, as_if_large):
-    monkeypatch.setattr(incremental, "SMALL_DELIVERY_ROWS", 2)
-    silver = lake.table(SILVER_TABLE)
-    incremental.add_delivery(silver, frame(spark, [raw_event(str(number)) for number in range(30)], RAW_EVENTS))
-    for event_ids, is_small in ((["7", "new"], True), (["7", "8", "new"], False)):
-        unseen = incremental.unseen_records(silver, frame(spark, map(raw_event, event_ids), RAW_EVENTS))
-        assert ("BroadcastHashJoin" in final_plan(unseen)) == is_small
-        assert [row.event_id for row in unseen.collect()] == ["new"]
+    silver, times = lake.table(SILVER_TABLE), ["2025-01-10", "1970-01-01", None]
+    history = {*times, *[(date(2025, 1, 1) + timedelta(number)).isoformat() for number in range(90)]}
+    incremental.add_delivery(silver, frame(spark, [raw_event("old", time) for time in history], RAW_EVENTS))
+    delivery = frame(spark, [raw_event(name, time) for name in ("old", "new") for time in times], RAW_EVENTS)
+    unseen = incremental.unseen_records(silver, delivery)
+    assert len([name for name in unseen.inputFiles() if "silver_events" in name]) == 3
+    plan = final_plan(unseen)
+    assert "ReadSchema: struct<_record_key:binary>" in plan and "Exchange hashpartitioning" not in plan
+    assert [row.event_id for row in unseen.collect()] == ["new"] * 3
 
 
 def test_a_hot_key_is_split_in_a_join_to_its_own_summary(hot_events, as_if_large):

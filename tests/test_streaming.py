@@ -9,15 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartlake.expected import expected_sql
-from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
+from cartlake.plans.bronze import BRONZE_TABLE, FILE_NAME, PRODUCT_TABLE
 from cartlake.plans.gold import GOLD_TABLE
 from cartlake.plans.queries import json_events_load
 from cartlake.plans.silver import SILVER_TABLE
 from cartlake.schemas import ELECTRONICS, PRODUCT_UPDATES, PRODUCTS, PURCHASE, RAW_EVENTS, VIEW
 from cartlake.sources.inputs import read_input
 from cartlake.streaming import layers, live, queries
-from cartlake.streaming.sink import STREAM_DEFAULTS, drain, watch_parquet
+from cartlake.streaming.sink import drain, watch_parquet
 from cartlake.tables import Table
+from cartlake.tables import table as table_module
 from tests.builders import frame, moment, product, raw_event, update, write_lines
 from tests.compare import assert_matches_sql, assert_rows, pairwise_auc
 from tests.odd_rows import write_folder
@@ -63,11 +64,11 @@ def test_bronze_takes_a_repeated_micro_batch_once(lake, tmp_path, stop_after_com
         drain(layers.start_bronze(lake, folder))
     write_lines(tmp_path / "b.csv", ["header", "2"])
     drain(layers.start_bronze(lake, folder))
-    stored = lake.table(BRONZE_TABLE).read().select("event_id", "file_name")
+    stored = lake.table(BRONZE_TABLE).read(bookkeeping=True).select("event_id", FILE_NAME)
     assert_rows(stored, [("1", "a.csv"), ("1", "a.csv"), ("2", "b.csv")])
 
 
-def test_a_continuous_stream_takes_files_as_they_land(spark, lake, tmp_path):
+def test_a_continuous_stream_takes_files_as_they_land(lake, tmp_path):
     def wait_for_rows(count):
         deadline = time.monotonic() + 120
         while lake.table(BRONZE_TABLE).version().row_count < count and time.monotonic() < deadline:
@@ -83,7 +84,6 @@ def test_a_continuous_stream_takes_files_as_they_land(spark, lake, tmp_path):
     finally:
         stream.stop()
     assert_rows(lake.table(BRONZE_TABLE).read().select("event_id"), [("1",), ("2",)])
-    assert all(spark.conf.get(name, None) is None for name in STREAM_DEFAULTS)
 
 
 @pytest.mark.parametrize("last_written", [SILVER_TABLE, GOLD_TABLE])
@@ -129,13 +129,12 @@ def test_a_late_event_joins_two_sessions_and_old_ones_settle(lake, deliver, stop
         drain(live.start_sessions(lake, deliver(at("10 10:00"), at("10 11:00", kind=PURCHASE))))
     assert table.read().count() == 2
     drain(live.start_sessions(lake, deliver(at("10 10:00"), at("10 10:30"), at("20 10:00", landed="20 10:00"))))
-    last = live.start_sessions(lake, deliver(at("20 10:20", landed="21 10:00")))
-    drain(last)
+    settled = table.version().parts[0]
+    drain(live.start_sessions(lake, deliver(at("20 10:20", landed="21 10:00"))))
 
     still_open = ("ana", moment("2025-01-20 10:00"), moment("2025-01-20 10:20"), 2, 0)
     assert_rows(table.read(), [("ana", moment("2025-01-10 10:00"), moment("2025-01-10 11:00"), 3, 1), still_open])
-    assert_rows(table.read_provisional(), [still_open])
-    assert last.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert settled in table.version().parts
 
 
 def test_cutting_the_stream_finely_gives_the_same_funnel_and_sessions(spark, lake, deliver, tmp_path):
@@ -150,27 +149,40 @@ def test_cutting_the_stream_finely_gives_the_same_funnel_and_sessions(spark, lak
     rows = sorted((row for number in range(300) for row in event(number)), key=lambda row: row[-1])
     for first in range(0, len(rows), 100):
         raw = deliver(*rows[first : first + 100])
-        drain(*[begin(lake, raw, state_partitions=2) for begin in (live.start_hourly_funnel, live.start_sessions)])
+        drain(*[begin(lake, raw) for begin in (live.start_hourly_funnel, live.start_sessions)])
 
     write_folder(str(tmp_path), {"raw_events": rows, "products": [product("tv", "10")]})
     results = {"stream_hourly_funnel": live.HOURLY_FUNNEL_TABLE, "stream_user_sessions": live.SESSIONS_TABLE}
     for name, table in results.items():
         assert_matches_sql(lake.table(table).read(), expected_sql()[name], str(tmp_path))
-        assert lake.table(table).read_provisional().count() < lake.table(table).version().row_count / 2
+        last, before = (lake.table(table).version(lake.table(table).version_count() - back) for back in (1, 2))
+        assert last.parts[0] in before.parts
 
 
-def test_state_has_its_own_number_of_partitions(spark, lake, deliver):
-    stream = live.start_sessions(lake, deliver(at("10 10:00")), state_partitions=2)
-    drain(stream)
-    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-
-
-def test_a_feed_far_out_of_landing_order_is_reported(lake, deliver):
-    for day in (20, 21):
-        drain(live.start_sessions(lake, deliver(at(f"{day} 10:00", landed=f"{day} 10:00"))))
-    with pytest.raises(RuntimeError, match="out of landing order"):
-        drain(live.start_sessions(lake, deliver(at("10 10:00"))))
+def test_a_continuous_stream_counts_files_that_come_far_out_of_landing_order(lake, deliver):
+    raw = deliver(at("20 23:50", landed="21 00:00"), at("21 00:40", landed="21 01:00"))
+    streams = [start(lake, raw, every="100 milliseconds") for start in (live.start_sessions, live.start_hourly_funnel)]
+    try:
+        for event in (None, at("28 10:00", landed="28 10:00"), at("10 10:00"), at("21 00:15", landed="21 01:00")):
+            deliver(*filter(None, [event]))
+            for stream in streams:
+                stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    sessions = lake.table(live.SESSIONS_TABLE).read().select("session_start", "event_count")
+    assert_rows(sessions, [(moment(f"2025-01-{at}"), n) for at, n in (("10 10:00", 1), ("20 23:50", 3), ("28 10:00", 1))])
+    assert_rows(lake.table(live.HOURLY_FUNNEL_TABLE).read().select("event_count"), [(1,), (1,), (2,), (1,)])
+
+
+def test_a_stream_merges_its_small_parts_as_it_goes(lake, deliver, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGE_FAN_IN", 2)
+    for event_id in "abcd":
+        drain(layers.start_silver_and_gold(lake, deliver(raw_event(event_id), raw_event("a"))))
+    # Gold's first part is keyed and its appended ones aren't, so they start in different tiers.
+    for name, sizes in ((SILVER_TABLE, [4]), (GOLD_TABLE, [1, 2, 1])):
+        assert [part.row_count for part in lake.table(name).version().parts] == sizes
+        assert lake.table(name).read().count() == 4
 
 
 def test_the_monitor_adds_up_in_any_order(lake, deliver, stop_after_commit):

@@ -137,15 +137,25 @@ def test_added_rows_are_known_until_the_table_is_rewritten(spark, table):
     assert table.read_added(0) is None
 
 
-def test_provisional_rows_are_swapped_and_survive_compaction(spark, lake):
-    table = lake.table("gold.numbers")
-    for start in (0, 10):
-        settled, provisional = table.stage_split(spark.range(start, start + 3), F.col("id") % 10 < 2)
-        table.append(settled, provisional=provisional)
+def test_keyed_parts_are_read_and_replaced_apart_and_survive_compaction(spark, named_lake):
+    table = named_lake.table("gold.numbers")
+    rows = frame(spark, [(1, 0), (2, 1), (3, 1), (4, None)], "id int, _day int")
+    table.append(rows)
+    assert table.read(keys={"1"}).count() == 4
+    table.replace_parts({"1"}, frame(spark, [(5, 1), (6, -2)], rows.schema), "_day")
+    assert_rows(table.read(keys={"1", "null"}), [(4,), (5,)])
+    table.append(table.stage(rows.where("id = 1"), by="_day"))
     table.compact()
-    assert_rows(table.read(), [(0,), (1,), (10,), (11,), (12,)])
-    assert_rows(table.read_provisional(), [(12,)])
-    assert len(table.read().inputFiles()) == 2
+    assert [(part.key, part.row_count) for part in table.version().parts] == [("-2", 1), ("0", 2), ("1", 1), ("null", 1)]
+    assert_rows(spark.table(table.sql_name), [(1,), (1,), (4,), (5,), (6,)])
+
+
+def test_sql_reads_an_earlier_version_beside_the_current_one(spark, lake):
+    table = lake.table("gold.numbers")
+    for count in (3, 5):
+        table.replace(spark.range(count))
+    text = "SELECT * FROM IDENTIFIER(:current) EXCEPT SELECT * FROM IDENTIFIER(:first)"
+    assert_rows(lake.sql(text, current=table, first=table.read(0)), [(3,), (4,)])
 
 
 def test_sql_follows_the_current_version(spark, named_lake):
@@ -185,7 +195,7 @@ def test_dropping_the_namespaces_loses_no_table(spark, named_lake):
     assert_rows(spark.table(table.sql_name), ROWS)
 
 
-@pytest.mark.parametrize("name", ["things", "tin.things", "gold.../up", "gold.a; DROP TABLE b"])
+@pytest.mark.parametrize("name", ["things", "models.things", "gold.../up", "gold.a; DROP TABLE b"])
 def test_a_bad_table_name_is_refused(lake: Lake, name):
     with pytest.raises(ValueError, match="named like"):
         lake.table(name)
