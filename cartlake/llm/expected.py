@@ -2,6 +2,27 @@
 
 from cartlake.llm.queries import URL_RULES
 
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE len([part FOR part IN embedding IF isfinite(part)]) = len(embedding)
+        AND len([part FOR part IN embedding IF part <> 0]) > 0
+), links AS MATERIALIZED (
+    SELECT one.vec_id, other.vec_id AS other_id
+    FROM usable AS one JOIN usable AS other ON one.label = other.label AND len(one.vector) = len(other.vector)
+    WHERE one.vec_id <> other.vec_id AND list_cosine_similarity(one.vector, other.vector) >= 0.98
+), reached (vec_id, reached_id) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT reached.vec_id, links.other_id FROM reached JOIN links ON links.vec_id = reached.reached_id
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(reached_id) AS component_id, min(reached_id) = vec_id AS kept
+FROM reached
+GROUP BY vec_id
+"""
+
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(

@@ -13,15 +13,15 @@ from tests.llm.corpus import documents, prose
 
 
 @pytest.fixture(scope="module")
-def model(spark, sample_dir):
-    """Fitted on the labels of even ids."""
-    labels = read_table(spark, sample_dir, "labels").where("doc_id % 2 = 0")
-    return fit_quality(read_table(spark, sample_dir, "documents"), labels)
+def model(spark, large_dir):
+    """Fitted on the labels of even ids, in a folder with enough of them to show each language's insults."""
+    labels = read_table(spark, large_dir, "labels").where("doc_id % 2 = 0")
+    return fit_quality(read_table(spark, large_dir, "documents"), labels)
 
 
-def test_held_out_documents_are_judged_rightly(spark, sample_dir, model):
-    judged = judge_documents(read_table(spark, sample_dir, "documents"), model, *document_site())
-    held_out = judged.join(read_table(spark, sample_dir, "labels").where("doc_id % 2 = 1"), "doc_id")
+def test_held_out_documents_are_judged_rightly(spark, large_dir, model):
+    judged = judge_documents(read_table(spark, large_dir, "documents"), model, *document_site())
+    held_out = judged.join(read_table(spark, large_dir, "labels").where("doc_id % 2 = 1"), "doc_id")
     is_right = (F.col("quality_score") >= 0.5) == (F.col("quality") == 1)
     accuracy, clean_kept, toxic_kept = held_out.agg(
         F.avg(is_right.cast("int")),
