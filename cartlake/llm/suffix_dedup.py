@@ -41,7 +41,7 @@ _SAMPLES_PER_BUCKET = 32
 _PORTION_BYTES = 4 * 2**20
 _CACHED_BYTES = 2**16
 _KEY = np.dtype("S24")
-_FINDINGS = "id bigint, tag int, start int, end int, window binary"
+_FINDINGS = "id bigint, tag bigint, start int, end int, window binary"
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class _Suffixes:
     @property
     def dtype(self) -> np.dtype:
         """The suffix's windows start from ``nearest`` to ``farthest`` bytes before its ``anchor``."""
-        numbers = [("id", "<i8"), ("tag", "<i4"), ("anchor", "<i4"), ("nearest", "<i2"), ("farthest", "<i2")]
+        numbers = [("id", "<i8"), ("tag", "<i8"), ("anchor", "<i4"), ("nearest", "<i2"), ("farthest", "<i2")]
         return np.dtype([*numbers, ("context", "u1", self.reach + self.width)])
 
     def _runs(self, content: np.ndarray, bounds: np.ndarray, first: int, end: int) -> tuple[np.ndarray, ...]:
@@ -98,7 +98,7 @@ class _Suffixes:
             yield suffixes
 
     def salts(self, suffixes: np.ndarray) -> np.ndarray:
-        places = (suffixes["tag"].astype(np.int64) << 32) + suffixes["anchor"]
+        places = suffixes["tag"] + suffixes["anchor"]
         return mix(suffixes["id"].astype(np.uint64) * GOLDEN_RATIO + places.astype(np.uint64))
 
     def keys(self, suffixes: np.ndarray) -> np.ndarray:
@@ -257,7 +257,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_BYTES, bucket_
     identified = docs.select(
         "doc_id",
         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("id"),
-        F.hash(text).alias("tag"),
+        F.xxhash64(text).alias("tag"),
         text.alias("text"),
     )
     texts = identified.drop("doc_id")
