@@ -57,14 +57,14 @@ def _filter_slots(signatures: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Table:
-    """One sampling of coordinates: the sorted signatures of item windows, and where in the items each begins."""
+    """One sampling of coordinates: the sorted signatures of item windows, each with the number of its item."""
 
     coordinates: np.ndarray
     signatures: np.ndarray
-    origins: np.ndarray
+    items: np.ndarray
 
     def look_up(self, embedding: np.ndarray, windows: int, period: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The windows that collide with an item's, numbered by period and lane, and that one's origin."""
+        """The windows that collide with an item's, numbered by period and lane, and that item."""
         may_hit = np.zeros(2**_FILTER_BITS, bool)
         may_hit[_filter_slots(self.signatures)] = True
         for first in range(0, windows, _CACHED_PERIODS):
@@ -76,14 +76,14 @@ class _Table:
             if hit.any():
                 hopeful, starts = hopeful[hit], starts[hit]
                 counts = np.searchsorted(self.signatures, signatures[hopeful], "right") - starts
-                yield np.repeat(hopeful, counts) + first * embedding.shape[1], self.origins[spread(starts, counts)]
+                yield np.repeat(hopeful, counts) + first * embedding.shape[1], self.items[spread(starts, counts)]
 
 
 class Walk:
     """One random CGK embedding, with several LSH tables over the windows of items that share a period.
 
-    Origins count bytes in the concatenation of the items. A verbatim copy of an item always collides: the first
-    table of each window size samples only steps that can't have left the item.
+    A verbatim copy of an item always collides: the first table of each window size samples only steps that can't
+    have left the item.
     """
 
     def __init__(self, items: Sequence[bytes], period: int, samplings: int, random: np.random.Generator):
@@ -95,11 +95,12 @@ class Walk:
         lengths = np.array([len(item) for item in items])
         bounds, widths = bounds_of(lengths), np.array([_window_for(len(item), period) for item in items])
         for width in np.unique(widths).tolist():
-            shifts = lengths[widths == width] - width + 1
-            origins, ends = spread(bounds[:-1][widths == width], shifts), np.repeat(bounds[1:][widths == width], shifts)
+            members = np.flatnonzero(widths == width)
+            shifts = lengths[members] - width + 1
+            origins = spread(bounds[members], shifts)
             samples = math.ceil((math.log2(len(origins)) + _SPARE_BITS) / _BITS_PER_SAMPLE)
             spans = [width] + [int(width * _STEPS_PER_BYTE)] * (samplings - 1)
-            self._add_tables(content, origins, ends, [_stratified(span, samples, random) for span in spans])
+            self._add_tables(content, bounds, origins, [_stratified(span, samples, random) for span in spans])
 
     def _step(self, content: np.ndarray, places: np.ndarray, step: int, symbols: np.ndarray) -> None:
         """Write down the byte at each place, and move on where the coin says so. A period's last step always does."""
@@ -107,7 +108,10 @@ class Walk:
         phase = step % self._period
         places += 1 if phase == self._period - 1 else (symbols * self._factors[phase] + self._offsets[phase]) >> 7
 
-    def _add_tables(self, content: np.ndarray, origins: np.ndarray, ends: np.ndarray, samplings: list) -> None:
+    def _add_tables(self, content: np.ndarray, bounds: np.ndarray, origins: np.ndarray, samplings: list) -> None:
+        """Embed the item windows that begin at these places in the joined items, and make a table per sampling."""
+        items = np.searchsorted(bounds, origins, "right") - 1
+        ends = bounds[items + 1]
         sampled_steps = np.unique(np.concatenate(samplings))
         sampled = np.empty((len(sampled_steps), len(origins)), np.uint8)
         is_inside, places, row = np.empty(sampled.shape, bool), origins.copy(), 0
@@ -118,13 +122,13 @@ class Walk:
         for coordinates in samplings:
             rows = np.searchsorted(sampled_steps, coordinates)
             whole = np.flatnonzero(is_inside[rows[-1]])
-            signatures = _signatures(sampled, rows, 1, 1)[whole]
-            order = np.argsort(signatures)
-            if len(order):
-                self._tables.append(_Table(coordinates, signatures[order], origins[whole[order]].astype(np.int32)))
+            entries = np.unique(_signatures(sampled, rows, 1, 1)[whole].astype(np.int64) << 31 | items[whole])
+            if len(entries):
+                signatures, owners = (part.astype(np.uint32) for part in np.divmod(entries, 2**31))
+                self._tables.append(_Table(coordinates, signatures, owners))
 
     def collisions(self, content: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where in the text a window begins that collides with an item's, and that window's origin.
+        """Where in the text a window begins that collides with an item's, and the number of that item.
 
         The text is cut into lanes that are walked side by side. Each runs on into the next until its last window ends.
         """
@@ -160,7 +164,7 @@ def _stratified(span: int, samples: int, random: np.random.Generator) -> np.ndar
 def substring_distance(item: bytes, text: bytes, limit: int) -> int:
     """The fewest edits that turn the item into some substring of the text, or ``limit + 1`` if it takes more.
 
-    This is Myers' bit-vector algorithm (1999), run if one of ``limit + 1`` pieces of the item is intact, as one must be.
+    Within the limit, one of ``limit + 1`` pieces of the item is intact. If so, Myers' bit-vector algorithm (1999) runs.
     """
     if item in text:
         return 0

@@ -1,8 +1,8 @@
 """Finding benchmark items in documents, verbatim or lightly edited.
 
 Every window of every text is embedded and hashed (see ``cgk``). Independent walks are added until the target recall is
-met on copies of the items themselves with the most edits allowed. Each collision is then verified by exact edit
-distance, so nothing is reported wrongly. The documents are scanned where they lie; only the index travels.
+met on randomly edited copies of the items themselves. Each collision is then verified by exact edit distance, so
+nothing is reported wrongly. The documents are scanned where they lie; only the index travels.
 
 Texts and items are compared as UTF-8 bytes, in lower case and with each run of ASCII white space as one space.
 
@@ -14,6 +14,8 @@ null ids are carried along, and other columns play no part. An empty benchmark f
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +40,12 @@ _LEAKS = "array<struct<item_id: bigint, edits: int>>"
 class Matching:
     """What counts as a leak, and how hard to look for one."""
 
-    max_edit_rate: float = 0.05
-    """A passage matches an item if it is within this many edits per byte of the item."""
+    edit_rate: float = 0.05
+    """Copies with up to this many edits per byte of the item are sought."""
     target_recall: float = 0.95
-    """The share to find of copies with that many random edits. Closer copies are found more often, exact ones always."""
+    """The share to find of copies with that many edits. Closer ones are found more often, exact ones always."""
+    reported_edit_rate: float = 0.15
+    """Farther copies collide less often, but those that do are reported too if they are within this rate."""
     max_walks: int = 64
     """If this many walks miss the target, the search is refused."""
     min_item_bytes: int = 16
@@ -61,9 +65,9 @@ def normalized(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spaced[~is_surplus[:-1]], bounds - np.searchsorted(np.flatnonzero(is_surplus), bounds)
 
 
-def _edited(item: bytes, edits: int, random: np.random.Generator) -> bytes:
+def _edited(item: bytes, rate: float, random: np.random.Generator) -> bytes:
     copy = bytearray(item)
-    for removed, added in random.choice([(1, 0), (0, 1), (1, 1)], edits):
+    for removed, added in random.choice([(1, 0), (0, 1), (1, 1)], int(len(item) * rate)):
         place, source = random.integers(len(copy)), random.integers(len(item))
         copy[place : place + removed] = item[source : source + added]
     return bytes(copy)
@@ -74,13 +78,12 @@ class ItemIndex:
 
     def __init__(self, ids_by_item: dict[bytes, list[int | None]], period: int, matching: Matching):
         self._items, self._ids = list(ids_by_item), list(ids_by_item.values())
-        self._bounds = bounds_of([len(item) for item in self._items])
-        self._allowed = [int(len(item) * matching.max_edit_rate) for item in self._items]
+        self._rate = max(matching.edit_rate, matching.reported_edit_rate)
         self.walks: list[Walk] = []
 
         random = np.random.default_rng([matching.seed, period])
         audited = random.integers(len(self._items), size=_AUDIT_COPIES)
-        copies = [_edited(self._items[number], self._allowed[number], random) for number in audited]
+        copies = [_edited(self._items[number], matching.edit_rate, random) for number in audited]
         content, bounds = np.frombuffer(b"".join(copies), np.uint8), bounds_of([len(copy) for copy in copies])
         is_found = np.zeros(len(copies), bool)
         while not self.walks or is_found.mean() < matching.target_recall:
@@ -92,24 +95,22 @@ class ItemIndex:
         self.recall = float(is_found.mean())
 
     def _candidates(self, walks: Sequence[Walk], content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Three rows: a text, an item that collides with it, and where in the content that item would begin."""
-        places, origins = np.hstack([walk.collisions(content) for walk in walks])
-        text, item = np.searchsorted(bounds, places, "right") - 1, np.searchsorted(self._bounds, origins, "right") - 1
-        found = pa.table({"text": text, "item": item, "begin": places - origins + self._bounds[item]})
-        return np.array([part.to_numpy() for part in found.group_by(found.column_names, False).aggregate([]).columns])
+        """Three sorted rows: a text, an item that collides with it, and where in the content that happened."""
+        places, items = np.hstack([walk.collisions(content) for walk in walks])
+        items, places = np.divmod(np.unique(items << 32 | places), 2**32)
+        return np.stack([np.searchsorted(bounds, places, "right") - 1, items, places])
 
     def leaks(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, int]]:
         """The verified matches as (text number, item id, fewest edits)."""
-        begins = defaultdict(list)
-        for text, item, begin in self._candidates(self.walks, content, bounds).T.tolist():
-            begins[text, item].append(begin)
-        for (text, item), places in begins.items():
-            wanted, allowed, regions = self._items[item], self._allowed[item], []
-            for begin in sorted(places):
-                first, end = max(begin - allowed, bounds[text]), min(begin + len(wanted) + allowed, bounds[text + 1])
+        candidates = self._candidates(self.walks, content, bounds).T.tolist()
+        for (text, item), collisions in groupby(candidates, itemgetter(0, 1)):
+            wanted, regions = self._items[item], []
+            allowed = int(len(wanted) * self._rate)
+            for _, _, place in collisions:
+                first = max(place - len(wanted) - allowed, bounds[text])
                 if regions and first <= regions[-1][1]:
                     first = regions.pop()[0]
-                regions.append((first, end))
+                regions.append((first, min(place + len(wanted) + allowed, bounds[text + 1])))
             edits = min(substring_distance(wanted, content[first:end].tobytes(), allowed) for first, end in regions)
             if edits <= allowed:
                 yield from ((text, item_id, edits) for item_id in self._ids[item])
@@ -156,8 +157,8 @@ def with_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. A column of the documents that is already called ``name`` is replaced.
     """
-    if not 0 <= matching.max_edit_rate < 1:
-        raise ValueError("max_edit_rate must be at least 0 and below 1")
+    if not 0 <= matching.edit_rate < 1:
+        raise ValueError("edit_rate must be at least 0 and below 1")
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     docs = docs.withColumn(name, F.array().cast(_LEAKS))
     for number, rows in enumerate(bounded_slices(items, lambda row: len(row.text.encode()) + 8, matching.slice_bytes)):

@@ -49,7 +49,7 @@ def test_every_verbatim_copy_is_found_wherever_it_lies_in_any_slice(spark):
 
 
 def test_edited_copies_reach_the_target_recall_and_distances_are_exact(spark):
-    chance, rate = random.Random(2), Matching().max_edit_rate
+    chance, rate = random.Random(2), Matching().edit_rate
     items = [prose(chance, chance.randint(12, 40)) for _ in range(50)]
     allowed = [int(len(item.encode()) * rate) for item in items]
     texts = [f"{prose(chance, 4)} {edited(chance, items[n % 50], allowed[n % 50] * (1 + n // 200))}." for n in range(260)]
@@ -57,7 +57,15 @@ def test_edited_copies_reach_the_target_recall_and_distances_are_exact(spark):
     expected = {(n, n % 50, distance) for n, distance in enumerate(distances) if distance <= allowed[n % 50]}
     leaks = with_leaks(documents(spark, list(enumerate(texts))), small_frame(spark, list(enumerate(items)), BENCHMARK))
     found = set(rows_of(leaks.select("doc_id", F.inline("leaks"))))
-    assert found <= expected and len(found) >= 0.93 * len(expected) and len(expected) < len(texts)
+    assert found <= {(n, n % 50, distance) for n, distance in enumerate(distances)}
+    assert len(found & expected) >= 0.93 * len(expected) and len(found - expected) > 0
+
+
+def test_a_copy_beyond_the_reported_rate_is_left_alone_and_monotonous_text_is_coped_with(spark):
+    item = "".join(random.Random(5).choices("abcdefghij", k=200))
+    rows = [(1, item[:170] + "x" * 30), (2, item[:169] + "x" * 31), (3, "z" * 500_000)]
+    leaks = with_leaks(documents(spark, rows), small_frame(spark, [(1, item), (2, "z" * 400)], BENCHMARK))
+    assert_rows(leaks.select("doc_id", F.inline("leaks")), [(1, 1, 30), (3, 2, 0)])
 
 
 def test_clean_and_odd_rows_stay_with_their_columns(spark):
@@ -76,4 +84,4 @@ def test_clean_and_odd_rows_stay_with_their_columns(spark):
 
 def test_a_recall_out_of_reach_is_refused():
     with pytest.raises(ValueError, match="recall"):
-        index_items([Row(item_id=1, text=prose(random.Random(4), 40))], Matching(max_edit_rate=0.5, max_walks=2))
+        index_items([Row(item_id=1, text=prose(random.Random(4), 40))], Matching(edit_rate=0.5, max_walks=2))
