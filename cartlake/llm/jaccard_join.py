@@ -224,6 +224,10 @@ def _distinct_pairs(met: DataFrame, visitor: Column, resident: Column) -> DataFr
     )
 
 
+def _has_words() -> Column:
+    return F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+
+
 def _members(docs: DataFrame, sets: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))
     return rows.join(sets.select("digest", "node", F.col("size").alias("n_shingles")), "digest")
@@ -264,6 +268,22 @@ def similar_pairs(
     return links, _members(docs, sets).select("doc_id", F.col("node").alias("text_no"))
 
 
+def link_counts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Each ``doc_id`` with ``n_links``, the other documents that it links with, at the cost of ``similar_pairs``."""
+    links, members = similar_pairs(docs.where(_has_words()), width, percent)
+    members = store(members)
+    copies = members.groupBy("text_no").agg(F.count("*").alias("n_links"))
+    both_ways = store(links).selectExpr("stack(2, text_no, other_text_no, other_text_no, text_no) AS (text_no, partner)")
+    counts = (
+        copies.withColumn("n_links", F.col("n_links") - 1)
+        .union(join_summary(both_ways, copies, ["text_no"]).select("partner", "n_links"))
+        .groupBy("text_no")
+        .agg(F.sum("n_links").alias("n_links"))
+    )
+    linked = join_summary(members, counts, ["text_no"]).select("doc_id", "n_links")
+    return linked.union(docs.where(~_has_words()).select("doc_id", F.lit(0)))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Keep one row of each similarity class, with all its columns: the one with the smallest id.
 
@@ -273,7 +293,6 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
     keepers = classes.groupBy("root").agg(first).select("first.doc_id", "first.digest")
 
-    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     digest, copy_no = spare_name(docs, "digest"), spare_name(docs, "copy_no")
     content = F.to_json(F.struct(*[column(name) for name in docs.columns if name != "text"]))
     among_repeats = Window.partitionBy("doc_id", digest).orderBy(content)
@@ -282,4 +301,4 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
         .withColumn(copy_no, F.row_number().over(among_repeats))
         .where(F.col(copy_no) == 1)
     )
-    return kept.drop(digest, copy_no).union(docs.where(~has_words))
+    return kept.drop(digest, copy_no).union(docs.where(~_has_words()))

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartlake.llm import jaccard_join
-from cartlake.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
+from cartlake.llm.jaccard_join import drop_near_duplicates, link_counts, similar_pairs, similarity_classes
 from cartlake.llm.words import shingle_sets
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose, smallest_reachable, words
@@ -70,6 +71,12 @@ def test_pairs_and_membership_hold_every_link_once(spark):
     assert sorted(tuple(sorted(link)) for link in rows_of(links)) == sorted(expected)
 
 
+def test_link_counts_include_copies(spark):
+    rows = drifting_families(8)
+    counts = Counter(doc_id for link in all_links(rows, 5, 80) for doc_id in link)
+    assert_rows(link_counts(documents(spark, rows)), [(doc_id, counts[doc_id]) for doc_id, _ in rows])
+
+
 def test_the_threshold_itself_links(spark):
     text = words(random.Random(3), 14)
     rows = [(1, " ".join(text)), (2, " ".join(text[:12])), (3, " ".join(text[3:]))]
