@@ -32,9 +32,11 @@ from cartlake.operators.rows import column
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
-_HOME_BYTES = 8 * 2**20
+_HOME_SHINGLES = 700_000
 _PROBES_PER_TILE = 2048
-_POSTINGS = "shingle bigint, node bigint, size bigint, place bigint, previous bigint, bytes bigint"
+_PARITY_WORDS = ["parity_0", "parity_1"]
+_POSTING_FIELDS = ["node", "size", "shared", "place", "previous", *_PARITY_WORDS]
+_POSTINGS = ", ".join(f"{name} bigint" for name in ("shingle", *_POSTING_FIELDS))
 _LINKS = "visitor bigint, resident bigint"
 
 
@@ -91,14 +93,17 @@ def _prefix_postings(batches: Iterator[pa.RecordBatch], percent: int) -> Iterato
         in_prefix = shared - -(-percent * sizes // 100) + 1
         owner, firsts = np.repeat(np.arange(len(sizes)), in_prefix), bounds_of(shared)[:-1]
         chosen = spread(firsts, in_prefix)
+        word, bit = np.divmod(shingles % (64 * len(_PARITY_WORDS)), 64)
+        parities = [np.bitwise_xor.reduceat((word == no) << bit, firsts) for no in range(len(_PARITY_WORDS))]
         yield pa.record_batch(
             {
                 "shingle": shingles[chosen],
                 "node": to_numpy(batch, "node")[owner],
                 "size": sizes[owner],
+                "shared": shared[owner],
                 "place": spread(sizes - shared, in_prefix),
                 "previous": pa.array(shingles[chosen - 1], mask=chosen == firsts[owner]),
-                "bytes": 12 * shared[owner],
+                **{name: parity[owner] for name, parity in zip(_PARITY_WORDS, parities, strict=True)},
             }
         )
 
@@ -112,9 +117,7 @@ class _PrefixJoin:
         self._percent = percent
         self._sets = sets.where(F.length("shingles") > 0).select("node", "size", "shingles", "counts")
         postings = self._sets.drop("counts").mapInArrow(lambda batches: _prefix_postings(batches, percent), _POSTINGS)
-        self._postings = store(postings).select(
-            "shingle", "node", F.struct("node", "size", "place", "previous", "bytes").alias("posting")
-        )
+        self._postings = store(postings).select("shingle", "node", F.struct(*_POSTING_FIELDS).alias("posting"))
 
     def _can_overlap(self, posting: Column, both_sizes: Column) -> Column:
         """The positional filter: enough of the set remains from this shingle on."""
@@ -125,10 +128,17 @@ class _PrefixJoin:
         return self._can_overlap(posting, 2 * posting["size"])
 
     def _is_candidate(self, one: Column, other: Column) -> Column:
-        """The length and positional filters, for sets whose first common shingle this may be."""
+        """The length and positional filters, for sets whose first common shingle this may be, and a suffix bound.
+
+        Sets differ in all their own shingles, and in a shared one for each hash class of which just one of them
+        has an odd number. That keeps texts which are all nearly, but not quite, alike from being paired.
+        """
         sizes = one["size"], other["size"]
+        odd_classes = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in _PARITY_WORDS)
+        twice_the_overlap = one["shared"] + other["shared"] - odd_classes
         return (
-            (100 * F.least(*sizes) >= self._percent * F.greatest(*sizes))
+            (twice_the_overlap * (100 + self._percent) >= 2 * self._percent * (sizes[0] + sizes[1]))
+            & (100 * F.least(*sizes) >= self._percent * F.greatest(*sizes))
             & self._can_overlap(one, sizes[0] + sizes[1])
             & self._can_overlap(other, sizes[0] + sizes[1])
         )
@@ -184,11 +194,11 @@ class _PrefixJoin:
             posting.alias("probe"),
         )
         met = leads.join(probes, ["shingle", "tile", "outsider_leads"]).where(
-            (lead["root"] != probe["root"])
+            self._is_candidate(lead, probe)
+            & (lead["root"] != probe["root"])
             & (F.array(lead["size"], lead["node"]) < F.array(probe["size"], probe["node"]))
             # Sets that agree in the shingle before this one have met there.
             & F.coalesce(lead["previous"] != probe["previous"], F.lit(True))
-            & self._is_candidate(lead, probe)
         )
         outsider_leads = F.col("outsider_leads")
         visitor, resident = F.when(outsider_leads, lead).otherwise(probe), F.when(outsider_leads, probe).otherwise(lead)
@@ -200,9 +210,9 @@ class _PrefixJoin:
         Pairs are dealt to homes by their resident, and a set travels once to each home that needs it. A resident with
         more visitors than one home holds is given several homes.
         """
-        percent, load = self._percent, F.col("visitor_bytes")
-        homes = piece_count(pairs.sparkSession, total(pairs, load), _HOME_BYTES)
-        shares = pairs.groupBy("resident").agg(F.ceil(F.sum(load) / _HOME_BYTES).alias("shares"))
+        percent, load = self._percent, F.col("visitor_shingles")
+        homes = piece_count(pairs.sparkSession, total(pairs, load), _HOME_SHINGLES)
+        shares = pairs.groupBy("resident").agg(F.ceil(F.sum(load) / _HOME_SHINGLES).alias("shares"))
         home = F.pmod(F.xxhash64("resident", F.pmod(F.xxhash64("visitor"), "shares")), F.lit(homes))
         needs = (
             join_summary(pairs, shares, ["resident"])
@@ -219,7 +229,7 @@ def _distinct_pairs(met: DataFrame, visitor: Column, resident: Column) -> DataFr
     nodes = visitor["node"], resident["node"]
     return (
         met.groupBy(F.least(*nodes).alias("low"), F.greatest(*nodes).alias("high"))
-        .agg(F.min(visitor["node"]).alias("visitor"), F.max(visitor["bytes"]).alias("visitor_bytes"))
+        .agg(F.min(visitor["node"]).alias("visitor"), F.max(visitor["shared"]).alias("visitor_shingles"))
         .withColumn("resident", F.col("low") + F.col("high") - F.col("visitor"))
     )
 

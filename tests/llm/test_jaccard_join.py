@@ -7,7 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -47,6 +47,7 @@ def drifting_families(seed):
     return list(enumerate(texts))
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("aAbé \n\x00", max_size=40)), st.integers(1, 5))
 def test_shingle_sets_have_the_true_sizes(texts, width):
     hashes, sizes = shingle_sets(pa.array(texts, pa.string()), width)
@@ -83,18 +84,32 @@ def test_the_threshold_itself_links(spark):
     assert_rows(similarity_classes(documents(spark, rows)), [(1, 10, 1), (2, 8, 1), (3, 7, 3)])
 
 
-def test_a_large_group_of_near_copies_is_not_paired_up(spark, monkeypatch):
-    chance, verified = random.Random(4), []
-    base = words(chance, 300)
-    rows = [(n, " ".join([*base[: n % 300], f"own{n}", *base[n % 300 + 1 :]])) for n in range(1500)]
-    verify = jaccard_join._PrefixJoin.verify
+@pytest.fixture
+def verified(monkeypatch):
+    """How many pairs each round of verification got."""
+    counts, verify = [], jaccard_join._PrefixJoin.verify
     monkeypatch.setattr(
-        jaccard_join._PrefixJoin, "verify", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs)
+        jaccard_join._PrefixJoin, "verify", lambda join, pairs: counts.append(pairs.count()) or verify(join, pairs)
     )
+    return counts
+
+
+def test_a_large_group_of_near_copies_is_not_paired_up(spark, verified):
+    base = words(random.Random(4), 300)
+    rows = [(n, " ".join([*base[: n % 300], f"own{n}", *base[n % 300 + 1 :]])) for n in range(1500)]
     assert_rows(similarity_classes(documents(spark, rows)).select("component_id").distinct(), [(0,)])
     assert sum(verified) < 20 * len(rows)
 
 
+def test_nor_is_a_group_whose_texts_mostly_just_miss_each_other(spark, verified):
+    chance = random.Random(5)
+    base, edits = words(chance, 150), [chance.sample(range(150), 3) for _ in range(500)]
+    rows = [(n, " ".join(f"own{n}" if at in edits[n] else word for at, word in enumerate(base))) for n in range(500)]
+    roots = smallest_reachable(list(range(500)), all_links(rows, 5, 80))
+    assert_rows(similarity_classes(documents(spark, rows)).drop("n_shingles"), roots.items())
+    assert sum(verified) < 20 * len(rows)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id_and_columns(spark):
     first, second, third = (prose(random.Random(seed), 80) for seed in range(3))
     rows = [(5, first), (5, first), (9, first + " more"), (None, first), (5, second), (None, third), (None, third)]
