@@ -4,9 +4,10 @@ A record is a JSON object. The sorted paths of its fields, such as ``messages[].
 and the fingerprint selects the first layout whose fields the record has. A layout only declares where roles and texts
 lie; it is compiled into SQL expressions, and no rows are shuffled.
 
-Odd input: a record that is null, malformed or of no known layout keeps its row, with null ``layout`` and ``turns``. A
-field that is null still counts as present, and a null role or text is empty. Texts of any length are kept whole, and
-repeated rows are each converted. Input columns with the names of the added ones are replaced.
+Odd input: a record that is null, of no known layout or refused by Spark's JSON parser (for a repeated key, say) keeps
+its row, with null ``layout`` and ``turns``. A field that is null still counts as present, and a null role or text is
+empty. Long texts are kept whole, and repeated rows are each converted. Input columns with the names of the added ones
+are replaced.
 """
 
 import hashlib
@@ -154,7 +155,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     def turns_by(layout: Layout) -> Column:
         return F.concat(*[F.coalesce(source.turns(F.col(parsed)), F.array()) for source in layout])
 
-    chosen = F.col(shape)["layout"]
+    chosen = F.when(F.col(parsed).isNotNull(), F.col(shape)["layout"])
     turns = F.coalesce(*[F.when(chosen == name, turns_by(layout)) for name, layout in layouts.items()])
     added = {"fingerprint": F.col(shape)["fingerprint"], "layout": chosen, "turns": turns}
     return compute_once(shaped, parsed, F.try_parse_json("record")).withColumns(added).drop(shape, parsed)

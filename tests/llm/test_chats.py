@@ -46,9 +46,9 @@ def test_optional_fields_nulls_and_own_layouts(spark):
 
 def test_fingerprints_follow_the_paths_alone_and_unknown_records_keep_their_rows(spark):
     records = [{"a": [{"b": 1}], "c": 2}, {"c": None, "a": [{"b": "x"}, {"b": 3}]}, {"a": {"b": 1}, "c": 2}]
-    rows = converted(spark, [*records, None, "", '{"prompt": ', "[1]"])
+    rows = converted(spark, [*records, None, "", '{"prompt": ', "[1]", '{"prompt": 1, "prompt": 2, "response": 3}'])
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
-    assert [(row.layout, row.turns) for row in rows] == [(None, None)] * 7
+    assert [(row.layout, row.turns) for row in rows] == [(None, None)] * 8
     assert converted(spark, []) == []
 
 
