@@ -17,7 +17,7 @@ from cartlake.operators.profile import exact_profile, profile
 from cartlake.plans import bronze
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
 from cartlake.plans.gold import GOLD_TABLE, update_gold
-from cartlake.plans.incremental import catch_up_silver
+from cartlake.plans.incremental import catch_up_from_bronze, catch_up_silver
 from cartlake.plans.refresh import refresh_layers
 from cartlake.plans.silver import SILVER_TABLE
 from cartlake.propensity.dataset import training_set
@@ -113,11 +113,14 @@ def _import(lake: Lake, path: str, table: str, schema: str, **options: Any) -> D
     return _stored(lake, read_csv(lake.spark.read, path, schema, **options), table, source=path)
 
 
-@_command("catch-up", _RAW_EVENTS, _KEYS)
-def _catch_up(lake: Lake, raw_events: str, keys: str | None) -> DataFrame:
-    """Add the outstanding monthly deliveries to Silver, and bring Gold level."""
-    raw = lake.spark.read.schema(RAW_EVENTS).parquet(raw_events)
-    catch_up_silver(lake.table(SILVER_TABLE), raw, _PAYLOADS.get(keys))
+@_command("catch-up", _argument("raw_events", "a Parquet folder of raw events, in place of Bronze", nargs="?"), _KEYS)
+def _catch_up(lake: Lake, raw_events: str | None, keys: str | None) -> DataFrame:
+    """Add Bronze's new rows, or the outstanding monthly deliveries of raw events, to Silver, and bring Gold level."""
+    silver, payload_schema = lake.table(SILVER_TABLE), _PAYLOADS.get(keys)
+    if raw_events is None:
+        catch_up_from_bronze(silver, lake.table(BRONZE_TABLE), payload_schema)
+    else:
+        catch_up_silver(silver, lake.spark.read.schema(RAW_EVENTS).parquet(raw_events), payload_schema)
     return update_gold(lake).history()
 
 
@@ -132,7 +135,7 @@ def _stream(lake: Lake, raw_events: str, jobs: list[str], every: str | None, key
     """Keep tables current from raw events as they land."""
     raw = watch_parquet(lake.spark, raw_events, RAW_EVENTS)
     streams = [_STREAMS[job](lake, raw, every, _PAYLOADS.get(keys)) for job in dict.fromkeys(jobs)]
-    if {"funnel", "sessions"} & set(jobs):
+    if "funnel" in jobs:
         streams.append(live.start_untimely_events(lake, raw, every))
     drain(*streams)
     return _tables(lake)

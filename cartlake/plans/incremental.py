@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cartlake.functions.quoting import csv_quote
 from cartlake.functions.times import utc_month
 from cartlake.plans.silver import (
     EVENT_DAY,
@@ -88,3 +89,17 @@ def catch_up_silver(silver: Table, raw: DataFrame, payload_schema: StructType |
     if not silver.exists():
         add_delivery(silver, raw, payload_schema=payload_schema)
     return months
+
+
+def catch_up_from_bronze(silver: Table, bronze: Table, payload_schema: StructType | None = None) -> int:
+    """Add the unseen records of the rows that Bronze has gained since Silver last read it, and return their number.
+
+    They count as landed when Bronze was last written. If Bronze was rewritten meanwhile, all its rows are compared.
+    """
+    seen, latest = silver.mark("bronze_version"), bronze.version()
+    added = None if seen is None else bronze.read_added(seen, latest.version_no)
+    rows = bronze.read(latest.version_no) if added is None else added
+    rows = rows.withColumn("landed_at", F.lit(latest.committed_at))
+    if bronze.mark("quoting") == "rfc4180":
+        rows = rows.withColumn("payload", csv_quote(F.col("payload")))
+    return add_delivery(silver, rows, {"bronze_version": latest.version_no}, payload_schema)

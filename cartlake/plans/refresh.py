@@ -75,8 +75,9 @@ def refresh_layers(
         return step(name, partial(build, lake, folder, **options), files=fingerprint(lake.spark, folder), **options)
 
     def write_silver(marks: Marks) -> None:
-        records = with_bookkeeping(distinct_records(lake.table(BRONZE_TABLE).read(), quoting, on_error))
-        rows, marks = spread_payload(records, payload_schema), marks | payload_mark(payload_schema)
+        records = distinct_records(lake.table(BRONZE_TABLE).read(bronze.version_no), quoting, on_error)
+        rows = spread_payload(with_bookkeeping(records), payload_schema)
+        marks = marks | payload_mark(payload_schema) | {"bronze_version": bronze.version_no}
         lake.table(SILVER_TABLE).replace(rows, marks=marks, source=BRONZE_TABLE, on_error=on_error)
 
     bronze, products = run_together(

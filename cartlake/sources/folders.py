@@ -33,14 +33,6 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern)) or []
         return sorted(match.getPath().toString().removeprefix(f"{self.path}/") for match in matches)
 
-    def size(self) -> dict[str, int]:
-        """The number of files and bytes below the folder."""
-        location = self._path_class(self.path)
-        if not self._files.exists(location):
-            raise FileNotFoundError(f"{self.path} doesn't exist")
-        summary = self._files.getContentSummary(location)
-        return {"files": summary.getFileCount(), "bytes": summary.getLength()}
-
     def parquet_rows(self, name: str) -> int:
         """The rows in a subfolder's Parquet files, from their footers. A missing subfolder has none."""
         files = self._files.globStatus(self._locate(f"{name}/*.parquet")) or []

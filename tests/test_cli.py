@@ -87,6 +87,7 @@ def test_full_and_incremental_loads_share_a_lake_with_portuguese_keys(spark, run
 
     run("refresh", land("first 100%.csv", 1, 2), catalog, "--keys", "portuguese")
     assert run("load", "events", land("second.csv", 3))[0]["row_count"] == "3"
+    assert run("catch-up")[0]["row_count"] == "3"
     assert run("watch", "events", land("third.csv", 4))[0]["row_count"] == "4"
     assert run("load", "events", land("empty.csv"))[0]["row_count"] == "4"
     run("catch-up", deliver(2, 3))

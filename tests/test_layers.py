@@ -161,6 +161,15 @@ def test_silver_resumes_at_its_last_delivery_and_knows_old_records(spark, lake):
     assert_rows(silver.read(), build_silver(everything))
 
 
+@pytest.mark.parametrize("quoting", ["raw", "rfc4180"])
+def test_new_files_reach_silver_as_in_a_full_build(lake, landed, tmp_path, quoting):
+    refresh_layers(lake, *landed, quoting=quoting)
+    folder = write_lines(tmp_path / "events" / "2.csv", [EVENT_CSV.header, event_line(1), event_line(4, item="")])
+    silver, grown = lake.table(SILVER_TABLE), bronze.append_new_files(lake, folder)
+    assert [incremental.catch_up_from_bronze(silver, grown) for _ in range(2)] == [1, 0]
+    assert_rows(silver.read(), build_silver(grown.read(), quoting=quoting))
+
+
 def test_a_silver_without_digests_refuses_deliveries(spark, lake):
     silver, raw = lake.table(SILVER_TABLE), frame(spark, [raw_event("a")], RAW_EVENTS)
     silver.replace(build_silver(raw))
