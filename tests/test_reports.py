@@ -1,21 +1,59 @@
-"""Every named report runs over the stored tables of a refreshed lake with a trained forest."""
+"""Every named report over the stored tables of a lake with a trained forest."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from cartlake.plans.gold import GOLD_TABLE
-from cartlake.plans.queries import refreshed_lake
-from cartlake.propensity.dataset import training_set
-from cartlake.propensity.jobs import train_and_score
+from cartlake.expected import expected_sql
+from cartlake.plans.bronze import BRONZE_TABLE
+from cartlake.plans.gold import rebuild_gold
+from cartlake.plans.queries import lake_with_silver
+from cartlake.propensity.dataset import held_out_rows, training_set
+from cartlake.propensity.jobs import SCORES_TABLE, train_and_score
 from cartlake.reports import REPORTS, run_report
+from cartlake.sources.inputs import read_raw_events
+from tests.compare import assert_matches_sql, assert_rows
+
+# The reports that SQL can state, each with the name of its statement.
+STATED = {
+    "field-quality": "payload_field_quality",
+    "id-conflicts": "event_id_conflicts",
+    "product-matches": "product_match_report",
+    "misspelled-ids": "misspelled_product_ids",
+    "event-details": "gold_event_details",
+    "single-clicks": "double_click_removal",
+    "category-funnel": "category_funnel",
+    "ordered-funnel": "ordered_funnel",
+    "abandoned-carts": "abandoned_carts",
+    "sessions": "user_sessions",
+    "shopper-profiles": "user_profiles",
+    "top-products": "top_products",
+    "daily-revenue": "daily_revenue_refresh",
+    "drift": "feature_drift",
+    "segment-rates": "segment_purchase_rates",
+    "correlations": "feature_correlations",
+    "baseline": "baseline_metrics",
+}
 
 
 @pytest.fixture(scope="module")
 def full_lake(spark, sample_dir):
-    lake = refreshed_lake(spark, sample_dir)
-    train_and_score(lake, training_set(lake.table(GOLD_TABLE).read()))
+    lake = lake_with_silver(spark, sample_dir)
+    lake.table(BRONZE_TABLE).replace(read_raw_events(spark, sample_dir).drop("landed_at"))
+    train_and_score(lake, training_set(rebuild_gold(lake).read()))
     return lake
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_report_has_rows(full_lake, name):
+@pytest.mark.parametrize("name", STATED)
+def test_report_matches_its_sql(full_lake, sample_dir, name):
+    assert_matches_sql(run_report(full_lake, name), expected_sql()[STATED[name]], sample_dir)
+
+
+@pytest.mark.parametrize("name", ["lift", "calibration"])
+def test_report_accounts_for_exactly_the_held_out_rows(full_lake, name):
+    held_out = held_out_rows(full_lake.table(SCORES_TABLE).read())
+    assert_rows(run_report(full_lake, name).agg(F.sum("row_count")), [(held_out.count(),)])
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if name not in (*STATED, "lift", "calibration")])
+def test_report_of_a_model_or_sketch_has_rows(full_lake, name):
     assert run_report(full_lake, name).first() is not None
