@@ -4,9 +4,11 @@ Many vectors are inserted or searched in lockstep, so the work is done in array
 random order: each layer then simply holds the first 1 / ``DEGREE`` of the layer below.
 """
 
+from functools import cached_property
+
 import numpy as np
 
-from cartlake.llm.arrays import bounds_of, starts_run
+from cartlake.llm.arrays import bounds_of, spread, starts_run
 
 DEGREE = 16
 QUERIES_AT_ONCE = 512
@@ -81,18 +83,19 @@ class Graph:
     def _select(self, owners: np.ndarray, nodes: np.ndarray, cosines: np.ndarray, count: int) -> np.ndarray:
         """Of candidates from near to far, take those nearer to their owner than to any taken before.
 
-        That keeps edges which lead out of a dense cluster.
+        That keeps edges which lead out of a dense cluster. Up to half of the slots are then filled with the nearest
+        of the others, or a cluster would hang on its centre alone.
         """
         candidates = self.vectors[nodes]
         between = candidates @ candidates.transpose(0, 2, 1)
-        is_open, taken = cosines > _UNSEEN, np.zeros(len(owners), np.int64)
-        chosen = np.repeat(owners[:, None], count, axis=1)
-        for place in range(nodes.shape[1]):
-            rows = np.flatnonzero(is_open[:, place] & (taken < count))
-            chosen[rows, taken[rows]] = nodes[rows, place]
-            taken[rows] += 1
-            is_open[rows] &= between[rows, place] < cosines[rows]
-        return chosen
+        is_diverse = cosines > _UNSEEN
+        for place in range(nodes.shape[1] - 1):
+            is_covered = between[:, place, place + 1 :] >= cosines[:, place + 1 :]
+            is_diverse[:, place + 1 :] &= ~(is_covered & is_diverse[:, place, None])
+        order = np.argsort(~is_diverse, axis=1, kind="stable")[:, :count]
+        nodes, cosines, is_diverse = (np.take_along_axis(values, order, 1) for values in (nodes, cosines, is_diverse))
+        is_taken = is_diverse | ((cosines > _UNSEEN) & (np.arange(count) < count // 2))
+        return np.where(is_taken, nodes, owners[:, None])
 
     def _search_layer(
         self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
@@ -103,27 +106,38 @@ class Graph:
         is_seen, is_waiting = np.zeros((len(queries), len(layer)), bool), cosines > _UNSEEN
         is_seen[np.arange(len(queries)), entries] = True
         while len(active := np.flatnonzero(is_waiting.any(axis=1))):
-            slots = is_waiting[active].argmax(axis=1)
-            is_waiting[active, slots] = False
-            near = layer[nodes[active, slots]]
-            cells = active[:, None] * len(layer) + near
-            is_new = ~is_seen.take(cells)
-            is_seen.put(cells, True)
-            scores = np.einsum("ijk,ik->ij", self.vectors.take(near, axis=0), queries[active])
-            scores = np.hstack([cosines[active], np.where(is_new, scores, _UNSEEN)])
+            rows, offers = active[:, None], []
+            # A wide beam expands several nodes between two sortings, or its cost would grow with its square.
+            for slots in np.argsort(~is_waiting[active], axis=1, kind="stable")[:, : 1 + beam // 16].T:
+                near = layer[nodes[active, slots]]
+                is_waiting[active, slots] = False
+                is_new = ~is_seen.take(rows * len(layer) + near)
+                is_seen.put(rows * len(layer) + near, True)
+                scores = np.einsum("ijk,ik->ij", self.vectors.take(near, axis=0), queries[active])
+                offers.append((near, np.where(is_new, scores, _UNSEEN), is_new))
+            held = nodes[active], cosines[active], is_waiting[active]
+            near, scores, is_new = (np.hstack(part) for part in zip(held, *offers, strict=True))
             best = np.argsort(-scores, axis=1)[:, :beam] + np.arange(len(active))[:, None] * scores.shape[1]
-            cosines[active] = scores.take(best)
-            nodes[active] = np.hstack([nodes[active], near]).take(best)
-            is_waiting[active] = np.hstack([is_waiting[active], is_new]).take(best)
+            nodes[active], cosines[active], is_waiting[active] = near.take(best), scores.take(best), is_new.take(best)
         return nodes, cosines
 
+    @cached_property
+    def _both_ways(self) -> tuple[np.ndarray, np.ndarray]:
+        """The bottom layer's edges and their reverses: all their targets by source, and each source's bounds."""
+        count, targets = len(self.vectors), self._layers[0].ravel().astype(np.int64)
+        sources = np.repeat(np.arange(count), 2 * DEGREE)
+        edges = np.unique(np.concatenate([sources * count + targets, targets * count + sources]))
+        return edges % count, np.searchsorted(edges, np.arange(count + 1) * count)
+
     def within(self, queries: np.ndarray, floor: float, beam: int) -> np.ndarray:
         """Which nodes the search finds at a cosine of ``floor`` or more, as a matrix with a row per query.
 
-        It descends the layers, searches the bottom one with the beam, and then follows the edges of all that it found
-        above the floor. So the beam doesn't limit how many a query can find.
+        It descends the layers, searches the bottom one with the beam, and then spreads from all that it found above
+        the floor, so the beam doesn't limit how many a query can find. It spreads against the edges too, as few point
+        to the outer members of a dense cluster.
         """
         queries, entries = queries.astype(np.float32), np.zeros(len(queries), np.int64)
+        targets, bounds = self._both_ways
         for layer in reversed(self._layers[1:]):
             entries = self._search_layer(layer, queries, entries, 1)[0][:, 0]
         nodes, cosines = self._search_layer(self._layers[0], queries, entries, beam)
@@ -133,7 +147,7 @@ class Graph:
             while len(frontier):
                 is_found[row, frontier] = is_seen[frontier] = True
                 is_near = np.zeros(len(self.vectors), bool)
-                is_near[self._layers[0][frontier]] = True
+                is_near[targets[spread(bounds[frontier], bounds[frontier + 1] - bounds[frontier])]] = True
                 fresh = np.flatnonzero(is_near & ~is_seen)
                 is_seen[fresh] = True
                 frontier = fresh[self.vectors[fresh] @ queries[row] >= floor]

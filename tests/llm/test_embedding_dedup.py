@@ -43,6 +43,14 @@ def test_the_audit_widens_a_beam_that_is_too_narrow():
     assert narrow < 0.98 <= audited
 
 
+def test_a_narrow_beam_finds_all_of_a_dense_cluster_around_one_centre():
+    chance = np.random.default_rng(3)
+    others = unit(chance.normal(size=(1500, 64)))
+    cluster = unit(others[0] + chance.normal(scale=0.008, size=(600, 64)))
+    vectors = np.vstack([others[:1], chance.permutation(np.vstack([others[1:], cluster]))])
+    assert (Graph.build(vectors).within(cluster[:50], 0.98, 16).sum(axis=1) == 601).all()
+
+
 def test_odd_vectors_link_with_nothing_and_chains_are_joined(spark):
     angles = [(10 + step, [np.cos(0.15 * step), np.sin(0.15 * step)], 1) for step in range(3)]
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
