@@ -1,14 +1,23 @@
 """Bronze: landed files stored as tables, with nothing cleaned and no repeat removed."""
 
-from collections.abc import Iterator
-from itertools import islice
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV, LINE_COLUMNS, read_app_lines, read_tracker_lines
-from cartlake.sources.files import Paths, Quoting, Reader, list_files, literal_path, source_file, source_path
-from cartlake.tables import Lake, Table
+from cartlake.sources.files import (
+    SOURCE_URI,
+    Paths,
+    Quoting,
+    Reader,
+    guarded_if_need_be,
+    list_files,
+    literal_path,
+    source_file,
+    source_path,
+)
+from cartlake.tables import Lake, Staged, Table
 from cartlake.tables.table import Marks
 from cartlake.tables.versions import require_columns
 
@@ -18,17 +27,20 @@ APP_TABLE = "bronze.app_events"
 TRACKER_TABLE = "bronze.tracker_events"
 FILE_LEDGER_TABLE = "bronze._loaded_files"
 
-# Bookkeeping columns that say which file a Bronze row came from.
-FILE_NAME = "_file_name"
-FILE_PATH = "_file_path"
+# The bookkeeping column that says which file a Bronze row came from.
+FILE_URI = "_file_uri"
 
 # New files are read in groups of this many, which bounds the list of paths in memory.
 FILES_PER_SCAN = 10_000
 
 
-def read_event_files(reader: Reader, path: Paths, quoting: Quoting = "raw") -> DataFrame:
-    """Bronze's rows, with its bookkeeping columns."""
-    return EVENT_CSV.read(reader, path, quoting, **{FILE_NAME: source_file(), FILE_PATH: source_path()})
+def read_event_files(reader: Reader, path: Paths, quoting: Quoting = "raw", guarded: bool = True) -> DataFrame:
+    """Bronze's rows, with its bookkeeping column."""
+    return EVENT_CSV.read(reader, path, quoting, guarded=guarded, **{FILE_URI: F.col(SOURCE_URI)})
+
+
+def _stage_event_files(bronze: Table, path: Paths, quoting: Quoting) -> Staged:
+    return guarded_if_need_be(lambda guarded: bronze.stage(read_event_files(bronze.spark.read, path, quoting, guarded)))
 
 
 def _unlisted_write(lake: Lake) -> Marks:
@@ -48,7 +60,8 @@ def _level_ledger(lake: Lake) -> Table:
             rows = bronze.read_added(version - 1, version, bookkeeping=True)
         else:
             rows = bronze.read(version, bookkeeping=True)
-        files = rows.select(FILE_NAME, FILE_PATH, F.lit(run_no)).toDF("file_name", "path", "run_no").distinct()
+        entry = {"file_name": source_file(FILE_URI), "path": source_path(FILE_URI), "run_no": F.lit(run_no)}
+        files = rows.select(FILE_URI).distinct().withColumns(entry).drop(FILE_URI)
         (ledger.append if was_appended else ledger.replace)(files, marks={"file_run": run_no})
     ledger.compact_small_parts()
     return ledger
@@ -57,7 +70,7 @@ def _level_ledger(lake: Lake) -> Table:
 def build_bronze(lake: Lake, folder: str, quoting: Quoting = "raw", marks: Marks | None = None) -> Table:
     """Replace Bronze by the event CSV files of a folder, as five strings per line."""
     table, marks = lake.table(BRONZE_TABLE), _unlisted_write(lake) | {"quoting": quoting} | (marks or {})
-    table.replace(read_event_files(lake.spark.read, folder, quoting), marks=marks, source=folder, quoting=quoting)
+    table.replace(_stage_event_files(table, folder, quoting), marks=marks, source=folder, quoting=quoting)
     return table
 
 
@@ -65,14 +78,15 @@ def append_unless_loaded(lake: Lake, rows: DataFrame, marks: Marks) -> None:
     """Append rows from ``read_event_files`` to Bronze, except those of the files that it has already."""
     ledger = _level_ledger(lake)
     if ledger.exists():
-        rows = rows.join(ledger.read(), F.col(FILE_PATH) == F.col("path"), "left_anti")
+        rows = rows.join(ledger.read(), source_path(FILE_URI) == F.col("path"), "left_anti")
     lake.table(BRONZE_TABLE).append(rows, marks=marks | _unlisted_write(lake))
 
 
 def build_products(lake: Lake, folder: str, marks: Marks | None = None) -> Table:
     """Replace the product table by the catalog CSV files of a folder, and confirm the stored types."""
     table = lake.table(PRODUCT_TABLE)
-    table.replace(CATALOG_CSV.read(lake.spark.read, folder), marks=marks, source=folder)
+    staged = guarded_if_need_be(lambda guarded: table.stage(CATALOG_CSV.read(lake.spark.read, folder, guarded=guarded)))
+    table.replace(staged, marks=marks, source=folder)
     require_columns(table.version().schema, CATALOG_CSV.schema, table.name)
     return table
 
@@ -113,16 +127,12 @@ def append_new_files(lake: Lake, folder: str, quoting: Quoting | None = None) ->
     if claim.row_count or not ledger.exists():
         ledger.append(claim, marks={"file_run": next_run}, source=folder)
 
-    def read(paths: list[str]) -> DataFrame:
-        return read_event_files(lake.spark.read, paths, quoting or bronze.mark("quoting", "raw"))
-
-    def claimed_rows(run_no: int) -> Iterator[DataFrame]:
-        claimed = ledger.read().where(F.col("run_no") == run_no).select("path").toLocalIterator()
-        while group := [literal_path(row.path) for row in islice(claimed, FILES_PER_SCAN)]:
-            yield read(group)
-
+    quoting, schema = quoting or bronze.mark("quoting", "raw"), read_event_files(lake.spark.read, []).schema
     for run_no in range(bronze.mark("file_run", 0) + 1, ledger.mark("file_run") + 1):
-        bronze.append(bronze.stage_all(claimed_rows(run_no), read([]).schema), marks={"file_run": run_no}, source=folder)
+        claimed = ledger.read().where(F.col("run_no") == run_no).select("path").toLocalIterator()
+        groups = batched((literal_path(row.path) for row in claimed), FILES_PER_SCAN)
+        parts = [part for group in groups for part in _stage_event_files(bronze, list(group), quoting).parts]
+        bronze.append(Staged(schema, parts), marks={"file_run": run_no}, source=folder)
     return bronze
 
 
@@ -130,5 +140,5 @@ def loaded_files(lake: Lake) -> DataFrame:
     """Each file that Bronze took: its ``run_no``, and its ``bronze_rows`` as stored."""
     files = _level_ledger(lake).read().groupBy("file_name").agg(F.min("run_no").alias("run_no"))
     rows = lake.table(BRONZE_TABLE).read(bookkeeping=True)
-    stored = rows.groupBy(F.col(FILE_NAME).alias("file_name")).agg(F.count("*").alias("bronze_rows"))
+    stored = rows.groupBy(source_file(FILE_URI).alias("file_name")).agg(F.count("*").alias("bronze_rows"))
     return files.join(stored, "file_name", "left").fillna({"bronze_rows": 0})

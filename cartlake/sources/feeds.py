@@ -28,9 +28,9 @@ class CsvFeed:
         """The header line that the feed's files should have."""
         return self.separator.join(self.schema.names)
 
-    def read(self, reader: Reader, path: Paths, quoting: Quoting = "raw", **about_file: Column) -> DataFrame:
+    def read(self, reader: Reader, path: Paths, quoting: Quoting = "raw", **options: Column | bool) -> DataFrame:
         """One row per data line; see ``read_csv``."""
-        return read_csv(reader, path, self.schema, self.separator, quoting, **about_file)
+        return read_csv(reader, path, self.schema, self.separator, quoting, **options)
 
 
 EVENT_CSV = CsvFeed("events", BRONZE_EVENTS, ";")

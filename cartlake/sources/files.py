@@ -5,8 +5,11 @@ file or a folder, which is searched recursively; batch readers also take a list
 """
 
 import re
+from collections.abc import Callable
 from typing import Literal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -21,9 +24,11 @@ Reader = DataFrameReader | DataStreamReader
 Paths = str | list[str]
 Quoting = Literal["raw", "rfc4180"]
 
+SOURCE_URI = "_metadata.file_path"
+
 _ESCAPE_CHARACTERS = {"raw": "\\", "rfc4180": QUOTE}
 
-# The CSV parser fails a whole job for a line with more fields than it has room for, so it is shown no more than these.
+# The CSV parser fails a whole job for a line with more fields than it has room for, so a guard cuts lines to these.
 _MOST_SEPARATORS = 2**20
 
 
@@ -42,21 +47,21 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def source_path() -> Column:
-    """The full path of the file that a row was read from."""
-    return _percent_decoded(F.col("_metadata.file_path"))
+def source_path(uri: str = SOURCE_URI) -> Column:
+    """The full path of the file that a row was read from, or whose URI a column holds."""
+    return _percent_decoded(F.col(uri))
 
 
-def source_file() -> Column:
-    """The name of the landed file that a row was read from.
+def source_file(uri: str = SOURCE_URI) -> Column:
+    """The name of the landed file that a row was read from, or whose URI a column holds.
 
     A large file may land in pieces, below a folder ``file_name=<name>``; it then goes by that name. Reports
     per file take names to be unique within a feed.
     """
-    path, folder = F.col("_metadata.file_path"), "/file_name="
+    path, folder = F.col(uri), "/file_name="
     in_folder = F.substring_index(F.substring_index(path, folder, -1), "/", 1)
     # Paths come as URIs, and a name in a folder's name was escaped before that.
-    name = F.when(path.contains(folder), _percent_decoded(in_folder)).otherwise(F.col("_metadata.file_name"))
+    name = F.when(path.contains(folder), _percent_decoded(in_folder)).otherwise(F.substring_index(path, "/", -1))
     return _percent_decoded(name)
 
 
@@ -80,6 +85,8 @@ def read_csv(
     schema: StructType | str,
     sep: str = ",",
     quoting: Quoting = "raw",
+    *,
+    guarded: bool = True,
     **about_file: Column,
 ) -> DataFrame:
     """Read CSV files by position, skipping blank lines and each file's header, whatever it says.
@@ -87,15 +94,32 @@ def read_csv(
     No line is lost: missing, empty and unfit fields are null, and extra fields are dropped. With "raw"
     quoting, a field that holds doubled quotes is kept verbatim and ends at the next separator. With
     "rfc4180" it is unquoted and may hold separators. ``about_file`` adds columns such as ``source_file()``.
+
+    A read that isn't ``guarded`` gives the same rows in a third of the time, but fails on a line of endless fields.
     """
     check_quoting(quoting)
+    reader = reader.options(header=True, recursiveFileLookup=True)
+    options = {"sep": sep, "escape": _ESCAPE_CHARACTERS[quoting]}
+    if not guarded:
+        return reader.schema(schema).options(**options).csv(path).withColumns(about_file)
     # With a separator that no line can hold, the reader gives whole lines and still skips each file's header.
-    lines = reader.schema("line string").options(header=True, sep="\r", quote="", recursiveFileLookup=True).csv(path)
-    options = {"sep": sep, "escape": _ESCAPE_CHARACTERS[quoting], "maxColumns": str(_MOST_SEPARATORS + 1)}
+    lines = reader.schema("line string").options(sep="\r", quote="").csv(path).withColumns(about_file)
     fields = F.from_csv(
-        F.substring_index("line", sep, _MOST_SEPARATORS), schema if isinstance(schema, str) else schema.toDDL(), options
+        F.substring_index("line", sep, _MOST_SEPARATORS),
+        schema if isinstance(schema, str) else schema.toDDL(),
+        options | {"maxColumns": str(_MOST_SEPARATORS + 1)},
     )
-    return lines.withColumns(about_file).select(F.inline(F.array(fields)), *about_file)
+    return lines.select(F.inline(F.array(fields)), *about_file)
+
+
+def guarded_if_need_be[Result](load: Callable[[bool], Result]) -> Result:
+    """Run a load of CSV files unguarded, and once more with the guard if a file can't be read that way."""
+    try:
+        return load(False)
+    except (Py4JJavaError, PySparkException) as failure:
+        if "FAILED_READ_FILE" not in str(failure):
+            raise
+        return load(True)
 
 
 def _read_lines(reader: Reader, path: Paths) -> DataFrame:

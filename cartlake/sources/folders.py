@@ -50,7 +50,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._locate(name))) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole. Raises ``FileExistsError`` instead of replacing one."""

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from cartlake.catalog.queries import stored_products
 from cartlake.catalog.updates import UPDATE_ID
-from cartlake.plans.bronze import BRONZE_TABLE, FILE_NAME, FILE_PATH
+from cartlake.plans.bronze import BRONZE_TABLE, FILE_URI
 from cartlake.plans.gold import GOLD_TABLE
 from cartlake.plans.silver import SILVER_TABLE
 from cartlake.propensity.queries import lake_with_forest
 from cartlake.schemas import PRODUCTS
 from cartlake.session import work_folder
+from cartlake.sources.files import source_file
 from cartlake.sources.inputs import deliver_files, read_input
 from cartlake.sources.portions import portions_by
 from cartlake.streaming import layers, live
@@ -46,7 +47,7 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     for folder in deliver_files(spark, data_dir, "event_csv_lines"):
         drain(layers.start_bronze(lake, folder))
-    return lake.table(BRONZE_TABLE).read(bookkeeping=True).drop(FILE_PATH).withColumnRenamed(FILE_NAME, "file_name")
+    return lake.table(BRONZE_TABLE).read(bookkeeping=True).withColumn("file_name", source_file(FILE_URI)).drop(FILE_URI)
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:

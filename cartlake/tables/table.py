@@ -13,7 +13,7 @@ import json
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from itertools import pairwise
@@ -184,10 +184,6 @@ class Table:
         parts = [Part(f"{folder}/part_key={key}", count, rows.columns, key) for key, count in sorted(counts)]
         return Staged(rows.schema, parts, by)
 
-    def stage_all(self, portions: Iterable[DataFrame], schema: StructType) -> Staged:
-        """Stage one portion of rows after another, to be published together."""
-        return Staged(schema, [part for rows in portions for part in self.stage(rows).parts])
-
     def stage_split(self, rows: DataFrame, condition: Column) -> tuple[Staged, Staged]:
         """Stage the rows that meet a condition and all others apart, in one pass over them."""
         folder = self._new_folder()

@@ -92,6 +92,12 @@ def test_a_resumed_refresh_reloads_files_that_were_corrected(lake, landed, tmp_p
     assert [(table.row_count, table.reused) for table in report] == [(1, False), (1, True), (1, False), (1, False)]
 
 
+def test_a_line_of_endless_fields_does_not_fail_a_refresh(lake, landed, tmp_path):
+    write_lines(tmp_path / "events" / "2.csv", [EVENT_CSV.header, event_line(9, item="radio") + ";" * 1_200_000])
+    write_lines(tmp_path / "catalog" / "2.csv", [CATALOG_CSV.header, "radio,x,y,5" + "," * 21_000])
+    assert [table.row_count for table in refresh_layers(lake, *landed)] == [5, 2, 4, 3]
+
+
 def test_a_correction_of_the_same_length_reaches_gold(lake, landed, tmp_path):
     with pytest.raises(Exception, match="unreadable event time"):
         refresh_layers(lake, *landed, on_error="raise")

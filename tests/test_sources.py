@@ -32,10 +32,12 @@ def test_a_line_of_endless_fields_does_not_fail_the_load(spark, tmp_path, separa
     assert_rows(EVENT_CSV.read(spark.read, folder), [("1", "a", None, None, None), ("#2", "b", None, None, None)])
 
 
-def test_quotes_backslashes_and_prices_in_their_rarer_forms(spark, tmp_path):
+@pytest.mark.parametrize("guarded", [False, True])
+def test_quotes_backslashes_and_prices_in_their_rarer_forms(spark, tmp_path, guarded):
     lines = ['"a""b","b""","a\\"b\\\\",1e3', ' c ,"",",","1,5"', '"unclosed,d']
     expected = [('"a""b"', 'b""', 'a"b\\', 1000), (" c ", None, ",", 15), ("unclosed,d", None, None, None)]
-    assert_rows(CATALOG_CSV.read(spark.read, write_lines(tmp_path / "1.csv", ["header", *lines])), expected)
+    folder = write_lines(tmp_path / "1.csv", [" ", "header", *lines])
+    assert_rows(CATALOG_CSV.read(spark.read, folder, guarded=guarded), expected)
 
 
 def test_only_standard_quoting_keeps_a_semicolon_in_the_payload(spark, tmp_path):

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartlake.expected import expected_sql
-from cartlake.plans.bronze import BRONZE_TABLE, FILE_NAME, PRODUCT_TABLE
+from cartlake.plans.bronze import BRONZE_TABLE, FILE_URI, PRODUCT_TABLE
 from cartlake.plans.gold import GOLD_TABLE
 from cartlake.plans.queries import json_events_load
 from cartlake.plans.silver import SILVER_TABLE
 from cartlake.schemas import ELECTRONICS, PRODUCT_UPDATES, PRODUCTS, PURCHASE, RAW_EVENTS, VIEW
+from cartlake.sources.files import source_file
 from cartlake.sources.inputs import read_input
 from cartlake.streaming import layers, live, queries
 from cartlake.streaming.sink import drain, watch_parquet
@@ -64,7 +65,7 @@ def test_bronze_takes_a_repeated_micro_batch_once(lake, tmp_path, stop_after_com
         drain(layers.start_bronze(lake, folder))
     write_lines(tmp_path / "b.csv", ["header", "2"])
     drain(layers.start_bronze(lake, folder))
-    stored = lake.table(BRONZE_TABLE).read(bookkeeping=True).select("event_id", FILE_NAME)
+    stored = lake.table(BRONZE_TABLE).read(bookkeeping=True).select("event_id", source_file(FILE_URI))
     assert_rows(stored, [("1", "a.csv"), ("1", "a.csv"), ("2", "b.csv")])
 
 
