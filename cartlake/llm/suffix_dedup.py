@@ -33,11 +33,12 @@ from cartlake.operators.joins import join_summary
 from cartlake.operators.ordered import with_position
 
 WINDOW_BYTES = 100
-BUCKET_BYTES = 5 * 2**20
+BUCKET_BYTES = 3 * 2**20
 
 # Each splitter takes 24 bytes, so this bounds their broadcast at 400 MB. Past it, buckets get larger.
 _MAX_BUCKETS = 2**24
 _SAMPLES_PER_BUCKET = 32
+_BUCKETS_PER_TASK = 6
 _PORTION_BYTES = 4 * 2**20
 _CACHED_BYTES = 2**16
 _KEY = np.dtype("S24")
@@ -153,7 +154,7 @@ def _deal(batches: Iterator[pa.RecordBatch], layout: _Suffixes, splitters: np.nd
         parcels = [b"".join(group[name].tobytes() for name in layout.dtype.names) for group in groups]
         yield pa.record_batch(
             {
-                "bucket": buckets[order[firsts]],
+                "bucket": buckets[order[firsts]].astype(np.int32),
                 "count": np.diff(firsts, append=len(order)),
                 "parcel": pa.array([codec.compress(parcel, asbytes=True) for parcel in parcels], pa.binary()),
             }
@@ -173,7 +174,7 @@ def _open_parcels(parcels: pa.Table, dtype: np.dtype) -> np.ndarray:
     return suffixes.take(order)
 
 
-def _search_bucket(parcels: pa.Table, layout: _Suffixes, splitters: np.ndarray) -> pa.Table:
+def _search_bucket(parcels: pa.Table, layout: _Suffixes, splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a bucket, and the windows that must be compared across its boundaries."""
     suffixes, bucket = _open_parcels(parcels, layout.dtype), parcels["bucket"][0].as_py()
     ahead = suffixes["context"][:, layout.reach :]
@@ -194,7 +195,6 @@ def _search_bucket(parcels: pa.Table, layout: _Suffixes, splitters: np.ndarray)
 
     nearest, farthest = np.maximum(suffixes["nearest"], layout.width - longest), suffixes["farthest"].copy()
     first_repeat, last_repeat = np.full((2, len(suffixes)), -1)
-    undecided = []
     for before in range(layout.reach + 1):
         members = np.flatnonzero((nearest <= before) & (before <= farthest))
         same_ahead = np.cumsum(common < layout.width - before)[rank[members]]
@@ -203,19 +203,18 @@ def _search_bucket(parcels: pa.Table, layout: _Suffixes, splitters: np.ndarray)
         repeated = members[repeats]
         first_repeat[repeated] = before
         last_repeat[repeated[last_repeat[repeated] < 0]] = before
-        survivors = suffixes.take(members[~repeats & at_boundary[members]])
-        windows = survivors["context"][:, layout.reach - before :][:, : layout.width]
-        undecided.append(_findings(survivors, before, before, layout.width, [row.tobytes() for row in windows]))
+        if len(undecided := suffixes.take(members[~repeats & at_boundary[members]])):
+            windows = undecided["context"][:, layout.reach - before :][:, : layout.width]
+            yield _findings(undecided, before, before, layout.width, [row.tobytes() for row in windows])
     found = np.flatnonzero(first_repeat >= 0)
-    spans = _findings(suffixes.take(found), first_repeat[found], last_repeat[found], layout.width, [None] * len(found))
-    return pa.concat_tables([spans, *undecided]).combine_chunks()
+    yield _findings(suffixes.take(found), first_repeat[found], last_repeat[found], layout.width, [None] * len(found))
 
 
 def _findings(
     suffixes: np.ndarray, first: np.ndarray | int, last: np.ndarray | int, width: int, windows: list[bytes | None]
-) -> pa.Table:
+) -> pa.RecordBatch:
     """The bytes that each suffix's windows cover, from the one starting ``first`` before its anchor to ``last``."""
-    return pa.table(
+    return pa.record_batch(
         {
             "id": suffixes["id"].copy(),
             "tag": suffixes["tag"].copy(),
@@ -263,12 +262,15 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_BYTES, bucket_
     texts = identified.drop("doc_id")
     splitters = docs.sparkSession.sparkContext.broadcast(_splitters(texts, layout, bucket_bytes))
     parcels = texts.mapInArrow(
-        lambda batches: _deal(batches, layout, splitters.value), "bucket bigint, count bigint, parcel binary"
-    )
-    findings = store(
-        parcels.groupBy("bucket").applyInArrow(lambda rows: _search_bucket(rows, layout, splitters.value), _FINDINGS)
+        lambda batches: _deal(batches, layout, splitters.value), "bucket int, count bigint, parcel binary"
     )
 
+    def search(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _search_bucket(pa.Table.from_batches(bucket), layout, splitters.value)
+
+    tasks = piece_count(docs.sparkSession, len(splitters.value) + 1, _BUCKETS_PER_TASK)
+    findings = store(parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(search, _FINDINGS))
+
     undecided = findings.where("window IS NOT NULL").withColumn("place", F.struct("id", "tag", "start"))
     earliest = undecided.groupBy("window").agg(F.min("place").alias("earliest"))
     across = join_summary(undecided, earliest, ["window"]).where("place > earliest").select(findings.columns)
