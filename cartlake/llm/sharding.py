@@ -55,21 +55,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     matrix = communication_matrix(sizes, shards, seed)
     matrix = store(matrix.select(F.col("sender").alias(sender), _running_starts(F.col("counts")).alias(starts)))
 
-    # A few segments for each sender, so that they are smaller than the input's partitions and hash out evenly.
-    segments = max(math.ceil(8 * senders / shards), 1)
+    # About as many segments as senders, so that a task receives as much as it sent.
+    per_shard = max(math.ceil(senders / shards), 1)
     addressed = (
         permuted.join(_lookup(matrix, senders * shards), sender)
         .withColumn(shard, _last_start_up_to(F.col(starts), F.col(rank), shards))
         .withColumn(key, F.xxhash64(F.lit(seed), sender, rank))
-        .withColumn(segment, F.pmod(key, F.lit(segments)))
+        .withColumn(segment, F.col(shard) * per_shard + F.pmod(key, F.lit(per_shard)).cast("int"))
     )
     before = Window.partitionBy(shard).orderBy(segment)
     offsets = addressed.groupBy(shard, segment).count()
-    offsets = offsets.select(shard, segment, (F.sum("count").over(before) - F.col("count")).alias(offset))
-    in_segment = Window.partitionBy(shard, segment).orderBy(key, sender, rank)
+    offsets = offsets.select(segment, (F.sum("count").over(before) - F.col("count")).alias(offset))
     return (
-        addressed.withColumn(rank, F.row_number().over(in_segment) - 1)
-        .join(_lookup(offsets, 8 * shards * segments), [shard, segment])
+        addressed.drop(starts)
+        .repartitionById(shards * per_shard, segment)
+        .withColumn(rank, F.row_number().over(Window.partitionBy(segment).orderBy(key, sender, rank)) - 1)
+        .join(_lookup(offsets, 8 * shards * per_shard), segment)
         .withColumns({"shard": F.col(shard), "slot": F.col(offset) + F.col(rank)})
         .drop(*names)
     )
