@@ -41,6 +41,7 @@ _SAMPLES_PER_BUCKET = 32
 _BUCKETS_PER_TASK = 6
 _PORTION_BYTES = 4 * 2**20
 _CACHED_BYTES = 2**16
+_SUFFIXES_AT_ONCE = 2**17
 _KEY = np.dtype("S24")
 _FINDINGS = "id bigint, tag bigint, start int, end int, window binary"
 
@@ -62,9 +63,13 @@ class _Suffixes:
 
     @property
     def dtype(self) -> np.dtype:
-        """The suffix's windows start from ``nearest`` to ``farthest`` bytes before its ``anchor``."""
-        numbers = [("id", "<i8"), ("tag", "<i8"), ("anchor", "<i4"), ("nearest", "<i2"), ("farthest", "<i2")]
-        return np.dtype([*numbers, ("context", "u1", self.reach + self.width)])
+        """The suffix's windows start from ``nearest`` to ``farthest`` bytes before its ``anchor``.
+
+        Its ``tail`` is how many bytes after them are covered by windows that are known to be repeats.
+        """
+        place = [("id", "<i8"), ("tag", "<i8"), ("anchor", "<i4")]
+        extent = [("nearest", "<i2"), ("farthest", "<i2"), ("tail", "<i4")]
+        return np.dtype([*place, *extent, ("context", "u1", self.reach + self.width)])
 
     def _runs(self, content: np.ndarray, bounds: np.ndarray, first: int, end: int) -> tuple[np.ndarray, ...]:
         """Among the windows that start in ``first .. end``, each anchor with its first and last window."""
@@ -76,18 +81,23 @@ class _Suffixes:
         opens = starts_run(anchors[windows])
         return anchors[windows[opens]] + np.int64(first), windows[opens] + first, windows[np.roll(opens, -1)] + first
 
+    def _some_runs(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
+        window_count, held = len(content) - self.width + 1, []
+        for first in range(0, window_count, _CACHED_BYTES):
+            end = min(first + _CACHED_BYTES, window_count)
+            held.append(np.stack(self._runs(content, bounds, first, end)))
+            if end == window_count or sum(runs.shape[1] for runs in held) >= _SUFFIXES_AT_ONCE:
+                yield np.hstack(held)
+                held = []
+
     def of(self, docs: pa.RecordBatch) -> Iterator[np.ndarray]:
         """The suffixes of some documents, a bounded number at a time however long a text is."""
         content, bounds = joined_bytes(docs["text"])
         padding = np.zeros(self.width, np.uint8)
         around = sliding_window_view(np.concatenate([padding, content, padding]), self.reach + self.width)
-        window_count = len(content) - self.width + 1
-        for begin in range(0, window_count, 2 * _PORTION_BYTES):
-            firsts = range(begin, min(begin + 2 * _PORTION_BYTES, window_count), _CACHED_BYTES)
-            runs = [self._runs(content, bounds, first, min(first + _CACHED_BYTES, window_count)) for first in firsts]
-            anchors, first_windows, last_windows = (np.concatenate(part) for part in zip(*runs, strict=True))
+        for anchors, first_windows, last_windows in self._some_runs(content, bounds):
             owners = np.searchsorted(bounds, anchors, "right") - 1
-            suffixes = np.empty(len(anchors), self.dtype)
+            suffixes = np.zeros(len(anchors), self.dtype)
             suffixes["id"], suffixes["tag"] = to_numpy(docs, "id")[owners], to_numpy(docs, "tag")[owners]
             suffixes["anchor"] = anchors - bounds[owners]
             suffixes["nearest"], suffixes["farthest"] = anchors - last_windows, anchors - first_windows
@@ -96,7 +106,7 @@ class _Suffixes:
             context *= offsets >= -suffixes["farthest"][:, None]
             context *= offsets < self.width - suffixes["nearest"][:, None]
             suffixes["context"] = context
-            yield suffixes
+            yield _without_periodic_stretches(suffixes, owners)
 
     def salts(self, suffixes: np.ndarray) -> np.ndarray:
         places = suffixes["tag"] + suffixes["anchor"]
@@ -110,6 +120,21 @@ class _Suffixes:
         return keys.view(_KEY).ravel()
 
 
+def _without_periodic_stretches(suffixes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Of equal suffixes in a row, as text with a short period has for every period, keep two.
+
+    The second repeats the first, so its bytes go in any case. It takes those of the rest as its tail.
+    """
+    differs = starts_run(owners) | starts_run(suffixes["nearest"]) | starts_run(suffixes["farthest"])
+    alike = np.flatnonzero(~differs)
+    differs[alike] = (suffixes["context"][alike] != suffixes["context"][alike - 1]).any(axis=1)
+    kept = np.flatnonzero(differs | np.roll(differs, 1))
+    if len(kept) == len(suffixes):
+        return suffixes
+    suffixes["tail"][kept] = suffixes["anchor"][np.append(kept[1:], len(suffixes)) - 1] - suffixes["anchor"][kept]
+    return suffixes.take(kept)
+
+
 def _distinct_suffixes(batches: Iterator[pa.RecordBatch], layout: _Suffixes) -> Iterator[np.ndarray]:
     """The suffixes of a task's documents. A row that repeats an id and text within a batch adds none."""
     for batch in batches:
@@ -219,7 +244,7 @@ def _findings(
             "id": suffixes["id"].copy(),
             "tag": suffixes["tag"].copy(),
             "start": (suffixes["anchor"] - first).astype(np.int32),
-            "end": (suffixes["anchor"] - last + width).astype(np.int32),
+            "end": (suffixes["anchor"] - last + width + suffixes["tail"]).astype(np.int32),
             "window": pa.array(windows, pa.binary()),
         }
     )

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cartlake.llm import suffix_dedup
 from cartlake.llm.suffix_dedup import remove_repeated_passages
 from cartlake.llm.suffix_sort import sort_with_common_prefixes
 from tests.compare import assert_rows
@@ -57,6 +59,14 @@ def test_exactly_the_repeated_bytes_go(spark, width, bucket_bytes):
     assert_rows(summary(documents(spark, rows), width, bucket_bytes), by_brute_force(rows, width))
 
 
+def test_long_periodic_texts_are_cut_exactly_and_send_few_suffixes(spark):
+    texts = ["<" + "x" * 300_000 + ">", "la " * 50_000 + "x" * 150, "=" * 101, "=" * 103 + "!", ("=" * 70 + "\n") * 9]
+    rows = list(enumerate(texts))
+    assert_rows(summary(documents(spark, rows)), by_brute_force(rows, 100))
+    batch = pa.record_batch({"id": [0, 1], "tag": [0, 0], "text": texts[:2]})
+    assert sum(map(len, suffix_dedup._Suffixes(100).of(batch))) < 200
+
+
 def test_matches_do_not_cross_documents(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=160))
     rows = [(1, text[:80]), (2, text[80:]), (3, text)]
