@@ -4,7 +4,7 @@ A turn is ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a lin
 backslash in the middle, as does any such pair that already has some. So no text can open or close a turn, all other
 text stays as it is, and the change can be undone. Roles are percent-encoded.
 
-The texts of consecutive parts of a conversation add up to the text of the whole, so a long one can be formatted in parts.
+The texts of a conversation's parts add up to the text of the whole, so a long one can be formatted in parts.
 
 Odd input: null turns give a null text and mask, and no turns give empty ones. A null role or text is empty. Texts of
 any length are kept whole, and repeated rows are each formatted. Input columns with the added names are replaced.
@@ -116,7 +116,8 @@ def audit_chats(parts: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        slices = (batch.slice(first, 256) for batch in batches for first in range(0, len(batch), 256))
+        rows = (row for some in slices for row in some.to_pylist())
         for audited in batched(_digest_conversations(rows), 4096):
             yield pa.RecordBatch.from_pylist(list(audited), arrow_schema)
 

@@ -31,7 +31,7 @@ WITH RECURSIVE worded AS (
     FROM documents
 ), sets AS MATERIALIZED (
     SELECT doc_id, list_distinct(
-        [array_to_string(words[place + 1 : place + 5], ' ') FOR place IN range(greatest(len(words) - 4, sign(len(words))))]
+        [array_to_string(words[n + 1 : n + 5], ' ') FOR n IN range(greatest(len(words) - 4, sign(len(words))))]
     ) AS shingles
     FROM worded
 ), postings AS MATERIALIZED (

@@ -40,7 +40,7 @@ KINDS = (
     Kind("access", "identifier", True, r"(AKIA[A-Z0-9]{14,})"),
     Kind("hex", "secret", True, r"([0-9a-f]{16,})"),
     Kind("short_secret", "secret", False, _ASSIGNMENT, "^.{4,11}$"),
-    Kind("blob", "secret", False, r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{32,}={0,2})", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
+    Kind("blob", "secret", False, r"(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{32,}={0,2})", "^(?=.*[0-9])(?=.*[A-Z]).*[a-z]"),
     Kind(
         "login",
         "identifier",

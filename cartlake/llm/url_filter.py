@@ -99,9 +99,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", trie_
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
-    rules = rules.select(
-        _ascii_lower(F.coalesce("host", F.lit(""))).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
-    )
+    rules = rules.fillna("", ["host", "path"]).select(_ascii_lower(F.col("host")).alias("host"), "path", "verdict")
     best, url = spare_name(pages, "best"), F.col("url")
     pages = pages.withColumns({"host": url_host(url), "path": url_path(url), best: F.lit(None).cast(_MATCH)})
     for number, some_rules in enumerate(bounded_slices(rules, _trie_size, trie_bytes)):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.chat_layouts import Field, canonical_turns
 from cartlake.llm.chat_template import audit_chats, format_chats, read_turns, trained_texts
 from cartlake.session import small_frame
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 
 CHATS = "conv_id bigint, part_no int, turns array<struct<role: string, text: string>>"
 EXCHANGE = [("user", "hi"), ("assistant", "hello")]
@@ -38,7 +38,8 @@ def test_each_layout_gives_the_same_turns(spark):
 
 def test_optional_fields_nulls_and_own_layouts(spark):
     record = {"system": "s", "history": [["hi", "hello"]], "instruction": "add", "input": "1 2", "output": None}
-    assert converted(spark, [record])[0].turns == [("system", "s"), *EXCHANGE, ("user", "add\n\n1 2"), ("assistant", "")]
+    (row,) = converted(spark, [record])
+    assert row.turns == [("system", "s"), *EXCHANGE, ("user", "add\n\n1 2"), ("assistant", "")]
     layouts = {"ticket": [Field("user", "ticket.body"), Field("assistant", "reply")]}
     nested, dotted = {"ticket": {"body": "hi"}, "reply": "hello"}, {"ticket.body": "hi", "reply": "hello"}
     assert [row.turns for row in converted(spark, [nested, dotted], layouts=layouts)] == [EXCHANGE, None]
@@ -72,7 +73,7 @@ def test_hostile_texts_come_back_unchanged_and_only_answers_are_trained(spark):
 def test_parts_are_digested_in_order_as_one_conversation(spark):
     parts = [(1, 1, EXCHANGE[1:]), (1, 0, EXCHANGE[:1]), (None, 0, [(None, None)]), (2, 0, None)]
     formatted = format_chats(small_frame(spark, parts, CHATS).withColumn("pieces", F.lit(0)))
-    assert rows_of(formatted.where("part_no = 1").select("formatted")) == [("<|im_start|>assistant\nhello<|im_end|>\n",)]
+    assert formatted.where("part_no = 1").first().formatted == "<|im_start|>assistant\nhello<|im_end|>\n"
 
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()

@@ -53,7 +53,8 @@ def test_edited_copies_reach_the_target_recall_and_distances_are_exact(spark):
     chance, rate = random.Random(2), Matching().edit_rate
     items = [prose(chance, chance.randint(12, 40)) for _ in range(50)]
     allowed = [int(len(item.encode()) * rate) for item in items]
-    texts = [f"{prose(chance, 4)} {edited(chance, items[n % 50], allowed[n % 50] * (1 + n // 200))}." for n in range(260)]
+    edits = [allowed[n % 50] * (1 + n // 200) for n in range(260)]
+    texts = [f"{prose(chance, 4)} {edited(chance, items[n % 50], edits[n])}." for n in range(260)]
     distances = [by_table(items[n % 50].encode(), " ".join(text.split()).encode()) for n, text in enumerate(texts)]
     expected = {(n, n % 50, distance) for n, distance in enumerate(distances) if distance <= allowed[n % 50]}
     leaks = with_leaks(documents(spark, list(enumerate(texts))), small_frame(spark, list(enumerate(items)), BENCHMARK))

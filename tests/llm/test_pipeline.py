@@ -18,8 +18,9 @@ def after(spark, sample_dir):
     # Reversing the words gives clean texts that resemble no others.
     first, second, third, fourth = (" ".join(row.text.split(" ")[::-1]) for row in clean.take(4))
     item = read_table(spark, sample_dir, "benchmark").first().text
-    planted = [(-9, first), (-9, first), (-8, first), (-7, f"{first} more"), (-6, f"{second} {item}"), (None, third, None)]
+    planted = [(-9, first), (-9, first), (-8, first), (-7, f"{first} more"), (-6, f"{second} {item}")]
     planted += [(-5, "### ".join(fourth.split())), (-4, f"{fourth} idiot, stupid moron"), (-3, None), (-2, "")]
+    planted += [(None, third, None)]
     docs = docs.union(documents(spark, planted))
     stages = {"input": store(docs.withColumns({name: F.lit("mine") for name in ("keep", "leaks", "rate", "copy_no")}))}
     for name, stage in corpus_pipeline.STAGES:

@@ -46,8 +46,9 @@ def test_shards_are_equal_gapless_shuffled_and_repeatable(spark):
     assert [row[0] for row in rows] == list(range(10_003))
     assert sorted(row[1:] for row in rows) == [(shard, slot) for shard in range(7) for slot in range(1429)]
     assert np.abs(np.corrcoef(np.array(rows).T)[0, 1:]).max() < 0.04
-    assert np.mean([one[1] == other[1] for one, other in zip(rows, rows[1:], strict=False)]) == pytest.approx(1 / 7, 0.1)
-    assert sorted(rows_of(shuffle_into_shards(numbers, 7))) == rows != sorted(rows_of(shuffle_into_shards(numbers, 7, 1)))
+    assert np.mean(np.diff([row[1] for row in rows]) == 0) == pytest.approx(1 / 7, 0.1)
+    assert sorted(rows_of(shuffle_into_shards(numbers, 7))) == rows
+    assert sorted(rows_of(shuffle_into_shards(numbers, 7, seed=1))) != rows
 
 
 def test_odd_rows_each_get_a_slot_and_are_written(spark, tmp_path):
