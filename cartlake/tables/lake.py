@@ -57,7 +57,7 @@ class Lake:
         return [self._prefix + layer for layer in layers]
 
     def table(self, name: str) -> Table:
-        """The table called ``layer.name``, whether or not it exists yet. Any other namespace may stand for the layer."""
+        """The table called ``layer.name``, whether or not it exists yet. Other namespaces than layers work too."""
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"a table is named like 'gold.daily_revenue', not {name!r}")
         namespace = name.partition(".")[0]
@@ -66,7 +66,7 @@ class Lake:
         return Table(self.spark, self.root, name, self._prefix + name if self._in_catalog else None)
 
     def tables(self) -> list[Table]:
-        """The existing tables, layer by layer and then the others. A job's bookkeeping starts with ``_`` and is hidden."""
+        """The existing tables, those of the layers first. A job's bookkeeping starts with ``_`` and is hidden."""
         namespaces = dict.fromkeys([*LAYERS, *self.root.find("*")])
         names = [home.replace("/", ".") for namespace in namespaces for home in self.root.find(f"{namespace}/[a-z]*")]
         tables = [self.table(name) for name in names if _TABLE_NAME.fullmatch(name)]

@@ -173,7 +173,10 @@ class Table:
             self._commit(None, "create", Staged(schema, []), None, {})
 
     def stage(self, rows: DataFrame, by: str | None = None) -> Staged:
-        """Write rows without publishing them, so that they can be checked first; ``by`` a column, in a part per value."""
+        """Write rows without publishing them, so that they can be checked first.
+
+        With ``by``, each value of that column gets a part of its own.
+        """
         folder = self._new_folder()
         path = f"{self._root.path}/{folder}"
         if by is None:

@@ -81,7 +81,9 @@ class Version:
     """A table after one write.
 
     ``marks`` is where jobs note their progress. Being part of the same record as the rows, a mark can
-    never run ahead of them or lag behind. Later versions inherit it. ``layout`` names the column that parts are keyed by.
+    never run ahead of them or lag behind. Later versions inherit it.
+
+    ``layout`` names the column that parts are keyed by.
     """
 
     version_no: int

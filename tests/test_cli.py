@@ -105,7 +105,7 @@ def test_any_csv_goes_into_any_table_and_sql_reads_its_versions(run, tmp_path):
         folder = write_lines(tmp_path / "plants" / "1.csv", ["name|height", f"fern|{height}"])
         run("import", folder, "default.plants", "name string, height double", "--sep", "|")
     assert run("tables") == [{"table": "default.plants", "version_no": "1", "row_count": "1"}]
-    text = "SELECT now.height - was.height AS growth FROM cli_default.plants AS now JOIN IDENTIFIER(:first) AS was USING (name)"
+    text = "SELECT b.height - a.height AS growth FROM IDENTIFIER(:first) a JOIN cli_default.plants b USING (name)"
     assert run("sql", text, "--at", "first", "default.plants", "0") == [{"growth": "1.0"}]
 
 

@@ -135,7 +135,8 @@ def test_only_a_single_well_formed_object_counts(spark):
 
 def test_mutated_json_is_an_object_exactly_when_a_strict_parser_says_so(spark):
     dice, pieces = random.Random(1), [*'{}[],:" ', '"x":', "1", "null", "],[", '{"_end_of_text":0}']
-    texts = ['{"age":1}],"x":[1', '{"age":1}],"closed":true} junk', '{"age":1},{"_end_of_text":0}]', '{"_end_of_text":""}']
+    texts = ['{"age":1}],"x":[1', '{"age":1}],"closed":true} junk']
+    texts += ['{"age":1},{"_end_of_text":0}]', '{"_end_of_text":""}']
     for _ in range(4000):
         text = list('{"age":1,"os":{"a":[2,"]"]}}')
         for _ in range(dice.randint(1, 3)):

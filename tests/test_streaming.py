@@ -172,7 +172,8 @@ def test_a_continuous_stream_counts_files_that_come_far_out_of_landing_order(lak
         for stream in streams:
             stream.stop()
     sessions = lake.table(live.SESSIONS_TABLE).read().select("session_start", "event_count")
-    assert_rows(sessions, [(moment(f"2025-01-{at}"), n) for at, n in (("10 10:00", 1), ("20 23:50", 3), ("28 10:00", 1))])
+    events_by_start = {"10 10:00": 1, "20 23:50": 3, "28 10:00": 1}
+    assert_rows(sessions, [(moment(f"2025-01-{start}"), events) for start, events in events_by_start.items()])
     assert_rows(lake.table(live.HOURLY_FUNNEL_TABLE).read().select("event_count"), [(1,), (1,), (2,), (1,)])
 
 

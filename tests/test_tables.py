@@ -146,7 +146,7 @@ def test_keyed_parts_are_read_and_replaced_apart_and_survive_compaction(spark, n
     assert_rows(table.read(keys={"1", "null"}), [(4,), (5,)])
     table.append(table.stage(rows.where("id = 1"), by="_day"))
     table.compact()
-    assert [(part.key, part.row_count) for part in table.version().parts] == [("-2", 1), ("0", 2), ("1", 1), ("null", 1)]
+    assert {part.key: part.row_count for part in table.version().parts} == {"-2": 1, "0": 2, "1": 1, "null": 1}
     assert_rows(spark.table(table.sql_name), [(1,), (1,), (4,), (5,), (6,)])
 
 
