@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import bounds_of, spread, to_numpy, unpack
 from cartlake.llm.components import connected_components, with_component_id
-from cartlake.llm.frames import piece_count, rows_matching, spare_name, store, total
+from cartlake.llm.frames import piece_count, spare_name, store, total
 from cartlake.llm.rare_first import rare_first_sets, text_digest
 from cartlake.operators.joins import join_summary
 from cartlake.operators.rows import column
@@ -297,18 +297,25 @@ def link_counts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMI
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Keep one row of each similarity class, with all its columns: the one with the smallest id.
 
-    A null id comes last, and ties go by the rows' content. Rows without words are in no class and all stay.
+    A null id comes last, and ties go by the rows' content. Rows without words are in no class and stay, though of
+    rows that agree in id and text only one ever does. The texts are shuffled once.
     """
-    classes = _classes(docs, width, percent).where("n_shingles > 0")
-    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "digest")).alias("first")
-    keepers = classes.groupBy("root").agg(first).select("first.doc_id", "first.digest")
 
-    digest, copy_no = spare_name(docs, "digest"), spare_name(docs, "copy_no")
+    def identity(digest: Column) -> Column:
+        return F.concat(digest, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+
+    key, copy_no = spare_name(docs, "identity"), spare_name(docs, "copy_no")
+    keepers = (
+        _classes(docs, width, percent)
+        .withColumn(key, identity(F.col("digest")))
+        .groupBy("root", F.when(F.col("n_shingles") == 0, F.col("doc_id")))
+        .agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", key))[key].alias(key))
+    )
     content = F.to_json(F.struct(*[column(name) for name in docs.columns if name != "text"]))
-    among_repeats = Window.partitionBy("doc_id", digest).orderBy(content)
-    kept = (
-        rows_matching(docs.withColumn(digest, text_digest(F.col("text"))), [F.col("doc_id"), F.col(digest)], keepers)
-        .withColumn(copy_no, F.row_number().over(among_repeats))
+    return (
+        docs.withColumn(key, identity(text_digest(F.col("text"))))
+        .withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(content)))
         .where(F.col(copy_no) == 1)
+        .join(keepers, key, "left_semi")
+        .drop(key, copy_no)
     )
-    return kept.drop(digest, copy_no).union(docs.where(~_has_words()))

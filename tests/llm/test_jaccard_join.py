@@ -113,11 +113,11 @@ def test_nor_is_a_group_whose_texts_mostly_just_miss_each_other(spark, verified)
 def test_one_row_of_each_class_stays_whatever_its_id_and_columns(spark):
     first, second, third = (prose(random.Random(seed), 80) for seed in range(3))
     rows = [(5, first), (5, first), (9, first + " more"), (None, first), (5, second), (None, third), (None, third)]
-    docs = documents(spark, [*rows, (1, None), (1, None), (2, " ")])
-    docs = docs.withColumns({name: F.lit("mine") for name in ("digest", "node", "copy_no", "key_0", "a.b")})
+    docs = documents(spark, [*rows, (1, None), (1, None), (3, None), (2, " ")])
+    docs = docs.withColumns({name: F.lit("mine") for name in ("digest", "node", "copy_no", "identity", "a.b")})
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    expected = [(5, first), (5, second), (None, third), (1, None), (1, None), (2, " ")]
+    expected = [(5, first), (5, second), (None, third), (1, None), (3, None), (2, " ")]
     assert_rows(kept.select("doc_id", "text", "digest"), [(*row, "mine") for row in expected])
 
 
