@@ -199,7 +199,7 @@ def test_gold_is_appended_to_revised_or_left_as_needed(spark, lake):
     update_gold(lake)
     gold = update_gold(lake)
     assert [row.operation for row in gold.history().collect()] == ["merge", "compact", "append", "replace"]
-    assert json.loads(gold.version().parameters) == {"sources": {SILVER_TABLE: 1, PRODUCT_TABLE: 1}}
+    assert json.loads(gold.version().parameters) == {"sources": {SILVER_TABLE: 1, PRODUCT_TABLE: 1}, "replaced_keys": 1}
     assert_rows(gold.read(1).select("price"), [(1,), (1,)])
     assert_rows(gold.read().select("price"), [(2,), (2,)])
 
