@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import to_numpy
@@ -40,6 +40,11 @@ class Search:
     """The mean number of vectors in a shard. A task holds two shards."""
 
 
+def _digest(*parts: Column | str) -> Column:
+    """128 bits that stand for the parts in joins."""
+    return F.unhex(F.format_string("%016x%016x", *[F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]))
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -108,11 +113,11 @@ def _meet(meeting: pa.Table, search: Search, dtype: type) -> pa.Table:
         queries = guest.vectors[first : first + QUERIES_AT_ONCE]
         is_link = graph.within(queries, _floor(search), beam)
         if row["shard"] == row["guest_shard"]:
-            is_link = np.tril(is_link, first - 1)
+            is_link &= np.tri(*is_link.shape, first - 1, bool)
         for asker in np.flatnonzero(is_link.any(axis=1)):
             found = np.flatnonzero(is_link[asker])
             is_link[asker, found] = host.vectors[found] @ queries[asker] >= search.min_cosine
-        askers, found = np.nonzero(is_link)
+        askers, found = np.divmod(np.flatnonzero(is_link), len(host.nodes))
         left, right = of_guest[askers + first], of_host[found]
         np.add.at(n_links, left, host.copies[found])
         np.add.at(n_links, right, guest.copies[askers + first])
@@ -139,15 +144,11 @@ def embedding_classes(embeddings: DataFrame, search: Search = Search()) -> DataF
         & F.forall(vector, lambda part: F.abs(part) < float("inf"))
         & F.exists(vector, lambda part: part != 0)
     )
-
-    def digest(*parts):
-        return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
-
     rows = store(
         embeddings.select(
             "vec_id",
-            F.when(is_usable, digest("label", vector)).alias("digest"),
-            digest("label", F.size(vector)).alias("space"),
+            F.when(is_usable, _digest("label", vector)).alias("digest"),
+            _digest("label", F.size(vector)).alias("space"),
             vector.alias("vector"),
         )
     )

@@ -11,7 +11,7 @@ import numpy as np
 from cartlake.llm.arrays import bounds_of, spread, starts_run
 
 DEGREE = 16
-QUERIES_AT_ONCE = 512
+QUERIES_AT_ONCE = 256
 
 _BUILD_BEAM = 32
 _INSERTS_AT_ONCE = 256
@@ -51,6 +51,14 @@ class Graph:
         graph._layers[0][:, -1] = np.roll(np.arange(len(vectors)), -1)
         return graph
 
+    def _cosines(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each query's cosines with its row of nodes, for so few queries at a time that they stay in the cache."""
+        cosines = np.empty((*nodes.shape, 1), np.float32)
+        for first in range(0, len(queries), 32):
+            some = slice(first, first + 32)
+            np.matmul(self.vectors.take(nodes[some], axis=0), queries[some, :, None], out=cosines[some])
+        return cosines[:, :, 0]
+
     def _insert(self, batch: np.ndarray) -> None:
         entries = np.zeros(len(batch), np.int64)
         for layer in reversed(self._layers):
@@ -74,7 +82,7 @@ class Graph:
         offered = np.hstack([layer[owners], np.repeat(owners[:, None], min(arrival.max() + 1, DEGREE), axis=1)])
         offered[owner, 2 * DEGREE + arrival % DEGREE] = sources
 
-        to_owner = np.einsum("ijk,ik->ij", self.vectors[offered], self.vectors[owners])
+        to_owner = self._cosines(self.vectors[owners], offered)
         offered, to_owner = _best(offered, np.where(offered == owners[:, None], _UNSEEN, to_owner), offered.shape[1])
         layer[owners] = offered[:, : 2 * DEGREE]
         full = to_owner[:, 2 * DEGREE] > _UNSEEN
@@ -98,27 +106,31 @@ class Graph:
         return np.where(is_taken, nodes, owners[:, None])
 
     def _search_layer(
-        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int
+        self, layer: np.ndarray, queries: np.ndarray, entries: np.ndarray, beam: int, floor: float = np.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's ``beam`` best nodes and their cosines, from near to far."""
+        """Each query's ``beam`` best nodes and their cosines, from near to far.
+
+        A query that has arrived at the ``floor`` goes on with a quarter of its beam.
+        """
         nodes, cosines = np.repeat(entries[:, None], beam, axis=1), np.full((len(queries), beam), _UNSEEN)
         cosines[:, 0] = np.einsum("ij,ij->i", queries, self.vectors[entries])
         is_seen, is_waiting = np.zeros((len(queries), len(layer)), bool), cosines > _UNSEEN
         is_seen[np.arange(len(queries)), entries] = True
         while len(active := np.flatnonzero(is_waiting.any(axis=1))):
-            rows, offers = active[:, None], []
+            rows, offers = active[:, None] * len(layer), []
             # A wide beam expands several nodes between two sortings, or its cost would grow with its square.
-            for slots in np.argsort(~is_waiting[active], axis=1, kind="stable")[:, : 1 + beam // 16].T:
+            for slots in np.argsort(~is_waiting[active], axis=1, kind="stable")[:, : 1 + beam // 8].T:
                 near = layer[nodes[active, slots]]
                 is_waiting[active, slots] = False
-                is_new = ~is_seen.take(rows * len(layer) + near)
-                is_seen.put(rows * len(layer) + near, True)
-                scores = np.einsum("ijk,ik->ij", self.vectors.take(near, axis=0), queries[active])
-                offers.append((near, np.where(is_new, scores, _UNSEEN), is_new))
+                cells = rows + near
+                is_new = ~is_seen.take(cells)
+                is_seen.ravel()[cells] = True
+                offers.append((near, np.where(is_new, self._cosines(queries[active], near), _UNSEEN), is_new))
             held = nodes[active], cosines[active], is_waiting[active]
             near, scores, is_new = (np.hstack(part) for part in zip(held, *offers, strict=True))
             best = np.argsort(-scores, axis=1)[:, :beam] + np.arange(len(active))[:, None] * scores.shape[1]
             nodes[active], cosines[active], is_waiting[active] = near.take(best), scores.take(best), is_new.take(best)
+            is_waiting[cosines[:, 0] >= floor, 1 + beam // 4 :] = False
         return nodes, cosines
 
     @cached_property
@@ -126,9 +138,18 @@ class Graph:
         """The bottom layer's edges and their reverses: all their targets by source, and each source's bounds."""
         count, targets = len(self.vectors), self._layers[0].ravel().astype(np.int64)
         sources = np.repeat(np.arange(count), 2 * DEGREE)
-        edges = np.unique(np.concatenate([sources * count + targets, targets * count + sources]))
+        edges = np.sort(np.concatenate([sources * count + targets, targets * count + sources]))
         return edges % count, np.searchsorted(edges, np.arange(count + 1) * count)
 
+    @cached_property
+    def _nearest_cosines(self) -> np.ndarray:
+        """Each node's greatest cosine with another that it shares a bottom edge with, either way."""
+        near = self._layers[0]
+        cosines = np.where(near == np.arange(len(near))[:, None], _UNSEEN, self._cosines(self.vectors, near))
+        nearest = cosines.max(axis=1)
+        np.maximum.at(nearest, near.ravel(), cosines.ravel())
+        return nearest
+
     def within(self, queries: np.ndarray, floor: float, beam: int) -> np.ndarray:
         """Which nodes the search finds at a cosine of ``floor`` or more, as a matrix with a row per query.
 
@@ -140,9 +161,14 @@ class Graph:
         targets, bounds = self._both_ways
         for layer in reversed(self._layers[1:]):
             entries = self._search_layer(layer, queries, entries, 1)[0][:, 0]
-        nodes, cosines = self._search_layer(self._layers[0], queries, entries, beam)
+        nodes, cosines = self._search_layer(self._layers[0], queries, entries, beam, floor)
         is_found = np.zeros((len(queries), len(self.vectors)), bool)
-        for row in np.flatnonzero(cosines[:, 0] >= floor):
+        arrived = np.flatnonzero(cosines[:, 0] >= floor)
+        is_found[arrived, nodes[arrived, 0]] = True
+        # Two nodes above the floor are at most twice its angle apart, so the search can't spread from a lonelier one.
+        can_spread = self._nearest_cosines[nodes[:, 0]] >= 2 * floor * abs(floor) - 1
+        can_spread |= (cosines[:, 1:] >= floor).any(axis=1)
+        for row in arrived[can_spread[arrived]]:
             frontier, is_seen = nodes[row][cosines[row] >= floor], np.zeros(len(self.vectors), bool)
             while len(frontier):
                 is_found[row, frontier] = is_seen[frontier] = True
