@@ -8,21 +8,28 @@ from pyspark.sql import functions as F
 
 from cartlake.session import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of text on its way to Python exists several times over, all outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared work area, and free the shuffle files that it took to make them.
 
-    Later steps read the stored rows, so they need neither those files nor the executors that held them.
+    Later steps read the stored rows, so they need neither those files nor the executors that held them. Settings
+    that the session has made itself are respected.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    unset = [name for name in _WHILE_STORING if settings.get(name, None) is None]
     try:
+        for name in unset:
+            settings.set(name, _WHILE_STORING[name])
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for name in unset:
+            settings.unset(name)
 
 
 def total(rows: DataFrame, amount: Column) -> int:
