@@ -164,13 +164,15 @@ def _stratified(span: int, samples: int, random: np.random.Generator) -> np.ndar
 def substring_distance(item: bytes, text: bytes, limit: int) -> int:
     """The fewest edits that turn the item into some substring of the text, or ``limit + 1`` if it takes more.
 
-    Within the limit, one of ``limit + 1`` pieces of the item is intact. If so, Myers' bit-vector algorithm (1999) runs.
+    However the item is cut into pieces, each edit damages one at most, and that refutes most chance collisions.
+    The others go to Myers' bit-vector algorithm (1999).
     """
     if item in text:
         return 0
-    piece = len(item) // (limit + 1)
-    if not any(item[number * piece : (number + 1) * piece] in text for number in range(limit + 1)):
-        return limit + 1
+    piece = max(len(item) * 7 // (8 * limit + 8), 1)
+    for shift in range(min(piece, 3)):
+        if sum(item[first : first + piece] not in text for first in range(shift, len(item), piece)) > limit:
+            return limit + 1
     positions = [0] * 256
     for place, byte in enumerate(item):
         positions[byte] |= 1 << place
