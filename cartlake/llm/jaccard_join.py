@@ -205,7 +205,7 @@ class _PrefixJoin:
         return _distinct_pairs(met, visitor, resident)
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """The stored pairs that pass the suffix filter and an exact count.
+        """Store those of the stored pairs that pass the suffix filter and an exact count.
 
         Pairs are dealt to homes by their resident, and a set travels once to each home that needs it. A resident with
         more visitors than one home holds is given several homes.
@@ -221,7 +221,7 @@ class _PrefixJoin:
             .agg(F.collect_list(F.nullif("resident", "node")).alias("residents"))
         )
         gathered = needs.join(self._sets, "node").groupBy("home")
-        return gathered.applyInArrow(lambda rows: _verify_home(rows, percent), _LINKS)
+        return store(gathered.applyInArrow(lambda rows: _verify_home(rows, percent), _LINKS))
 
 
 def _distinct_pairs(met: DataFrame, visitor: Column, resident: Column) -> DataFrame:
@@ -283,7 +283,7 @@ def link_counts(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMI
     links, members = similar_pairs(docs.where(_has_words()), width, percent)
     members = store(members)
     copies = members.groupBy("text_no").agg(F.count("*").alias("n_links"))
-    both_ways = store(links).selectExpr("stack(2, text_no, other_text_no, other_text_no, text_no) AS (text_no, partner)")
+    both_ways = links.selectExpr("stack(2, text_no, other_text_no, other_text_no, text_no) AS (text_no, partner)")
     counts = (
         copies.withColumn("n_links", F.col("n_links") - 1)
         .union(join_summary(both_ways, copies, ["text_no"]).select("partner", "n_links"))

@@ -42,7 +42,7 @@ def drifting_families(seed):
             family.append(edited)
         texts += [chance.choice([" ", "\n", " \t"]).join(text) for text in family]
     long = prose(chance, 30_000)
-    texts += [None, None, "", " \n", "One two", "one\tTWO ", "É", "é", "a a a a a a a", "a a a a a", long, long + " end"]
+    texts += [None, None, "", " \n", "One two", "one\tTWO ", "É", "é", "a a a a a a a", "a a a a a", long, f"{long} end"]
     chance.shuffle(texts)
     return list(enumerate(texts))
 
