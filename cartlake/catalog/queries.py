@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.catalog.impact import catalog_impact
-from cartlake.catalog.updates import append_new_products, merge_batches, merge_updates
+from cartlake.catalog.updates import append_new_products, delist_products, merge_batches, merge_updates
 from cartlake.plans.bronze import PRODUCT_TABLE, build_products
 from cartlake.plans.gold import update_gold
 from cartlake.plans.queries import lake_with_silver, silver_rows
+from cartlake.sources.feeds import CATALOG_CSV
 from cartlake.sources.inputs import land_input, read_input
 from cartlake.tables import Lake, Table
 
@@ -57,6 +58,15 @@ def gold_refresh_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_gold(lake).read()
 
 
+def product_delisting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after the products that the catalog export no longer has were deleted from the product table."""
+    lake = lake_with_silver(spark, data_dir)
+    update_gold(lake)
+    export = CATALOG_CSV.read(spark.read, land_input(spark, data_dir, "product_csv_lines"))
+    delist_products(lake.table(PRODUCT_TABLE), export)
+    return update_gold(lake).read()
+
+
 def gold_version_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the catalog changes would move Gold's rows and revenue in each category."""
     table = stored_products(Lake.scratch(spark), data_dir)

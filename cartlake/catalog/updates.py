@@ -52,3 +52,18 @@ def append_new_products(products: Table, updates: DataFrame, *, evolve_schema: b
     winners = latest_per_key(updates.where(not_null("product_id")), ["product_id"], ["updated_at", "update_id"])
     new = join_summary(winners, products.read().select("product_id").distinct(), ["product_id"], "left_anti")
     return products.append(new.drop("update_id", "batch_no", "updated_at"), evolve_schema=evolve_schema)
+
+
+def delist_products(products: Table, export: DataFrame) -> Version:
+    """Delete, as one version, all rows of the ids that a full export of the catalog no longer has.
+
+    Ids compare exactly, and rows without one stay. The export neither inserts nor updates anything. A change that is
+    merged later lists its product again.
+    """
+    listed = export.select("product_id").distinct()
+
+    def still_listed(rows: DataFrame) -> DataFrame:
+        has_id = not_null("product_id")
+        return rows.where(~has_id).unionByName(join_summary(rows.where(has_id), listed, ["product_id"], "left_semi"))
+
+    return products.delete(still_listed, reason="missing from the catalog export")

@@ -6,24 +6,29 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import astuple
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from cartlake.catalog import recovery
-from cartlake.catalog.updates import merge_batches
+from cartlake.catalog.updates import delist_products, merge_batches
 from cartlake.operators.profile import exact_profile, profile
 from cartlake.plans import bronze
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
+from cartlake.plans.csv_tables import load_csv_table
 from cartlake.plans.gold import GOLD_TABLE, update_gold
-from cartlake.plans.incremental import catch_up_from_bronze, catch_up_silver
-from cartlake.plans.refresh import refresh_layers
+from cartlake.plans.incremental import catch_up_silver
+from cartlake.plans.refresh import follow_bronze, refresh_layers
 from cartlake.plans.silver import SILVER_TABLE
+from cartlake.plans.withdrawal import withdraw_deliveries, withdraw_files
+from cartlake.propensity.backtest import BACKTEST_METRICS_TABLE, HORIZON, run_backtest
 from cartlake.propensity.dataset import training_set
 from cartlake.propensity.experiments import tune_forest
 from cartlake.propensity.jobs import score_new_rows, train_and_score
 from cartlake.propensity.metrics import evaluate
+from cartlake.quality.checked_loads import catch_up_checked
 from cartlake.quality.files import audit_files
 from cartlake.quality.reconcile import reconcile_load
 from cartlake.reports import REPORTS, run_report
@@ -31,7 +36,7 @@ from cartlake.schemas import PAYLOAD, PORTUGUESE_PAYLOAD, PRODUCT_UPDATES, RAW_E
 from cartlake.session import build_session, small_frame
 from cartlake.sources.archive import archive_lines
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV
-from cartlake.sources.files import read_csv
+from cartlake.sources.files import write_csv
 from cartlake.streaming import layers, live
 from cartlake.streaming.sink import drain, watch_parquet
 from cartlake.tables import Lake
@@ -46,15 +51,22 @@ _LOADERS = {
     "products": bronze.build_products,
     "app": bronze.load_app_events,
     "tracker": bronze.load_tracker_events,
+    "raw": lambda lake, folder: bronze.append_raw_events(lake, _read_raw_events(lake, folder)),
 }
 _PAYLOADS = {"english": PAYLOAD, "portuguese": PORTUGUESE_PAYLOAD}
 _CSV_FEEDS = {feed.name: feed for feed in (EVENT_CSV, CATALOG_CSV)}
 _STREAMS = {
     "layers": layers.start_silver_and_gold,
+    "checked-layers": layers.start_checked_layers,
     "funnel": live.start_hourly_funnel,
     "sessions": live.start_sessions,
     "monitor": live.start_load_monitor,
 }
+_WATCHERS = {"events": layers.start_bronze, "layers": layers.start_layers_from_files, "app": layers.start_scoring}
+
+
+def _read_raw_events(lake: Lake, folder: str) -> DataFrame:
+    return lake.spark.read.schema(RAW_EVENTS).parquet(folder)
 
 
 def _argument(name: str, description: str, **options: Any) -> Argument:
@@ -72,6 +84,7 @@ def _command(name: str, *arguments: Argument) -> Callable[[Command], Command]:
 _TABLE = _argument("table", "a table's name, such as gold.gold_events")
 _VERSION = _argument("--version", "a version other than the current one", type=int)
 _FOLDER = _argument("folder", "the landing folder")
+_SEPARATOR = _argument("--sep", "the separator", default=",")
 _INTO = _argument("--into", "a table to replace by the result")
 _EVERY = _argument("--every", "keep running at this interval, such as '1 minute', instead of ending when caught up")
 _RAW_EVENTS = _argument("raw_events", "a Parquet folder of raw events with their landed_at")
@@ -105,25 +118,51 @@ def _load(lake: Lake, feed: str, folder: str) -> DataFrame:
     _argument("path", "a CSV file with a header, or a folder of them"),
     _TABLE,
     _argument("schema", "the columns by position, such as 'id string, price decimal(18,2)'"),
-    _argument("--sep", "the separator", default=","),
+    _SEPARATOR,
     _argument("--quoting", "how to read quotes", choices=["raw", "rfc4180"], default="rfc4180"),
 )
 def _import(lake: Lake, path: str, table: str, schema: str, **options: Any) -> DataFrame:
     """Replace any table by the rows of CSV files."""
-    return _stored(lake, read_csv(lake.spark.read, path, schema, **options), table, source=path)
+    return load_csv_table(lake, path, table, schema, **options).read()
+
+
+@_command("export", _TABLE, _argument("folder", "a folder that doesn't exist yet"), _VERSION, _SEPARATOR)
+def _export(lake: Lake, table: str, folder: str, version: int | None, sep: str) -> DataFrame:
+    """Write a table as CSV files, and list the columns with which to import them."""
+    write_csv(lake.table(table).read(version), folder, sep)
+    return lake.table(table).describe(version)
 
 
 @_command("catch-up", _argument("raw_events", "a Parquet folder of raw events, in place of Bronze", nargs="?"), _KEYS)
 def _catch_up(lake: Lake, raw_events: str | None, keys: str | None) -> DataFrame:
     """Add Bronze's new rows, or the outstanding monthly deliveries of raw events, to Silver, and bring Gold level."""
-    silver, payload_schema = lake.table(SILVER_TABLE), _PAYLOADS.get(keys)
     if raw_events is None:
-        catch_up_from_bronze(silver, lake.table(BRONZE_TABLE), payload_schema)
-    else:
-        catch_up_silver(silver, lake.spark.read.schema(RAW_EVENTS).parquet(raw_events), payload_schema)
+        return follow_bronze(lake, _PAYLOADS.get(keys)).history()
+    catch_up_silver(lake.table(SILVER_TABLE), _read_raw_events(lake, raw_events), _PAYLOADS.get(keys))
     return update_gold(lake).history()
 
 
+@_command("checked-catch-up", _RAW_EVENTS, _KEYS)
+def _checked_catch_up(lake: Lake, raw_events: str, keys: str | None) -> DataFrame:
+    """Take the outstanding monthly deliveries of raw events to Gold, and their invalid rows to the quarantine."""
+    catch_up_checked(lake, _read_raw_events(lake, raw_events), _PAYLOADS.get(keys))
+    return _tables(lake)
+
+
+@_command(
+    "withdraw",
+    _argument("kind", "what the deliveries are", choices=["days", "files"]),
+    _argument("deliveries", "UTC landing days of raw events, such as 2025-01-31, or names of event files", nargs="+"),
+)
+def _withdraw(lake: Lake, kind: str, deliveries: list[str]) -> DataFrame:
+    """Take bad deliveries back out of Bronze, Silver and Gold."""
+    if kind == "days":
+        withdraw_deliveries(lake, [date.fromisoformat(day) for day in deliveries])
+    else:
+        withdraw_files(lake, deliveries)
+    return _tables(lake)
+
+
 @_command(
     "stream",
     _RAW_EVENTS,
@@ -133,6 +172,8 @@ def _catch_up(lake: Lake, raw_events: str | None, keys: str | None) -> DataFrame
 )
 def _stream(lake: Lake, raw_events: str, jobs: list[str], every: str | None, keys: str | None) -> DataFrame:
     """Keep tables current from raw events as they land."""
+    if {"layers", "checked-layers"} <= set(jobs):
+        raise ValueError("layers and checked-layers write the same tables; choose one")
     raw = watch_parquet(lake.spark, raw_events, RAW_EVENTS)
     streams = [_STREAMS[job](lake, raw, every, _PAYLOADS.get(keys)) for job in dict.fromkeys(jobs)]
     if "funnel" in jobs:
@@ -141,13 +182,13 @@ def _stream(lake: Lake, raw_events: str, jobs: list[str], every: str | None, key
     return _tables(lake)
 
 
-@_command("watch", _argument("feed", "the kind of files", choices=["events", "app", "updates"]), _FOLDER, _EVERY)
+@_command("watch", _argument("feed", "the kind of files", choices=[*_WATCHERS, "updates"]), _FOLDER, _EVERY)
 def _watch(lake: Lake, feed: str, folder: str, every: str | None) -> DataFrame:
-    """As files land, append event CSV to Bronze, score the app's JSON, or merge Parquet catalog changes."""
+    """As files land, take event CSV to Bronze or all layers, score the app's JSON, or merge Parquet catalog changes."""
     if feed == "updates":
         drain(layers.start_product_merge(lake, watch_parquet(lake.spark, folder, PRODUCT_UPDATES), every))
     else:
-        drain((layers.start_bronze if feed == "events" else layers.start_scoring)(lake, folder, every=every))
+        drain(_WATCHERS[feed](lake, folder, every=every))
     return _tables(lake)
 
 
@@ -155,6 +196,17 @@ def _watch(lake: Lake, feed: str, folder: str, every: str | None) -> DataFrame:
 def _merge(lake: Lake, updates: str) -> DataFrame:
     """Merge catalog changes into the product table, and bring Gold level if there is one."""
     merge_batches(lake.table(PRODUCT_TABLE), lake.spark.read.schema(PRODUCT_UPDATES).parquet(updates))
+    return _after_catalog_change(lake)
+
+
+@_command("delist", _argument("catalog", "the landing folder of a full export of the catalog"))
+def _delist(lake: Lake, catalog: str) -> DataFrame:
+    """Delete the products that the export no longer has, and bring Gold level if there is one."""
+    delist_products(lake.table(PRODUCT_TABLE), CATALOG_CSV.read(lake.spark.read, catalog))
+    return _after_catalog_change(lake)
+
+
+def _after_catalog_change(lake: Lake) -> DataFrame:
     if lake.table(GOLD_TABLE).exists():
         update_gold(lake)
     return lake.table(PRODUCT_TABLE).history()
@@ -280,6 +332,17 @@ def _train(lake: Lake, tune: bool) -> DataFrame:
     return evaluate(train_and_score(lake, labelled, gold_version=version).read())
 
 
+@_command(
+    "backtest",
+    _argument("cutoffs", "days such as 2025-02-01; the forest learns at the first", nargs="+", type=date.fromisoformat),
+    _argument("--days", "how far ahead to predict", type=int, default=HORIZON.days),
+)
+def _backtest(lake: Lake, cutoffs: list[date], days: int) -> DataFrame:
+    """Predict from the shoppers' past who buys electronics next, and show how well that does at each cutoff."""
+    run_backtest(lake, cutoffs, timedelta(days=days))
+    return lake.table(BACKTEST_METRICS_TABLE).read().orderBy("cutoff_date")
+
+
 @_command("score", _TABLE, _argument("--model-version", "a saved forest other than the latest", type=int))
 def _score(lake: Lake, table: str, model_version: int | None) -> DataFrame:
     """Score a table's rows with a saved forest and store them."""

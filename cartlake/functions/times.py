@@ -1,6 +1,6 @@
 """Event times and calendar periods, always in UTC whatever the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 from typing import Literal
 
 from pyspark.sql import Column
@@ -68,6 +68,11 @@ def time_slot(time: Column | str, width: timedelta) -> Column:
     return F.floor(F.unix_seconds(time) / width.total_seconds())
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a day starts."""
+    return datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+
+
 def utc_hour(time: Column | str) -> Column:
     """The start of a timestamp's hour."""
     return F.timestamp_micros(time_slot(time, HOUR) * micros(HOUR))

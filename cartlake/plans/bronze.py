@@ -5,6 +5,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.functions.times import utc_day
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV, LINE_COLUMNS, read_app_lines, read_tracker_lines
 from cartlake.sources.files import (
     SOURCE_URI,
@@ -27,8 +28,9 @@ APP_TABLE = "bronze.app_events"
 TRACKER_TABLE = "bronze.tracker_events"
 FILE_LEDGER_TABLE = "bronze._loaded_files"
 
-# The bookkeeping column that says which file a Bronze row came from.
+# The bookkeeping columns that say which file, or which day's delivery of raw events, a Bronze row came from.
 FILE_URI = "_file_uri"
+LANDING_DAY = "_landing_day"
 
 # New files are read in groups of this many, which bounds the list of paths in memory.
 FILES_PER_SCAN = 10_000
@@ -111,28 +113,44 @@ def load_tracker_events(lake: Lake, folder: str) -> Table:
     return _load_lines(lake, TRACKER_TABLE, read_tracker_lines(lake.spark.read, folder), folder)
 
 
-def append_new_files(lake: Lake, folder: str, quoting: Quoting | None = None) -> Table:
-    """Append to Bronze the event files that no earlier load has taken, by default with the last full load's quoting.
-
-    A run first claims the new files in a ledger under its number, then appends their rows and marks Bronze
-    with that number. If it stops in between, the next run finds the claim unmet and finishes it, so no
-    file is lost or loaded twice. Without new files nothing is written.
-    """
-    bronze, ledger = lake.table(BRONZE_TABLE), _level_ledger(lake)
-    unclaimed = list_files(lake.spark, folder)
+def claim_new_files(lake: Lake, files: DataFrame, marks: Marks | None = None, **parameters: str) -> None:
+    """Enter those of the ``list_files`` that no earlier load has taken in the ledger, under the next run's number."""
+    ledger = _level_ledger(lake)
     if ledger.exists():
-        unclaimed = unclaimed.join(ledger.read().select("path"), "path", "left_anti")
+        files = files.join(ledger.read().select("path"), "path", "left_anti")
     next_run = ledger.mark("file_run", 0) + 1
-    claim = ledger.stage(unclaimed.select("file_name", "path", F.lit(next_run).alias("run_no")).hint("rebalance"))
+    claim = ledger.stage(files.select("file_name", "path", F.lit(next_run).alias("run_no")).hint("rebalance"))
     if claim.row_count or not ledger.exists():
-        ledger.append(claim, marks={"file_run": next_run}, source=folder)
+        ledger.append(claim, marks={"file_run": next_run} | (marks or {}), **parameters)
+
 
+def load_claimed_files(lake: Lake, quoting: Quoting | None = None, **parameters: str) -> Table:
+    """Append to Bronze the files of each run that the ledger has and Bronze lacks, marking it with the run's number."""
+    bronze, ledger = lake.table(BRONZE_TABLE), lake.table(FILE_LEDGER_TABLE)
     quoting, schema = quoting or bronze.mark("quoting", "raw"), read_event_files(lake.spark.read, []).schema
-    for run_no in range(bronze.mark("file_run", 0) + 1, ledger.mark("file_run") + 1):
+    for run_no in range(bronze.mark("file_run", 0) + 1, ledger.mark("file_run", 0) + 1):
         claimed = ledger.read().where(F.col("run_no") == run_no).select("path").toLocalIterator()
         groups = batched((literal_path(row.path) for row in claimed), FILES_PER_SCAN)
         parts = [part for group in groups for part in _stage_event_files(bronze, list(group), quoting).parts]
-        bronze.append(Staged(schema, parts), marks={"file_run": run_no}, source=folder)
+        bronze.append(Staged(schema, parts), marks={"file_run": run_no}, **parameters)
+    return bronze
+
+
+def append_new_files(lake: Lake, folder: str, quoting: Quoting | None = None) -> Table:
+    """Append to Bronze the event files that no earlier load has taken, by default with the last full load's quoting.
+
+    A run first claims the new files in a ledger under its number, then appends their rows and marks Bronze
+    with that number. If it stops in between, the next run finds the claim unmet and finishes it, so no
+    file is lost or loaded twice. Without new files nothing is written.
+    """
+    claim_new_files(lake, list_files(lake.spark.read, folder), source=folder)
+    return load_claimed_files(lake, quoting, source=folder)
+
+
+def append_raw_events(lake: Lake, raw: DataFrame) -> Table:
+    """Append raw events with their ``landed_at`` to Bronze, with a folder for each day's delivery."""
+    bronze = lake.table(BRONZE_TABLE)
+    bronze.append(bronze.stage(raw.withColumn(LANDING_DAY, utc_day("landed_at")), by=LANDING_DAY))
     return bronze
 
 

@@ -69,11 +69,12 @@ def update_gold(lake: Lake) -> Table:
     """Bring Gold level with Silver and the product table, with as little writing as that takes.
 
     Silver's new rows are matched and appended, and the buckets of changed products are built anew. Only if Silver
-    was rewritten or the catalog changed its types is all of Gold rebuilt. If Gold is current, nothing is written.
+    was rewritten or the catalog changed its types is all of Gold rebuilt. If Gold is current, nothing is written;
+    compacting either table leaves it current.
     """
     gold, silver, sources = lake.table(GOLD_TABLE), lake.table(SILVER_TABLE), _sources(lake)
     built_from, marks = gold.mark("built_from"), {"built_from": sources}
-    if built_from == sources:
+    if built_from and all(lake.table(name).is_unchanged_since(version) for name, version in built_from.items()):
         return gold
     if built_from is None or PRODUCT_BUCKET not in gold.version().schema.names:
         return rebuild_gold(lake, in_buckets=True)

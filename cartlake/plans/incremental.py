@@ -6,20 +6,21 @@ same event time as its original, Silver is laid out by event day and only the de
 """
 
 from collections.abc import Iterator
-from datetime import date, datetime, time, timedelta, timezone
+from datetime import date, timedelta
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartlake.functions.quoting import csv_quote
-from cartlake.functions.times import utc_month
+from cartlake.functions.times import midnight, utc_day
 from cartlake.plans.silver import (
     EVENT_DAY,
     RECORD_KEY,
     first_arrivals,
     payload_mark,
-    payload_of,
+    payload_to_add,
     spread_payload,
     with_bookkeeping,
 )
@@ -27,6 +28,8 @@ from cartlake.session import materialize
 from cartlake.tables import Table
 from cartlake.tables.table import Marks, part_keys
 
+Period = Literal["week", "month"]
+
 
 def unseen_records(silver: Table, delivery: DataFrame) -> DataFrame:
     """The cleaned records of a delivery that the table doesn't hold yet, with their bookkeeping columns."""
@@ -47,10 +50,10 @@ def add_delivery(
 ) -> int:
     """Append a delivery's unseen records as one version, and return how many there were.
 
-    Payloads are read as the table's earlier ones were, unless a ``payload_schema`` is given. A delivery that
-    brings neither records nor new marks adds no version.
+    The first delivery may declare a ``payload_schema``, which then holds for all; see ``payload_to_add``. A delivery
+    that brings neither records nor new marks adds no version.
     """
-    schema, marks = payload_schema or payload_of(silver), marks or {}
+    schema, marks = payload_to_add(silver, payload_schema), marks or {}
     rows = spread_payload(unseen_records(silver, delivery), schema)
     staged = silver.stage(rows.hint("rebalance", EVENT_DAY), by=EVENT_DAY)
     if staged.row_count or not silver.exists() or any(silver.mark(name) != marks[name] for name in marks):
@@ -58,48 +61,57 @@ def add_delivery(
     return staged.row_count
 
 
-def monthly_deliveries(raw: DataFrame, since: str | None = None) -> Iterator[tuple[str, DataFrame]]:
-    """Each month of ``landed_at`` that has rows, oldest first: the ISO date of its first day, and its rows."""
-    landed_at = F.col("landed_at")
-
-    def midnight(day: date) -> datetime:
-        return datetime.combine(day, time(), timezone.utc)
+def deliveries(raw: DataFrame, since: str | None = None, period: Period = "month") -> Iterator[tuple[str, DataFrame]]:
+    """Each UTC month or week of ``landed_at`` that has rows, oldest first: the ISO date of its first day, and its rows.
 
+    Weeks start on Monday.
+    """
+    if period not in ("week", "month"):
+        raise ValueError(f"period must be 'week' or 'month', not {period!r}")
+    landed_at = F.col("landed_at")
     if since:
         raw = raw.where(landed_at >= midnight(date.fromisoformat(since)))
-    for (month,) in sorted(raw.select(utc_month(landed_at)).distinct().collect()):
-        following = (month + timedelta(days=31)).replace(day=1)
-        yield month.isoformat(), raw.where((landed_at >= midnight(month)) & (landed_at < midnight(following)))
+    for (first,) in sorted(raw.select(F.trunc(utc_day(landed_at), period)).distinct().collect()):
+        following = first + timedelta(weeks=1) if period == "week" else (first + timedelta(days=31)).replace(day=1)
+        yield first.isoformat(), raw.where((landed_at >= midnight(first)) & (landed_at < midnight(following)))
 
 
-def load_deliveries(silver: Table, raw: DataFrame, payload_schema: StructType | None = None) -> Iterator[str]:
-    """Add raw events to Silver month by month, yielding each month once it is committed.
+def load_deliveries(
+    silver: Table, raw: DataFrame, payload_schema: StructType | None = None, period: Period = "month"
+) -> Iterator[str]:
+    """Add raw events to Silver period by period, yielding each period's first day once it is committed.
 
-    The month is marked in the same commit as its rows. A later call starts at the marked month, in which
+    The period is marked in the same commit as its rows. A later call starts at the marked one, in which
     more may have landed since, and doesn't read the earlier ones.
     """
-    for month, delivery in monthly_deliveries(raw, since=silver.mark("delivery")):
-        add_delivery(silver, delivery, {"delivery": month}, payload_schema)
-        yield month
+    for first_day, delivery in deliveries(raw, silver.mark("delivery"), period):
+        add_delivery(silver, delivery, {"delivery": first_day}, payload_schema)
+        yield first_day
 
 
-def catch_up_silver(silver: Table, raw: DataFrame, payload_schema: StructType | None = None) -> list[str]:
-    """Load all outstanding deliveries and return their months. The table exists afterwards, if only empty."""
-    months = list(load_deliveries(silver, raw, payload_schema))
+def catch_up_silver(
+    silver: Table, raw: DataFrame, payload_schema: StructType | None = None, period: Period = "month"
+) -> list[str]:
+    """Load all outstanding deliveries and return their first days. The table exists afterwards, if only empty."""
+    first_days = list(load_deliveries(silver, raw, payload_schema, period))
     if not silver.exists():
         add_delivery(silver, raw, payload_schema=payload_schema)
-    return months
+    return first_days
 
 
 def catch_up_from_bronze(silver: Table, bronze: Table, payload_schema: StructType | None = None) -> int:
     """Add the unseen records of the rows that Bronze has gained since Silver last read it, and return their number.
 
-    They count as landed when Bronze was last written. If Bronze was rewritten meanwhile, all its rows are compared.
+    Rows from files count as landed when Bronze was last written. If Bronze was rewritten meanwhile, all its rows are
+    compared.
     """
     seen, latest = silver.mark("bronze_version"), bronze.version()
+    if seen == latest.version_no and payload_schema is None:
+        return 0
     added = None if seen is None else bronze.read_added(seen, latest.version_no)
     rows = bronze.read(latest.version_no) if added is None else added
-    rows = rows.withColumn("landed_at", F.lit(latest.committed_at))
+    if "landed_at" not in rows.columns:
+        rows = rows.withColumn("landed_at", F.lit(latest.committed_at))
     if bronze.mark("quoting") == "rfc4180":
         rows = rows.withColumn("payload", csv_quote(F.col("payload")))
     return add_delivery(silver, rows, {"bronze_version": latest.version_no}, payload_schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlake.operators.rows import deduplicate
 from cartlake.plans import bronze
 from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE
-from cartlake.plans.gold import DETAILS_TABLE, GOLD_TABLE, build_event_details, build_gold, rebuild_gold
+from cartlake.plans.gold import DETAILS_TABLE, GOLD_TABLE, build_event_details, build_gold, rebuild_gold, update_gold
 from cartlake.plans.incremental import catch_up_silver
 from cartlake.plans.refresh import refresh_layers
 from cartlake.plans.silver import FIRST_LANDED_AT, SILVER_TABLE, build_silver
@@ -142,6 +142,27 @@ def silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(bookkeeping=True).select(*SILVER_COLUMNS, F.col(FIRST_LANDED_AT).alias("first_landed_at"))
 
 
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver after its weekly appends were compacted, with its files before and after and Gold's number of versions.
+
+    The routine jobs then run again. Gold is still current, and the last week, which is read once more, adds nothing.
+    """
+    lake, raw = Lake.scratch(spark), read_raw_events(spark, data_dir)
+    silver = lake.table(SILVER_TABLE)
+    lake.table(PRODUCT_TABLE).replace(read_input(spark, data_dir, "products"), source="products")
+    catch_up_silver(silver, raw, period="week")
+    rebuild_gold(lake)
+    compacted = silver.compact().version_no
+    gold = update_gold(lake)
+    catch_up_silver(silver, raw, period="week")
+    figures = {
+        "files_before": silver.file_count(compacted - 1),
+        "files_after": silver.file_count(compacted),
+        "gold_versions": gold.version_count(),
+    }
+    return silver.read().withColumns({name: F.lit(value).cast("bigint") for name, value in figures.items()})
+
+
 def gold_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored Gold: each clean event with its product's category and price."""
     return rebuild_gold(lake_with_silver(spark, data_dir)).read()

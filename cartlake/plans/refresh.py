@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.sql.types import StructType
 
 from cartlake.functions.times import OnError
-from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE, build_bronze, build_products
-from cartlake.plans.gold import GOLD_TABLE, rebuild_gold
+from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE, append_new_files, build_bronze, build_products
+from cartlake.plans.gold import GOLD_TABLE, rebuild_gold, update_gold
+from cartlake.plans.incremental import catch_up_from_bronze
 from cartlake.plans.silver import (
     SILVER_TABLE,
     distinct_records,
@@ -22,7 +23,7 @@ from cartlake.plans.silver import (
 from cartlake.schemas import json_keys
 from cartlake.session import run_together
 from cartlake.sources.files import Quoting, fingerprint
-from cartlake.tables import Lake
+from cartlake.tables import Lake, Table
 from cartlake.tables.table import Marks
 
 log = logging.getLogger(__name__)
@@ -89,3 +90,18 @@ def refresh_layers(
     silver = step(SILVER_TABLE, write_silver, bronze=bronze.version_no, keys=keys, on_error=on_error)
     gold = step(GOLD_TABLE, partial(rebuild_gold, lake))
     return [bronze, products, silver, gold]
+
+
+def follow_bronze(lake: Lake, payload_schema: StructType | None = None) -> Table:
+    """Carry the rows that Bronze has gained through Silver into Gold, which is returned.
+
+    Each layer notes how far it has read the one below, so a call after a stop finishes what was left.
+    """
+    catch_up_from_bronze(lake.table(SILVER_TABLE), lake.table(BRONZE_TABLE), payload_schema)
+    return update_gold(lake)
+
+
+def catch_up_layers(lake: Lake, events_folder: str) -> Table:
+    """Take the event files that no load has taken yet to Gold, which is returned. Without any, nothing is written."""
+    append_new_files(lake, events_folder)
+    return follow_bronze(lake)

@@ -12,9 +12,9 @@ from cartlake.functions.json_text import parse_payload
 from cartlake.functions.quoting import clean_payload
 from cartlake.functions.times import DAY, OnError, time_slot, to_event_time
 from cartlake.operators.rows import compute_once, deduplicate, flatten_struct
-from cartlake.schemas import BRONZE_EVENTS, PAYLOAD
+from cartlake.schemas import BRONZE_EVENTS, PAYLOAD, json_keys
 from cartlake.sources.files import Quoting, check_quoting
-from cartlake.tables import Table
+from cartlake.tables import SchemaMismatchError, Table
 from cartlake.tables.table import Marks
 
 SILVER_TABLE = "silver.silver_events"
@@ -77,6 +77,19 @@ def payload_of(silver: Table) -> StructType:
     return StructType.fromJson(silver.mark("payload", PAYLOAD.jsonValue()))
 
 
+def payload_to_add(silver: Table, declared: StructType | None = None) -> StructType:
+    """The payload schema for rows that are added to a table: its own, unless the load declares one.
+
+    Other keys than the table's are refused, since they would silently fill its columns with nulls. Only a load
+    that replaces all rows may change them.
+    """
+    stored = payload_of(silver)
+    if declared and silver.mark("payload") and json_keys(declared) != json_keys(stored):
+        known, given = (list(json_keys(schema).values()) for schema in (stored, declared))
+        raise SchemaMismatchError(f"{silver.name} is loaded with the payload keys {known}, not {given}")
+    return declared or stored
+
+
 def with_parsed_payload(records: DataFrame, schema: StructType = PAYLOAD, name: str = "payload") -> DataFrame:
     """Parse the cleaned ``payload`` into a struct column, which is null for anything but a JSON object."""
     return compute_once(records, name, parse_payload(F.col("payload"), schema))

@@ -1,11 +1,15 @@
 """The propensity jobs, ready to run over a data folder. Each starts from the raw events, in a scratch lake."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.catalog.queries import stored_products
 from cartlake.plans.gold import GOLD_TABLE
 from cartlake.plans.queries import gold_rows, refreshed_lake, silver_rows
-from cartlake.propensity import baselines, diagnostics, experiments, features, metrics, targeting
+from cartlake.plans.silver import FIRST_LANDED_AT, SILVER_TABLE, first_arrivals, spread_payload
+from cartlake.propensity import backtest, baselines, diagnostics, experiments, features, metrics, targeting
 from cartlake.propensity.dataset import TRAINING_TABLE, held_out_rows, train_rows, training_set
 from cartlake.propensity.jobs import score_new_rows, train_and_score
 from cartlake.propensity.models import (
@@ -17,9 +21,13 @@ from cartlake.propensity.models import (
     score,
     with_prediction,
 )
+from cartlake.schemas import PAYLOAD, subset
 from cartlake.session import materialize, run_together
+from cartlake.sources.inputs import read_raw_events
 from cartlake.tables import Lake
 
+BACKTEST_CUTOFFS = [date(2025, 2, 1), date(2025, 3, 1)]
+
 
 def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_set(gold_rows(spark, data_dir))
@@ -125,6 +133,18 @@ def propensity_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_new_rows(trained, landed.table(GOLD_TABLE).read()).read()
 
 
+def propensity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shopper's past at two cutoffs, whether they bought electronics in the next four weeks, and their score.
+
+    The forest learns at the first cutoff only, so the second tests it.
+    """
+    lake, fields = Lake.scratch(spark), subset(PAYLOAD, "product_id", *backtest.MEANS.values())
+    records = first_arrivals(read_raw_events(spark, data_dir)).withColumnRenamed("landed_at", FIRST_LANDED_AT)
+    lake.table(SILVER_TABLE).replace(spread_payload(records, fields), source="raw_events")
+    stored_products(lake, data_dir)
+    return backtest.run_backtest(lake, BACKTEST_CUTOFFS).read()
+
+
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact classifier metrics of a scorer that knows only the purchase rate per device and NPS score."""
     return baselines.segment_rate_metrics(_labelled_rows(spark, data_dir))

@@ -1,6 +1,7 @@
 """Two stricter ways to build Silver: turn away bad records, or turn away whole bad deliveries."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +100,12 @@ def check_deliveries(raw: DataFrame) -> DataFrame:
     return days.withColumn("status", F.when(F.col("bad_time_rows") > 0, "refused").otherwise("loaded"))
 
 
+def refused_days(raw: DataFrame) -> list[date]:
+    """The landing days that ``check_deliveries`` refuses, in order."""
+    refused = check_deliveries(raw).where(F.col("status") == "refused")
+    return sorted(day for (day,) in refused.select("landing_day").collect())
+
+
 def load_sound_deliveries(lake: Lake, raw: DataFrame, payload_schema: StructType | None = None) -> DataFrame:
     """Replace Silver by the records of the deliveries that pass ``check_deliveries``, which is stored too.
 

@@ -4,8 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.catalog.queries import stored_products
+from cartlake.plans.bronze import append_raw_events
 from cartlake.plans.queries import silver_rows
+from cartlake.plans.refresh import follow_bronze
 from cartlake.plans.silver import build_silver, clean_records
+from cartlake.plans.withdrawal import withdraw_deliveries
 from cartlake.quality import files, gates, payloads, reconcile, repairs
 from cartlake.session import run_together
 from cartlake.sources.feeds import CATALOG_CSV, EVENT_CSV, read_app_lines, read_tracker_lines, records_of
@@ -40,6 +44,15 @@ def silver_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("offending_time")
 
 
+def delivery_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after all raw events were loaded, and each day's delivery with an unreadable time was taken out again."""
+    lake = Lake.scratch(spark)
+    stored_products(lake, data_dir)
+    bronze = append_raw_events(lake, read_raw_events(spark, data_dir))
+    follow_bronze(lake)
+    return withdraw_deliveries(lake, gates.refused_days(bronze.read())).read()
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that accounts for every row dropped, lost or multiplied from Bronze to Gold."""
     raw, products = (read_input(spark, data_dir, name) for name in ("raw_events", "products"))

@@ -1,4 +1,4 @@
-"""Readers for landed CSV, JSON-lines and log files, always with a declared schema.
+"""Readers for landed CSV, JSON-lines and log files, always with a declared schema, and a writer for CSV.
 
 Each takes ``spark.read`` or ``spark.readStream``, so batch loads and streams parse alike. A path may be a
 file or a folder, which is searched recursively; batch readers also take a list of paths.
@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, IntegralType, StructType, TimestampType
 from cartlake.functions.json_text import parse_object
 from cartlake.functions.quoting import QUOTE, is_blank
 from cartlake.functions.times import to_event_time
-from cartlake.operators.rows import compute_once
+from cartlake.operators.rows import column, compute_once
 
 Reader = DataFrameReader | DataStreamReader
 Paths = str | list[str]
@@ -26,6 +26,8 @@ Quoting = Literal["raw", "rfc4180"]
 
 SOURCE_URI = "_metadata.file_path"
 
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 _ESCAPE_CHARACTERS = {"raw": "\\", "rfc4180": QUOTE}
 
 # The CSV parser fails a whole job for a line with more fields than it has room for, so a guard cuts lines to these.
@@ -65,18 +67,19 @@ def source_file(uri: str = SOURCE_URI) -> Column:
     return _percent_decoded(name)
 
 
-def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def _listing(reader: Reader, folder: str) -> DataFrame:
+    return reader.format("binaryFile").schema(_LISTING).option("recursiveFileLookup", True).load(folder)
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
+def list_files(reader: Reader, folder: str) -> DataFrame:
     """The ``file_name`` and ``path`` of each non-empty file below a folder. No content is read."""
-    return _listing(spark, folder).select(source_file().alias("file_name"), source_path().alias("path"))
+    return _listing(reader, folder).select(source_file().alias("file_name"), source_path().alias("path"))
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
     """A value that changes whenever a file below the folder comes, goes, or changes its length or modification time."""
-    return str(_listing(spark, folder).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+    files = _listing(spark.read, folder)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
 
 def read_csv(
@@ -99,7 +102,8 @@ def read_csv(
     """
     check_quoting(quoting)
     reader = reader.options(header=True, recursiveFileLookup=True)
-    options = {"sep": sep, "escape": _ESCAPE_CHARACTERS[quoting]}
+    # The escape character escapes itself. Left to its default, the parser would give that role to NUL.
+    options = {"sep": sep} | dict.fromkeys(["escape", "charToEscapeQuoteEscaping"], _ESCAPE_CHARACTERS[quoting])
     if not guarded:
         return reader.schema(schema).options(**options).csv(path).withColumns(about_file)
     # With a separator that no line can hold, the reader gives whole lines and still skips each file's header.
@@ -122,6 +126,25 @@ def guarded_if_need_be[Result](load: Callable[[bool], Result]) -> Result:
         return load(True)
 
 
+def write_csv(rows: DataFrame, folder: str, sep: str = ",", rows_per_file: int = 0) -> None:
+    """Write rows to a new folder as UTF-8 CSV files, each with a header, that ``read_csv`` reads as "rfc4180".
+
+    Line breaks in texts become spaces, so that readers can split the files, and empty texts read back as null. All
+    other values survive, with their padding and microseconds. ``rows_per_file`` bounds a file's length unless it is 0.
+    """
+    texts = {name: F.translate(column(name), "\r\n", "  ") for name, data_type in rows.dtypes if data_type == "string"}
+    rows.withColumns(texts).write.options(
+        maxRecordsPerFile=rows_per_file,
+        header=True,
+        sep=sep,
+        escape=QUOTE,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    ).csv(folder)
+
+
 def _read_lines(reader: Reader, path: Paths) -> DataFrame:
     lines = reader.option("recursiveFileLookup", True).text(path).where(~is_blank(F.col("value")))
     return lines.select(source_file().alias("file_name"), F.col("value").alias("line_text"))

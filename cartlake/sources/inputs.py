@@ -1,6 +1,6 @@
 """A data folder: the shop's raw inputs, each in ``<name>.parquet``. The ready-made queries start here."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,9 +46,11 @@ def land_input(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
-def deliver_files(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
-    """Like ``land_input``, but in two deliveries of whole files. Yields the landing folder after each."""
+def deliver_files(
+    spark: SparkSession, data_dir: str, name: str, cut: Callable[[DataFrame], list[DataFrame]] = file_halves
+) -> Iterator[str]:
+    """Like ``land_input``, but in the deliveries that ``cut`` makes. Yields the landing folder after each."""
     folder = work_folder(spark, "landing")
-    for delivery in file_halves(read_input(spark, data_dir, name)):
+    for delivery in cut(read_input(spark, data_dir, name)):
         lay_out(delivery, folder, _HEADERS.get(name))
         yield folder

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import join_summary
 from cartlake.operators.ordered import with_position
 
 
@@ -30,3 +31,10 @@ def file_halves(lines: DataFrame) -> list[DataFrame]:
     names, count = with_position(lines.select("file_name").distinct(), ["file_name"], "position")
     middle = names.where(F.col("position") == (count - 1) // 2).agg(F.max("file_name")).first()[0]
     return [lines.where(F.col("file_name") <= middle), lines.where(F.col("file_name") > middle)]
+
+
+def dealt_files(lines: DataFrame, count: int = 3) -> list[DataFrame]:
+    """Archived lines in ``count`` deliveries of whole files, dealt out in turn in the order of their names."""
+    names, _ = with_position(lines.select("file_name").distinct(), ["file_name"], "position")
+    hands = [names.where(F.col("position") % count == turn) for turn in range(count)]
+    return [join_summary(lines, hand, ["file_name"], "left_semi") for hand in hands]

@@ -7,13 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cartlake.catalog.updates import merge_updates
-from cartlake.plans.bronze import BRONZE_TABLE, PRODUCT_TABLE, append_unless_loaded, read_event_files
+from cartlake.plans.bronze import (
+    BRONZE_TABLE,
+    FILE_LEDGER_TABLE,
+    PRODUCT_TABLE,
+    append_unless_loaded,
+    claim_new_files,
+    load_claimed_files,
+    read_event_files,
+)
 from cartlake.plans.gold import update_gold
 from cartlake.plans.incremental import add_delivery
-from cartlake.plans.silver import SILVER_TABLE
+from cartlake.plans.refresh import follow_bronze
+from cartlake.plans.silver import SILVER_TABLE, payload_to_add
 from cartlake.propensity.models import load_model, score
+from cartlake.quality.checked_loads import add_checked_delivery
 from cartlake.sources.feeds import read_app_lines, records_of
-from cartlake.sources.files import Quoting
+from cartlake.sources.files import Quoting, list_files
 from cartlake.streaming.sink import append_to_table, feed_table
 from cartlake.tables import Lake
 
@@ -28,6 +38,21 @@ def start_bronze(lake: Lake, folder: str, quoting: Quoting | None = None, every:
     return feed_table(lake, rows, bronze, partial(append_unless_loaded, lake), every=every)
 
 
+def start_layers_from_files(lake: Lake, folder: str, every: str | None = None) -> StreamingQuery:
+    """Take each event CSV file that lands in a folder through Bronze and Silver to Gold, carrying on from other loads.
+
+    The stream is one of file names, so the files that a full or incremental load has taken are never opened again.
+    """
+
+    def carry_on() -> None:
+        load_claimed_files(lake, source=folder).compact_small_parts()
+        follow_bronze(lake)
+        lake.table(SILVER_TABLE).compact_small_parts()
+
+    files, claim = list_files(lake.spark.readStream, folder), partial(claim_new_files, lake, source=folder)
+    return feed_table(lake, files, lake.table(FILE_LEDGER_TABLE), claim, every=every, then=carry_on)
+
+
 def start_silver(
     lake: Lake, raw: DataFrame, every: str | None = None, payload_schema: StructType | None = None
 ) -> StreamingQuery:
@@ -37,7 +62,8 @@ def start_silver(
     the state of a streaming deduplication. Silver's own digests serve as that memory instead.
     """
     silver = lake.table(SILVER_TABLE)
-    return feed_table(lake, raw, silver, partial(add_delivery, silver, payload_schema=payload_schema), every=every)
+    commit = partial(add_delivery, silver, payload_schema=payload_to_add(silver, payload_schema))
+    return feed_table(lake, raw, silver, commit, every=every)
 
 
 def start_silver_and_gold(
@@ -48,7 +74,16 @@ def start_silver_and_gold(
     Gold follows Silver's versions rather than the stream, so a stop between the two writes loses nothing.
     """
     silver = lake.table(SILVER_TABLE)
-    commit = partial(add_delivery, silver, payload_schema=payload_schema)
+    commit = partial(add_delivery, silver, payload_schema=payload_to_add(silver, payload_schema))
+    return feed_table(lake, raw, silver, commit, every=every, then=partial(update_gold, lake))
+
+
+def start_checked_layers(
+    lake: Lake, raw: DataFrame, every: str | None = None, payload_schema: StructType | None = None
+) -> StreamingQuery:
+    """Like ``start_silver_and_gold``, but invalid rows go to the quarantine instead of Silver."""
+    silver = lake.table(SILVER_TABLE)
+    commit = partial(add_checked_delivery, lake, payload_schema=payload_to_add(silver, payload_schema))
     return feed_table(lake, raw, silver, commit, every=every, then=partial(update_gold, lake))
 
 

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 
 from cartlake.catalog.queries import stored_products
 from cartlake.catalog.updates import UPDATE_ID
+from cartlake.operators.rows import union_all
 from cartlake.plans.bronze import BRONZE_TABLE, FILE_URI
 from cartlake.plans.gold import GOLD_TABLE
+from cartlake.plans.refresh import catch_up_layers, refresh_layers
 from cartlake.plans.silver import SILVER_TABLE
 from cartlake.propensity.queries import lake_with_forest
 from cartlake.schemas import PRODUCTS
 from cartlake.session import work_folder
 from cartlake.sources.files import source_file
-from cartlake.sources.inputs import deliver_files, read_input
-from cartlake.sources.portions import portions_by
+from cartlake.sources.inputs import deliver_files, land_input, read_input
+from cartlake.sources.portions import dealt_files, portions_by
 from cartlake.streaming import layers, live
 from cartlake.streaming.sink import drain, watch_parquet
 from cartlake.tables import Lake
@@ -27,7 +29,7 @@ from cartlake.tables import Lake
 MIN_FILE_ROWS = 10_000
 
 
-def _deliver_rows(rows: DataFrame, order: str) -> Iterator[DataFrame]:
+def deliver_rows(rows: DataFrame, order: str) -> Iterator[DataFrame]:
     """Add one portion after another to a new folder, yielding the stream that watches it after each."""
     folder = work_folder(rows.sparkSession, "landing")
     portions = portions_by(rows, order)
@@ -39,7 +41,7 @@ def _deliver_rows(rows: DataFrame, order: str) -> Iterator[DataFrame]:
 
 
 def _deliver_raw_events(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    return _deliver_rows(read_input(spark, data_dir, "raw_events"), "landed_at")
+    return deliver_rows(read_input(spark, data_dir, "raw_events"), "landed_at")
 
 
 def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +52,27 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.table(BRONZE_TABLE).read(bookkeeping=True).withColumn("file_name", source_file(FILE_URI)).drop(FILE_URI)
 
 
+def medallion_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after each ``run_no`` on one set of layers: a full load, an incremental load and a stream.
+
+    Each run finds another third of the event files in the landing folder, and knows only what the lake has stored.
+    """
+    lake, catalog = Lake.scratch(spark), land_input(spark, data_dir, "product_csv_lines")
+    runs = [
+        lambda folder: refresh_layers(lake, folder, catalog),
+        lambda folder: catch_up_layers(lake, folder),
+        lambda folder: drain(layers.start_layers_from_files(lake, folder)),
+    ]
+    gold, versions = lake.table(GOLD_TABLE), []
+    for run, folder in zip(runs, deliver_files(spark, data_dir, "event_csv_lines", dealt_files), strict=True):
+        run(folder)
+        versions.append(gold.version().version_no)
+    # A further run finds no new files, so the last version must stay the current one.
+    versions[-1] = catch_up_layers(lake, folder).version().version_no
+    numbered = enumerate(versions, start=1)
+    return union_all(gold.read(version).select(F.lit(run_no).alias("run_no"), "*") for run_no, version in numbered)
+
+
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as a stream of raw events leaves it: the same rows as a full build."""
     lake = Lake.scratch(spark)
@@ -71,7 +94,7 @@ def stream_product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after a stream of catalog changes, with the ``update_id`` that wrote each row."""
     lake = Lake.scratch(spark)
     products = stored_products(lake, data_dir)
-    for updates in _deliver_rows(read_input(spark, data_dir, "product_updates"), "update_id"):
+    for updates in deliver_rows(read_input(spark, data_dir, "product_updates"), "update_id"):
         drain(layers.start_product_merge(lake, updates))
     return products.read(bookkeeping=True).select(*PRODUCTS.names, F.col(UPDATE_ID).alias("update_id"))
 

@@ -13,7 +13,7 @@ import json
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from itertools import pairwise
@@ -74,10 +74,11 @@ class Staged:
 
 def part_keys(rows: DataFrame, layout: str) -> set[str]:
     """The keys of the parts in which these rows belong, by a column of few values, such as days or buckets."""
-    return {key for (key,) in rows.select(_key_of(layout)).distinct().collect()}
+    return {key for (key,) in rows.select(key_of(layout)).distinct().collect()}
 
 
-def _key_of(layout: str) -> Column:
+def key_of(layout: str) -> Column:
+    """The key of the part in which a row belongs."""
     return F.coalesce(F.col(layout).cast("string"), F.lit("null"))
 
 
@@ -152,6 +153,15 @@ class Table:
             added += later.parts[len(earlier.parts) :]
         return self._scan(added, last.schema if bookkeeping else last.public_schema)
 
+    def is_unchanged_since(self, version: int) -> bool:
+        """Whether every write after this version was a compaction, so that the table still holds the same rows."""
+        return all(self.version(no).operation == "compact" for no in range(version + 1, self.version_count()))
+
+    def file_count(self, version: int | None = None) -> int:
+        """The number of data files that make up a version. None of them is opened."""
+        folders = self._paths(self.version(version).parts)
+        return self.spark.read.format("binaryFile").load(folders).count() if folders else 0
+
     def history(self) -> DataFrame:
         """One row per successful write, newest first: when, by whom, what, and the rows it left."""
         self.version()
@@ -182,7 +192,7 @@ class Table:
         if by is None:
             rows.write.parquet(path)
             return Staged(rows.schema, self._parts_in(folder, rows))
-        rows.withColumn("part_key", _key_of(by)).write.partitionBy("part_key").parquet(path)
+        rows.withColumn("part_key", key_of(by)).write.partitionBy("part_key").parquet(path)
         counts = self.spark.read.schema("part_key string").parquet(path).groupBy("part_key").count().collect()
         parts = [Part(f"{folder}/part_key={key}", count, rows.columns, key) for key, count in sorted(counts)]
         return Staged(rows.schema, parts, by)
@@ -252,6 +262,23 @@ class Table:
         merged = upsert_rows(self.read(bookkeeping=True), source, keys)
         return self.replace(merged, operation="merge", keys=list(keys))
 
+    def delete(
+        self, survivors: Callable[[DataFrame], DataFrame], within: dict[str, set[str]] | None = None, **parameters: Any
+    ) -> Version:
+        """Keep only the rows that ``survivors`` returns of those it is given, bookkeeping included, as one version.
+
+        ``within`` gives a column with the keys outside which no row goes. If the table is laid out by that column,
+        the other parts are neither read nor rewritten.
+        """
+        base = self.version()
+        keys = (within or {}).get(base.layout)
+        touched, spared = [], []
+        for part in base.parts:
+            (touched if keys is None or part.key is None or part.key in keys else spared).append(part)
+        staged = self.stage(survivors(self._scan(touched, base.schema)), base.layout)
+        require_columns(staged.schema, base.schema, self.name)
+        return self._commit(base, "delete", Staged(base.schema, spared + staged.parts, base.layout), None, parameters)
+
     def restore(self, version: int) -> Version:
         """Bring back the rows, schema and marks of an earlier version, as a new version."""
         old = self.version(version)
@@ -260,9 +287,12 @@ class Table:
         return self._commit(base, "restore", content, None, {"version": version}, version)
 
     def compact(self) -> Version:
-        """Rewrite the small files of many appends as few well-sized ones. The rows stay the same."""
+        """Rewrite the small files of many appends as few well-sized ones. The rows stay the same.
+
+        Parts that are full are left as they are, so the cost follows what was appended, not the table's size.
+        """
         base = self.version()
-        return self._rewrite(base, base.parts, base.layout)
+        return self._rewrite(base, [part for part in base.parts if part.row_count < FULL_PART_ROWS], base.layout)
 
     def compact_small_parts(self) -> None:
         """Merge the small parts that have piled up, if any. The rows stay the same.
@@ -310,7 +340,10 @@ class Table:
     def _scan(self, parts: list[Part], schema: StructType) -> DataFrame:
         if not parts:
             return self.spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        return self.spark.read.schema(schema).parquet(*[f"{self._root.path}/{p.folder}" for p in parts])
+        return self.spark.read.schema(schema).parquet(*self._paths(parts))
+
+    def _paths(self, parts: list[Part]) -> list[str]:
+        return [f"{self._root.path}/{part.folder}" for part in parts]
 
     def _widen(self, stored: StructType, batch: StructType, evolve_schema: bool) -> StructType:
         require_columns(batch, StructType([f for f in stored if f.name in batch.names]), self.name)

@@ -111,3 +111,22 @@ def test_any_csv_goes_into_any_table_and_sql_reads_its_versions(run, tmp_path):
 
 def test_a_missing_folder_is_reported_in_one_line(run, tmp_path, catalog):
     assert run("refresh", str(tmp_path / "nowhere"), catalog, status=1).strip().splitlines()[-1].startswith("cartlake:")
+
+
+def test_taking_files_and_products_back_out(run, tmp_path, catalog):
+    def land(name):
+        line = f"{name};ana;{PURCHASE};2025-01-10;{payload(product_id='tv')}"
+        return write_lines(tmp_path / "events" / name, [EVENT_CSV.header, line])
+
+    def gold_rows(tables):
+        return {table["table"]: table["row_count"] for table in tables}["gold.gold_events"]
+
+    run("refresh", land("good.csv"), catalog)
+    assert gold_rows(run("watch", "layers", land("bad.csv"))) == "2"
+    assert "landed_at is missing" in run("withdraw", "days", "2025-01-10", status=1)
+    assert gold_rows(run("withdraw", "files", "bad.csv")) == "1"
+    assert run("backtest", "2025-02-01")[0]["row_count"] == "1"
+    run("delist", write_lines(tmp_path / "export" / "1.csv", [CATALOG_CSV.header, "radio,Rádio,Casa,5"]))
+    assert gold_rows(run("tables")) == "0"
+    assert len(run("export", "bronze.product_dimension", str(tmp_path / "saved"), "--version", "0")) == 4
+    assert run("import", str(tmp_path / "saved"), "default.saved", "id string") == [{"id": "tv"}]

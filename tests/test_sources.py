@@ -55,7 +55,7 @@ def test_lines_survive_the_round_trip_through_pieces_and_blocks(spark, tmp_path,
     lay_out(frame(spark, reversed(lines), FILE_LINES), folder, lines_per_piece=50)
     configure({"spark.sql.files.maxPartitionBytes": "150"})
     assert_rows(archive_lines(spark, folder), lines)
-    assert_rows(list_files(spark, folder).groupBy("file_name").count(), [(name, 3) for name in names])
+    assert_rows(list_files(spark.read, folder).groupBy("file_name").count(), [(name, 3) for name in names])
 
 
 def test_a_csv_file_in_pieces_loses_only_its_own_header(spark, tmp_path):
