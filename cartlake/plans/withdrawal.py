@@ -37,17 +37,20 @@ def withdraw_files(lake: Lake, file_names: Collection[str]) -> Table:
     """Withdraw the rows of these event files, and return Gold. Only a full refresh would load them again."""
     require_columns(lake.table(BRONZE_TABLE).version().schema, {FILE_URI: "string"}, BRONZE_TABLE)
     names = sorted(file_names)
-    return _withdraw(lake, source_file(FILE_URI).isin(names), None, file_names=names)
+    return _withdraw(lake, source_file(FILE_URI).isin(names), {}, file_names=names)
 
 
-def _withdraw(lake: Lake, condition: Column, within: dict[str, set[str]] | None, **parameters: Any) -> Table:
+def _withdraw(lake: Lake, condition: Column, within: dict[str, set[str]], **parameters: Any) -> Table:
     bronze, silver = lake.table(BRONZE_TABLE), lake.table(SILVER_TABLE)
     require_columns(silver.version().schema, {RECORD_KEY: "binary"}, silver.name)
     is_withdrawn = condition.eqNullSafe(True)
-    rows = bronze.read(bookkeeping=True).withColumn("is_withdrawn", is_withdrawn)
-    copies = with_bookkeeping(clean_records(rows, bronze.mark("quoting", "raw")))
-    event_days = part_keys(copies.where("is_withdrawn"), EVENT_DAY)
-    fates = materialize(_fates(copies.where(key_of(EVENT_DAY).isin(sorted(event_days)))))
+
+    def copies(keys: set[str] | None = None) -> DataFrame:
+        rows = bronze.read(bookkeeping=True, keys=keys).withColumn("is_withdrawn", is_withdrawn)
+        return with_bookkeeping(clean_records(rows, bronze.mark("quoting", "raw")))
+
+    event_days = part_keys(copies(within.get(bronze.version().layout)).where("is_withdrawn"), EVENT_DAY)
+    fates = materialize(_fates(copies().where(key_of(EVENT_DAY).isin(sorted(event_days)))))
 
     silver.delete(lambda records: _survivors(records, fates), {EVENT_DAY: event_days}, **parameters)
     gold = update_gold(lake)
