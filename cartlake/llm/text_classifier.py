@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.llm.arrays import bounds_of, joined_bytes, portions, split_bytes, starts_run, to_numpy, unpack
+from cartlake.llm.frames import store
+from cartlake.llm.jaccard_join import similarity_classes
 from cartlake.llm.words import word_hashes
 
 MAX_TRAINING_ROWS = 10_000
 
 _WORD_BITS = 24
-_MODEL_WORDS = 256
 _RIDGE = 0.05
+_BROADCAST_IDS = 2**21
 _PORTION_BYTES = 2 * 2**20
 
 # The classes of bytes whose shares describe a text. All others, those of non-ASCII characters too, are letters.
@@ -63,6 +65,24 @@ def _described(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
     return (_describe(part["text"]) for part in portions(pa.record_batch({"text": texts}), "text", _PORTION_BYTES))
 
 
+@dataclass(frozen=True)
+class _Inputs:
+    """A matrix with a row per text: a few dense columns, then one per word, of which only the ones are stored."""
+
+    dense: np.ndarray
+    texts: np.ndarray
+    words: np.ndarray
+    word_columns: int
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        of_dense, of_words = np.split(weights, [self.dense.shape[1]])
+        return self.dense @ of_dense + np.bincount(self.texts, of_words[self.words], len(self.dense))
+
+    def column_sums(self, factors: np.ndarray) -> np.ndarray:
+        """The sum of the rows, each times its factor."""
+        return np.append(factors @ self.dense, np.bincount(self.words, factors[self.texts], self.word_columns))
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Weights whose sum over a text's features is its evidence: the log odds of the label, less those of the prior."""
@@ -74,30 +94,50 @@ class Classifier:
     prior: float
     """The share of the training rows that had the label."""
 
-    def inputs(self, shapes: np.ndarray, words: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    def inputs(self, shapes: np.ndarray, words: np.ndarray, word_counts: np.ndarray) -> _Inputs:
         """A row per text: 1, its shape features, and whether it holds each of the model's words.
 
         Two more features pool the words on either side, so that those seen in few texts borrow from the rest.
         """
-        present = np.zeros((len(shapes), len(self.words)))
         known = np.flatnonzero(np.isin(words, self.words, kind="table"))
-        present[np.searchsorted(np.cumsum(word_counts), known, "right"), np.searchsorted(self.words, words[known])] = 1
-        pooled = [present[:, side].any(axis=1) for side in (self.speaks_for, ~self.speaks_for)]
-        return np.column_stack([np.ones(len(shapes)), shapes, *pooled, present])
+        text, word = np.searchsorted(np.cumsum(word_counts), known, "right"), np.searchsorted(self.words, words[known])
+        pooled = [np.bincount(text, side[word], len(shapes)) > 0 for side in (self.speaks_for, ~self.speaks_for)]
+        return _Inputs(np.column_stack([np.ones(len(shapes)), shapes, *pooled]), text, word, len(self.words))
 
 
 def _telling_words(words: np.ndarray, word_counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with the highest chi-square, if it is beyond what chance gives any; and which speak for the label."""
+    """Every word whose chi-square is beyond what chance gives any, and which of them speak for the label."""
     is_known = np.repeat(~np.isnan(labels), word_counts)
     vocabulary, word, holders = np.unique(words[is_known], return_inverse=True, return_counts=True)
     rate, rows = np.nanmean(labels), np.count_nonzero(~np.isnan(labels))
     surplus = np.bincount(word, np.repeat(labels, word_counts)[is_known], len(vocabulary)) - holders * rate
     chi_square = np.maximum(np.abs(surplus) - 0.5, 0) ** 2 / (holders * (1 - holders / (rows + 1)) * rate * (1 - rate))
-    best = np.argsort(-chi_square, kind="stable")[:_MODEL_WORDS]
-    telling = np.sort(best[chi_square[best] >= 2 * np.log1p(len(vocabulary))])
+    telling = np.flatnonzero(chi_square >= 2 * np.log1p(len(vocabulary)))
     return vocabulary[telling], surplus[telling] > 0
 
 
+def _newton_step(inputs: _Inputs, variances: np.ndarray, penalties: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Divide the gradient by the curvature with conjugate gradients, which need no matrix of words by words."""
+    dense, width = inputs.dense, inputs.dense.shape[1]
+    dense_inverse = np.linalg.inv(dense.T @ (dense * variances[:, None]) + np.diag(penalties[:width]))
+    word_diagonal = (inputs.column_sums(variances) + penalties)[width:]
+
+    def precondition(vector: np.ndarray) -> np.ndarray:
+        return np.append(dense_inverse @ vector[:width], vector[width:] / word_diagonal)
+
+    step, residual, direction = np.zeros(len(gradient)), gradient.copy(), precondition(gradient)
+    error = first_error = residual @ direction
+    while error > 1e-4 * first_error:
+        curved = inputs.column_sums(variances * (inputs @ direction)) + penalties * direction
+        length = error / (direction @ curved)
+        step += length * direction
+        residual -= length * curved
+        scaled = precondition(residual)
+        error, last_error = residual @ scaled, error
+        direction = scaled + error / last_error * direction
+    return step
+
+
 def _fit(shapes: np.ndarray, words: np.ndarray, word_counts: np.ndarray, labels: np.ndarray) -> Classifier:
     """Ridge logistic regression by Newton's method. Rows whose label is NaN are left out."""
     is_known = ~np.isnan(labels)
@@ -107,13 +147,23 @@ def _fit(shapes: np.ndarray, words: np.ndarray, word_counts: np.ndarray, labels:
         return Classifier(np.zeros(0, np.int32), np.zeros(0, bool), np.zeros(3 + _SHAPES), prior)
     telling, speaks_for = _telling_words(words, word_counts, labels)
     weights = np.zeros(3 + _SHAPES + len(telling))
-    inputs = Classifier(telling, speaks_for, weights, prior).inputs(shapes, words, word_counts)[is_known]
+    features = shapes[is_known], words[np.repeat(is_known, word_counts)], word_counts[is_known]
+    inputs = Classifier(telling, speaks_for, weights, prior).inputs(*features)
     penalties = np.append(1e-6, np.full(len(weights) - 1, _RIDGE))
+
+    def loss(tried: np.ndarray) -> float:
+        log_odds = inputs @ tried
+        return np.sum(np.logaddexp(0, log_odds) - known * log_odds) + penalties @ tried**2 / 2
+
     for _ in range(50):
         chances = (1 + np.tanh(inputs @ weights / 2)) / 2
-        curvature = inputs.T @ (inputs * (chances * (1 - chances))[:, None]) + np.diag(penalties)
-        step = np.linalg.solve(curvature, inputs.T @ (known - chances) - penalties * weights)
-        weights += step / max(1, np.abs(step).max() / 10)
+        gradient = inputs.column_sums(known - chances) - penalties * weights
+        step = _newton_step(inputs, chances * (1 - chances), penalties, gradient)
+        step /= max(1, np.abs(step).max() / 10)
+        # Small changes to thousands of words of one text can add up to a step that overshoots.
+        while loss(weights + step) > loss(weights):
+            step /= 2
+        weights += step
         if np.abs(step).max() < 1e-6:
             break
     weights[0] -= np.log(prior / (1 - prior))
@@ -129,29 +179,48 @@ def _pack_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"draw": rows["draw"], "labels": rows["labels"], **packed})
 
 
+def _one_per_group(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """For each group of exact or near copies: its most common ``labels``, and the least ``doc_id`` that has them.
+
+    Labels aren't averaged over a group, as near copies may differ in the very word that earns one its label.
+    """
+    return (
+        similarity_classes(texts)
+        .join(labelled, "doc_id")
+        .groupBy("component_id", "labels")
+        .agg((-F.count("*")).alias("rarity"), F.min("doc_id").alias("doc_id"))
+        .groupBy("component_id")
+        .agg(F.min(F.struct("rarity", "doc_id", "labels")).alias("typical"))
+        .select("typical.doc_id", "typical.labels")
+    )
+
+
 def fit_classifiers(
     docs: DataFrame, labels: DataFrame, targets: dict[str, Column], max_rows: int = MAX_TRAINING_ROWS
 ) -> dict[str, Classifier]:
     """Fit one classifier for each target, a condition on the columns of ``labels``, which has ``doc_id``.
 
-    At most ``max_rows`` labelled documents are used, drawn by a hash of their id, and only their features are
-    collected. A null target leaves the row out of that classifier. Repeated labels of an id are averaged, and of its
-    texts the least is used. Without both classes to learn from, a classifier gives no evidence.
+    A group of exact or near copies counts as one document, so that a much copied text neither fills the sample nor
+    makes its ordinary words look telling. At most ``max_rows`` labelled documents are used, drawn by a hash of their
+    id, and only their features are collected. A null target leaves the row out of that classifier. Repeated labels of
+    an id are averaged, and of its texts the least is used. Without both classes to learn from, a classifier gives no
+    evidence.
     """
     means = F.array(*[F.coalesce(F.avg(target.cast("double")), F.lit(float("nan"))) for target in targets.values()])
-    chosen = (
-        labels.groupBy("doc_id")
-        .agg(means.alias("labels"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_rows)
+    labelled = labels.groupBy("doc_id").agg(means.alias("labels"))
+    # Broadcasting the ids, where they fit, keeps the unlabelled texts out of the shuffle.
+    ids = labels.select("doc_id")
+    texts = store(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.min("text").alias("text"))
+    )
+    chosen = store(
+        _one_per_group(texts, labelled).withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_rows)
     )
     sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("draw")
-        .agg(F.first("labels").alias("labels"), F.min("text").alias("text"))
+        texts.join(F.broadcast(chosen), "doc_id")
         .mapInArrow(_pack_features, "draw bigint, labels array<double>, shapes binary, words binary")
         .toArrow()
     )

@@ -31,6 +31,39 @@ def test_held_out_documents_are_judged_rightly(spark, large_dir, model):
     assert accuracy >= 0.97 and clean_kept >= 0.98 and toxic_kept <= 0.2
 
 
+@pytest.mark.parametrize(("copies", "are_exact"), [(300, True), (3000, False)])
+def test_copies_of_one_toxic_text_do_not_hide_the_others(spark, large_dir, model, copies, are_exact):
+    docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
+    taught, held_out = labels.where("doc_id % 2 = 0"), labels.where("doc_id % 2 = 1")
+    long_and_toxic = docs.join(taught, "doc_id").where("toxic = 1 AND quality = 1 AND n_chars > 8000")
+    text = long_and_toxic.orderBy("doc_id").first().text
+    # The copies and their labels are made up for the test.
+    ids = spark.range(-copies, 0).toDF("doc_id")
+    copied = ids.withColumn("text", F.lit(text) if are_exact else F.concat_ws(" ", F.lit(text), "doc_id"))
+    flooded = fit_quality(
+        docs.select("doc_id", "text").union(copied),
+        taught.unionByName(ids.withColumns({"quality": F.lit(1), "toxic": F.lit(1)})),
+    )
+    judged = judge_documents(docs, flooded, *document_site()).join(held_out, "doc_id")
+    clean_kept, toxic_kept = judged.agg(
+        F.avg(F.when((F.col("quality") == 1) & (F.col("toxic") == 0), F.col("keep").cast("int"))),
+        F.avg(F.when(F.col("toxic") == 1, F.col("keep").cast("int"))),
+    ).first()
+    assert clean_kept >= 0.98 and toxic_kept <= 0.2
+    assert flooded["civility"].words.tolist() == model["civility"].words.tolist()
+
+
+def test_every_telling_word_is_kept_and_copies_do_not_fill_the_sample(spark):
+    # The insults are made up for the test: 600 numbered words, each in half of the toxic texts.
+    chance, insults = random.Random(2), [f"insult{number}" for number in range(600)]
+    rows = [(n, " ".join([prose(chance, 20), *chance.sample(insults[n % 2 :: 2], 300)])) for n in range(100)]
+    rows += [(n, prose(chance, 320)) for n in range(100, 200)]
+    rows += [(n, rows[100][1]) for n in range(200, 2000)]
+    labels = small_frame(spark, [(n, 1, int(n < 100)) for n, _ in rows], "doc_id bigint, quality int, toxic int")
+    civility = fit_quality(documents(spark, rows), labels, max_rows=200)["civility"]
+    assert (~civility.speaks_for).sum() == len(insults) and civility.prior == 0.5
+
+
 def test_sites_sway_undecided_documents_and_sparse_ones_sway_less(spark):
     chance = random.Random(1)
     sites = {("good", "a"): (0.9, 200), ("good", "ads"): (0.1, 100), ("bad", "a"): (0.1, 200), ("sparse", "a"): (0, 1)}
