@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, verbatim or lightly edited.
 
 Every window of every text is embedded and hashed (see ``cgk``). Independent walks are added until the target recall is
-met on randomly edited copies of the items themselves. Each collision is then verified by exact edit distance, so
-nothing is reported wrongly. The documents are scanned where they lie; only the index travels.
+met on randomly edited copies of the items themselves. Walks lose ever more copies as the edits grow, so a count of the
+items' whole pieces (see ``pieces``) adds all the others within the reported rate. Each collision is then verified by
+exact edit distance, so nothing is reported wrongly. The documents are scanned where they lie; only the index travels.
 
 Texts and items are compared as UTF-8 bytes, in lower case and with each run of ASCII white space as one space.
 
@@ -24,9 +25,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartlake.llm.arrays import bounds_of, joined_bytes, portions
+from cartlake.llm.arrays import bounds_of, joined_bytes, portions, starts_run
 from cartlake.llm.cgk import Walk, period_for, substring_distance
 from cartlake.llm.frames import bounded_slices, spare_name, store
+from cartlake.llm.pieces import PieceFilter
 from cartlake.llm.words import is_white_space
 from cartlake.operators.rows import compute_once
 
@@ -41,11 +43,11 @@ class Matching:
     """What counts as a leak, and how hard to look for one."""
 
     edit_rate: float = 0.05
-    """Copies with up to this many edits per byte of the item are sought."""
+    """The walks seek copies with up to this many edits per byte of the item."""
     target_recall: float = 0.95
-    """The share to find of copies with that many edits. Closer ones are found more often, exact ones always."""
+    """The share of copies with that many edits that the walks must find by themselves."""
     reported_edit_rate: float = 0.15
-    """Farther copies collide less often, but those that do are reported too if they are within this rate."""
+    """Every copy within this rate, or within ``edit_rate`` if that is higher, is reported."""
     max_walks: int = 64
     """If this many walks miss the target, the search is refused."""
     min_item_bytes: int = 16
@@ -74,11 +76,12 @@ def _edited(item: bytes, rate: float, random: np.random.Generator) -> bytes:
 
 
 class ItemIndex:
-    """Items that share a period, with as many walks as the target recall takes."""
+    """Items that share a period, with as many walks as the target recall takes and a filter for what they miss."""
 
     def __init__(self, ids_by_item: dict[bytes, list[int | None]], period: int, matching: Matching):
         self._items, self._ids = list(ids_by_item), list(ids_by_item.values())
         self._rate = max(matching.edit_rate, matching.reported_edit_rate)
+        self._pieces = PieceFilter(self._items, self._rate)
         self.walks: list[Walk] = []
 
         random = np.random.default_rng([matching.seed, period])
@@ -94,15 +97,21 @@ class ItemIndex:
             is_found[copy[item == audited[copy]]] = True
         self.recall = float(is_found.mean())
 
-    def _candidates(self, walks: Sequence[Walk], content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Three sorted rows: a text, an item that collides with it, and where in the content that happened."""
-        places, items = np.hstack([walk.collisions(content) for walk in walks])
+    def _candidates(self, finders: Sequence[Walk | PieceFilter], content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Three sorted rows: a text, an item that collides with it, and where in the content that happened.
+
+        Of collisions within an item's length, the first and last stand for all: the text around them covers the rest.
+        """
+        places, items = np.hstack([finder.collisions(content) for finder in finders])
         items, places = np.divmod(np.unique(items << 32 | places), 2**32)
-        return np.stack([np.searchsorted(bounds, places, "right") - 1, items, places])
+        texts = np.searchsorted(bounds, places, "right") - 1
+        lengths = np.array([len(item) for item in self._items])
+        is_first = starts_run(items) | starts_run(texts) | starts_run(places // lengths[items])
+        return np.stack([texts, items, places])[:, is_first | np.roll(is_first, -1)]
 
     def leaks(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, int]]:
         """The verified matches as (text number, item id, fewest edits)."""
-        candidates = self._candidates(self.walks, content, bounds).T.tolist()
+        candidates = self._candidates([*self.walks, self._pieces], content, bounds).T.tolist()
         for (text, item), collisions in groupby(candidates, itemgetter(0, 1)):
             wanted, regions = self._items[item], []
             allowed = int(len(wanted) * self._rate)
@@ -159,6 +168,8 @@ def with_leaks(
     """
     if not 0 <= matching.edit_rate < 1:
         raise ValueError("edit_rate must be at least 0 and below 1")
+    if matching.reported_edit_rate >= 1:
+        raise ValueError("reported_edit_rate must be below 1")
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     docs = docs.withColumn(name, F.array().cast(_LEAKS))
     for number, rows in enumerate(bounded_slices(items, lambda row: len(row.text.encode()) + 8, matching.slice_bytes)):

@@ -63,6 +63,38 @@ def test_edited_copies_reach_the_target_recall_and_distances_are_exact(spark):
     assert len(found & expected) >= 0.93 * len(expected) and len(found - expected) > 0
 
 
+def reworded(chance, text, edits):
+    parts = text.split(" ")
+    for at in chance.sample(range(len(parts)), len(parts)):
+        other = prose(chance, 1)
+        cost = max(len(parts[at].encode()), len(other.encode()))
+        if cost <= edits:
+            parts[at], edits = other, edits - cost
+    return " ".join(parts)
+
+
+def test_every_copy_within_the_reported_rate_is_found(spark):
+    # The items and their damaged copies are made up for the test.
+    chance = random.Random(6)
+    items = [prose(chance, size) for size in range(5, 45)]
+    copies = [
+        (number, f"{prose(chance, n * 40)} {damage(chance, item, int(len(item.encode()) * rate))}".lstrip())
+        for number, item in enumerate(items)
+        for damage in (edited, reworded)
+        for n, rate in enumerate([0.1, 0.15, 0.15])
+    ]
+    expected = []
+    for doc_id, (number, text) in enumerate(copies):
+        item = items[number].encode()
+        distance = by_table(item, " ".join(text.split()).encode()[-2 * len(item) :] + b" " * text.endswith(" "))
+        if distance <= int(len(item) * Matching().reported_edit_rate):
+            expected.append((doc_id, number, distance))
+    docs = documents(spark, [(doc_id, text) for doc_id, (_, text) in enumerate(copies)], 1)
+    leaks = with_leaks(docs, small_frame(spark, list(enumerate(items)), BENCHMARK))
+    assert len(expected) > 0.95 * len(copies)
+    assert_rows(leaks.select("doc_id", F.inline("leaks")), expected)
+
+
 def test_a_copy_beyond_the_reported_rate_is_left_alone_and_monotonous_text_is_coped_with(spark):
     item = "".join(random.Random(5).choices("abcdefghij", k=200))
     rows = [(1, item[:170] + "x" * 30), (2, item[:169] + "x" * 31), (3, "z" * 500_000)]
