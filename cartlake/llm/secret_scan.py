@@ -2,7 +2,8 @@
 
 A credential has up to three parts: an identifier, a secret and an endpoint. Strong candidates are reported wherever
 they stand. A weak one, such as a user name, a short password or a URL, is reported only if a complementary part lies
-within reach of it in the same paragraph: a secret needs an identifier or an endpoint, and those need a secret.
+in the same paragraph: a secret needs an identifier or an endpoint, and those need a secret. The parts may be any
+distance apart, or overlap as a password in a URL does.
 
 Positions count code points from 0, and ends are exclusive. The span of an assignment is its value.
 
@@ -17,8 +18,6 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.frames import store
 
-REACH = 200
-
 
 class Kind(NamedTuple):
     """A kind of candidate: the leftmost non-overlapping matches of a pattern that ends with its value as group 1."""
@@ -112,43 +111,22 @@ def _candidates(scanned: DataFrame) -> DataFrame:
     )
 
 
-def _linked(candidates: DataFrame, reach: int) -> DataFrame:
-    """The weak candidates that have a complementary part beside them, by an interval join.
+def _reportable(candidates: DataFrame) -> DataFrame:
+    """The strong candidates, and all those of a paragraph that has both a secret and another part.
 
-    Intervals are joined on the stretches of ``reach`` characters that their ends lie in or next to. Few candidates fit
-    in a stretch, so a file of nothing but credentials doesn't pair them all.
+    Only the roles present in each paragraph matter, so a file of nothing but credentials doesn't pair them all.
     """
-    is_secret = _of_kind("role") == "secret"
-    first, last = F.floor(F.col("start") / reach), F.floor(F.col("end") / reach)
-    weak = candidates.where(~_of_kind("is_strong")).select(
-        "*", (~is_secret).alias("is_secret"), F.explode(F.array(first - 1, first, last, last + 1)).alias("stretch")
-    )
-    parts = candidates.select(
-        "row_no",
-        "scope",
-        is_secret.alias("is_secret"),
-        F.explode(F.array(first, last)).alias("stretch"),
-        F.col("start").alias("part_start"),
-        F.col("end").alias("part_end"),
-    )
-    distance = F.greatest(F.col("part_start") - F.col("end"), F.col("start") - F.col("part_end"))
-    met = weak.join(parts, ["row_no", "scope", "is_secret", "stretch"]).where(distance.between(0, reach))
-    return met.select(candidates.columns)
+    in_scope, is_secret = Window.partitionBy("row_no", "scope"), _of_kind("role") == "secret"
+    is_linked = F.bool_or(is_secret).over(in_scope) & F.bool_or(~is_secret).over(in_scope)
+    return candidates.withColumn("is_linked", is_linked).where(_of_kind("is_strong") | F.col("is_linked"))
 
 
-def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """One row per document: ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``) in text order.
-
-    ``reach`` is the most characters between two parts that belong together.
-    """
-    if reach < 1:
-        raise ValueError("reach must be positive")
+def find_secrets(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``) in text order."""
     scanned = store(_scan(docs))
-    candidates = store(_candidates(scanned))
     span = F.struct(_of_kind("name").alias("kind"), "start", "end").alias("span")
     reported = (
-        candidates.where(_of_kind("is_strong"))
-        .union(_linked(candidates, reach))
+        _reportable(_candidates(scanned))
         .groupBy("row_no")
         .agg(F.sort_array(F.collect_set(F.struct("start", "kind_no", span)))["span"].alias("spans"))
     )

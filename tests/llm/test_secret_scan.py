@@ -13,7 +13,7 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 BLOB = "madeUp/Value+0" * 3
 
 
-def plain_scan(text, reach):
+def plain_scan(text):
     breaks = [match.start() for match in re.finditer(r"\n[\t\r ]*\n", text)]
     parts = [
         (match.start(1), number, match.end(1), kind, sum(at < match.start(1) for at in breaks))
@@ -26,15 +26,15 @@ def plain_scan(text, reach):
         for start, _, end, kind, scope in sorted(parts)
         if kind.is_strong
         or any(
-            (kind.role == "secret") != (other.role == "secret") and 0 <= max(first - end, start - last) <= reach
-            for first, _, last, other, other_scope in parts
+            (kind.role == "secret") != (other.role == "secret")
+            for *_, other, other_scope in parts
             if other_scope == scope
         )
     ]
 
 
-def spans_of(docs, **settings):
-    found = rows_of(find_secrets(docs, **settings))
+def spans_of(docs):
+    found = rows_of(find_secrets(docs))
     return [(doc_id, [tuple(span.values()) for span in spans]) for doc_id, spans in found]
 
 
@@ -44,8 +44,8 @@ def test_spans_are_those_of_a_plain_scan(spark):
     pieces += ["user: ann", "host=db.test", "ftp://files.test/a", "😀é", "\n\n", "\n \n", "\n", " ", " ", " ", "x " * 20]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 25))) for _ in range(600)]
     texts.append("plain words " * 100_000 + "login=bob password=pw12")
-    found = dict(spans_of(documents(spark, list(enumerate(texts))), reach=30))
-    assert found == {number: plain_scan(text, 30) for number, text in enumerate(texts)}
+    found = dict(spans_of(documents(spark, list(enumerate(texts)))))
+    assert found == {number: plain_scan(text) for number, text in enumerate(texts)}
     assert {span[0] for spans in found.values() for span in spans} == {kind.name for kind in KINDS}
 
 
@@ -55,7 +55,7 @@ def test_weak_parts_count_only_together(spark):
         BLOB: [],
         "user=ann password=pw12": ["login", "short_secret"],
         "user=ann\n\npassword=pw12": [],
-        "user=ann" + " " * 300 + "password=pw12": [],
+        "user=ann" + " " * 300 + "password=pw12": ["login", "short_secret"],
         "user=ann https://site.test": [],
         "https://site.test token=madeupmadeup": ["url", "assign"],
     }
@@ -63,6 +63,17 @@ def test_weak_parts_count_only_together(spark):
     assert [[span[0] for span in found[number]] for number in range(len(texts))] == list(texts.values())
 
 
+def test_parts_link_when_they_overlap_and_across_a_whole_paragraph(spark):
+    # These credentials are made up for the test.
+    block = "user=ann\n" + "retries: 3\n" * 1000
+    texts = ["https://db.test/x?password=pw12", block + "password=pw12", block + "\npassword=pw12"]
+    assert dict(spans_of(documents(spark, list(enumerate(texts))))) == {
+        0: [("url", 0, 31), ("short_secret", 27, 31)],
+        1: [("login", 5, 8), ("short_secret", len(block) + 9, len(block) + 13)],
+        2: [],
+    }
+
+
 def test_every_odd_row_gets_a_result(spark):
     docs = documents(spark, [(1, ACCESS), (1, ACCESS), (None, None), (2, "")])
     found = spans_of(docs.withColumns({name: F.lit(0) for name in ("spans", "row_no", "found")}))
