@@ -5,7 +5,8 @@ they stand. A weak one, such as a user name, a short password or a URL, is repor
 in the same paragraph: a secret needs an identifier or an endpoint, and those need a secret. The parts may be any
 distance apart, or overlap as a password in a URL does.
 
-Positions count code points from 0, and ends are exclusive. The span of an assignment is its value.
+Positions count code points from 0, and ends are exclusive. The span of an assignment is its value, or on request its
+whole match, from the keyword on.
 
 Odd input: a null text is empty, and texts of any length are scanned whole. Every row gets a result of its own, so
 null and repeated ids are carried along. Columns other than ``doc_id`` and ``text`` play no part.
@@ -64,8 +65,8 @@ def _may_match(pattern: str) -> Column:
     return text.contains("://") if "://" in pattern else F.lit(True)
 
 
-def _matches(pattern: str, found: Column) -> Column:
-    """For each match: how far its end lies past the end of the one before, its value's length, and its kind."""
+def _matches(pattern: str, found: Column, whole_match: bool) -> Column:
+    """For each match: how far its end lies past the end of the one before, its span's length, and its kind."""
 
     def describe(match: Column, gap: Column) -> Column:
         value = F.regexp_extract(match, pattern, 1)
@@ -73,7 +74,7 @@ def _matches(pattern: str, found: Column) -> Column:
         return F.struct(
             F.lit(_PATTERNS.index(pattern)).alias("pattern_no"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            F.length(value).alias("length"),
+            F.length(match if whole_match else value).alias("length"),
             F.coalesce(*kinds).alias("kind_no"),
         )
 
@@ -81,11 +82,12 @@ def _matches(pattern: str, found: Column) -> Column:
     return F.when(F.size(found) > 0, F.zip_with(found, gaps, describe)).otherwise(F.array())
 
 
-def _scan(docs: DataFrame) -> DataFrame:
+def _scan(docs: DataFrame, whole_assignments: bool) -> DataFrame:
     """Each row's ``doc_id``, a unique ``row_no`` and its ``matches``, without the text."""
     found = [F.when(_may_match(pattern), F.regexp_extract_all("text", F.lit(pattern), 0)) for pattern in _PATTERNS]
     searched = docs.select("doc_id", "text", F.array(*found).alias("found"))
-    matches = F.concat(*[_matches(pattern, F.col("found")[no]) for no, pattern in enumerate(_PATTERNS)])
+    whole = [whole_assignments and pattern == _ASSIGNMENT for pattern in _PATTERNS]
+    matches = F.concat(*[_matches(pattern, F.col("found")[no], whole[no]) for no, pattern in enumerate(_PATTERNS)])
     return searched.select("doc_id", matches.alias("matches"), F.monotonically_increasing_id().alias("row_no"))
 
 
@@ -121,9 +123,12 @@ def _reportable(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("is_linked", is_linked).where(_of_kind("is_strong") | F.col("is_linked"))
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``) in text order."""
-    scanned = store(_scan(docs))
+def find_secrets(docs: DataFrame, *, whole_assignments: bool = False) -> DataFrame:
+    """One row per document: ``doc_id`` and ``spans``, an array of (``kind``, ``start``, ``end``) in text order.
+
+    With ``whole_assignments``, the span of an assigned secret starts at its keyword instead of its value.
+    """
+    scanned = store(_scan(docs, whole_assignments))
     span = F.struct(_of_kind("name").alias("kind"), "start", "end").alias("span")
     reported = (
         _reportable(_candidates(scanned))

@@ -59,7 +59,7 @@ def test_repeated_passages_are_those_of_a_set_of_all_windows(spark, sample_dir,
 def test_the_secret_report_counts_and_digests_the_strong_spans_without_python(spark, sample_dir, texts, written_plans):
     def report(text):
         spans = sorted(
-            (match.start(match.lastindex), order, kind, match.end())
+            (match.start(), order, kind, match.end())
             for order, (kind, (pattern, least)) in enumerate(SECRET_RULES.items())
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[match.lastindex]) >= least
@@ -71,6 +71,15 @@ def test_the_secret_report_counts_and_digests_the_strong_spans_without_python(sp
     assert not re.search("Python|Arrow|Pandas|RDD", "".join(written_plans))
 
 
+def test_the_secret_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    text = '😀 Token = "0123456789abcdef" AKIAMADEUP00MADEUP'
+    spark.createDataFrame([(1, text)], "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:27,hex:11:27,access:29:47"
+    wanted = [(1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+    assert_rows(queries.secret_report(spark, str(tmp_path)), wanted)
+
+
 def test_every_text_arrives_in_a_shard_without_python(spark, sample_dir, texts, written_plans):
     manifest = queries.shard_manifest(spark, sample_dir)
     wanted = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in texts]
