@@ -245,6 +245,24 @@ def test_tuning_keeps_the_best_setting_and_notes_its_gold_version(spark, lake, s
     assert (card["gold_version"], card["settings"]) == (0, {"numTrees": 8, "maxDepth": 5})
 
 
+def test_cross_validation_fits_large_folds_in_turn_and_encodes_each_once(labelled, monkeypatch, written_plans):
+    running, alongside = [], []
+
+    def fit(*arguments):
+        running.append(arguments)
+        model = models.fit_propensity(*arguments)
+        alongside.append(len(running))
+        running.pop()
+        return model
+
+    monkeypatch.setattr(experiments, "fit_propensity", fit)
+    monkeypatch.setattr(experiments, "ROWS_AT_ONCE", 1000)
+    assert None not in experiments.cross_validate(train_rows(labelled), [(1, 1), (2, 1)]).values()
+    assert alongside == [1] * 6
+    scorings = [plan for plan in written_plans if "AS trees_2_depth_1" in plan]
+    assert [plan.count("LeftOuter") for plan in scorings] == [len(ATTRIBUTES) - len(NUMERIC_ATTRIBUTES)] * 3
+
+
 def test_cross_validation_never_splits_a_shopper(labelled):
     one_shopper = train_rows(labelled).withColumn("user_id", F.lit("only"))
     assert experiments.cross_validate(one_shopper, [(2, 2)]) == {(2, 2): None}
