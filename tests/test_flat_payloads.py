@@ -1,0 +1,29 @@
+"""The short way through flat JSON objects. The texts are made up for the test, the broken ones on purpose."""
+
+import random
+
+from pyspark.sql import functions as F
+
+from cartlake.functions import json_text
+from cartlake.schemas import PAYLOAD
+from tests.builders import frame
+
+
+def test_only_flawless_flat_objects_take_the_short_way(spark):
+    texts = ['{"age": 3}', "{}", '{"age": 3}{}', '{"age": "x"}', '{"os": "}', '{"os": {}}', "[{}]", "", None]
+    flat = json_text._flat_object(F.col("text"), PAYLOAD)
+    rows = frame(spark, [(text,) for text in texts], "text string").where(flat.isNotNull())
+    assert [row.text for row in rows.collect()] == texts[:2]
+
+
+def test_the_short_way_changes_no_result(spark, monkeypatch):
+    dice = random.Random(7)
+    keys = ['"age"', '"os"', '"monthly_income_k"', '"other"', '"_flawed_text"', "'os'"]
+    values = ["3", "1.50", "1e400", '"7"', '""', '"é"', '"}"', "null", "true", "[1, 2]", "{}", "[1,", "NaN", '"', "01"]
+    bodies = [
+        ", ".join(f"{dice.choice(keys)}: {dice.choice(values)}" for _ in range(dice.randrange(4))) for _ in range(3000)
+    ]
+    rows = frame(spark, [("{" + body + dice.choice([*"}}}} ", ",}", "}}", "} x"]),) for body in bodies], "text string")
+    parsed = rows.select(json_text.parse_payload(F.col("text"))).collect()
+    monkeypatch.setattr(json_text, "_flat_object", lambda text, schema: F.lit(None))
+    assert parsed == rows.select(json_text.parse_payload(F.col("text"))).collect()
