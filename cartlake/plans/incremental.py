@@ -3,9 +3,11 @@
 Silver doesn't keep the payload text that tells two records apart, so each row carries a SHA-256 digest of
 its record in a bookkeeping column. A delivery is matched against those digests alone. As a copy has the
 same event time as its original, Silver is laid out by event day and only the delivery's days are read.
+Records of a day that Silver doesn't have yet need no matching at all.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from datetime import date, timedelta
 from typing import Literal
 
@@ -13,10 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cartlake.functions.quoting import csv_quote
-from cartlake.functions.times import midnight, utc_day
+from cartlake.functions.quoting import clean_payload, csv_quote
+from cartlake.functions.times import midnight, to_event_time, utc_day
+from cartlake.operators.rows import deduplicate
 from cartlake.plans.silver import (
     EVENT_DAY,
+    FIRST_LANDED_AT,
+    RECORD_COLUMNS,
     RECORD_KEY,
     first_arrivals,
     payload_mark,
@@ -26,25 +31,64 @@ from cartlake.plans.silver import (
 )
 from cartlake.session import materialize
 from cartlake.tables import Table
-from cartlake.tables.table import Marks, part_keys
+from cartlake.tables.table import Marks, Staged, part_keys
 
 Period = Literal["week", "month"]
 
 
-def unseen_records(silver: Table, delivery: DataFrame) -> DataFrame:
-    """The cleaned records of a delivery that the table doesn't hold yet, with their bookkeeping columns."""
-    records = with_bookkeeping(first_arrivals(delivery))
+def _is_typed(delivery: DataFrame) -> bool:
+    return RECORD_KEY in delivery.columns
+
+
+def _stored_days(silver: Table) -> set[str]:
+    """The event days that the table has. It is laid out by them first, if need be."""
     if not silver.exists():
-        return records
+        return set()
     if RECORD_KEY not in silver.version().schema.names:
         raise ValueError(f"{silver.name} was written without the digests that tell its records apart")
     silver.lay_out(EVENT_DAY)
-    records = materialize(records)
+    return {part.key for part in silver.version().parts}
+
+
+def unseen_records(silver: Table, delivery: DataFrame) -> DataFrame:
+    """The cleaned records of a delivery that the table doesn't hold yet, with their bookkeeping columns.
+
+    Rows that have those columns already are matched as they are. They are read several times, so give stored ones.
+    """
+    records = delivery if _is_typed(delivery) else with_bookkeeping(first_arrivals(delivery))
+    if not _stored_days(silver):
+        return records
+    records = records if _is_typed(delivery) else materialize(records)
     stored = silver.read(bookkeeping=True, keys=part_keys(records, EVENT_DAY)).select(RECORD_KEY)
     # This way round, Spark can broadcast a delivery that it measures as small, and the stored digests don't move.
     return records.join(stored.join(records, RECORD_KEY, "left_semi"), RECORD_KEY, "left_anti").select(records.columns)
 
 
+def _first_arrivals_by_day(delivery: DataFrame, schema: StructType) -> DataFrame:
+    """Each record once, typed and with its earliest landing, in tasks that hold few event days each.
+
+    One shuffle by ranges brings both copies and days together, and spreads a busy day or instant over many tasks.
+    Payloads are cleaned after it, as a delivery may lie in just one of the input's files.
+    """
+    if _is_typed(delivery):
+        return deduplicate(delivery.repartitionByRange("event_time", RECORD_KEY), earliest=FIRST_LANDED_AT)
+    timed = delivery.select(*RECORD_COLUMNS, "landed_at").withColumn("event_time", to_event_time(F.col("event_time")))
+    ranged = timed.repartitionByRange("event_time", "event_id", "user_id", "event_type")
+    records = deduplicate(ranged.withColumn("payload", clean_payload(F.col("payload"))), earliest="landed_at")
+    return spread_payload(with_bookkeeping(records), schema)
+
+
+def _stage_unseen(silver: Table, records: DataFrame) -> Staged:
+    """Stage the records that the table lacks. Only those of days that it has already are matched and written again."""
+    stored_days, staged = _stored_days(silver), silver.stage(records, by=EVENT_DAY)
+    suspects = [part for part in staged.parts if part.key in stored_days]
+    if not suspects:
+        return staged
+    unseen = unseen_records(silver, silver.read_staged(replace(staged, parts=suspects)))
+    matched = silver.stage(unseen.hint("rebalance", EVENT_DAY), by=EVENT_DAY)
+    return replace(staged, parts=matched.parts + [part for part in staged.parts if part.key not in stored_days])
+
+
 def add_delivery(
     silver: Table, delivery: DataFrame, marks: Marks | None = None, payload_schema: StructType | None = None
 ) -> int:
@@ -52,10 +96,11 @@ def add_delivery(
 
     The first delivery may declare a ``payload_schema``, which then holds for all; see ``payload_to_add``. A delivery
     that brings neither records nor new marks adds no version.
+
+    A delivery holds raw events, or rows that already have Silver's typed and bookkeeping columns.
     """
     schema, marks = payload_to_add(silver, payload_schema), marks or {}
-    rows = spread_payload(unseen_records(silver, delivery), schema)
-    staged = silver.stage(rows.hint("rebalance", EVENT_DAY), by=EVENT_DAY)
+    staged = _stage_unseen(silver, _first_arrivals_by_day(delivery, schema))
     if staged.row_count or not silver.exists() or any(silver.mark(name) != marks[name] for name in marks):
         silver.append(staged, marks=marks | payload_mark(schema), **marks)
     return staged.row_count

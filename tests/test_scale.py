@@ -103,6 +103,23 @@ def test_a_delivery_reads_only_the_digests_of_its_own_days_and_does_not_move_the
     assert [row.event_id for row in unseen.collect()] == ["new"] * 3
 
 
+def test_a_delivery_of_new_days_is_shuffled_once_and_written_once(spark, lake, as_if_large, written_plans):
+    silver = lake.table(SILVER_TABLE)
+    incremental.add_delivery(silver, frame(spark, [raw_event("old", "2025-01-01")], RAW_EVENTS))
+    written_plans.clear()
+    assert incremental.add_delivery(silver, frame(spark, [raw_event("new", "2025-01-02")] * 2, RAW_EVENTS)) == 1
+    assert [plan.count("Exchange") for plan in written_plans] == [1]
+
+
+def test_large_days_are_compacted_without_a_shuffle(spark, lake, written_plans):
+    table = lake.table("silver.numbers")
+    for start in (0, 15_000):
+        table.append(table.stage(spark.range(start, start + 15_000).withColumn("day", F.col("id") % 2), by="day"))
+    assert [(part.key, part.row_count) for part in table.compact().parts] == [("0", 15_000), ("1", 15_000)]
+    assert table.file_count() == 2 and "Exchange" not in "".join(written_plans)
+    assert sorted(row.id for row in table.read(keys={"1"}).collect()) == list(range(1, 30_000, 2))
+
+
 def test_a_hot_key_is_split_in_a_join_to_its_own_summary(hot_events, as_if_large):
     summary = hot_events.groupBy("user_id").count()
     assert "skew=true" not in final_plan(hot_events.join(summary, "user_id"))
