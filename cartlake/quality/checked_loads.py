@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 from cartlake.operators.rows import not_null
 from cartlake.plans.gold import update_gold
 from cartlake.plans.incremental import add_delivery, deliveries
-from cartlake.plans.silver import SILVER_TABLE, payload_of, payload_to_add
-from cartlake.quality.gates import QUARANTINE_TABLE, with_reason
+from cartlake.plans.silver import RECORD_COLUMNS, SILVER_TABLE, payload_of, payload_to_add
+from cartlake.quality.gates import QUARANTINE_TABLE, judge_records
 from cartlake.quality.payloads import field_quality
 from cartlake.schemas import json_keys
 from cartlake.session import materialize
@@ -42,9 +42,12 @@ def add_checked_delivery(
     """
     silver = lake.table(SILVER_TABLE)
     schema = payload_to_add(silver, payload_schema)
-    judged = materialize(with_reason(delivery))
-    _set_aside(lake.table(QUARANTINE_TABLE), judged.where(not_null("reason")), marks or {})
-    return add_delivery(silver, judged.where("reason IS NULL"), marks, schema)
+    raw = delivery.select(*RECORD_COLUMNS, "landed_at", F.struct("*").alias("as_landed"))
+    judged = materialize(judge_records(raw, schema))
+    as_set_aside = F.col("as_landed").withField("reason", F.col("reason")).alias("row")
+    invalid = judged.where(not_null("reason")).select(as_set_aside).select("row.*")
+    _set_aside(lake.table(QUARANTINE_TABLE), invalid, marks or {})
+    return add_delivery(silver, judged.where("reason IS NULL").drop("reason", "as_landed"), marks, schema)
 
 
 def catch_up_checked(lake: Lake, raw: DataFrame, payload_schema: StructType | None = None) -> Table:
@@ -52,7 +55,8 @@ def catch_up_checked(lake: Lake, raw: DataFrame, payload_schema: StructType | No
     silver = lake.table(SILVER_TABLE)
     schema = payload_to_add(silver, payload_schema)
     for month, delivery in deliveries(raw, since=silver.mark("delivery")):
-        add_checked_delivery(lake, delivery, {"delivery": month}, schema)
+        # A month often lies in few of the input's files, which would leave its parsing to as few tasks.
+        add_checked_delivery(lake, delivery.hint("rebalance", "event_id"), {"delivery": month}, schema)
     if not silver.exists():
         add_checked_delivery(lake, raw, payload_schema=schema)
     return update_gold(lake)

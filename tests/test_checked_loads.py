@@ -79,3 +79,9 @@ def test_a_stop_between_quarantine_and_silver_doubles_nothing(spark, onboarded,
         catch_up_checked(onboarded, frame(spark, rows, RAW_EVENTS))
     catch_up_checked(onboarded, frame(spark, rows, RAW_EVENTS))
     assert_loaded(onboarded, [1, 2], ["bad_payload", "bad_time"])
+
+
+def test_a_checked_delivery_is_parsed_in_one_step_and_its_copies_collapse(spark, onboarded, written_plans):
+    rows = [event(1), event(2), event(2, landed="2025-01-11 00:00:00"), BROKEN]
+    assert checked_loads.add_checked_delivery(onboarded, frame(spark, rows, RAW_EVENTS)) == 1
+    assert sum("from_json" in plan for plan in written_plans) == 1
