@@ -30,17 +30,19 @@ def withdraw_deliveries(lake: Lake, landing_days: Collection[date]) -> Table:
     require_columns(lake.table(BRONZE_TABLE).version().schema, {"landed_at": "timestamp"}, BRONZE_TABLE)
     days = sorted(day.isoformat() for day in landing_days)
     is_withdrawn = utc_day("landed_at").cast("string").isin(days)
-    return _withdraw(lake, is_withdrawn, {LANDING_DAY: set(days)}, landing_days=days)
+    first_copy_stays = ~utc_day(FIRST_LANDED_AT).cast("string").isin(days)
+    return _withdraw(lake, is_withdrawn, first_copy_stays, {LANDING_DAY: set(days)}, landing_days=days)
 
 
 def withdraw_files(lake: Lake, file_names: Collection[str]) -> Table:
     """Withdraw the rows of these event files, and return Gold. Only a full refresh would load them again."""
     require_columns(lake.table(BRONZE_TABLE).version().schema, {FILE_URI: "string"}, BRONZE_TABLE)
     names = sorted(file_names)
-    return _withdraw(lake, source_file(FILE_URI).isin(names), {}, file_names=names)
+    return _withdraw(lake, source_file(FILE_URI).isin(names), F.lit(False), {}, file_names=names)
 
 
-def _withdraw(lake: Lake, condition: Column, within: dict[str, set[str]], **parameters: Any) -> Table:
+def _withdraw(lake: Lake, condition: Column, is_safe: Column, within: dict[str, set[str]], **parameters: Any) -> Table:
+    """``condition`` picks the Bronze rows that go. ``is_safe`` picks Silver records that are known not to change."""
     bronze, silver = lake.table(BRONZE_TABLE), lake.table(SILVER_TABLE)
     require_columns(silver.version().schema, {RECORD_KEY: "binary"}, silver.name)
     is_withdrawn = condition.eqNullSafe(True)
@@ -52,7 +54,7 @@ def _withdraw(lake: Lake, condition: Column, within: dict[str, set[str]], **para
     event_days = part_keys(copies(within.get(bronze.version().layout)).where("is_withdrawn"), EVENT_DAY)
     fates = materialize(_fates(copies().where(key_of(EVENT_DAY).isin(sorted(event_days)))))
 
-    silver.delete(lambda records: _survivors(records, fates), {EVENT_DAY: event_days}, **parameters)
+    silver.delete(lambda records: _survivors(records, fates, is_safe), {EVENT_DAY: event_days}, **parameters)
     gold = update_gold(lake)
     bronze.delete(lambda landed: landed.where(~is_withdrawn), within, **parameters)
     return gold
@@ -72,6 +74,9 @@ def _fates(copies: DataFrame) -> DataFrame:
     return records.where("is_touched").drop("is_touched")
 
 
-def _survivors(records: DataFrame, fates: DataFrame) -> DataFrame:
-    kept = records.join(fates, RECORD_KEY, "left").where(~F.col("_goes").eqNullSafe(True))
-    return kept.withColumn(FIRST_LANDED_AT, F.coalesce("_next_landing", FIRST_LANDED_AT)).select(records.columns)
+def _survivors(records: DataFrame, fates: DataFrame, is_safe: Column) -> DataFrame:
+    """The records that stay. The safe ones bypass the join, so they aren't shuffled when the fates are many."""
+    at_risk = records.where(~is_safe.eqNullSafe(True))
+    kept = at_risk.join(fates, RECORD_KEY, "left").where(~F.col("_goes").eqNullSafe(True))
+    redated = kept.withColumn(FIRST_LANDED_AT, F.coalesce("_next_landing", FIRST_LANDED_AT))
+    return records.where(is_safe).union(redated.select(records.columns))

@@ -100,6 +100,15 @@ def test_a_withdrawal_rewrites_no_day_that_it_does_not_touch(delivered):
     assert [part.row_count for part in silver.version().parts if part in silver.version(0).parts] == [1]
 
 
+def test_a_withdrawal_does_not_shuffle_the_records_whose_first_copy_stays(delivered, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    withdraw_deliveries(delivered, [BAD_DAY])
+    (plan,) = [plan for plan in written_plans if "LeftOuter" in plan]
+    beside_the_join = plan.partition("LeftOuter")[0]
+    assert "FileScan" in beside_the_join and "Exchange" not in beside_the_join
+    assert row_counts(delivered) == [3, 3, 6]
+
+
 @pytest.mark.parametrize("stopping", LAYER_TABLES)
 def test_a_withdrawal_that_stopped_is_finished_by_running_it_again(delivered, monkeypatch, stopping):
     commit = Table._commit
