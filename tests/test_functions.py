@@ -9,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cartlake.functions import json_text, quoting, sketching, times
-from cartlake.schemas import PAYLOAD, subset
+from cartlake.schemas import PAYLOAD, declare, subset
+from cartlake.session import materialize
 from tests.builders import csv_quoted, frame, moment, utc
 from tests.compare import rows_of
 
@@ -156,6 +158,22 @@ def test_mutated_json_is_an_object_exactly_when_a_strict_parser_says_so(spark):
         assert found == [is_strictly_an_object(text)] * 2, text
 
 
+def test_a_flat_schema_is_parsed_without_an_envelope_and_gives_what_a_nested_one_does(spark):
+    dice, pieces = random.Random(2), [*'{}[],:" \\é', '"age":', "1.5", "null", '"_passed_over":"x",']
+    texts = [None, "", "{}", "{} ", "{}}", "{} x}", '{"os":"}"}', '{"os":"a}', '[{"age":1}', "null}", '{"age":[1}']
+    for _ in range(4000):
+        text = list('{"age":1,"os":"a","other":2,"monthly_income_k":"2.5"}')
+        for _ in range(dice.randint(1, 2)):
+            at = dice.randint(0, len(text))
+            text[at : at + dice.randint(0, 2)] = dice.choices(pieces, k=dice.randint(0, 2))
+        texts.append("".join(text))
+    rows, text = materialize(frame(spark, zip(texts), "text string")), F.col("text")
+    nested = StructType([*PAYLOAD, *declare(inner=PAYLOAD)])
+    flat = rows.select(text, json_text.parse_object(text, PAYLOAD).alias("parsed"))
+    assert rows_of(flat) == rows_of(rows.select(text, json_text.parse_object(text, nested).dropFields("inner")))
+    assert "from_json(StructField(product_id" in flat._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_sketch_refuses_an_error_that_it_cannot_meet(spark):
     with pytest.raises(ValueError, match="rank error"):
         sketching.quantile_sketch(F.col("x"), 1e-6)
