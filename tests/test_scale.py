@@ -131,6 +131,22 @@ def test_a_best_seller_is_split_in_the_gold_join(spark, hot_events, as_if_large)
     assert "skew=true" in final_plan(build_gold(hot_events.withColumn("seen_at", F.col("event_time")), catalog))
 
 
+@pytest.mark.parametrize(
+    ("limit", "join"), [("10m", "BroadcastHashJoin"), ("2k", "ShuffledHashJoin(skew=true)"), ("1", "SortMergeJoin")]
+)
+def test_gold_sorts_its_events_only_for_a_catalog_too_large_to_hash(
+    spark, hot_events, as_if_large, configure, limit, join
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    ids = spark.range(1001, numPartitions=1).selectExpr("if(id < 1000, string(id), 'hot') AS product_id")
+    gold = build_gold(
+        hot_events.withColumn("seen_at", F.col("event_time")),
+        materialize(ids.selectExpr("product_id", "'x' AS category", "1 AS price")),
+    )
+    assert join in final_plan(gold)
+    assert gold.count() == hot_events.count()
+
+
 def test_a_hot_cart_is_split(hot_events, as_if_large):
     assert "skew=true" in final_plan(funnels.abandoned_carts(hot_events))
 
