@@ -183,6 +183,19 @@ def test_lift_follows_the_ranking(spark, many_stripes):
     assert_rows(metrics.lift_by_decile(frame(spark, rows, "score double, label int")), expected)
 
 
+def test_lift_scores_each_row_once(spark, many_stripes):
+    scorings = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(number):
+        scorings.add(1)
+        return number / 100
+
+    scored = spark.range(100, numPartitions=2).select(score("id").alias("score"), F.expr("int(id >= 90) AS label"))
+    assert [row.positives for row in metrics.lift_by_decile(scored).collect()] == [10] + [0] * 9
+    assert scorings.value == 100
+
+
 def test_tied_scores_show_no_lift(spark, many_stripes):
     scored = spark.range(5000).select("id", F.lit(0.5).alias("score"), (F.col("id") < 2500).cast("int").alias("label"))
     assert [row.lift for row in metrics.lift_by_decile(scored).collect()] == pytest.approx([1] * 10, abs=0.2)
