@@ -14,6 +14,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from cartlake.llm.arrays import bounds_of, spread
 
@@ -137,11 +138,16 @@ class Walk:
         places = np.arange(0, len(content), lane_bytes)
         goals = np.minimum(places + lane_bytes + period, len(content))
         window_starts, periods = [], []
+        ahead = sliding_window_view(np.append(content, np.resize(content[-1:], period)), period)
+        lane_starts = np.arange(len(places)) * period
 
         def walk_one_period() -> None:
+            # The lanes lie far apart. Side by side, the bytes that they can reach in a period stay in the CPU's cache.
+            near, moved = ahead[np.minimum(places, len(content))].ravel(), lane_starts.copy()
             periods.append(np.empty((period, len(places)), np.uint8))
             for step, symbols in enumerate(periods[-1]):
-                self._step(content, places, step, symbols)
+                self._step(near, moved, step, symbols)
+            places[:] += moved - lane_starts
 
         while (places < goals).any():
             window_starts.append(places.copy())

@@ -2,8 +2,9 @@
 
 Every window of every text is embedded and hashed (see ``cgk``). Independent walks are added until the target recall is
 met on randomly edited copies of the items themselves. Walks lose ever more copies as the edits grow, so a count of the
-items' whole pieces (see ``pieces``) adds all the others within the reported rate. Each collision is then verified by
-exact edit distance, so nothing is reported wrongly. The documents are scanned where they lie; only the index travels.
+items' whole pieces (see ``pieces``) adds all the others within the reported rate. Chance collisions are refuted in bulk
+(see ``screening``) and the rest verified by exact edit distance, so nothing is reported wrongly. The documents are
+scanned where they lie; only the index travels.
 
 Texts and items are compared as UTF-8 bytes, in lower case and with each run of ASCII white space as one space.
 
@@ -29,12 +30,14 @@ from cartlake.llm.arrays import bounds_of, joined_bytes, portions, starts_run
 from cartlake.llm.cgk import Walk, period_for, substring_distance
 from cartlake.llm.frames import bounded_slices, spare_name, store
 from cartlake.llm.pieces import PieceFilter
+from cartlake.llm.screening import may_hold
 from cartlake.llm.words import is_white_space
 from cartlake.operators.rows import compute_once
 
 _PORTION_BYTES = 8 * 2**20
 _SAMPLINGS_PER_WALK = 4
 _AUDIT_COPIES = 1000
+_REGIONS_AT_ONCE = 2**13
 _LEAKS = "array<struct<item_id: bigint, edits: int>>"
 
 
@@ -80,8 +83,10 @@ class ItemIndex:
 
     def __init__(self, ids_by_item: dict[bytes, list[int | None]], period: int, matching: Matching):
         self._items, self._ids = list(ids_by_item), list(ids_by_item.values())
-        self._rate = max(matching.edit_rate, matching.reported_edit_rate)
-        self._pieces = PieceFilter(self._items, self._rate)
+        rate = max(matching.edit_rate, matching.reported_edit_rate)
+        self._lengths = np.array([len(item) for item in self._items])
+        self._allowed = (self._lengths * rate).astype(np.int64)
+        self._pieces = PieceFilter(self._items, rate)
         self.walks: list[Walk] = []
 
         random = np.random.default_rng([matching.seed, period])
@@ -105,22 +110,27 @@ class ItemIndex:
         places, items = np.hstack([finder.collisions(content) for finder in finders])
         items, places = np.divmod(np.unique(items << 32 | places), 2**32)
         texts = np.searchsorted(bounds, places, "right") - 1
-        lengths = np.array([len(item) for item in self._items])
-        is_first = starts_run(items) | starts_run(texts) | starts_run(places // lengths[items])
+        is_first = starts_run(items) | starts_run(texts) | starts_run(places // self._lengths[items])
         return np.stack([texts, items, places])[:, is_first | np.roll(is_first, -1)]
 
+    def _regions(self, content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Sorted rows of a text, an item, and the first and end of a stretch of content around their collisions."""
+        texts, items, places = self._candidates([*self.walks, self._pieces], content, bounds)
+        reach = (self._lengths + self._allowed)[items]
+        firsts, ends = np.maximum(places - reach, bounds[texts]), np.minimum(places + reach, bounds[texts + 1])
+        is_first = starts_run(items) | starts_run(texts) | (firsts > np.roll(ends, 1))
+        return np.column_stack([texts[is_first], items[is_first], firsts[is_first], ends[np.roll(is_first, -1)]])
+
+    def _hopeful_regions(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[list[int]]:
+        regions = self._regions(content, bounds)
+        for some in np.split(regions, range(_REGIONS_AT_ONCE, len(regions), _REGIONS_AT_ONCE)):
+            yield from some[may_hold(self._items, self._allowed, content, some[:, 1:])].tolist()
+
     def leaks(self, content: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int | None, int]]:
         """The verified matches as (text number, item id, fewest edits)."""
-        candidates = self._candidates([*self.walks, self._pieces], content, bounds).T.tolist()
-        for (text, item), collisions in groupby(candidates, itemgetter(0, 1)):
-            wanted, regions = self._items[item], []
-            allowed = int(len(wanted) * self._rate)
-            for _, _, place in collisions:
-                first = max(place - len(wanted) - allowed, bounds[text])
-                if regions and first <= regions[-1][1]:
-                    first = regions.pop()[0]
-                regions.append((first, min(place + len(wanted) + allowed, bounds[text + 1])))
-            edits = min(substring_distance(wanted, content[first:end].tobytes(), allowed) for first, end in regions)
+        for (text, item), regions in groupby(self._hopeful_regions(content, bounds), itemgetter(0, 1)):
+            wanted, allowed = self._items[item], int(self._allowed[item])
+            edits = min(substring_distance(wanted, content[first:end].tobytes(), allowed) for *_, first, end in regions)
             if edits <= allowed:
                 yield from ((text, item_id, edits) for item_id in self._ids[item])
 

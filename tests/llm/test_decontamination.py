@@ -2,14 +2,18 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from cartlake.llm.arrays import bounds_of
 from cartlake.llm.cgk import substring_distance
-from cartlake.llm.decontamination import Matching, drop_contaminated, index_items, with_leaks
+from cartlake.llm.decontamination import Matching, drop_contaminated, index_items, normalized, with_leaks
+from cartlake.llm.screening import may_hold
 from cartlake.session import small_frame
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, prose
@@ -40,6 +44,36 @@ def test_the_bit_vector_distance_is_the_edit_distance(item, text, limit):
     assert substring_distance(item.encode(), text.encode(), limit) == min(by_table(item, text), limit + 1)
 
 
+def test_screening_refutes_the_regions_whose_blocks_take_too_many_edits_and_no_copy():
+    chance = random.Random(7)
+    items = ["".join(chance.choices("abcd ", k=size)) for size in (5, 40, 63, 64, 65, 130)]
+    allowed = np.array([len(item) // 8 for item in items])
+    numbers = [number % len(items) for number in range(900)]
+    texts = [edited(chance, items[n], chance.randint(0, 3 * allowed[n] + 1)).encode() for n in numbers]
+    items, bounds = [item.encode() for item in items], bounds_of([len(text) for text in texts])
+    regions = np.column_stack([numbers, bounds[:-1], bounds[1:]])
+    verdicts = may_hold(items, allowed, np.frombuffer(b"".join(texts), np.uint8), regions)
+    for number, text, is_hopeful in zip(numbers, texts, verdicts, strict=True):
+        is_copy = by_table(items[number], text) <= allowed[number]
+        assert is_hopeful == is_copy if len(items[number]) <= 64 else is_hopeful >= is_copy
+
+
+def test_near_misses_are_not_measured_one_by_one(monkeypatch):
+    # The item and the texts that quote its first two thirds are made up for the test.
+    chance, measured = random.Random(8), []
+    item = prose(chance, 60)[:240].strip()
+    texts = [item[:160] + prose(chance, 30) for _ in range(500)] + [item, item[:100] + "x" + item[100:]]
+
+    def measure(*arguments):
+        measured.append(arguments)
+        return substring_distance(*arguments)
+
+    monkeypatch.setattr("cartlake.llm.decontamination.substring_distance", measure)
+    (index,) = index_items([Row(item_id=7, text=item)], Matching())
+    assert list(index.leaks(*normalized(pa.array(texts)))) == [(500, 7, 0), (501, 7, 1)]
+    assert len(measured) < 50
+
+
 def test_every_verbatim_copy_is_found_wherever_it_lies_in_any_slice(spark):
     chance = random.Random(1)
     items = [(number, prose(chance, 400)[: 17 + number**2].strip()) for number in range(30)]
